@@ -1,0 +1,95 @@
+"""Reducing the frame to cells, the only pass over the vote rows that a fit needs.
+
+Rows with the same party, position and flag have the same probability, so their summed votes and
+trials give exactly the estimates and standard errors of the single rows. The number of cells
+follows the size of the ballot, not the number of stations.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyard.functions.binomial import log_choose, saturated_log_likelihood
+from tallyard.functions.numeric import sum_or_zero
+from tallyard.functions.spline import natural_spline
+from tallyard.model.frame import is_model_row
+from tallyard.scratch import materialize
+
+CELL = ("party", "candidate_nr", "endorsed")
+
+# The degrees of freedom of the spline of list position.
+SPLINE_DF = 5
+
+
+def ballot_cells(frame: DataFrame, by: Sequence[str] = (), likelihood: bool = False) -> DataFrame:
+    """Sum the frame per cell and the further columns `by`, and store the result.
+
+    `frame_rows` and `frame_votes` cover all rows; `n_rows`, `votes` and `trials` only model rows.
+    With `likelihood`, two more sums keep what deviance and AIC need to know of the single rows.
+    """
+    used = is_model_row()
+    sums = {
+        "frame_rows": F.count("*"),
+        "frame_votes": sum_or_zero("votes"),
+        "n_rows": F.count_if(used),
+        "votes": sum_or_zero("votes", where=used),
+        "trials": sum_or_zero("bureau_votes", where=used),
+    }
+    if likelihood:
+        outcome = F.col("bureau_votes"), F.col("votes")
+        sums["saturated"] = sum_or_zero(saturated_log_likelihood(*outcome), where=used)
+        sums["log_choose"] = sum_or_zero(log_choose(*outcome), where=used)
+    cells = frame.groupBy(*by, *CELL).agg(*[value.alias(name) for name, value in sums.items()])
+    return materialize(cells, "cells")
+
+
+def position_quantiles(weight: Column | int = 1, df: int = SPLINE_DF) -> Column:
+    """Aggregate `candidate_nr` to its `df` + 1 exact, evenly spaced quantiles, ends included."""
+    quantiles = F.percentile("candidate_nr", [step / df for step in range(df + 1)], weight)
+    # These are multiples of 1/df. Snapping to those keeps equal knots from differing by a hair.
+    return F.transform(quantiles, lambda quantile: F.round(quantile * df) / df)
+
+
+def distinct_knots(cells: DataFrame, df: int = SPLINE_DF) -> tuple[float, ...]:
+    """The spline's knots, from all frame rows, also those that the fit leaves out."""
+    quantiles = cells.agg(position_quantiles(F.col("frame_rows"), df)).first()[0]
+    return tuple(sorted(set(quantiles or ())))
+
+
+def knot_table(main: DataFrame, df: int = SPLINE_DF) -> DataFrame:
+    """The `knot` at each `percent` of the list positions, equal knots repeated."""
+    percents = F.lit([100 * step // df for step in range(df + 1)])
+    return (
+        _position_counts(main)
+        .agg(percents.alias("percent"), position_quantiles(F.col("frame_rows"), df).alias("knot"))
+        .select(F.posexplode("percent").alias("step", "percent"), "knot")
+        .select("percent", F.get("knot", F.col("step")).alias("knot"))
+    )
+
+
+def basis_table(main: DataFrame, df: int = SPLINE_DF) -> DataFrame:
+    """The value of each spline feature at each list position."""
+    positions = materialize(_position_counts(main), "positions")
+    features = natural_spline(F.col("candidate_nr"), distinct_knots(positions, df))
+    return positions.select(
+        "candidate_nr", F.posexplode(F.array(*features).cast("array<double>"))
+    ).selectExpr("candidate_nr", "pos + 1 AS feature_nr", "col AS value")
+
+
+def design_table(cells: DataFrame) -> DataFrame:
+    """The fitted cells with their observed share and party level; level 0 is the baseline."""
+    fitted = cells.where(F.col("n_rows") > 0)
+    levels = fitted.agg(F.sort_array(F.collect_set("party")).alias("parties")).select(
+        F.posexplode("parties").alias("party_level", "party")
+    )
+    return (
+        fitted.join(levels, "party")
+        .select(*CELL, "party_level", "n_rows", "votes", "trials")
+        .withColumn("share", F.col("votes") / F.col("trials"))
+    )
+
+
+def _position_counts(main: DataFrame) -> DataFrame:
+    positioned = main.where(F.isnotnull("candidate_nr"))
+    return positioned.groupBy("candidate_nr").agg(F.count("*").alias("frame_rows"))
