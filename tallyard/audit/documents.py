@@ -26,7 +26,7 @@ def wrong_contest_totals(documents: DataFrame) -> DataFrame:
     return (
         documents.select("path", "gemeente_id", F.posexplode(sections).alias("section", "rows"))
         .select("path", "gemeente_id", "section", F.inline(count_xml.party_lists(F.col("rows"))))
-        .where(F.isnotnull("party_id"))
+        .where(F.isnotnull("party_id") & (is_total | (F.size("candidates") > 0)))
         .groupBy("path", "party_id", "gemeente_id")
         .agg(F.sum(F.when(is_total, F.col("stated"))).alias("stated"), counted.alias("counted"))
         .where(~F.equal_null("stated", "counted"))

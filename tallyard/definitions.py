@@ -1,12 +1,13 @@
 """Plain SQL statements of what the queries return, for checking them with DuckDB.
 
 Each package keeps its statements in `sql/`, one file per result. A statement that builds on
-others names them in its first line, as in `-- uses: party_table, vote_table`.
+others names them at its top, as in `-- uses: party_table, vote_table`.
 """
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def defined_results() -> dict[str, Path]:
@@ -21,10 +22,9 @@ def sql_definition(name: str) -> str:
 
     def add(result: str) -> None:
         statement = files[result].read_text(encoding="utf-8")
-        first_line = statement.splitlines()[0]
-        if first_line.startswith(_USES):
-            for used in first_line.removeprefix(_USES).split(","):
-                add(used.strip())
+        for line in _USES.findall(statement):
+            for used in line.split(", "):
+                add(used)
         statements.setdefault(result, statement)
 
     add(name)

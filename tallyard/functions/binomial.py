@@ -12,6 +12,8 @@ _TAIL_DEVIATIONS = 9
 _TAIL_COUNTS = 30
 # Counts are visited in runs of this length, so memory does not grow with the number of trials.
 _RUN_LENGTH = 65_536
+# The relative probability of the least count. It is tiny so that the others cannot overflow.
+_FIRST_MASS = 1e-280
 # A cumulative probability this close below a level is taken to have reached it.
 _LEVEL_SLACK = 1e-14
 
@@ -61,32 +63,40 @@ def binomial_quantiles(trials: Column, chance: Column, levels: Mapping[str, floa
     least = F.greatest(F.floor(mean - reach), F.lit(0))
     most = F.least(F.ceil(mean + reach), trials)
 
-    def sweep(first_mass: Column, finish: Callable[[Column], Column], marks: Mapping[str, float]):
+    def sweep(whole: Column, marks: Mapping[str, float], finish: Callable) -> Column:
         def visit(state: Column, count: Column) -> Column:
             total = state["total"] + state["mass"]
-            next_mass = state["mass"] * state["odds"] * (trials - count) / (count + 1)
-            passed = [
-                F.when(total < level - _LEVEL_SLACK, count + 1).otherwise(state[name]).alias(name)
+            passed = {
+                name: F.when(total < state["whole"] * (level - _LEVEL_SLACK), count + 1)
                 for name, level in marks.items()
-            ]
-            return F.struct(
-                state["odds"].alias("odds"), next_mass.alias("mass"), total.alias("total"), *passed
+            }
+            return _struct(
+                odds=state["odds"],
+                whole=state["whole"],
+                mass=state["mass"] * state["odds"] * (trials - count) / (count + 1),
+                total=total,
+                **{name: F.coalesce(bound, state[name]) for name, bound in passed.items()},
             )
 
         def visit_run(state: Column, start: Column) -> Column:
             counts = F.sequence(start, F.least(start + _RUN_LENGTH - 1, most))
             return F.aggregate(counts, state, visit)
 
-        initial = F.struct(
-            (chance / (1 - chance)).alias("odds"),
-            first_mass.alias("mass"),
-            F.lit(0.0).alias("total"),
-            *[least.alias(name) for name in marks],
+        initial = _struct(
+            odds=chance / (1 - chance),
+            whole=whole,
+            mass=F.lit(_FIRST_MASS),
+            total=F.lit(0.0),
+            **dict.fromkeys(marks, least),
         )
         return F.aggregate(F.sequence(least, most, F.lit(_RUN_LENGTH)), initial, visit_run, finish)
 
-    scale = sweep(F.lit(1.0), lambda state: state["total"], {})
-    swept = sweep(1 / scale, lambda state: F.struct(*[state[n].alias(n) for n in levels]), levels)
-    certain = F.struct(*[mean.cast("bigint").alias(name) for name in levels])
+    whole = sweep(F.lit(0.0), {}, lambda state: state["total"])
+    swept = sweep(whole, levels, lambda state: _struct(**{name: state[name] for name in levels}))
+    certain = _struct(**dict.fromkeys(levels, mean.cast("bigint")))
     quantiles = F.when((chance > 0) & (chance < 1), swept).when(chance.isin(0, 1), certain)
     return F.when(trials >= 0, quantiles)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])

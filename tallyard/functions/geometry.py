@@ -93,11 +93,15 @@ def _measure(blobs: pa.Array) -> pa.Array:
     def total(values: np.ndarray) -> np.ndarray:
         return np.bincount(shape_of_ring, values, len(shapes)).astype(float)
 
+    def centre(of_rings: np.ndarray) -> pa.Array:
+        # Offsets from the first ring keep the centre of a shape without holes exact.
+        first = total(np.where(np.diff(shape_of_ring, prepend=-1) > 0, of_rings, 0))
+        moment = total(weight * (of_rings - first[shape_of_ring]))
+        return pa.array(first + moment / np.where(area == 0, 1, area), mask=area == 0)
+
     area = total(weight)
     area[~np.isfinite(area)] = 0
-    fraction = weight / np.where(area == 0, np.nan, area)[shape_of_ring]
-    centre = [pa.array(total(fraction * axis), mask=area == 0) for axis in (ring_x, ring_y)]
-    return pa.StructArray.from_arrays([pa.array(area), *centre], ["area", "x", "y"])
+    return pa.StructArray.from_arrays([area, centre(ring_x), centre(ring_y)], ["area", "x", "y"])
 
 
 def _measure_rings(rings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,8 +6,6 @@ times as wide. So a task's input is bounded by the tile's geometry and not by th
 region, and the number of shuffles is logarithmic in the width of the map.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -68,11 +66,14 @@ def connected_regions(cells: DataFrame, first_tile_bits: int = FIRST_TILE_BITS)
 
 
 def _merge_tiles(rows: DataFrame, bits: int) -> DataFrame:
+    def merge(tile: pd.DataFrame) -> pd.DataFrame:
+        return _merge_tile(tile, width=1 << bits)
+
     tiles = rows.groupBy(F.shiftright("x", bits), F.shiftright("y", bits))
-    return tiles.applyInPandas(partial(_merge_tile, width=1 << bits), _SCHEMA)
+    return tiles.applyInPandas(merge, _SCHEMA)
 
 
-def _merge_tile(rows: pd.DataFrame, *, width: int) -> pd.DataFrame:
+def _merge_tile(rows: pd.DataFrame, width: int) -> pd.DataFrame:
     """Unite the regions that touch within one tile, and keep only the rows still needed."""
     firsts, piece = np.unique(rows[["first_x", "first_y"]].to_numpy(), axis=0, return_inverse=True)
     cells = rows[["x", "y", "label"]].assign(piece=piece)

@@ -1,12 +1,12 @@
 """Aggregates whose state is a small matrix, which Spark SQL has no functions for."""
 
-import pickle
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.cloudpickle import dumps, loads
 from pyspark.sql import DataFrame
 
 Summary = TypeVar("Summary")
@@ -30,10 +30,10 @@ def summarise(
         summaries = (of_batch(batch) for batch in batches if batch.num_rows)
         first = next(summaries, None)
         if first is not None:
-            yield pa.record_batch({"partial": [pickle.dumps(reduce(merge, summaries, first))]})
+            yield pa.record_batch({"partial": [dumps(reduce(merge, summaries, first))]})
 
     partials = rows.coalesce(MAX_PARTIALS).mapInArrow(of_partition, "partial binary").collect()
-    return reduce(merge, (pickle.loads(row.partial) for row in partials)) if partials else None
+    return reduce(merge, (loads(row.partial) for row in partials)) if partials else None
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
