@@ -7,6 +7,9 @@ from tallyard.functions.names import NAME_PARTS, full_name
 from tallyard.functions.numeric import or_zero, sum_or_zero
 from tallyard.operators.joins import flag_members
 
+# The columns of `main` that every fit needs.
+MODEL_INPUTS = ("party", "candidate_nr", "votes", "bureau_votes", *NAME_PARTS)
+
 # The columns of the exported frame, in order.
 FRAME_COLUMNS = (
     "gemeente_id",

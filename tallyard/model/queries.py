@@ -13,7 +13,7 @@ from tallyard.model.fitting import Model, fit_model, overperformance, score
 from tallyard.model.multilevel import multilevel_effect
 from tallyard.scratch import scratch_folder
 from tallyard.sources import dataset
-from tallyard.warehouse.main_view import main_view
+from tallyard.warehouse.main_view import main_rows
 from tallyard.warehouse.queries import derived_tables
 
 # The list position and the odds ratio of the municipal what-if.
@@ -23,12 +23,14 @@ WHAT_IF_ODDS_RATIO = 4.0
 
 def endorsement_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of `main`, flagged by whether its candidate is endorsed."""
-    return _frame(spark, data_dir).select(*frame.FRAME_COLUMNS)
+    rows = _frame(spark, data_dir, "gemeente_id", "bureau_id", "party_id", "candidate_id", "gender")
+    return rows.select(*frame.FRAME_COLUMNS)
 
 
 def check_endorsed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each endorsed name matches, to catch typos and namesakes before fitting."""
-    return frame.name_matches(_frame(spark, data_dir), dataset.endorsed_names(spark, data_dir))
+    rows = _frame(spark, data_dir, "party_id")
+    return frame.name_matches(rows, dataset.endorsed_names(spark, data_dir))
 
 
 def crude_endorsement_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +40,12 @@ def crude_endorsement_odds_ratio(spark: SparkSession, data_dir: str) -> DataFram
 
 def position_spline_knots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact range and quintiles of list position."""
-    return knot_table(_main(spark, data_dir))
+    return knot_table(_positions(spark, data_dir))
 
 
 def position_spline_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spline features of every list position."""
-    return basis_table(_main(spark, data_dir))
+    return basis_table(_positions(spark, data_dir))
 
 
 def model_design_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def endorsement_model_fit_statistics(spark: SparkSession, data_dir: str) -> Data
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected votes of every candidate at every station, from the model as reloaded."""
-    rows, location = _frame(spark, data_dir), scratch_folder(spark, "model")
+    rows, location = _frame(spark, data_dir, "bureau_id"), scratch_folder(spark, "model")
     fit_model(ballot_cells(rows)).save(spark, location)
     observed = rows.select("bureau_id", *CELL, "votes", "bureau_votes")
     return score(observed, Model.load(spark, location))
@@ -93,39 +95,40 @@ def what_if_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endorsement_effect_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endorsement effect fitted separately in every electoral region."""
-    return variants.effect_by_region(_frame(spark, data_dir))
+    return variants.effect_by_region(_frame(spark, data_dir, "kieskring_id"))
 
 
 def gender_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of a candidate being a woman, alongside that of endorsement."""
-    return variants.effect_with_gender(_frame(spark, data_dir))
+    return variants.effect_with_gender(_frame(spark, data_dir, "gender"))
 
 
 def endorsement_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the endorsement flag improves predictions for held-out municipalities."""
-    return variants.cross_validate(_frame(spark, data_dir))
+    return variants.cross_validate(_frame(spark, data_dir, "gemeente_id"))
 
 
 def endorsement_clustered_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard errors of the effect that allow for dependence within stations or municipalities."""
-    rows = _frame(spark, data_dir)
+    rows = _frame(spark, data_dir, "bureau_id", "gemeente_id")
     return uncertainty.clustered_errors(rows, fit_model(ballot_cells(rows)))
 
 
 def endorsement_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncertainty of the effect, from resampling whole polling stations."""
-    rows = _frame(spark, data_dir)
+    rows = _frame(spark, data_dir, "bureau_id")
     return uncertainty.bootstrap(rows, fit_model(ballot_cells(rows)))
 
 
 def endorsement_multilevel_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect once every candidate and municipality has an intercept of their own."""
-    return multilevel_effect(_frame(spark, data_dir))
+    return multilevel_effect(_frame(spark, data_dir, "gemeente_id"))
 
 
-def _main(spark: SparkSession, data_dir: str) -> DataFrame:
-    return main_view(derived_tables(spark, data_dir), party_votes=False)
+def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return main_rows(derived_tables(spark, data_dir), ["candidate_nr"])
 
 
-def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frame.flag_endorsed(_main(spark, data_dir), dataset.endorsed_names(spark, data_dir))
+def _frame(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    main = main_rows(derived_tables(spark, data_dir), [*frame.MODEL_INPUTS, *more_columns])
+    return frame.flag_endorsed(main, dataset.endorsed_names(spark, data_dir))

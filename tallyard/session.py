@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A vote row takes about five bytes in Parquet, so small files are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
+    # A job such as a build has more stages than the default 100 compiled classes can serve.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

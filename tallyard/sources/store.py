@@ -9,14 +9,13 @@ opened, and a failed job leaves only folders that no commit names.
 import json
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyard.jobs import side_by_side
 from tallyard.sources.filesystem import Folder
 
 
@@ -95,10 +94,7 @@ class TableStore:
             folder = self._folder(name, load)
             written[name].write.parquet(folder, partitionBy=partition_by.get(name))
 
-        with ThreadPoolExecutor() as pool:
-            in_session = inheritable_thread_target(self.spark)
-            for job in [pool.submit(in_session(write), name) for name in written]:
-                job.result()
+        side_by_side(self.spark, write, written)
 
         tables = dict(self._state["tables"])
         for name, rows in written.items():
@@ -110,10 +106,3 @@ class TableStore:
 
     def _folder(self, name: str, load: str) -> str:
         return f"{self.location}/{name}/load={load}"
-
-
-def write_table(rows: DataFrame, location: str, name: str) -> DataFrame:
-    """Store one table in place of any earlier one of that name, and return it read back."""
-    store = TableStore(rows.sparkSession, location)
-    store.commit(replace={name: rows})
-    return store.read(name)

@@ -1,10 +1,14 @@
 """The analysis view `main`: every vote row with its station's totals and all dimensions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import read_integer
+from tallyard.jobs import side_by_side
 from tallyard.operators.joins import join_null_safe
+from tallyard.scratch import materialize
 from tallyard.warehouse.tables import Tables
 
 # The columns of the view, in order.
@@ -34,33 +38,60 @@ MAIN_COLUMNS = (
     "area_m2",
 )
 
+_SLOT = ["region", "party_id", "candidate_nr"]
+
 
-def main_view(tables: Tables, party_votes: bool = True) -> DataFrame:
+def main_view(tables: Tables) -> DataFrame:
     """Join the seven tables. A lookup without a match leaves nulls; several repeat the row.
 
     The totals are aggregated and joined back instead of being window sums over the vote rows. A
     window would put all rows of one station id, such as the missing id, into one task, whereas
     Spark splits a hot join key by itself. Everything known per station rides on that one join, so
-    the vote rows are shuffled at most once for it, while they are still narrow. No join is forced
-    to broadcast: Spark decides by size.
+    the vote rows are shuffled once for it, while they are still narrow. No join is forced to
+    broadcast: Spark decides by size.
+    """
+    return _look_up(tables["vote"], _lookups(tables, MAIN_COLUMNS)).select(*MAIN_COLUMNS)
 
-    Leaving out `party_votes` makes the station side as many times smaller as there are parties.
+
+def main_rows(tables: Tables, columns: Sequence[str]) -> DataFrame:
+    """Some columns of `main`, for a job that is about to read all rows, perhaps more than once.
+
+    The lookups are computed and stored first. Spark then knows their true sizes before it touches
+    a vote row, and shuffles none as long as the lookups are small enough to broadcast.
     """
-    vote = tables["vote"]
-    keys = ["bureau_id", "party_id"] if party_votes else ["bureau_id"]
-    totals = vote.groupBy(*keys).agg(F.sum("votes").alias("party_votes"))
-    station_total = F.sum("party_votes").over(Window.partitionBy("bureau_id"))
-    places = tables["bureau"].join(tables["postcode"], "postcode", "left")
-    stations = totals.withColumn("bureau_votes", station_total).join(
-        places.withColumnRenamed("id", "bureau_id"), "bureau_id", "left"
+    vote, lookups = tables["vote"], _lookups(tables, columns)
+    stored = side_by_side(vote.sparkSession, lambda name: materialize(lookups[name], name), lookups)
+    return _look_up(vote, stored).select(*columns)
+
+
+def _lookups(tables: Tables, columns: Sequence[str]) -> Tables:
+    """What a vote row is joined to, with just the keys and the wanted columns."""
+    per_party = ["party_id"] if "party_votes" in columns else []
+    totals = (
+        tables["vote"]
+        .groupBy("bureau_id", *per_party)
+        .agg(F.sum("votes").alias("party_votes"))
+        .withColumn("bureau_votes", F.sum("party_votes").over(Window.partitionBy("bureau_id")))
     )
-    candidates = tables["candidate"].withColumnRenamed("kieskring_id", "region")
+    places = tables["bureau"].join(tables["postcode"], "postcode", "left")
+    lookups = {
+        "station": totals.join(places.withColumnRenamed("id", "bureau_id"), "bureau_id", "left"),
+        "gemeente": tables["gemeente"].toDF("gemeente_id", "gemeente"),
+        "kieskring": tables["kieskring"].toDF("region", "kieskring"),
+        "party": tables["party"].toDF("party_id", "party"),
+        "candidate": tables["candidate"].withColumnRenamed("kieskring_id", "region"),
+    }
+    kept = {"bureau_id", "gemeente_id", *_SLOT, *columns}
+    return {name: rows.drop(*set(rows.columns) - kept) for name, rows in lookups.items()}
+
+
+def _look_up(vote: DataFrame, lookups: Tables) -> DataFrame:
+    station = lookups["station"]
     return (
-        join_null_safe(vote, stations, keys)
-        .join(tables["gemeente"].toDF("gemeente_id", "gemeente"), "gemeente_id", "left")
+        join_null_safe(vote, station, [key for key in vote.columns if key in station.columns])
+        .join(lookups["gemeente"], "gemeente_id", "left")
         .withColumn("region", read_integer("kieskring_id"))
-        .join(tables["kieskring"].toDF("region", "kieskring"), "region", "left")
-        .join(tables["party"].toDF("party_id", "party"), "party_id", "left")
-        .join(candidates, ["region", "party_id", "candidate_nr"], "left")
-        .select(*[column for column in MAIN_COLUMNS if party_votes or column != "party_votes"])
+        .join(lookups["kieskring"], "region", "left")
+        .join(lookups["party"], "party_id", "left")
+        .join(lookups["candidate"], _SLOT, "left")
     )
