@@ -18,7 +18,10 @@ def wrong_party_subtotals(documents: DataFrame) -> DataFrame:
 
 
 def wrong_contest_totals(documents: DataFrame) -> DataFrame:
-    """Parties whose total for the municipality is missing or is not the sum over its stations."""
+    """Parties whose total for the municipality is missing or is not the sum over its stations.
+
+    The documents must have been parsed with their `totals`.
+    """
     # The totals are exploded together with the stations, so that a file is parsed only once.
     sections = F.array_prepend("stations.Selection", F.col("totals"))
     is_total = F.col("section") == 0

@@ -15,7 +15,8 @@ def check_party_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_contest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal party totals in the count files that differ from the sum of their stations."""
-    return documents.wrong_contest_totals(sound_documents(count_files(spark, data_dir)))
+    files = count_files(spark, data_dir)
+    return documents.wrong_contest_totals(sound_documents(files, totals=True))
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

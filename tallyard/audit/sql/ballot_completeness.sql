@@ -1,6 +1,7 @@
 -- uses: regional_votes, candidate_table
 WITH listed AS (
-    SELECT DISTINCT kieskring_id AS region, party_id || '/' || candidate_nr AS box, true AS is_listed
+    SELECT DISTINCT kieskring_id AS region, party_id || '/' || candidate_nr AS box,
+                    true AS is_listed
     FROM candidate_table
     WHERE party_id IS NOT NULL
 ),

@@ -10,9 +10,11 @@ quads AS (
     WINDOW w AS (PARTITION BY fid ORDER BY pos)
 ),
 words AS (
-    SELECT fid, pos, byte, 0 AS byte_order, ((byte * 256 + b) * 256 + c) * 256 + d AS word FROM quads
+    SELECT fid, pos, byte, 0 AS byte_order, ((byte * 256 + b) * 256 + c) * 256 + d AS word
+    FROM quads
     UNION ALL
-    SELECT fid, pos, byte, 1, ((d * 256 + c) * 256 + b) * 256 + byte FROM quads
+    SELECT fid, pos, byte, 1, ((d * 256 + c) * 256 + b) * 256 + byte
+    FROM quads
 ),
 readings AS MATERIALIZED (
     SELECT *, lead(word, 1) OVER w AS kind, lead(word, 5) OVER w AS size,

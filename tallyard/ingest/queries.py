@@ -23,13 +23,15 @@ def flatten_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballot counts and turnout of every station in every sound count file."""
-    return summaries.turnout(count_xml.sound_documents(dataset.count_files(spark, data_dir)))
+    files = dataset.count_files(spark, data_dir)
+    return summaries.turnout(count_xml.sound_documents(files, votes=False))
 
 
 def count_file_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered file, whether the ingest loads, skips or rejects it."""
-    staged_ids = dataset.staged_votes(spark, data_dir).select("gemeente_id").distinct()
-    return first_counts.delivery_log(dataset.count_files(spark, data_dir), staged_ids)
+    return first_counts.delivery_log(
+        dataset.count_files(spark, data_dir), dataset.staged_votes(spark, data_dir)
+    )
 
 
 def recount_differences(spark: SparkSession, data_dir: str) -> DataFrame:

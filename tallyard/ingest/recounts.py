@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import or_zero
+from tallyard.operators.joins import flag_members
 from tallyard.scratch import materialize
 from tallyard.sources import count_xml
 from tallyard.sources.staging import StagingArea
@@ -48,14 +49,14 @@ def upsert_counts(
         .select("gemeente_id", "best.path", F.isnotnull("current").alias("replaces")),
         "winners",
     )
-    judged = documents.join(winners.drop("gemeente_id"), "path", "left")
+    ranked = documents.join(winners.drop("gemeente_id"), "path", "left")
     wins = F.isnotnull("replaces")
     status = F.when(wins, "loaded").when(F.isnull("reason"), "superseded").otherwise("rejected")
     n_rows = or_zero(F.when(wins, F.col("n_rows")))
-    log = judged.select(
+    log = ranked.select(
         "path", "gemeente_id", status.alias("status"), n_rows.alias("n_rows"), "reason"
     )
-    loaded = judged.where(wins)
+    loaded = ranked.where(wins)
     staging.commit(
         count_xml.votes_of(loaded), loaded, log, replaced=winners.where("replaces"), notes=notes
     )
@@ -68,11 +69,12 @@ def recount_changes(files: DataFrame, staged: DataFrame) -> DataFrame:
     One row per station, party and position that was added, removed or changed. Both sides go
     through one aggregation, which needs a single shuffle where a full outer join needs more.
     """
-    documents = count_xml.store_documents(
-        count_xml.sound_documents(files).join(
-            staged.select("gemeente_id").distinct(), "gemeente_id", "left_semi"
-        )
-    )
+    staged_ids = materialize(staged.select("gemeente_id").distinct(), "staged-ids")
+    keyed = files.withColumn("key", count_xml.certain_municipality("content"))
+    # Most files are plainly for new municipalities, and need not be parsed.
+    possible = flag_members(keyed, "key", staged_ids, "is_staged").where("is_staged OR key IS NULL")
+    recounts = count_xml.sound_documents(possible).join(staged_ids, "gemeente_id", "left_semi")
+    documents = count_xml.store_documents(recounts)
     latest = documents.groupBy("gemeente_id").agg(F.min(arrival_rank("latest")).alias("best"))
     keys = ["gemeente_id", "bureau_id", "party_id", "candidate_nr"]
     new = count_xml.votes_of(documents.join(latest.select("best.path"), "path", "left_semi"))

@@ -15,7 +15,7 @@ def side_by_side(
 ) -> dict[str, Result]:
     """Run `job` for all names at once, so that small jobs fill the cores that large ones leave.
 
-    The jobs keep the caller's job group and scheduler pool. A failure is raised once all have ended.
+    The jobs keep the caller's job group and scheduler pool. A failure is raised after all end.
     """
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:

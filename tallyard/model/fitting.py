@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tallyard.functions.binomial import inverse_logit, saturated_log_likelihood
 from tallyard.functions.names import NAME_PARTS
 from tallyard.model import newton
-from tallyard.model.cells import distinct_knots
 from tallyard.model.design import Design
+from tallyard.model.frame import PREDICTORS, Frame
+from tallyard.model.knots import distinct_knots
 from tallyard.operators.summaries import summarise
 from tallyard.operators.tables import small_table
+from tallyard.scratch import materialize
 from tallyard.sources.store import TableStore
 
 # Up to this many cells are solved in memory. Beyond it, each Newton step is a Spark job.
@@ -72,7 +74,7 @@ class Model:
             (2 * (F.sum("saturated") - fitted)).alias("deviance"),
             (F.sum("n_rows") - 1).alias("df_null"),
             (F.sum("n_rows") - n_coefficients).alias("df_residual"),
-            (2 * n_coefficients - 2 * (F.sum("log_choose") + fitted)).alias("aic"),
+            (2 * n_coefficients - 2 * (F.sum("ways") + fitted)).alias("aic"),
         )
 
     def save(
@@ -99,6 +101,12 @@ class Model:
         return cls(design, newton.Fit(estimates, covariance, row.log_likelihood, row.is_proper))
 
 
+def pool_cells(cells: DataFrame, *keys: str) -> DataFrame:
+    """Add up the cells that have model rows, per `keys`."""
+    sums = [name for name in ("n_rows", "votes", "trials", "saturated") if name in cells.columns]
+    return cells.where("n_rows > 0").groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
+
+
 def fit_model(
     cells: DataFrame,
     knots: tuple[float, ...] | None = None,
@@ -110,14 +118,14 @@ def fit_model(
     Raises NotEstimableError if `endorsed` is constant or follows from party and position.
     """
     knots = distinct_knots(cells) if knots is None else knots
-    used = cells.where("n_rows > 0").select("party", "candidate_nr", *flags, "votes", "trials")
+    used = pool_cells(cells, "party", "candidate_nr", *flags)
     few = used.limit(max_local_cells + 1).toArrow().to_pandas()
     if few.empty:
         raise NotEstimableError("endorsed is constant: there are no rows to fit the model to")
     if len(few) <= max_local_cells:
         model = fit_in_memory(few, knots, flags)
     else:
-        model = _fit_on_cluster(used, knots, flags)
+        model = _fit_on_cluster(materialize(used, "cells"), knots, flags)
     if math.isnan(model.effect()[0]):
         raise NotEstimableError(
             "endorsed is constant, or follows from party and position; "
@@ -135,17 +143,18 @@ def fit_in_memory(
     return Model(design, newton.maximise(partial(newton.linearise, *_arrays(design, cells))))
 
 
-def score(frame: DataFrame, model: Model) -> DataFrame:
-    """Add the `fitted_share` and `expected_votes` of every row."""
-    scored = frame.withColumn("fitted_share", model.fitted_share())
+def score(frame: Frame, cells: DataFrame, model: Model) -> DataFrame:
+    """Every row of the frame with its predictors, `fitted_share` and `expected_votes`."""
+    shares = cells.withColumn("fitted_share", model.fitted_share())
+    scored = frame.rows_with(shares, *PREDICTORS, "fitted_share")
     return scored.withColumn("expected_votes", F.col("fitted_share") * F.col("bureau_votes"))
 
 
-def overperformance(person_cells: DataFrame, model: Model) -> DataFrame:
-    """Each person's votes against the model's, from cells that are also split by name."""
+def overperformance(cells: DataFrame, model: Model) -> DataFrame:
+    """Each person's votes against those that the model expects."""
     expected = F.sum(model.fitted_share() * F.col("trials"))
     return (
-        person_cells.where((F.col("n_rows") > 0) & F.isnotnull("first_name"))
+        cells.where((F.col("n_rows") > 0) & F.isnotnull("first_name"))
         .groupBy("party", *NAME_PARTS, "endorsed")
         .agg(F.sum("votes").alias("votes"), expected.alias("expected_votes"))
         .withColumn("ratio", F.try_divide("votes", "expected_votes"))

@@ -1,14 +1,25 @@
 """The model's input: the rows of `main`, flagged by whether their candidate is endorsed."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.binomial import log_choose, saturated_log_likelihood
 from tallyard.functions.names import NAME_PARTS, full_name
-from tallyard.functions.numeric import or_zero, sum_or_zero
-from tallyard.operators.joins import flag_members
+from tallyard.functions.numeric import sum_or_zero
+from tallyard.operators.joins import flag_members, join_null_safe
+from tallyard.scratch import materialize
+from tallyard.warehouse.main_view import SLOT, Lookups
+from tallyard.warehouse.tables import Tables
+
+# What the model tells rows apart by.
+PREDICTORS = ("party", "candidate_nr", "endorsed")
 
-# The columns of `main` that every fit needs.
-MODEL_INPUTS = ("party", "candidate_nr", "votes", "bureau_votes", *NAME_PARTS)
+# The columns of `main` that the fits use.
+MODEL_COLUMNS = ("party", "bureau_votes", "gender", *NAME_PARTS)
 
 # The columns of the exported frame, in order.
 FRAME_COLUMNS = (
@@ -26,55 +37,70 @@ FRAME_COLUMNS = (
 )
 
 
-def flag_endorsed(main: DataFrame, names: DataFrame) -> DataFrame:
+def flag_endorsed(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Add `full_name`, and `endorsed`: whether that is exactly a `full_name` in `names`."""
-    named = main.withColumn("full_name", F.when(F.isnotnull("first_name"), full_name()))
+    named = rows.withColumn("full_name", F.when(F.isnotnull("first_name"), full_name()))
     return flag_members(named, "full_name", names.select("full_name").distinct(), "endorsed")
 
 
-def is_model_row() -> Column:
-    """Whether a row can be read as `votes` successes in `bureau_votes` trials of a known slot."""
-    is_known = F.isnotnull("party") & F.isnotnull("candidate_nr")
-    return is_known & (F.col("bureau_votes") > 0) & F.col("votes").between(0, F.col("bureau_votes"))
-
-
-def name_matches(frame: DataFrame, names: DataFrame) -> DataFrame:
-    """What each endorsed name matches. No party hints at a typo, several at a namesake."""
-    matches = (
-        frame.where("endorsed")
-        .groupBy("full_name", "party_id", "candidate_nr")
-        .agg(F.count("*").alias("n_rows"), F.sum("votes").alias("votes"))
-        .groupBy("full_name")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("party_id").alias("n_parties"),
-            F.count("*").alias("n_positions"),
-            F.sum("votes").alias("votes"),
+def is_outcome() -> Column:
+    """Whether a row can be read as `votes` successes in `bureau_votes` trials."""
+    return (F.col("bureau_votes") > 0) & F.col("votes").between(0, F.col("bureau_votes"))
+
+
+@dataclass(frozen=True)
+class Frame:
+    """The flagged rows, as `counts` that `label` completes from their `slot` columns.
+
+    Keeping the two apart lets a job sum the many counts first and label the few sums.
+    `Frame(rows)` wraps rows that are complete already. The model uses the rows that are an outcome
+    and have a party and a position.
+    """
+
+    counts: DataFrame
+    slot: Sequence[str] = PREDICTORS
+    label: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    @classmethod
+    def of(cls, tables: Tables, names: DataFrame, columns: Sequence[str] = MODEL_COLUMNS) -> Self:
+        """The frame of a warehouse, with the given columns of `main`."""
+        lookups = Lookups.of(tables, columns).stored()
+        counts = lookups.by_place(tables["vote"])
+        return cls(counts, SLOT, lambda rows: flag_endorsed(lookups.by_slot(rows), names))
+
+    def rows(self) -> DataFrame:
+        """The single rows."""
+        return self.label(self.counts)
+
+    def cells(self, likelihood: bool = False, **split: Column) -> DataFrame:
+        """Sum the rows per slot and the expressions in `split`, and store the labelled sums.
+
+        This is the only pass over the vote rows that a fit needs. Rows with equal predictors have
+        one probability, so their sums give exactly the estimates and errors of the single rows,
+        and the number of slots follows the size of the ballot, not the number of stations.
+
+        `frame_rows` and `frame_votes` cover all rows, and `n_rows`, `votes` and `trials` those
+        that the model uses. With `likelihood`, two more sums keep what deviance and AIC need to
+        know of the single rows.
+        """
+        outcome = F.col("bureau_votes"), F.col("votes")
+        used = {"n_rows": F.lit(1), "trials": outcome[0], "votes": outcome[1]}
+        if likelihood:
+            used.update(saturated=saturated_log_likelihood(*outcome), ways=log_choose(*outcome))
+        sums = self.counts.withColumns(split).groupBy(*split, *self.slot)
+        sums = sums.agg(
+            F.count("*").alias("frame_rows"),
+            sum_or_zero("votes").alias("frame_votes"),
+            *[sum_or_zero(value, where=is_outcome()).alias(name) for name, value in used.items()],
         )
-    )
-    n_parties = F.col("n_parties")
-    status = F.when(n_parties == 1, "unique").when(n_parties > 1, "ambiguous").otherwise("unmatched")
-    counts = [or_zero(column).alias(column) for column in matches.columns[1:]]
-    every_name = names.select("full_name").distinct().join(matches, "full_name", "left")
-    return every_name.select("full_name", status.alias("status"), *counts)
-
-
-def crude_odds_ratio(frame: DataFrame) -> DataFrame:
-    """The odds of a vote for endorsed against other candidates, adjusted for nothing."""
-    groups = {"endorsed": F.col("endorsed"), "other": ~F.col("endorsed")}
-    measures = {"votes": "votes", "trials": "bureau_votes"}
-    sums = [
-        sum_or_zero(column, where=member).alias(f"{group}_{measure}")
-        for group, member in groups.items()
-        for measure, column in measures.items()
-    ]
-    a, c = F.col("endorsed_votes"), F.col("other_votes")
-    b, d = F.col("endorsed_trials") - a, F.col("other_trials") - c
-    is_defined = F.least(a, b, c, d) > 0
-    return (
-        frame.where(is_model_row())
-        .agg(*sums)
-        .withColumn("odds_ratio", F.when(is_defined, (a / b) / (c / d)))
-        .withColumn("effect", F.log("odds_ratio"))
-        .withColumn("std_error", F.when(is_defined, F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)))
-    )
+        is_known = F.isnotnull("party") & F.isnotnull("candidate_nr")
+        known = {name: F.when(is_known, F.col(name)).otherwise(0) for name in used}
+        return materialize(self.label(sums).withColumns(known), "cells")
+
+    def rows_with(self, cells: DataFrame, *columns: str) -> DataFrame:
+        """The single rows with further `columns`, taken from unsplit `cells` of this frame.
+
+        What depends only on the slot is then computed once per slot. Rows without a cell drop out.
+        """
+        added = [column for column in columns if column not in self.slot]
+        return join_null_safe(self.counts, cells.select(*self.slot, *added), self.slot, "inner")

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import NAME_PARTS
-from tallyard.model.cells import CELL, ballot_cells, distinct_knots
-from tallyard.model.fitting import fit_model
+from tallyard.model.fitting import fit_in_memory, fit_model
+from tallyard.model.frame import PREDICTORS, Frame
 from tallyard.model.newton import logistic
 from tallyard.model.variants import of_voted_parties
 from tallyard.operators.summaries import summarise
@@ -41,7 +41,7 @@ _RESULT = (
 )
 
 
-def multilevel_effect(frame: DataFrame) -> DataFrame:
+def multilevel_effect(frame: Frame) -> DataFrame:
     """One row: the effect with its 95% interval, both spreads, and the pooled model's effect.
 
     A candidate is a name within a party; a position that nobody is known to hold counts as one.
@@ -49,13 +49,15 @@ def multilevel_effect(frame: DataFrame) -> DataFrame:
     """
     names = [F.coalesce(part, F.lit("")) for part in NAME_PARTS]
     unknown_holder = F.when(F.isnull("first_name"), F.col("candidate_nr"))
-    people = frame.withColumn("person", F.xxhash64("party", *names, unknown_holder))
-    cells = ballot_cells(people, by=["gemeente_id", "person"])
-    cells = cells.withColumn("slot", F.xxhash64("person", *CELL))
+    cells = (
+        frame.cells(gemeente_id=F.col("gemeente_id"))
+        .withColumn("person", F.xxhash64("party", *names, unknown_holder))
+        .withColumn("slot", F.xxhash64("person", *PREDICTORS))
+    )
 
     sums = [F.sum(name).alias(name) for name in ("frame_rows", "n_rows", "votes", "trials")]
-    national = materialize(cells.groupBy("slot", "person", *CELL).agg(*sums), "slots")
-    pooled = fit_model(national, distinct_knots(national))
+    national = materialize(cells.groupBy("slot", "person", *PREDICTORS).agg(*sums), "slots")
+    pooled = fit_model(national)
     slots = of_voted_parties(national.where("n_rows > 0").toArrow().to_pandas()).sort_values("slot")
     is_used = (F.col("n_rows") > 0) & F.col("party").isin(slots["party"].unique().tolist())
     municipalities = materialize(
@@ -66,7 +68,7 @@ def multilevel_effect(frame: DataFrame) -> DataFrame:
         "municipalities",
     )
 
-    start = fit_model(national.where(is_used), pooled.design.knots)
+    start = fit_in_memory(slots, pooled.design.knots)
     kept = np.isfinite(start.fit.estimates)
     level = _CandidateLevel(
         terms=start.design.matrix(slots)[:, kept],
@@ -83,7 +85,7 @@ def multilevel_effect(frame: DataFrame) -> DataFrame:
     spreads = np.sqrt([level.variance, variance])
     sizes = len(level.popularity), n_municipalities
     row = (effect, error, *ratios, *spreads, *sizes, *pooled.effect(), converged)
-    return small_table(frame.sparkSession, [row], _RESULT)
+    return small_table(cells.sparkSession, [row], _RESULT)
 
 
 @dataclass
@@ -116,13 +118,13 @@ class _CandidateLevel:
         share = logistic(self.log_odds() + offset)
         residual, weight = self.votes - self.trials * share, self.trials * share * (1 - share)
         precision = np.bincount(self.person, weight) + 1 / self.variance
-        own_step = (np.bincount(self.person, residual) - self.popularity / self.variance) / precision
+        own_score = np.bincount(self.person, residual) - self.popularity / self.variance
         cross = np.column_stack([np.bincount(self.person, term * weight) for term in self.terms.T])
         shrunk = cross / precision[:, None]
 
         self.covariance = np.linalg.inv((self.terms.T * weight) @ self.terms - cross.T @ shrunk)
-        fixed_step = self.covariance @ (self.terms.T @ residual - cross.T @ own_step)
-        own_step -= shrunk @ fixed_step
+        fixed_step = self.covariance @ (self.terms.T @ residual - shrunk.T @ own_score)
+        own_step = own_score / precision - shrunk @ fixed_step
         size = np.abs(self.terms @ fixed_step + own_step[self.person]).max()
         self.fixed = self.fixed + fixed_step / max(size, 1)
         self.popularity = self.popularity + own_step / max(size, 1)
@@ -138,7 +140,7 @@ class _CandidateLevel:
 def _alternate(
     level: _CandidateLevel, municipalities: DataFrame, slot_ids: np.ndarray
 ) -> tuple[float, int, bool]:
-    """Fit both levels in turn; return the municipal variance and count, and whether they settled."""
+    """Fit both levels in turn; return the municipal variance and count, and if they settled."""
     variance, before = _FIRST_VARIANCE, np.full(3, np.inf)
     level.solve(0.0)
     for _ in range(MAX_PASSES):

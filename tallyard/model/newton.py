@@ -99,7 +99,7 @@ def maximise(linearised_at: Callable[[np.ndarray | None], Linearised]) -> Fit:
 
 
 def _solve(factor: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
-    """The step in the kept terms, the deviance it promises to gain, and a root of the covariance."""
+    """The step in the kept terms, the deviance it should gain, and a root of the covariance."""
     size = kept.sum()
     triangle = np.linalg.qr(factor[:, [*kept, True]], mode="r")[:size]
     inverse, projected = np.linalg.inv(triangle[:, :-1]), triangle[:, -1]

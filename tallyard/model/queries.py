@@ -1,19 +1,18 @@
 """Model queries over a folder of input tables. Saved models go to a scratch folder."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.names import NAME_PARTS
-from tallyard.model import frame, uncertainty, variants, what_if
-from tallyard.model.cells import CELL, ballot_cells, basis_table, design_table, knot_table
+from tallyard.model import knots, overview, uncertainty, variants, what_if
 from tallyard.model.design import PARTY_PREFIX
 from tallyard.model.fitting import Model, fit_model, overperformance, score
+from tallyard.model.frame import FRAME_COLUMNS, MODEL_COLUMNS, PREDICTORS, Frame
 from tallyard.model.multilevel import multilevel_effect
 from tallyard.scratch import scratch_folder
 from tallyard.sources import dataset
-from tallyard.warehouse.main_view import main_rows
 from tallyard.warehouse.queries import derived_tables
 
 # The list position and the odds ratio of the municipal what-if.
@@ -23,68 +22,68 @@ WHAT_IF_ODDS_RATIO = 4.0
 
 def endorsement_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of `main`, flagged by whether its candidate is endorsed."""
-    rows = _frame(spark, data_dir, "gemeente_id", "bureau_id", "party_id", "candidate_id", "gender")
-    return rows.select(*frame.FRAME_COLUMNS)
+    return _frame(spark, data_dir, FRAME_COLUMNS).rows().select(*FRAME_COLUMNS)
 
 
 def check_endorsed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each endorsed name matches, to catch typos and namesakes before fitting."""
-    rows = _frame(spark, data_dir, "party_id")
-    return frame.name_matches(rows, dataset.endorsed_names(spark, data_dir))
+    names = dataset.endorsed_names(spark, data_dir)
+    return overview.name_matches(_frame(spark, data_dir).cells(), names)
 
 
 def crude_endorsement_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds ratio of endorsement without adjusting for party or position."""
-    return frame.crude_odds_ratio(_frame(spark, data_dir))
+    return overview.crude_odds_ratio(_frame(spark, data_dir).cells())
 
 
 def position_spline_knots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact range and quintiles of list position."""
-    return knot_table(_positions(spark, data_dir))
+    return knots.knot_table(knots.position_counts(derived_tables(spark, data_dir)))
 
 
 def position_spline_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spline features of every list position."""
-    return basis_table(_positions(spark, data_dir))
+    return knots.basis_table(knots.position_counts(derived_tables(spark, data_dir)))
 
 
 def model_design_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed share for each party, position and endorsement flag."""
-    return design_table(ballot_cells(_frame(spark, data_dir)))
+    return overview.design_table(_frame(spark, data_dir).cells())
 
 
 def endorsement_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model; return the terms that do not depend on the spline's basis."""
-    model = fit_model(ballot_cells(_frame(spark, data_dir)))
-    coefficients = model.save(spark, scratch_folder(spark, "model")).read("coefficients")
-    return coefficients.where(F.col("term").startswith(PARTY_PREFIX) | (F.col("term") == "endorsed"))
+    saved = fit_model(_frame(spark, data_dir).cells()).save(spark, scratch_folder(spark, "model"))
+    term = F.col("term")
+    return saved.read("coefficients").where(term.startswith(PARTY_PREFIX) | (term == "endorsed"))
 
 
 def endorsement_model_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deviance, degrees of freedom and AIC of the model."""
-    cells = ballot_cells(_frame(spark, data_dir), likelihood=True)
+    cells = _frame(spark, data_dir).cells(likelihood=True)
     return fit_model(cells).statistics(cells)
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected votes of every candidate at every station, from the model as reloaded."""
-    rows, location = _frame(spark, data_dir, "bureau_id"), scratch_folder(spark, "model")
-    fit_model(ballot_cells(rows)).save(spark, location)
-    observed = rows.select("bureau_id", *CELL, "votes", "bureau_votes")
-    return score(observed, Model.load(spark, location))
+    frame, cells, model = _fitted(spark, data_dir)
+    location = model.save(spark, scratch_folder(spark, "model")).location
+    scored = score(frame, cells, Model.load(spark, location))
+    return scored.select(
+        "bureau_id", *PREDICTORS, "votes", "bureau_votes", "fitted_share", "expected_votes"
+    )
 
 
 def candidate_overperformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's votes against what party, position and endorsement lead to expect."""
-    cells = ballot_cells(_frame(spark, data_dir), by=NAME_PARTS)
-    return overperformance(cells, fit_model(cells))
+    _, cells, model = _fitted(spark, data_dir)
+    return overperformance(cells, model)
 
 
 def what_if_all_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national vote interval that each list position would reach if endorsed."""
-    cells = ballot_cells(_frame(spark, data_dir))
-    effect, _ = fit_model(cells).effect()
-    return what_if.for_all_positions(cells, math.exp(effect))
+    _, cells, model = _fitted(spark, data_dir)
+    return what_if.for_all_positions(cells, math.exp(model.effect()[0]))
 
 
 def what_if_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,40 +94,40 @@ def what_if_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endorsement_effect_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endorsement effect fitted separately in every electoral region."""
-    return variants.effect_by_region(_frame(spark, data_dir, "kieskring_id"))
+    return variants.effect_by_region(_frame(spark, data_dir).cells())
 
 
 def gender_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of a candidate being a woman, alongside that of endorsement."""
-    return variants.effect_with_gender(_frame(spark, data_dir, "gender"))
+    return variants.effect_with_gender(_frame(spark, data_dir).cells())
 
 
 def endorsement_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the endorsement flag improves predictions for held-out municipalities."""
-    return variants.cross_validate(_frame(spark, data_dir, "gemeente_id"))
+    return variants.cross_validate(_frame(spark, data_dir))
 
 
 def endorsement_clustered_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard errors of the effect that allow for dependence within stations or municipalities."""
-    rows = _frame(spark, data_dir, "bureau_id", "gemeente_id")
-    return uncertainty.clustered_errors(rows, fit_model(ballot_cells(rows)))
+    return uncertainty.clustered_errors(*_fitted(spark, data_dir))
 
 
 def endorsement_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncertainty of the effect, from resampling whole polling stations."""
-    rows = _frame(spark, data_dir, "bureau_id")
-    return uncertainty.bootstrap(rows, fit_model(ballot_cells(rows)))
+    return uncertainty.bootstrap(*_fitted(spark, data_dir))
 
 
 def endorsement_multilevel_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect once every candidate and municipality has an intercept of their own."""
-    return multilevel_effect(_frame(spark, data_dir, "gemeente_id"))
+    return multilevel_effect(_frame(spark, data_dir))
 
 
-def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return main_rows(derived_tables(spark, data_dir), ["candidate_nr"])
+def _frame(spark: SparkSession, data_dir: str, columns: Sequence[str] = MODEL_COLUMNS) -> Frame:
+    names = dataset.endorsed_names(spark, data_dir)
+    return Frame.of(derived_tables(spark, data_dir), names, columns)
 
 
-def _frame(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    main = main_rows(derived_tables(spark, data_dir), [*frame.MODEL_INPUTS, *more_columns])
-    return frame.flag_endorsed(main, dataset.endorsed_names(spark, data_dir))
+def _fitted(spark: SparkSession, data_dir: str) -> tuple[Frame, DataFrame, Model]:
+    frame = _frame(spark, data_dir)
+    cells = frame.cells()
+    return frame, cells, fit_model(cells)

@@ -9,11 +9,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyard.model.cells import CELL
-from tallyard.model.fitting import Model, score
-from tallyard.model.frame import is_model_row
+from tallyard.model.fitting import Model
+from tallyard.model.frame import PREDICTORS, Frame, is_outcome
 from tallyard.model.variants import of_voted_parties, proper_fit
 
 N_REPLICATES = 200
@@ -22,7 +20,7 @@ N_REPLICATES = 200
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(19)])
 
 
-def clustered_errors(frame: DataFrame, model: Model) -> DataFrame:
+def clustered_errors(frame: Frame, cells: DataFrame, model: Model) -> DataFrame:
     """Sandwich standard errors of the effect, clustered by station and by municipality.
 
     Only one diagonal entry of the sandwich is wanted. So each row's score vector is projected on
@@ -30,10 +28,11 @@ def clustered_errors(frame: DataFrame, model: Model) -> DataFrame:
     """
     effect, error = model.effect()
     projection = model.fit.covariance[model.design.terms.index("endorsed")]
-    influence = model.design.weighted_sum(projection) * (F.col("votes") - F.col("expected_votes"))
+    per_slot = {"share": model.fitted_share(), "pull": model.design.weighted_sum(projection)}
+    influence = F.col("pull") * (F.col("votes") - F.col("share") * F.col("bureau_votes"))
     cluster_by = F.when(F.grouping("bureau_id") == 0, "bureau").otherwise("gemeente")
     return (
-        score(frame.where(is_model_row()), model)
+        _model_rows(frame, cells.withColumns(per_slot), *per_slot)
         .groupBy("bureau_id", "gemeente_id")
         .agg(F.sum(influence).alias("influence"))
         .groupingSets([["bureau_id"], ["gemeente_id"]], "bureau_id", "gemeente_id")
@@ -49,7 +48,7 @@ def clustered_errors(frame: DataFrame, model: Model) -> DataFrame:
 
 
 def bootstrap(
-    frame: DataFrame, model: Model, n_replicates: int = N_REPLICATES, seed: int = 0
+    frame: Frame, cells: DataFrame, model: Model, n_replicates: int = N_REPLICATES, seed: int = 0
 ) -> DataFrame:
     """The spread of the effect over refits to resampled stations.
 
@@ -58,17 +57,19 @@ def bootstrap(
     count follows from the station's id, so all replicates are summed in one pass, wherever a
     station's rows lie, and a task that is run again makes the same draws.
     """
-    rows = frame.where(is_model_row())
+    keyed = cells.where("n_rows > 0").withColumn("cell", F.xxhash64(*PREDICTORS))
+    rows = _model_rows(frame, keyed, "cell")
     knots = model.design.knots
 
-    def refit(cells: pd.DataFrame) -> pd.DataFrame:
-        refitted = proper_fit(of_voted_parties(cells), knots)
+    def refit(replicate: pd.DataFrame) -> pd.DataFrame:
+        refitted = proper_fit(of_voted_parties(replicate), knots)
         return pd.DataFrame({"effect": [refitted.effect()[0] if refitted else math.nan]})
 
     # The cells are few but each fit takes a while, so they are spread by hand.
-    n_tasks = min(n_replicates, frame.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = min(n_replicates, cells.sparkSession.sparkContext.defaultParallelism)
     effects = (
         _replicate_cells(rows, n_replicates, seed)
+        .join(keyed.select("cell", *PREDICTORS).distinct(), "cell")
         .repartition(n_tasks, "replicate")
         .groupBy("replicate")
         .applyInPandas(refit, "effect double")
@@ -95,30 +96,32 @@ def station_draws(stations: np.ndarray, n_replicates: int) -> np.ndarray:
     return np.searchsorted(_POISSON_STEPS, (bits ^ (bits >> 31)) / 2.0**64)
 
 
+def _model_rows(frame: Frame, cells: DataFrame, *columns: str) -> DataFrame:
+    return frame.rows_with(cells.where("n_rows > 0"), *columns).where(is_outcome())
+
+
 def _replicate_cells(rows: DataFrame, n_replicates: int, seed: int) -> DataFrame:
-    """Votes and trials per replicate and cell, without repeating any row per replicate."""
+    """Votes and trials per replicate and `cell`, without repeating any row per replicate."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(lambda: np.zeros((2, n_replicates)))
         for batch in batches:
-            stations, station_of_row = np.unique(batch["station"].to_numpy(), return_inverse=True)
+            table = batch.to_pandas()
+            station_of_row, stations = pd.factorize(table["station"].to_numpy())
             draws = station_draws(stations, n_replicates).astype(float)
-            counts = np.array([batch["votes"].to_numpy(), batch["bureau_votes"].to_numpy()], float)
-            cells = batch.select(CELL).to_pandas(strings_to_categorical=True)
-            for cell, members in cells.groupby(list(CELL), observed=True).indices.items():
-                sums[cell] += counts[:, members] @ draws[station_of_row[members]]
+            counts = table[["votes", "bureau_votes"]].to_numpy(float)
+            for cell, members in table.groupby("cell").indices.items():
+                sums[cell] += counts[members].T @ draws[station_of_row[members]]
         if sums:
-            records = [(*cell, *totals.astype(np.int64)) for cell, totals in sums.items()]
-            yield pa.record_batch(list(zip(*records)), schema=partial_sums)
+            votes, trials = np.array(list(sums.values()), np.int64).swapaxes(0, 1)
+            yield pa.record_batch({"cell": list(sums), "votes": [*votes], "trials": [*trials]})
 
-    lists = [(name, pa.list_(pa.int64())) for name in ("votes", "trials")]
-    partial_sums = pa.schema([*zip(CELL, (pa.string(), pa.int32(), pa.bool_())), *lists])
     station = F.xxhash64(F.lit(seed), "bureau_id").alias("station")
     return (
-        rows.select(station, *CELL, "votes", "bureau_votes")
-        .mapInArrow(of_partition, from_arrow_schema(partial_sums))
-        .select(*CELL, F.posexplode(F.arrays_zip("votes", "trials")).alias("replicate", "sums"))
-        .groupBy("replicate", *CELL)
+        rows.select(station, "cell", "votes", "bureau_votes")
+        .mapInArrow(of_partition, "cell bigint, votes array<bigint>, trials array<bigint>")
+        .select("cell", F.posexplode(F.arrays_zip("votes", "trials")).alias("replicate", "sums"))
+        .groupBy("replicate", "cell")
         .agg(F.sum("sums.votes").alias("votes"), F.sum("sums.trials").alias("trials"))
         .where(F.col("trials") > 0)
     )

@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.text import first_match, read_integer
-from tallyard.model.cells import ballot_cells, distinct_knots
-from tallyard.model.fitting import Model, fit_in_memory, fit_model
+from tallyard.model.fitting import Model, fit_in_memory, fit_model, pool_cells
+from tallyard.model.frame import PREDICTORS, Frame
+from tallyard.model.knots import distinct_knots
 from tallyard.model.newton import log_likelihood
 
 # The gender codes of the candidate overview that the gender model compares.
@@ -34,10 +34,8 @@ def proper_fit(
     return model if model and model.fit.is_proper else None
 
 
-def effect_by_region(frame: DataFrame) -> DataFrame:
+def effect_by_region(cells: DataFrame) -> DataFrame:
     """The endorsement effect within each region, with the national knots; null if it has none."""
-    regional = frame.withColumn("kieskring_id", read_integer("kieskring_id"))
-    cells = ballot_cells(regional, by=["kieskring_id"])
     knots = distinct_knots(cells)
 
     def fit_region(key: tuple, region: pd.DataFrame) -> pd.DataFrame:
@@ -48,37 +46,35 @@ def effect_by_region(frame: DataFrame) -> DataFrame:
 
     schema = "kieskring_id int, n_rows bigint, effect double, std_error double"
     return (
-        cells.where(F.isnotnull("kieskring_id") & (F.col("n_rows") > 0))
-        .groupBy("kieskring_id")
+        pool_cells(cells.where(F.isnotnull("region")), "region", *PREDICTORS)
+        .groupBy("region")
         .applyInPandas(fit_region, schema)
         .where(F.col("n_rows") > 0)
         .withColumn("odds_ratio", F.exp("effect"))
     )
 
 
-def effect_with_gender(frame: DataFrame) -> DataFrame:
+def effect_with_gender(cells: DataFrame) -> DataFrame:
     """The effects of being a woman and of endorsement, among the women and men."""
-    gender = F.col("gender")
-    woman = F.when(gender.isin(WOMAN, MAN), gender == WOMAN)
-    cells = ballot_cells(frame.withColumn("woman", woman), by=["woman"])
-    used, flags = cells.where(F.isnotnull("woman")), ("woman", "endorsed")
+    gender, flags = F.col("gender"), ("woman", "endorsed")
+    used = cells.where(gender.isin(WOMAN, MAN)).withColumn("woman", gender == WOMAN)
     return (
         fit_model(used, distinct_knots(cells), flags)
-        .coefficients(frame.sparkSession)
+        .coefficients(cells.sparkSession)
         .where(F.col("term").isin(*flags))
         .select("term", "estimate", "std_error", "odds_ratio")
         .withColumn("n_rows", used.agg(F.sum("n_rows")).scalar())
     )
 
 
-def cross_validate(frame: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+def cross_validate(frame: Frame, n_folds: int = N_FOLDS) -> DataFrame:
     """The deviance on held-out municipalities, with and without the endorsement flag.
 
     Municipalities go to folds by the last digit of their id.
     """
-    last_digit = read_integer(first_match(F.right("gemeente_id", F.lit(1)), "([0-9])"))
-    folded = frame.withColumn("own_fold", F.coalesce(last_digit % n_folds, F.lit(0)))
-    cells = ballot_cells(folded, by=["own_fold"], likelihood=True)
+    digit = F.ascii(F.right("gemeente_id", F.lit(1))) - ord("0")
+    own_fold = F.when(digit.between(0, 9), digit % n_folds).otherwise(0)
+    cells = frame.cells(likelihood=True, own_fold=own_fold)
     knots = distinct_knots(cells)
 
     def test_fold(key: tuple, everything: pd.DataFrame) -> pd.DataFrame:
@@ -93,7 +89,7 @@ def cross_validate(frame: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
 
     schema = "fold int, model string, n_train bigint, n_test bigint, test_deviance double"
     return (
-        cells.where(F.col("n_rows") > 0)
+        pool_cells(cells, "own_fold", *PREDICTORS)
         .withColumn("fold", F.explode(F.lit(list(range(n_folds)))))
         .withColumn("model", F.explode(F.lit(list(COMPARED_MODELS))))
         .groupBy("fold", "model")

@@ -39,7 +39,9 @@ def for_all_positions(cells: DataFrame, odds_ratio: float) -> DataFrame:
         .agg(F.sum("frame_votes").alias("votes_now"))
         .withColumn("total_votes", cells.agg(F.sum("frame_votes")).scalar())
     )
-    return with_vote_interval(totals, odds_ratio)
+    # The rows are few, but each takes a while at national totals.
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    return with_vote_interval(totals.repartition(cores), odds_ratio)
 
 
 def per_municipality(vote: DataFrame, position: int, odds_ratio: float) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyard.audit import keys, stations
 from tallyard.model import what_if
-from tallyard.model.cells import ballot_cells
 from tallyard.model.fitting import fit_model
-from tallyard.model.frame import flag_endorsed
+from tallyard.model.frame import Frame, flag_endorsed
 from tallyard.reports import standard
 from tallyard.sources.store import TableStore
 from tallyard.warehouse.catalog import MAIN_VIEW, open_warehouse, read_tables
@@ -58,7 +57,7 @@ def analyse_endorsement(
     Stores the tables model, coefficients, statistics and what_if at `output`.
     """
     open_warehouse(spark, warehouse)
-    cells = ballot_cells(flag_endorsed(spark.table(MAIN_VIEW), names), likelihood=True)
+    cells = Frame(flag_endorsed(spark.table(MAIN_VIEW), names)).cells(likelihood=True)
     model = fit_model(cells)
     effect, error = model.effect()
     outcome = what_if.for_position(cells, party, position, math.exp(effect)).select(

@@ -12,5 +12,6 @@ totals AS (
     FROM levels
     GROUP BY ALL
 )
-SELECT *, votes / nullif(sum(votes) OVER (PARTITION BY level, kieskring_id, gemeente_id), 0) AS share
+SELECT *,
+       votes / nullif(sum(votes) OVER (PARTITION BY level, kieskring_id, gemeente_id), 0) AS share
 FROM totals

@@ -57,14 +57,14 @@ def overview_lines(files: DataFrame, optional: Mapping[str, str] | None = None)
     `optional` maps further headers to columns, which are null for files that lack them.
     """
     headers = {**HEADERS, **(optional or {})}
-    places = F.transform(F.lit(list(headers)), lambda name: F.array_position("header", name) - 1)
+    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in headers])
     lines = (
         _with_header(files)
-        .where(F.size("missing") == 0)
-        .select("path", "content", places.cast("array<int>").alias("places"))
-        .select("path", "places", F.posexplode(F.regexp_extract_all("content", F.lit(_LINE))))
-        .where(F.col("pos") > 0)
-        .select("path", "places", _split_cells(F.col("col")).alias("cells"))
+        .select("path", F.when(F.size("missing") == 0, F.col("lines")), places)
+        .toDF("path", "lines", "places")
+        .select("path", "places", F.posexplode("lines").alias("number", "line"))
+        .where(F.col("number") > 0)
+        .select("path", "places", _split_cells(F.col("line")).alias("cells"))
     )
     return lines.select(
         "path",
@@ -91,9 +91,12 @@ def lines_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    header = F.transform(_split_cells(F.regexp_extract("content", _LINE, 1)), _unquote)
-    missing = F.array_except(F.lit(list(HEADERS)), "header")
-    return files.withColumn("header", header).withColumn("missing", missing)
+    return (
+        files.withColumn("lines", F.regexp_extract_all("content", F.lit(_LINE)))
+        .withColumn("header", F.coalesce(F.get("lines", 0), F.lit("")))
+        .withColumn("header", F.transform(_split_cells(F.col("header")), _unquote))
+        .withColumn("missing", F.array_except(F.lit(list(HEADERS)), "header"))
+    )
 
 
 def _split_cells(line: Column) -> Column:

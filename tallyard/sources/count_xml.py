@@ -17,26 +17,25 @@ COUNT_FILE_SUFFIX = ".eml.xml"
 # How a count file normally spells its municipality id, for finding it without parsing.
 DECLARED_ID_PATTERN = r'AuthorityIdentifier Id="(\d+)"'
 
-_SELECTIONS = """array<struct<
-    AffiliationIdentifier: struct<_Id: string, RegisteredName: string>,
-    Candidate: struct<CandidateIdentifier: struct<_Id: string>>,
-    ValidVotes: string>>"""
-
-_DOCUMENT = f"""struct<
-    ManagingAuthority: struct<AuthorityIdentifier: struct<_Id: string, _VALUE: string>>,
-    Count: struct<Election: struct<Contests: struct<Contest: struct<
-        ContestIdentifier: struct<_Id: string, ContestName: string>,
-        TotalVotes: struct<Selection: {_SELECTIONS}>,
-        ReportingUnitVotes: array<struct<
-            ReportingUnitIdentifier: struct<_Id: string, _VALUE: string>,
-            Selection: {_SELECTIONS},
-            Cast: string,
-            TotalCounted: string,
-            RejectedVotes: array<struct<_ReasonCode: string, _VALUE: string>>>>>>>>>"""
+_HEADER = "AffiliationIdentifier: struct<_Id: string, RegisteredName: string>"
+_CANDIDATE = "Candidate: struct<CandidateIdentifier: struct<_Id: string>>, ValidVotes: string,"
+_TOTALS = f"TotalVotes: struct<Selection: array<struct<{_CANDIDATE} {_HEADER}>>>,"
 
 # from_xml checks neither the name of the root nor what follows it. Parsing the text inside an
 # element of our own shows both: other roots land in xs_any and stray text in _VALUE.
-FILE_SCHEMA = f"EML array<{_DOCUMENT}>, xs_any string, _VALUE string, _corrupt_record string"
+_FILE_SCHEMA = """
+    EML array<struct<
+        ManagingAuthority: struct<AuthorityIdentifier: struct<_Id: string, _VALUE: string>>,
+        Count: struct<Election: struct<Contests: struct<Contest: struct<
+            ContestIdentifier: struct<_Id: string, ContestName: string>,
+            {totals}
+            ReportingUnitVotes: array<struct<
+                ReportingUnitIdentifier: struct<_Id: string, _VALUE: string>,
+                Selection: array<struct<{candidate} {header}>>,
+                Cast: string,
+                TotalCounted: string,
+                RejectedVotes: array<struct<_ReasonCode: string, _VALUE: string>>>>>>>>>>,
+    xs_any string, _VALUE string, _corrupt_record string"""
 
 _DOCUMENTS_PER_GROUP = 256
 
@@ -58,24 +57,40 @@ def declared_municipality(content: Column | str) -> Column:
     return first_match(content, DECLARED_ID_PATTERN)
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """Replace `content` by the document's municipality, region, `totals` and `stations`.
+def certain_municipality(content: Column | str) -> Column:
+    """The declared id if no other can be meant, as one in a comment could; otherwise null.
+
+    If a document is sound this is its id, so a job may pass over files by it without parsing them.
+    """
+    mentions = F.regexp_count(content, F.lit(r"AuthorityIdentifier\s"))
+    return F.when(mentions == 1, declared_municipality(content))
+
+
+def parse_documents(files: DataFrame, votes: bool = True, totals: bool = False) -> DataFrame:
+    """Replace `content` by the document's municipality, region and `stations`.
 
     `n_rows` counts its vote rows. `reason` says why it is unsound, and is null if it is sound.
+    Spark does not prune what from_xml reads, so say whether the `votes` of the selections and the
+    municipality's `totals` are needed.
     """
+    schema = _FILE_SCHEMA.format(
+        header=_HEADER, candidate=_CANDIDATE if votes else "", totals=_TOTALS if totals else ""
+    )
     carried = [column for column in files.columns if column != "content"]
     parsed = _plain_xml(files).select(
         *carried,
         F.is_valid_utf8("content").alias("is_utf8"),
+        # from_xml matches names in any case, and <eml> is the root of an unrelated format.
+        (F.col("text").contains("<EML") | F.isnotnull("prefix")).alias("is_eml"),
         # Filters cannot be pushed below a generator, so each file is parsed only once.
-        F.inline(F.array(F.from_xml("xml", FILE_SCHEMA))),
+        F.inline(F.array(F.from_xml("xml", schema))),
     )
     document = F.get("EML", 0)
     authority = document["ManagingAuthority"]["AuthorityIdentifier"]
     contest = document["Count"]["Election"]["Contests"]["Contest"]
     region, stations = contest["ContestIdentifier"], contest["ReportingUnitVotes"]
 
-    has_one_root = (F.size("EML") == 1) & F.isnull("xs_any") & F.isnull("_VALUE")
+    has_one_root = F.col("is_eml") & (F.size("EML") == 1) & F.isnull("xs_any") & F.isnull("_VALUE")
     opens_with_header = F.forall(stations, lambda one: is_header(F.get(one["Selection"], 0)))
     requirements = {
         "the text is not UTF-8": F.col("is_utf8"),
@@ -92,7 +107,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
         empty_to_null(authority["_VALUE"]).alias("gemeente"),
         empty_to_null(region["_Id"]).alias("kieskring_id"),
         empty_to_null(region["ContestName"]).alias("kieskring"),
-        contest["TotalVotes"]["Selection"].alias("totals"),
+        *([contest["TotalVotes"]["Selection"].alias("totals")] if totals else []),
         stations.alias("stations"),
         F.size(candidate_selections(stations)).cast("bigint").alias("n_rows"),
         F.coalesce(*failures).alias("reason"),
@@ -101,12 +116,12 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
 def store_documents(documents: DataFrame) -> DataFrame:
     """Keep parsed documents for a job that must choose between them before flattening them."""
-    return materialize(documents.drop("totals"), "documents", _DOCUMENTS_PER_GROUP)
+    return materialize(documents, "documents", _DOCUMENTS_PER_GROUP)
 
 
-def sound_documents(files: DataFrame) -> DataFrame:
+def sound_documents(files: DataFrame, votes: bool = True, totals: bool = False) -> DataFrame:
     """The parsed documents of all sound count files, recounts and copies included."""
-    return parse_documents(files.where(is_count_file())).where(F.isnull("reason"))
+    return parse_documents(files.where(is_count_file()), votes, totals).where(F.isnull("reason"))
 
 
 def stations_of(documents: DataFrame) -> DataFrame:
@@ -202,9 +217,9 @@ def _plain_xml(files: DataFrame) -> DataFrame:
     content, text, prefix = F.col("content"), F.col("text"), F.col("prefix")
     uncommented = F.regexp_replace(content, _COMMENT_OUTSIDE_CDATA, "$1")
     unprefixed = F.regexp_replace(text, F.concat(F.lit(r"<(/?)\Q"), prefix, F.lit(r"\E")), "<$1")
-    body = F.regexp_replace(F.when(prefix == "", text).otherwise(unprefixed), _PROLOG, "<file>")
+    body = F.regexp_replace(F.coalesce(unprefixed, text), _PROLOG, "<file>")
     return (
         files.withColumn("text", F.when(content.contains("<!--"), uncommented).otherwise(content))
-        .withColumn("prefix", F.regexp_extract(text, _ROOT_PREFIX, 1))
+        .withColumn("prefix", F.when(text.contains(":EML"), first_match(text, _ROOT_PREFIX)))
         .withColumn("xml", F.concat(body, F.lit("</file>")))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyard import schemas
 from tallyard.operators.tables import small_table, union_all
+from tallyard.scratch import materialize
 from tallyard.sources.store import TableStore
 
 LEDGER = "gemeente_id string, path string, received_at timestamp"
@@ -52,13 +53,18 @@ class StagingArea:
         )
         self._store.commit(append={"ledger": ledger}, notes={"adopted": table})
 
-    def votes(self, after: str = "") -> DataFrame:
-        """The current vote rows as one table, or only those staged since the bookmark `after`."""
+    def votes(self, after: str = "", packed: bool = False) -> DataFrame:
+        """The current vote rows as one table, or only those staged since the bookmark `after`.
+
+        Opening a shard takes longer than reading it. A job that scans the rows several times
+        should have them `packed` into a few scratch files first.
+        """
         parts = []
         if "adopted" in self.notes and not after:
             parts.append(self._read_table(self.notes["adopted"]).withColumn("load", F.lit("")))
         if loads := [load for load in self._store.loads("shards") if load > after]:
-            parts.append(self._store.read_loads("shards", loads))
+            shards = self._store.read_loads("shards", loads)
+            parts.append(materialize(shards, "shards") if packed else shards)
         if not parts:
             return small_table(self.spark, [], schemas.STAGED_VOTES)
 

@@ -43,7 +43,8 @@ def stream_reporting_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's total and leading party once all vote rows have landed."""
     location = scratch_folder(spark, "stations")
-    votes = stream_parquet(spark, dataset.table_path(data_dir, "staged_votes"), schemas.STAGED_VOTES)
+    path = dataset.table_path(data_dir, "staged_votes")
+    votes = stream_parquet(spark, path, schemas.STAGED_VOTES)
     station_totals.start(votes, location).awaitTermination()
     return station_totals.read(spark, location)
 

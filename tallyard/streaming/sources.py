@@ -18,7 +18,9 @@ def stream_parquet(
     return _reader(spark, files_per_batch).schema(schema).parquet(f"{parent or '.'}/{{{name}}}")
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_folder(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The `path`, `received_at` and `content` of each file that lands in a delivery folder."""
     reader = _reader(spark, files_per_batch).format("binaryFile").schema(BINARY_FILES)
     return as_text_files(reader.option("recursiveFileLookup", True).load(folder), folder)

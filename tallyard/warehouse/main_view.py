@@ -1,6 +1,7 @@
 """The analysis view `main`: every vote row with its station's totals and all dimensions."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,60 +39,86 @@ MAIN_COLUMNS = (
     "area_m2",
 )
 
-_SLOT = ["region", "party_id", "candidate_nr"]
+# A box on the ballot. `region` is kieskring_id read as an integer.
+SLOT = ["region", "party_id", "candidate_nr"]
+
+_KEYS = ("bureau_id", "gemeente_id", *SLOT)
 
 
 def main_view(tables: Tables) -> DataFrame:
-    """Join the seven tables. A lookup without a match leaves nulls; several repeat the row.
+    """Join the seven tables. A lookup without a match leaves nulls; several repeat the row."""
+    lookups = Lookups.of(tables)
+    return lookups.by_slot(lookups.by_place(tables["vote"])).select(*MAIN_COLUMNS)
+
+
+@dataclass(frozen=True)
+class Lookups:
+    """What `main` joins to the vote rows, in two halves so that a job can sum in between.
 
-    The totals are aggregated and joined back instead of being window sums over the vote rows. A
-    window would put all rows of one station id, such as the missing id, into one task, whereas
+    Station totals are aggregated and joined back instead of being window sums over the vote rows.
+    A window would put all rows of one station id, such as the missing id, into one task, whereas
     Spark splits a hot join key by itself. Everything known per station rides on that one join, so
     the vote rows are shuffled once for it, while they are still narrow. No join is forced to
     broadcast: Spark decides by size.
     """
-    return _look_up(tables["vote"], _lookups(tables, MAIN_COLUMNS)).select(*MAIN_COLUMNS)
 
+    station: DataFrame
+    gemeente: DataFrame
+    kieskring: DataFrame
+    party: DataFrame
+    candidate: DataFrame
 
-def main_rows(tables: Tables, columns: Sequence[str]) -> DataFrame:
-    """Some columns of `main`, for a job that is about to read all rows, perhaps more than once.
+    @classmethod
+    def of(cls, tables: Tables, columns: Sequence[str] = MAIN_COLUMNS) -> "Lookups":
+        """The lookups that give the rows of `main`, with the vote's own columns and `columns`."""
+        per_party = ["party_id"] if "party_votes" in columns else []
+        totals = (
+            tables["vote"]
+            .groupBy("bureau_id", *per_party)
+            .agg(F.sum("votes").alias("party_votes"))
+            .withColumn("bureau_votes", F.sum("party_votes").over(Window.partitionBy("bureau_id")))
+        )
+        places = tables["bureau"].join(tables["postcode"], "postcode", "left")
+        lookups = (
+            totals.join(places.withColumnRenamed("id", "bureau_id"), "bureau_id", "left"),
+            tables["gemeente"].toDF("gemeente_id", "gemeente"),
+            tables["kieskring"].toDF("region", "kieskring"),
+            tables["party"].toDF("party_id", "party"),
+            tables["candidate"].withColumnRenamed("kieskring_id", "region"),
+        )
+        return cls(*[_narrow(lookup, columns) for lookup in lookups])
 
-    The lookups are computed and stored first. Spark then knows their true sizes before it touches
-    a vote row, and shuffles none as long as the lookups are small enough to broadcast.
-    """
-    vote, lookups = tables["vote"], _lookups(tables, columns)
-    stored = side_by_side(vote.sparkSession, lambda name: materialize(lookups[name], name), lookups)
-    return _look_up(vote, stored).select(*columns)
-
-
-def _lookups(tables: Tables, columns: Sequence[str]) -> Tables:
-    """What a vote row is joined to, with just the keys and the wanted columns."""
-    per_party = ["party_id"] if "party_votes" in columns else []
-    totals = (
-        tables["vote"]
-        .groupBy("bureau_id", *per_party)
-        .agg(F.sum("votes").alias("party_votes"))
-        .withColumn("bureau_votes", F.sum("party_votes").over(Window.partitionBy("bureau_id")))
-    )
-    places = tables["bureau"].join(tables["postcode"], "postcode", "left")
-    lookups = {
-        "station": totals.join(places.withColumnRenamed("id", "bureau_id"), "bureau_id", "left"),
-        "gemeente": tables["gemeente"].toDF("gemeente_id", "gemeente"),
-        "kieskring": tables["kieskring"].toDF("region", "kieskring"),
-        "party": tables["party"].toDF("party_id", "party"),
-        "candidate": tables["candidate"].withColumnRenamed("kieskring_id", "region"),
-    }
-    kept = {"bureau_id", "gemeente_id", *_SLOT, *columns}
-    return {name: rows.drop(*set(rows.columns) - kept) for name, rows in lookups.items()}
-
-
-def _look_up(vote: DataFrame, lookups: Tables) -> DataFrame:
-    station = lookups["station"]
-    return (
-        join_null_safe(vote, station, [key for key in vote.columns if key in station.columns])
-        .join(lookups["gemeente"], "gemeente_id", "left")
-        .withColumn("region", read_integer("kieskring_id"))
-        .join(lookups["kieskring"], "region", "left")
-        .join(lookups["party"], "party_id", "left")
-        .join(lookups["candidate"], _SLOT, "left")
-    )
+    def stored(self) -> "Lookups":
+        """Compute the lookups now, for a job that is about to read all vote rows.
+
+        Spark then knows their true sizes beforehand, and shuffles no vote row at all as long as
+        they are small enough to broadcast.
+        """
+        spark, lookups = self.station.sparkSession, vars(self)
+        return Lookups(**side_by_side(spark, lambda n: materialize(lookups[n], n), lookups))
+
+    def by_place(self, vote: DataFrame) -> DataFrame:
+        """Add to vote rows their `region` and what is known of their station and municipality."""
+        keys = [key for key in _KEYS if key in self.station.columns]
+        return (
+            join_null_safe(vote, self.station, keys)
+            .join(self.gemeente, "gemeente_id", "left")
+            .withColumn("region", read_integer("kieskring_id"))
+        )
+
+    def by_slot(self, rows: DataFrame) -> DataFrame:
+        """Add to rows with the SLOT columns the names of their region, party and candidate."""
+        return (
+            rows.join(self.kieskring, "region", "left")
+            .join(self.party, "party_id", "left")
+            .join(self.candidate, SLOT, "left")
+        )
+
+
+def _narrow(lookup: DataFrame, columns: Sequence[str]) -> DataFrame:
+    keys = [key for key in _KEYS if key in lookup.columns]
+    if wanted := [column for column in lookup.columns if column in columns and column not in keys]:
+        return lookup.select(*keys, *wanted)
+    # A lookup that adds no column can only repeat rows, so its few repeated keys are enough.
+    repeated = lookup.groupBy(*keys).count().where("count > 1")
+    return repeated.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).select(*keys)

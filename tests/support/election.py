@@ -15,7 +15,10 @@ CITY = document(
         party_list(2, "Beta", 40, 5),
     ),
     station(
-        "0014::SB2", "Stembureau Mobiel", party_list(1, "Alfa", 0, 0, 0), party_list(2, "Beta", 0, 0)
+        "0014::SB2",
+        "Stembureau Mobiel",
+        party_list(1, "Alfa", 0, 0, 0),
+        party_list(2, "Beta", 0, 0),
     ),
 )
 

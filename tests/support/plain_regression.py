@@ -14,7 +14,7 @@ def cardinal_spline(positions: np.ndarray, knots: np.ndarray) -> np.ndarray:
     system, slopes = np.eye(size), np.zeros((size, size))
     for i in range(1, size - 1):
         system[i, i - 1 : i + 2] = gaps[i - 1] / 6, (gaps[i - 1] + gaps[i]) / 3, gaps[i] / 6
-        slopes[i] = (values[i + 1] - values[i]) / gaps[i] - (values[i] - values[i - 1]) / gaps[i - 1]
+        slopes[i, i - 1 : i + 2] = 1 / gaps[i - 1], -1 / gaps[i - 1] - 1 / gaps[i], 1 / gaps[i]
     bends = np.linalg.solve(system, slopes)
     piece = np.clip(np.searchsorted(knots, positions) - 1, 0, size - 2)
     right = ((positions - knots[piece]) / gaps[piece])[:, None]
@@ -58,7 +58,7 @@ class PlainFit:
 def deviance(rows: pd.DataFrame, shares) -> float:
     votes, trials = rows.votes.to_numpy(float), rows.bureau_votes.to_numpy(float)
     outcomes = [(votes, trials * shares), (trials - votes, trials * (1 - shares))]
-    return float(sum(2 * np.sum(seen * np.log(np.maximum(seen, 1) / due)) for seen, due in outcomes))
+    return float(sum(2 * seen @ np.log(np.maximum(seen, 1) / due) for seen, due in outcomes))
 
 
 def log_mass(trials: int, count: int, chance: float) -> float:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -23,6 +24,22 @@ def input_rows(data_dir: str, name: str) -> list[tuple]:
     return rows_of(pq.read_table(f"{data_dir}/{name}.parquet"))
 
 
+def assert_same_tables(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
+    """Names, types and rows agree. Works by column, which is much faster for large results."""
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert len(actual) == len(expected)
+    floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in actual.schema.names if name not in floats]
+    order = [(name, "ascending") for name in exact + floats]
+    actual, expected = (table.combine_chunks().sort_by(order) for table in (actual, expected))
+    for name in exact:
+        assert actual[name].equals(expected[name]), f"column {name} differs"
+    for name in floats:
+        assert actual[name].is_null().equals(expected[name].is_null()), f"nulls of {name} differ"
+        np.testing.assert_allclose(actual[name], expected[name], tolerance, tolerance / 1000)
+
+
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):

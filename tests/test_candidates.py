@@ -41,8 +41,8 @@ def random_overview(chance: random.Random) -> str:
     )
     writer.writerow(names)
     for _ in range(chance.randrange(8)):
-        width = chance.choice([0, 3, 9, 9, 9, 11])
-        writer.writerow("".join(chance.choices(pieces, k=chance.randrange(3))) for _ in range(width))
+        lengths = chance.choices(range(3), k=chance.choice([0, 3, 9, 9, 9, 11]))
+        writer.writerow("".join(chance.choices(pieces, k=length)) for length in lengths)
     return chance.choice(["", MARK]) + text.getvalue()
 
 
@@ -56,12 +56,14 @@ def test_awkward_files_read_as_with_the_csv_module(spark):
         "long cell": HEAD + '1;"' + 'a""\n' * 20_000 + '";1\n',
         "lacks a column": OVERVIEW.replace("Taal", "taal"),
     }
-    expected = [(p, *entry) for p, text in contents.items() for entry in plain.overview_entries(text)]
+    expected = [
+        (path, *entry) for path, text in contents.items() for entry in plain.overview_entries(text)
+    ]
     assert_same_rows(distinct_entries(overview_lines(files_of(spark, contents))), expected)
 
 
 def test_files_that_lack_a_column_are_reported(spark, tmp_path):
-    contents = {"a.csv": OVERVIEW, "b.csv": OVERVIEW.replace("Nr.", "Nr"), "c.csv": "", "d.txt": "x"}
+    contents = {"a.csv": OVERVIEW, "b.csv": OVERVIEW.replace("Nr.", "Nr"), "c.csv": "", "d": "x"}
     folder = write_files(tmp_path / "in", contents)
     results = ingest_overviews(spark, folder, str(tmp_path / "out"))
     assert rows_of(results.read("entries").groupBy("path").count()) == [("a.csv", 8)]

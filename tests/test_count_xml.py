@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from tallyard.audit import queries as audit
 from tallyard.audit.documents import wrong_contest_totals, wrong_party_subtotals
 from tallyard.ingest import queries as ingest
@@ -37,6 +35,7 @@ UNSOUND = {
     "root left open": (ISLAND.removesuffix("</EML>"), "not well-formed"),
     "bare ampersand": (ISLAND.replace("Alfa", "A & B"), "not well-formed"),
     "other root": (ISLAND.replace("EML", "Other"), "not one EML document"),
+    "lower-case root": (ISLAND.replace("EML", "eml"), "not one EML document"),
     "trailing text": (ISLAND + "junk", "not one EML document"),
     "trailing element": (ISLAND + "<More/>", "not one EML document"),
     "two roots": (ISLAND + ISLAND[ISLAND.index("<EML") :], "not one EML document"),
@@ -51,7 +50,7 @@ UNSOUND = {
 
 def documents(spark, *contents: str):
     files = {f"{number}.eml.xml": content for number, content in enumerate(contents)}
-    return count_xml.sound_documents(delivery(spark, files))
+    return count_xml.sound_documents(delivery(spark, files), totals=True)
 
 
 def test_layout_does_not_change_the_rows(spark):
@@ -96,7 +95,8 @@ def test_candidates_take_id_and_name_from_the_same_header(spark):
 def test_turnout_needs_all_four_counts(spark):
     def ballots(called, *rejected: tuple[str, str]) -> str:
         parts = [f'<RejectedVotes ReasonCode="{why}">{n}</RejectedVotes>' for why, n in rejected]
-        return station("s", "", LIST, f"<Cast>{called}</Cast><TotalCounted>3</TotalCounted>", *parts)
+        counts = f"<Cast>{called}</Cast><TotalCounted>3</TotalCounted>"
+        return station("s", "", LIST, counts, *parts)
 
     content = document(
         "1",
@@ -174,5 +174,6 @@ def test_delivered_contest_totals(spark, data_dir):
             counted = sum(row[-1] or 0 for row in rows.get(party_id, []))
             difference = None if stated is None else stated - counted
             if difference != 0:
-                expected.append((file.path, party_id, file.gemeente_id, stated, counted, difference))
+                key = file.path, party_id, file.gemeente_id
+                expected.append((*key, stated, counted, difference))
     assert_same_rows(audit.check_contest_totals(spark, data_dir), expected)

@@ -87,7 +87,8 @@ def test_reach_is_within_five_percent(spark, data_dir, database):
 def test_identical_stations_have_no_correlations_or_components(spark, n_stations):
     rows = [(f"s{n}", party, (n + 1) * party) for n in range(n_stations) for party in (1, 2)]
     rows += [("empty", 1, 0), ("empty", 2, None), (None, 3, 5), ("s0", None, 5)]
-    profiles = StationProfiles.of(small_table(spark, rows, "bureau_id string, party_id int, votes int"))
+    vote = small_table(spark, rows, "bureau_id string, party_id int, votes int")
+    profiles = StationProfiles.of(vote)
     assert rows_of(profiles.correlations()) == [(1, 2, n_stations, None)]
     assert rows_of(profiles.components()) == []
     assert rows_of(profiles.clusters().select("cluster_nr")) == [(1,)] * n_stations

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard import schemas
 from tallyard.ingest import queries
 from tallyard.ingest.first_counts import stage_new_counts
-from tallyard.ingest.recounts import upsert_counts
+from tallyard.ingest.recounts import recount_changes, upsert_counts
 from tallyard.ingest.summaries import shard_summary
 from tallyard.operators.tables import small_table
 from tallyard.plans.ingest import ingest_delivery, ingest_recounts
@@ -70,6 +70,22 @@ def test_a_second_run_leaves_staged_municipalities_alone(spark, tmp_path):
     assert before.items() <= files_below(staging).items()
 
 
+def test_a_comment_that_names_another_municipality_does_not_mislead(spark, tmp_path):
+    def commented(gemeente_id: str, mentioned: str) -> str:
+        remark = f'<!-- copied from AuthorityIdentifier Id="{mentioned}" -->'
+        return simple_count(gemeente_id, 5).replace("<Managing", f"{remark}<Managing")
+
+    staging = StagingArea(spark, str(tmp_path))
+    stage_new_counts(delivery(spark, {"a.eml.xml": simple_count("01", 1)}), staging)
+    contents = {"b.eml.xml": commented("02", "01"), "c.eml.xml": commented("01", "03")}
+    files = delivery(spark, contents)
+    assert_same_rows(
+        recount_changes(files, staging.votes()), [("01", "01::SB1", 1, 1, 1, 5, "changed")]
+    )
+    stage_new_counts(files, staging)
+    assert staged(spark, tmp_path) == [("01", 1), ("02", 5)]
+
+
 @pytest.mark.parametrize("failing_commit", [1, 2])
 def test_a_restart_ends_as_an_uninterrupted_run(spark, tmp_path, monkeypatch, failing_commit):
     counts = {"a": ("01", 1), "b": ("02", 2), "c": ("01", 3), "d": ("03", 4)}
@@ -114,7 +130,11 @@ def test_an_adopted_table_counts_as_staged_and_is_never_changed(spark, tmp_path)
 
 def test_the_latest_sound_count_replaces_a_municipality_whole(spark, tmp_path):
     staging = StagingArea(spark, str(tmp_path))
-    first = {"city.eml.xml": CITY, "k.eml.xml": simple_count("2", 1), "z.eml.xml": simple_count("3", 1)}
+    first = {
+        "city.eml.xml": CITY,
+        "k.eml.xml": simple_count("2", 1),
+        "z.eml.xml": simple_count("3", 1),
+    }
     upsert_counts(delivery(spark, first), staging)
     files = {
         "old.eml.xml": simple_count("0014", 1),

@@ -9,11 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
+from tallyard.functions.names import NAME_PARTS
 from tallyard.functions.spline import natural_spline
-from tallyard.model.cells import ballot_cells, basis_table, knot_table
 from tallyard.model.fitting import Model, NotEstimableError, fit_model, score
-from tallyard.model.frame import crude_odds_ratio
+from tallyard.model.frame import PREDICTORS, Frame
+from tallyard.model.knots import basis_table, knot_table
 from tallyard.model.multilevel import multilevel_effect
+from tallyard.model.overview import crude_odds_ratio
 from tallyard.model.uncertainty import bootstrap, station_draws
 from tallyard.model.variants import cross_validate, effect_by_region, proper_fit
 from tallyard.operators.tables import small_table
@@ -50,8 +52,8 @@ def simulated(spark, candidate_sd: float = 0.0, municipality_sd: float = 0.0):
             votes = random.binomial(2000, 1 / (1 + math.exp(-log_odds)))
             person = f"No. {position}", None, f"of {party}"
             rows.append((f"P{party}", position, endorsed, votes, 2000, *[str(place)] * 2, *person))
-    extra = "gemeente_id string, bureau_id string, first_name string, infix string, last_name string"
-    return small_table(spark, rows, f"{ROWS}, {extra}")
+    extra = ", ".join(f"{name} string" for name in ("gemeente_id", "bureau_id", *NAME_PARTS))
+    return Frame(small_table(spark, rows, f"{ROWS}, {extra}"), [*PREDICTORS, *NAME_PARTS])
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,7 @@ def frame(spark):
 
 @pytest.fixture(scope="module")
 def cells(frame):
-    return ballot_cells(frame, likelihood=True)
+    return frame.cells(likelihood=True)
 
 
 @pytest.fixture(scope="module")
@@ -70,23 +72,24 @@ def model(cells):
 
 
 def test_a_flag_alone_has_its_closed_form(spark):
-    frame = small_table(spark, FLAG_ONLY + UNUSABLE, ROWS)
-    cells = ballot_cells(frame, likelihood=True)
+    frame = Frame(small_table(spark, FLAG_ONLY + UNUSABLE, ROWS))
+    cells = frame.cells(likelihood=True)
     model = fit_model(cells)
     effect = math.log(4), math.sqrt(1 / 30 + 1 / 270 + 1 / 40 + 1 / 90)
     assert model.design.terms == ["intercept", "endorsed"]
     assert model.effect() == pytest.approx(effect, rel=1e-10)
-    assert crude_odds_ratio(frame).first() == pytest.approx((40, 130, 30, 300, 4, *effect))
-    assert model.statistics(cells).first() == pytest.approx((4, 29.011579, 2.47318, 3, 2, 23.957806))
+    assert crude_odds_ratio(cells).first() == pytest.approx((40, 130, 30, 300, 4, *effect))
+    statistics = model.statistics(cells).first()
+    assert statistics == pytest.approx((4, 29.011579, 2.47318, 3, 2, 23.957806))
 
-    shares = [share for (share,) in rows_of(score(frame, model).select("fitted_share"))]
-    assert shares == pytest.approx([0.1] * 2 + [40 / 130] * 6 + [None] * 3)
+    shares = score(frame, cells, model).select("fitted_share")
+    assert_same_rows(shares, [(0.1,)] * 2 + [(40 / 130,)] * 6 + [(None,)] * 3)
 
 
 def test_the_fit_on_cells_equals_spark_ml_on_single_rows(frame, cells, model):
     terms = [F.col("party") == party for party in model.design.parties[1:]]
     terms += [*natural_spline(F.col("candidate_nr"), model.design.knots), F.col("endorsed")]
-    rows = frame.select(
+    rows = frame.rows().select(
         array_to_vector(F.array(*[term.cast("double") for term in terms])).alias("features"),
         (F.col("votes") / F.col("bureau_votes")).alias("label"),
         "bureau_votes",
@@ -110,36 +113,38 @@ def test_too_many_cells_for_memory_are_fitted_on_the_cluster(cells, model):
     assert distributed.fit.covariance == pytest.approx(model.fit.covariance)
 
 
-def test_saving_and_loading_changes_no_score(spark, frame, model, tmp_path):
+def test_saving_and_loading_changes_no_score(spark, frame, cells, model, tmp_path):
     saved = model.save(spark, str(tmp_path))
     loaded = Model.load(spark.newSession(), str(tmp_path))
-    assert rows_of(score(frame, loaded)) == rows_of(score(frame, model))
+    assert_same_rows(score(frame, cells, loaded), score(frame, cells, model), tolerance=0)
     assert [row.term for row in saved.read("coefficients").collect()] == model.design.terms
 
 
 @pytest.mark.parametrize("flag", ["false", "true", "party = 'P2'", "null"])
 def test_a_flag_that_tells_nothing_is_a_clear_error(frame, flag):
-    rows = frame.withColumn("endorsed", F.expr(flag).cast("boolean")).dropna(subset="endorsed")
+    rows = frame.rows().withColumn("endorsed", F.expr(flag).cast("boolean"))
     with pytest.raises(NotEstimableError, match="endorsed is constant"):
-        fit_model(ballot_cells(rows))
+        fit_model(Frame(rows.dropna(subset="endorsed")).cells())
 
 
 @pytest.mark.parametrize("party", ["0 sorts first", "Z sorts last"])
 def test_a_party_without_votes_does_not_disturb_the_effect(spark, party):
-    model = fit_model(ballot_cells(small_table(spark, [*FLAG_ONLY, (party, 1, False, 0, 90)], ROWS)))
+    rows = small_table(spark, [*FLAG_ONLY, (party, 1, False, 0, 90)], ROWS)
+    model = fit_model(Frame(rows).cells())
     assert model.effect() == pytest.approx((math.log(4), 0.2704591432))
     assert not model.fit.is_proper
 
 
 def test_more_knots_than_positions_leave_redundant_terms_out(spark, tmp_path):
     rows = [("A", 1, False, 30, 100), ("A", 2, False, 10, 100), ("A", 2, True, 40, 130)]
-    frame = small_table(spark, rows, ROWS)
-    fit_model(ballot_cells(frame)).save(spark, str(tmp_path))
+    frame = Frame(small_table(spark, rows, ROWS))
+    cells = frame.cells()
+    fit_model(cells).save(spark, str(tmp_path))
     model = Model.load(spark, str(tmp_path))
     assert model.effect()[0] == pytest.approx(math.log(4))
     assert model.coefficients(spark).where("estimate IS NULL").count() == 2
-    due = [row.expected_votes for row in score(frame, model).collect()]
-    assert due == pytest.approx([30, 10, 40])
+    scored = score(frame, cells, model).select("votes", "expected_votes")
+    assert_same_rows(scored, [(30, 30.0), (10, 10.0), (40, 40.0)])
 
 
 def test_a_maximum_at_infinity_is_recognised_at_any_scale():
@@ -159,31 +164,35 @@ def test_a_maximum_at_infinity_is_recognised_at_any_scale():
 
 def test_a_region_without_an_estimate_does_not_affect_the_others(spark):
     regions = {
-        "07": FLAG_ONLY[:2],
-        "7": [*FLAG_ONLY[2:], ("No votes", 1, False, 0, 50)],
-        "1": FLAG_ONLY[:2],
-        "2": [*FLAG_ONLY[:2], ("A", 1, True, 0, 50)],
-        "3": [("No votes", 1, False, 0, 50)],
-        "north": FLAG_ONLY,
+        7: [*FLAG_ONLY, ("No votes", 1, False, 0, 50)],
+        1: FLAG_ONLY[:2],
+        2: [*FLAG_ONLY[:2], ("A", 1, True, 0, 50)],
+        3: [("No votes", 1, False, 0, 50)],
+        None: FLAG_ONLY,
     }
     rows = [(*row, region) for region, own in regions.items() for row in own]
+    frame = Frame(small_table(spark, rows, f"{ROWS}, region int"), ["region", *PREDICTORS])
     assert_same_rows(
-        effect_by_region(small_table(spark, rows, f"{ROWS}, kieskring_id string")),
-        [(7, 4, math.log(4), 0.2704591432, 4.0), (1, 2, None, None, None), (2, 3, None, None, None)],
+        effect_by_region(frame.cells()),
+        [
+            (7, 4, math.log(4), 0.2704591432, 4.0),
+            (1, 2, None, None, None),
+            (2, 3, None, None, None),
+        ],
     )
 
 
 def test_a_fold_with_nothing_to_train_on_has_no_deviance(spark):
     rows = [(*row, gemeente_id) for row, gemeente_id in zip(FLAG_ONLY, ["10", "15", "1x", ""])]
     assert_same_rows(
-        cross_validate(small_table(spark, rows, f"{ROWS}, gemeente_id string")),
+        cross_validate(Frame(small_table(spark, rows, f"{ROWS}, gemeente_id string"))),
         [(0, "with_flag", 0, 0, None), (0, "without_flag", 0, 0, None)],
     )
 
 
 def test_knots_are_exact_quantiles(spark):
     def positions(*values):
-        return small_table(spark, [(value,) for value in values], "candidate_nr int")
+        return small_table(spark, [(v, 1) for v in values], "candidate_nr int, frame_rows bigint")
 
     knots = knot_table(positions(1, 1, 2, 3, 5, 8, 13, 21, 34, 50, None))
     assert rows_of(knots) == list(zip(range(0, 101, 20), [1, 1.8, 4.2, 10, 23.6, 50]))
@@ -197,9 +206,9 @@ def test_stations_are_drawn_once_on_average_and_independently():
     assert np.abs(np.corrcoef(draws.T) - np.eye(200)).max() < 0.08
 
 
-def test_the_bootstrap_does_not_depend_on_the_partitioning(frame, model):
-    first, second = (bootstrap(frame.repartition(n), model, n_replicates=20) for n in (1, 7))
-    assert_same_rows(first, second)
+def test_the_bootstrap_does_not_depend_on_the_partitioning(frame, cells, model):
+    frames = [Frame(frame.counts.repartition(n), frame.slot) for n in (1, 7)]
+    assert_same_rows(*[bootstrap(rows, cells, model, n_replicates=20) for rows in frames])
 
 
 def test_the_multilevel_model_recovers_what_was_planted(spark):

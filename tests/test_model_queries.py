@@ -4,13 +4,14 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tallyard.definitions import sql_definition
 from tallyard.model import queries
 from tallyard.plans.queries import WHAT_IF_PARTY, endorsement_analysis
 from tests.support.plain_regression import PlainFit, binomial_interval, deviance, log_mass
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, assert_same_tables
 
 NAME = ["first_name", "infix", "last_name"]
 CLOSE = 1e-7
@@ -70,18 +71,20 @@ def test_fit_statistics(spark, data_dir, rows, fit):
 
 def test_scores_of_the_saved_model(spark, data_dir, frame, fit):
     scorable = frame[frame.party.isin(fit.parties) & frame.candidate_nr.notna()]
-    counts = dict.fromkeys(["candidate_nr", "votes", "bureau_votes"], "Int64")
     expected = frame[["bureau_id", "party", "candidate_nr", "endorsed", "votes", "bureau_votes"]]
     expected = expected.assign(share=pd.Series(fit.shares(scorable), scorable.index))
-    expected = expected.assign(due=expected.share * expected.bureau_votes).astype(counts)
-    assert_same_rows(queries.score_saved_model(spark, data_dir), plain_rows(expected), CLOSE)
+    expected = expected.assign(due=expected.share * expected.bureau_votes)
+    found = queries.score_saved_model(spark, data_dir).toArrow()
+    expected.columns = found.schema.names
+    assert_same_tables(found, pa.Table.from_pandas(expected, found.schema), CLOSE)
 
 
 def test_overperformance(spark, data_dir, rows, fit):
     people = rows.assign(due=fit.shares(rows) * rows.bureau_votes)[rows.candidate_id.notna()]
     sums = people.groupby(["party", *NAME, "endorsed"], dropna=False)[["votes", "due"]].sum()
     expected = sums.assign(ratio=sums.votes / sums.due).astype({"votes": int}).reset_index()
-    assert_same_rows(queries.candidate_overperformance(spark, data_dir), plain_rows(expected), CLOSE)
+    found = queries.candidate_overperformance(spark, data_dir)
+    assert_same_rows(found, plain_rows(expected), CLOSE)
 
 
 def test_analysis_of_one_position(spark, data_dir, frame, fit):
@@ -148,7 +151,8 @@ def test_bootstrap_agrees_with_drawing_stations_with_replacement(spark, data_dir
     sums = rows.fillna({"bureau_id": ""}).groupby([*cell, "bureau_id"])[["votes", "bureau_votes"]]
     votes, trials = (sums.sum()[name].unstack(fill_value=0) for name in ("votes", "bureau_votes"))
     n_stations, effects = votes.shape[1], []
-    for draws in np.random.default_rng(0).multinomial(n_stations, [1 / n_stations] * n_stations, 600):
+    random = np.random.default_rng(0)
+    for draws in random.multinomial(n_stations, [1 / n_stations] * n_stations, 600):
         cells = pd.DataFrame({"votes": votes @ draws, "bureau_votes": trials @ draws}).reset_index()
         effects.append(PlainFit(voted(cells[cells.bureau_votes > 0]), fit.knots).estimates[-1])
 

@@ -23,7 +23,8 @@ def random():
 
 
 def vectors(spark, matrix):
-    return small_table(spark, enumerate(np.asarray(matrix).tolist()), "id int, vector array<double>")
+    rows = enumerate(np.asarray(matrix).tolist())
+    return small_table(spark, rows, "id int, vector array<double>")
 
 
 def test_numbering_runs_on_across_slices(spark, random):

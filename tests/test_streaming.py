@@ -22,7 +22,10 @@ from tests.support.rows import assert_same_rows, rows_of
 BATCHES = [
     {"b.eml.xml": (70, simple_count("01", 1, 2)), "recount.eml.xml": (60, simple_count("09", 4))},
     {"early.eml.xml": (5, simple_count("01", 8)), "cut.eml.xml": (59, simple_count("02", 9)[:-9])},
-    {"a.eml.xml": (70, simple_count("01", 16, party_id=2)), "old/c.eml.xml": (0, simple_count("3", 1))},
+    {
+        "a.eml.xml": (70, simple_count("01", 16, party_id=2)),
+        "old/c.eml.xml": (0, simple_count("3", 1)),
+    },
 ]
 STAGED = [
     ("09", None, None, None, "09::SB1", None, 7, None, 1, 100),

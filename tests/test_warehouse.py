@@ -60,10 +60,8 @@ def test_main_has_totals_people_and_places(session):
 def test_all_seven_tables_answer_by_name(session):
     sizes = {"vote": 14, "party": 2, "kieskring": 2, "gemeente": 2, "bureau": 3, "postcode": 3}
     assert {name: session.table(name).count() for name in sizes} == sizes
-    assert_same_rows(
-        session.sql("SELECT party_id, count(*), count(DISTINCT candidate_id) FROM candidate GROUP BY 1"),
-        [(1, 40, 2), (2, 3, 2), (None, 1, 1)],
-    )
+    people = "SELECT party_id, count(*), count(DISTINCT candidate_id) FROM candidate GROUP BY 1"
+    assert_same_rows(session.sql(people), [(1, 40, 2), (2, 3, 2), (None, 1, 1)])
 
 
 def test_running_everything_again_changes_nothing(spark, election, session):
@@ -131,7 +129,10 @@ def test_merge_of_the_delivery(spark, data_dir):
 def test_description_and_peek_agree_with_the_view(spark, data_dir, database):
     main = database.sql(sql_definition("main_view")).to_arrow_table()
     types = {"string": "string", "int32": "int", "int64": "bigint", "double": "double"}
-    columns = [(n, field.name, types[str(field.type)], True) for n, field in enumerate(main.schema, 1)]
+    columns = [
+        (ordinal, field.name, types[str(field.type)], True)
+        for ordinal, field in enumerate(main.schema, 1)
+    ]
     assert main.schema.names == list(MAIN_COLUMNS)
     assert rows_of(queries.describe_main_view(spark, data_dir)) == columns
 
@@ -154,7 +155,10 @@ def test_sorted_reports_come_in_order(spark, data_dir, database):
 def test_address_and_postcode_of_a_label(spark):
     labels = {
         "Stembureau Hal (zaal 2) (postcode: 1004 AY)": ("Hal (zaal 2)", "1004AY"),
-        "Stembureau A (postcode: 1001 ac) B (postcode: 1002 AA)": ("A (postcode: 1001 ac) B", "1001ac"),
+        "Stembureau A (postcode: 1001 ac) B (postcode: 1002 AA)": (
+            "A (postcode: 1001 ac) B",
+            "1001ac",
+        ),
         "Stembureau  Kerk  (postcode: 1004AY)": (" Kerk ", None),
         "Kerk (postcode: 1004 AY)": (None, "1004AY"),
         "Stembureau (postcode: 1004 AY)": (None, "1004AY"),
@@ -168,6 +172,7 @@ def test_address_and_postcode_of_a_label(spark):
 
 
 def test_only_whole_numbers_of_32_bits_read_as_integers(spark):
-    texts = ["07", " -3\n", "+5", "1.5", "1.", "7b", "1e3", "", "-", "2147483647", "2147483648", None]
+    texts = ["07", " -3\n", "+5", "1.5", "1.", "7b", "1e3", "", "-", None]
+    texts += ["2147483647", "2147483648"]
     table = small_table(spark, [(text,) for text in texts], "text string")
     assert rows_of(table.select(read_integer("text"))) == [(plain.integer(text),) for text in texts]
