@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import sum_or_zero
+from tallyard.functions.text import read_integer
 from tallyard.sources import count_xml
 
 
@@ -17,6 +18,18 @@ def wrong_party_subtotals(documents: DataFrame) -> DataFrame:
     )
 
 
+def wrong_station_totals(documents: DataFrame) -> DataFrame:
+    """Stations whose number of valid votes is missing or is not the sum of their candidates."""
+    candidates = count_xml.candidate_selections(F.array("station"))
+    return (
+        count_xml.stations_of(documents)
+        .withColumn("stated", read_integer("station.TotalCounted"))
+        .withColumn("counted", count_xml.total_votes(candidates))
+        .where(~F.equal_null("stated", "counted"))
+        .select("path", "station_nr", "bureau_id", "stated", "counted")
+    )
+
+
 def wrong_contest_totals(documents: DataFrame) -> DataFrame:
     """Parties whose total for the municipality is missing or is not the sum over its stations.
 

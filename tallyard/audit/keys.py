@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyard.functions.numeric import sum_or_zero
 from tallyard.functions.text import read_integer
 from tallyard.operators.tables import union_all
-from tallyard.warehouse.tables import INTENDED_KEYS, Tables
+from tallyard.scratch import materialize
+from tallyard.warehouse.tables import INTENDED_KEYS, STAGED_PAIRS, Tables
 
 # For each table that `main` looks in: the table and the columns that it is looked up from.
 LOOKUPS = {
@@ -38,6 +39,26 @@ def unmatched_keys(tables: Tables) -> DataFrame:
     )
 
 
+def conflicting_names(staged: DataFrame) -> DataFrame:
+    """Each name of every id that was staged with several, and the vote rows that carry it.
+
+    Every further name repeats the id's rows in `main`. The rare one is usually the one to correct.
+    """
+    typed = staged.withColumn("kieskring_id", read_integer("kieskring_id"))
+    names = union_all(
+        _count_by(typed.dropna(subset=key), [key, name], "n_rows").select(
+            F.lit(dimension).alias("dimension"),
+            F.col(key).cast("string").alias("id"),
+            F.col(name).alias("name"),
+            "n_rows",
+        )
+        for dimension, (key, name) in STAGED_PAIRS.items()
+    )
+    names = materialize(names, "names")
+    conflicts = _count_by(names, ["dimension", "id"], "n_names").where("n_names > 1")
+    return names.join(conflicts, ["dimension", "id"])
+
+
 def _duplicates(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     has_null = _has_null(key)
     return _count_by(rows, key, "n").agg(

@@ -13,6 +13,11 @@ def check_party_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.wrong_party_subtotals(sound_documents(count_files(spark, data_dir)))
 
 
+def check_station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station totals in the count files that differ from the sum of their candidates."""
+    return documents.wrong_station_totals(sound_documents(count_files(spark, data_dir)))
+
+
 def check_contest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal party totals in the count files that differ from the sum of their stations."""
     files = count_files(spark, data_dir)
@@ -29,6 +34,11 @@ def check_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.unmatched_keys(derived_tables(spark, data_dir))
 
 
+def check_conflicting_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The party, region, municipality and station ids that were staged with several names."""
+    return keys.conflicting_names(staged_votes(spark, data_dir))
+
+
 def check_ballot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that each station leaves out or adds, against its region's lists."""
     candidate = derived_candidates(spark, data_dir)

@@ -1,14 +1,19 @@
 """Results for candidates rather than parties."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import NAME_PARTS
 from tallyard.functions.numeric import share_within, sum_or_zero
 from tallyard.functions.text import read_integer
+from tallyard.operators.apportionment import highest_averages
+from tallyard.reports.parties import SEATS
 
 SLOT = ["kieskring_id", "party_id", "candidate_nr"]
 TOP_PREFERENCES = 3
+PREFERENCE_THRESHOLD = Fraction(1, 4)
 
 
 def slot_totals(vote: DataFrame) -> DataFrame:
@@ -40,6 +45,43 @@ def person_totals(vote: DataFrame, candidate: DataFrame) -> DataFrame:
     )
 
 
+def elected(
+    vote: DataFrame,
+    candidate: DataFrame,
+    seats: int = SEATS,
+    threshold: Fraction = PREFERENCE_THRESHOLD,
+) -> DataFrame:
+    """The people who take each party's national seats.
+
+    First come those with more than `threshold` of the votes that a seat costs, by their votes;
+    the rest follow by list position. `by_preference` marks whoever the list order alone would have
+    left out. A party with fewer people than seats leaves the others empty.
+    """
+    parties = (
+        vote.where(F.isnotnull("party_id"))
+        .groupBy("party_id")
+        .agg(F.sum("votes").alias("votes"))
+        .where(F.col("votes") > 0)
+    )
+    # Windows without a key are safe here: there is one row per party.
+    won = highest_averages(parties, [], "party_id", seats).select(
+        "party_id", "seats", F.sum("votes").over(Window.partitionBy()).alias("all_votes")
+    )
+    votes, party = F.col("votes"), Window.partitionBy("party_id")
+    passes = votes * seats * threshold.denominator > F.col("all_votes") * threshold.numerator
+    list_order = ["best_position", votes.desc(), *map(F.asc_nulls_last, NAME_PARTS)]
+    seat_order = [F.when(passes, votes).desc_nulls_last(), *list_order]
+    return (
+        person_totals(vote, candidate)
+        .join(won, "party_id")
+        .withColumn("seat_nr", F.row_number().over(party.orderBy(*seat_order)))
+        .withColumn("list_nr", F.row_number().over(party.orderBy(*list_order)))
+        .where("seat_nr <= seats")
+        .withColumn("by_preference", F.col("list_nr") > F.col("seats"))
+        .select("party_id", "seat_nr", *NAME_PARTS, "best_position", "votes", "by_preference")
+    )
+
+
 def gender_shares(vote: DataFrame, candidate: DataFrame) -> DataFrame:
     """Each party's regional votes by candidate gender, also leaving the list leader out."""
     return (

@@ -70,6 +70,11 @@ def votes_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.person_totals(staged_votes(spark, data_dir), derived_candidates(spark, data_dir))
 
 
+def elected_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who takes the 150 seats, and who of them owes theirs to preference votes."""
+    return people.elected(staged_votes(spark, data_dir), derived_candidates(spark, data_dir))
+
+
 def gender_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's votes in each region, by the gender of the candidates."""
     return people.gender_shares(staged_votes(spark, data_dir), derived_candidates(spark, data_dir))

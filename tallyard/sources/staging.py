@@ -59,21 +59,14 @@ class StagingArea:
         Opening a shard takes longer than reading it. A job that scans the rows several times
         should have them `packed` into a few scratch files first.
         """
-        parts = []
-        if "adopted" in self.notes and not after:
-            parts.append(self._read_table(self.notes["adopted"]).withColumn("load", F.lit("")))
-        if loads := [load for load in self._store.loads("shards") if load > after]:
-            shards = self._store.read_loads("shards", loads)
-            parts.append(materialize(shards, "shards") if packed else shards)
-        if not parts:
-            return small_table(self.spark, [], schemas.STAGED_VOTES)
+        return self._rows(after, self.position, packed)
 
-        rows = union_all(parts)
-        if loads := self._store.loads("replaced"):
-            replaced = self._store.read_loads("replaced", loads).toDF("replaced_id", "replaced_by")
-            outdated = F.expr("gemeente_id = replaced_id AND load < replaced_by")
-            rows = rows.join(replaced, outdated, "left_anti")
-        return rows.drop("load")
+    def withdrawn(self, after: str) -> DataFrame:
+        """The vote rows that were current at the bookmark `after` and have been replaced since."""
+        if not (loads := self._loads("replaced", after, self.position)):
+            return small_table(self.spark, [], schemas.STAGED_VOTES)
+        replaced = self._store.read_loads("replaced", loads)
+        return self._rows("", after).join(replaced, "gemeente_id", "left_semi")
 
     def ledger(self) -> DataFrame:
         """One row per staged municipality, with the file of its shard; none for adopted rows."""
@@ -106,6 +99,27 @@ class StagingArea:
             tables["replaced"] = replaced.select("gemeente_id")
         self._store.commit(append=tables, notes=notes, partition_by={"shards": "gemeente_id"})
 
+    def _rows(self, after: str, until: str, packed: bool = False) -> DataFrame:
+        """The rows that were staged between two bookmarks and were still current at the second."""
+        parts = []
+        if "adopted" in self.notes and until and not after:
+            parts.append(self._read_table(self.notes["adopted"]).withColumn("load", F.lit("")))
+        if loads := self._loads("shards", after, until):
+            shards = self._store.read_loads("shards", loads)
+            parts.append(materialize(shards, "shards") if packed else shards)
+        if not parts:
+            return small_table(self.spark, [], schemas.STAGED_VOTES)
+
+        rows = union_all(parts)
+        if loads := self._loads("replaced", after, until):
+            replaced = self._store.read_loads("replaced", loads).toDF("replaced_id", "replaced_by")
+            outdated = F.expr("gemeente_id = replaced_id AND load < replaced_by")
+            rows = rows.join(replaced, outdated, "left_anti")
+        return rows.drop("load")
+
+    def _loads(self, name: str, after: str, until: str) -> list[str]:
+        return [load for load in self._store.loads(name) if after < load <= until]
+
     def _read_table(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.STAGED_VOTES).parquet(table)
 

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyard.jobs import side_by_side
+from tallyard.operators.joins import join_null_safe
 from tallyard.sources.filesystem import Folder
 
+COMMITS = "_commits"
+
 
 class TableStore:
     """The tables at one location, as of the last commit before it was opened or made through it.
@@ -28,7 +31,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._commits = Folder(spark, f"{self.location}/_commits")
+        self._commits = Folder(spark, f"{self.location}/{COMMITS}")
         names = [name for name in self._commits.names() if name.endswith(".json")]
         self._state = {"version": 0, "tables": {}, "notes": {}}
         if names:
@@ -67,11 +70,16 @@ class TableStore:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{name}")
         return reader.parquet(*[self._folder(name, load) for load in loads]).select(*schema.names)
 
-    def read_latest(self, name: str, *keys: str) -> DataFrame:
-        """For each key the row that was appended last, which makes appending an upsert."""
+    def read_latest(self, name: str, *keys: str, among: DataFrame | None = None) -> DataFrame:
+        """For each key the row that was appended last, which makes appending an upsert.
+
+        With `among`, only the keys in that table are looked at.
+        """
         loads = self.loads(name)
         rows = self.read_loads(name, loads)
         columns = rows.columns[:-1]
+        if among is not None:
+            rows = join_null_safe(rows, among.select(*keys), keys, "left_semi")
         if len(loads) == 1:
             return rows.select(*columns)
         latest = F.max_by(F.struct(*columns), "load").alias("latest")

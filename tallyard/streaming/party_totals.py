@@ -47,7 +47,7 @@ def read(spark: SparkSession, location: str) -> DataFrame:
 
 def _store_batch(batch: DataFrame, store: TableStore, notes: Notes) -> None:
     new = materialize(batch, "counts")
-    old = store.read_latest(MUNICIPAL, "gemeente_id").join(new, "gemeente_id", "left_semi")
+    old = store.read_latest(MUNICIPAL, "gemeente_id", among=new)
     totals = _add_up([store.read(NATIONAL), _contribution(new, 1), _contribution(old, -1)])
     store.commit(replace={NATIONAL: totals}, append={MUNICIPAL: new}, notes=notes)
     compact(store, MUNICIPAL, ["gemeente_id"])

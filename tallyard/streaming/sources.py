@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyard.sources.folders import BINARY_FILES, as_text_files
+from tallyard.sources.store import COMMITS
 
 # By default Spark ignores a file that is a week older than the newest. Here none is too late.
 _NO_AGE_LIMIT = "36500d"
@@ -26,6 +27,12 @@ def stream_folder(
     return as_text_files(reader.option("recursiveFileLookup", True).load(folder), folder)
 
 
+def stream_commits(spark: SparkSession, location: str) -> DataFrame:
+    """The `version` of each commit to stored tables, whose data files may be unfinished."""
+    reader = _reader(spark, files_per_batch=None).option("pathGlobFilter", "*.json")
+    return reader.schema("version bigint").json(f"{location}/{COMMITS}")
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _NO_AGE_LIMIT)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -10,40 +10,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard.scratch import materialize
+from tallyard.sources.staging import StagingArea
 from tallyard.sources.store import TableStore
 from tallyard.streaming.sinks import Notes, compact, start_stream
+from tallyard.streaming.sources import stream_commits
 
 TABLE = "station_totals"
 
+_SUMS = ("n_rows", "n_counts", "votes")
+
 
 def start(votes: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the totals at `location` current. A station's rows may come in any batches."""
-    return start_stream(
-        votes.select("bureau_id", "party_id", "votes"), location, _store_batch, interval
-    )
+    """Keep the totals at `location` current with a stream of vote rows, in any batches."""
+
+    def store_batch(batch: DataFrame, store: TableStore, notes: Notes) -> None:
+        _add_to_totals(_signed(batch, 1), store, notes)
+
+    # Spark does not prune a stream's columns by what the batches go on to use.
+    needed = votes.select("bureau_id", "party_id", "votes")
+    return start_stream(needed, location, store_batch, interval)
+
+
+def follow(
+    spark: SparkSession, staging: str, location: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the totals current with a staging area, taking out the rows that recounts replace."""
+
+    def store_batch(_: DataFrame, store: TableStore, notes: Notes) -> None:
+        area, seen = StagingArea(store.spark, staging), store.notes.get("staging_position", "")
+        changes = _signed(area.votes(seen), 1).unionByName(_signed(area.withdrawn(seen), -1))
+        _add_to_totals(changes, store, {**notes, "staging_position": area.position})
+
+    return start_stream(stream_commits(spark, staging), location, store_batch, interval)
 
 
 def read(spark: SparkSession, location: str) -> DataFrame:
     """One row per station."""
-    return TableStore(spark, location).read_latest(TABLE, "bureau_id").drop("parties")
+    stations = TableStore(spark, location).read_latest(TABLE, "bureau_id")
+    return stations.where("n_rows > 0").drop("parties")
+
+
+def _signed(votes: DataFrame, sign: int) -> DataFrame:
+    return votes.select(
+        "bureau_id",
+        "party_id",
+        F.lit(sign).alias("n_rows"),
+        F.when(F.isnotnull("votes"), sign).alias("n_counts"),
+        (F.col("votes").cast("bigint") * sign).alias("votes"),
+    )
 
 
-def _store_batch(batch: DataFrame, store: TableStore, notes: Notes) -> None:
-    sums = _party_sums(batch.withColumn("n_rows", F.lit(1)))
+def _add_to_totals(changes: DataFrame, store: TableStore, notes: Notes) -> None:
+    sums = _party_sums(changes)
     if TABLE in store:
         sums = materialize(sums, "station-sums")
-        touched = sums.selectExpr("bureau_id AS touched").distinct()
-        before = store.read_latest(TABLE, "bureau_id").join(
-            touched, F.equal_null("bureau_id", "touched"), "left_semi"
-        )
+        touched = sums.select("bureau_id").distinct()
+        before = store.read_latest(TABLE, "bureau_id", among=touched)
         sums = _party_sums(sums.unionByName(before.select("bureau_id", F.inline("parties"))))
     store.commit(append={TABLE: _stations(sums)}, notes=notes)
     compact(store, TABLE, ["bureau_id"])
 
 
 def _party_sums(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(column).alias(column) for column in ("n_rows", "votes")]
-    return rows.groupBy("bureau_id", "party_id").agg(*sums)
+    return rows.groupBy("bureau_id", "party_id").agg(*[F.sum(name).alias(name) for name in _SUMS])
 
 
 def _stations(party_sums: DataFrame) -> DataFrame:
@@ -52,8 +81,8 @@ def _stations(party_sums: DataFrame) -> DataFrame:
     leader = F.min(F.when(contends, F.struct((-votes).alias("order"), "party_id", "votes")))
     return party_sums.groupBy("bureau_id").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.sum("votes").alias("bureau_votes"),
+        F.when(F.sum("n_counts") > 0, F.sum("votes")).alias("bureau_votes"),
         leader["party_id"].alias("leading_party_id"),
         leader["votes"].alias("leading_votes"),
-        F.collect_list(F.struct("party_id", "n_rows", "votes")).alias("parties"),
+        F.collect_list(F.struct("party_id", *_SUMS)).alias("parties"),
     )

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +53,18 @@ def main_view(tables: Tables) -> DataFrame:
     return lookups.by_slot(lookups.by_place(tables["vote"])).select(*MAIN_COLUMNS)
 
 
+def peek(tables: Tables, n_rows: int) -> DataFrame:
+    """Any `n_rows` rows of `main`, for which only their own stations are totalled."""
+    stations = {row.bureau_id for row in tables["vote"].select("bureau_id").take(n_rows)}
+
+    def of_stations(name: str, column: str) -> DataFrame:
+        matches = [F.col(column).eqNullSafe(station) for station in stations]
+        return tables[name].where(reduce(or_, matches, F.lit(False)))
+
+    few = {"vote": of_stations("vote", "bureau_id"), "bureau": of_stations("bureau", "id")}
+    return main_view({**tables, **few}).limit(n_rows)
+
+
 @dataclass(frozen=True)
 class Lookups:
     """What `main` joins to the vote rows, in two halves so that a job can sum in between.

@@ -11,7 +11,7 @@ from tallyard.sources import dataset
 from tallyard.sources.candidate_csv import lines_from_cells
 from tallyard.sources.store import TableStore
 from tallyard.warehouse import catalog, loading, tables
-from tallyard.warehouse.main_view import main_view
+from tallyard.warehouse.main_view import peek
 
 PEEK_ROWS = 6
 
@@ -88,7 +88,7 @@ def describe_main_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peek_main_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any few rows of `main`, with totals over their whole stations."""
-    return main_view(derived_tables(spark, data_dir)).limit(PEEK_ROWS)
+    return peek(derived_tables(spark, data_dir), PEEK_ROWS)
 
 
 def merge_new_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,6 +163,19 @@ def test_delivered_party_subtotals(spark, data_dir):
     assert_same_rows(audit.check_party_subtotals(spark, data_dir), expected)
 
 
+def test_delivered_station_totals(spark, data_dir):
+    expected = []
+    for file in plain.sound_files(data_dir):
+        rows = plain.grouped(file.traced_rows, lambda row: row[1])
+        for number, unit in enumerate(file.stations, 1):
+            stated = plain.integer(plain.text_at(unit, "TotalCounted"))
+            counted = sum(row[-1] or 0 for row in rows.get(number, []))
+            if stated != counted:
+                bureau_id = plain.id_at(unit, "ReportingUnitIdentifier")
+                expected.append((file.path, number, bureau_id, stated, counted))
+    assert_same_rows(audit.check_station_totals(spark, data_dir), expected)
+
+
 def test_delivered_contest_totals(spark, data_dir):
     expected = []
     for file in plain.sound_files(data_dir):

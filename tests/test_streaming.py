@@ -1,6 +1,7 @@
 """The streams end with the same tables whatever the order, the batches and the restarts."""
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyard import schemas
+from tallyard.ingest.recounts import upsert_counts
 from tallyard.ingest.summaries import shard_summary
 from tallyard.operators.tables import small_table
 from tallyard.sources.staging import StagingArea
@@ -16,6 +18,7 @@ from tallyard.streaming import count_ingest, party_totals, progress, queries, si
 from tallyard.streaming.sources import stream_folder, stream_parquet
 from tests.support import plain_readers as plain
 from tests.support.documents import at, delivery, simple_count, write_files
+from tests.support.election import CITY
 from tests.support.rows import assert_same_rows, rows_of
 
 # Made-up files in the order in which they are read, each with the minute that it arrived.
@@ -138,6 +141,24 @@ def test_a_station_adds_up_over_batches(spark, tmp_path, run_stream):
     assert len(TableStore(spark, location).loads(station_totals.TABLE)) == 1
 
 
+def test_station_totals_follow_the_staging_area_through_recounts(spark, tmp_path):
+    staging, location = StagingArea(spark, str(tmp_path / "staging")), str(tmp_path / "stations")
+    small_table(spark, STAGED, schemas.STAGED_VOTES).write.parquet(str(tmp_path / "old"))
+    staging.adopt(str(tmp_path / "old"))
+    unreadable = simple_count("09", 3).replace(">3<", ">x<")
+    deliveries = [[CITY], [simple_count("0014", 9), simple_count("0014", 6), unreadable], []]
+    minutes = count()
+    for contents in deliveries:
+        for content in contents:
+            files = delivery(spark, {"a.eml.xml": content}, {"a.eml.xml": next(minutes)})
+            upsert_counts(files, staging)
+        station_totals.follow(spark, staging.location, location).awaitTermination()
+    assert_same_rows(
+        station_totals.read(spark, location),
+        [("0014::SB1", 1, 6, 1, 6), *[(f"0{n}::SB1", 1, None, None, None) for n in (8, 9)]],
+    )
+
+
 def test_a_delivery_folder_can_be_followed(spark, tmp_path):
     staging = str(tmp_path / "staging")
     for number in (1, 2):
