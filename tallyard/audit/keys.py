@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import sum_or_zero
 from tallyard.functions.text import read_integer
+from tallyard.operators.joins import with_group_aggregates
 from tallyard.operators.tables import union_all
 from tallyard.scratch import materialize
 from tallyard.warehouse.tables import INTENDED_KEYS, STAGED_PAIRS, Tables
@@ -55,8 +56,8 @@ def conflicting_names(staged: DataFrame) -> DataFrame:
         for dimension, (key, name) in STAGED_PAIRS.items()
     )
     names = materialize(names, "names")
-    conflicts = _count_by(names, ["dimension", "id"], "n_names").where("n_names > 1")
-    return names.join(conflicts, ["dimension", "id"])
+    counted = with_group_aggregates(names, ["dimension", "id"], n_names=F.count("*"))
+    return counted.where("n_names > 1")
 
 
 def _duplicates(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import floor_divide, or_zero, sum_or_zero
 from tallyard.functions.text import read_integer
+from tallyard.operators.joins import with_group_aggregates
 from tallyard.scratch import materialize
 
 OUTLIER_MIN_VOTES = 100
@@ -65,7 +66,7 @@ def ballot_completeness(vote: DataFrame, candidate: DataFrame) -> DataFrame:
 def copied_results(vote: DataFrame) -> DataFrame:
     """Stations with votes whose set of counts equals that of another station.
 
-    Stations are grouped by a 192-bit sum of the hashes of their distinct counts. No pairs are
+    Stations are grouped by the XOR of 192-bit hashes of their distinct counts. No pairs are
     compared and no station is gathered into one row, so large groups of copies cost nothing extra.
     """
     count = ["party_id", "candidate_nr", "votes"]
@@ -84,12 +85,9 @@ def copied_results(vote: DataFrame) -> DataFrame:
         .where(F.col("total") > 0),
         "fingerprints",
     )
-    groups = (
-        stations.groupBy(*hashes)
-        .agg(F.min("bureau_id").alias("first_bureau_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
-    return stations.join(groups, list(hashes)).select("bureau_id", "first_bureau_id", "group_size")
+    group = {"first_bureau_id": F.min("bureau_id"), "group_size": F.count("*")}
+    grouped = with_group_aggregates(stations, list(hashes), **group)
+    return grouped.where("group_size > 1").select("bureau_id", *group)
 
 
 def outliers(

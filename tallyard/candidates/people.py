@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.names import NAME_PARTS, full_name, person_id, plain_spelling
+from tallyard.operators.joins import with_group_aggregates
 from tallyard.scratch import materialize
 
 # Columns that only some overviews have, and that help to tell namesakes apart.
@@ -52,21 +53,16 @@ def link_people(lines: DataFrame) -> DataFrame:
     )
     for evidence in _EVIDENCE:
         appearances = materialize(_split_on(appearances, f"plain_{evidence}"), "appearances")
-    files = appearances.groupBy("identity").agg(F.count_distinct("path").alias("n_files"))
-    return appearances.join(files, "identity").select(
-        *columns, F.md5("identity").alias("person_key"), "is_ambiguous", "n_files"
-    )
+    people = with_group_aggregates(appearances, ["identity"], n_files=F.count_distinct("path"))
+    return people.select(*columns, F.md5("identity").alias("person_key"), "is_ambiguous", "n_files")
 
 
-def _split_on(appearances: DataFrame, evidence: str) -> DataFrame:
+def _split_on(rows: DataFrame, evidence: str) -> DataFrame:
     """Extend each `identity` by one piece of evidence, filled in where it is undisputed."""
-    known = appearances.groupBy("identity").agg(
-        F.min(evidence).alias("least"), F.max(evidence).alias("most")
-    )
     undisputed = F.equal_null("least", "most")
     value = F.coalesce(evidence, F.when(undisputed, F.col("least")), F.lit("?"))
     return (
-        appearances.join(known, "identity")
+        with_group_aggregates(rows, ["identity"], least=F.min(evidence), most=F.max(evidence))
         .withColumn("is_ambiguous", F.col("is_ambiguous") | (F.isnull(evidence) & ~undisputed))
         .withColumn("identity", F.concat_ws("|", "identity", value))
         .drop("least", "most", evidence)

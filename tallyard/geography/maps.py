@@ -1,11 +1,12 @@
 """Results by grid cell, district and density, and distances to polling stations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import share_within, sum_or_zero
 from tallyard.functions.text import station_postcode
 from tallyard.geography.places import placed_votes, places, postcode_votes
+from tallyard.operators.joins import with_group_aggregates
 from tallyard.operators.nearest import nearest_distance
 from tallyard.operators.regions import connected_regions
 from tallyard.scratch import materialize
@@ -40,17 +41,14 @@ def vote_centres(staged: DataFrame, shapes: DataFrame) -> DataFrame:
     votes, x, y = F.col("votes"), F.col("x_centroid"), F.col("y_centroid")
     located = placed_votes(staged.where((votes > 0) & F.isnotnull("party_id")), shapes)
     located = materialize(located.where(x.isNotNull()).select("party_id", votes, x, y), "located")
-    centres = located.groupBy("party_id").agg(
-        (F.sum(votes * x) / F.sum(votes)).alias("x_centre"),
-        (F.sum(votes * y) / F.sum(votes)).alias("y_centre"),
-    )
+    centre = {"x_centre": _weighted_mean(x, votes), "y_centre": _weighted_mean(y, votes)}
     squared = (x - F.col("x_centre")) ** 2 + (y - F.col("y_centre")) ** 2
-    spread = F.sqrt(F.sum(votes * squared) / F.sum(votes))
+    spread = F.sqrt(_weighted_mean(squared, votes))
     return (
-        located.join(centres, "party_id")
-        .groupBy(*centres.columns)
-        .agg(F.sum(votes).alias("votes"), spread.alias("spread_m"))
-        .select("party_id", "votes", "x_centre", "y_centre", "spread_m")
+        with_group_aggregates(located, ["party_id"], **centre)
+        .groupBy("party_id")
+        .agg(F.sum(votes), *map(F.min, centre), spread)
+        .toDF("party_id", "votes", *centre, "spread_m")
     )
 
 
@@ -106,3 +104,7 @@ def station_distances(staged: DataFrame, shapes: DataFrame) -> DataFrame:
     with_station = labels.select(station_postcode("bureau").alias("postcode")).distinct()
     sites = features.join(with_station, "postcode", "left_semi")
     return nearest_distance(features, sites).withColumnRenamed("distance", "distance_m")
+
+
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    return F.sum(weight * value) / F.sum(weight)

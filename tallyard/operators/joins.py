@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Put aggregates of its group on every row, as a window would, for groups of any size.
+
+    `rows` is read twice. Spark only splits a hot join key if both sides come straight from a
+    shuffle. A plain join would reuse the aggregate's partitioning; the null-safe one does not.
+    """
+    groups = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return join_null_safe(rows, groups, keys, "inner")
+
+
 def flag_members(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
     """Add `flag`, never null: whether `column` occurs in the one-column table `members`.
 

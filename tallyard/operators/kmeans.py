@@ -6,6 +6,7 @@ them by Lloyd's algorithm: one pass over the rows per step, and no shuffle.
 """
 
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ def cluster_vectors(
     vectors = rows.select(vector)
     assign = _equal_slices(vectors, vector, k, direction)
     current = _tally(vectors, k, assign, assign)
-    while True:
+    for step in count():
         used = np.flatnonzero(current["sizes"])
         means = current["sums"] / np.maximum(current["sizes"], 1)[:, None]
         centres = means[used]
@@ -41,7 +42,8 @@ def cluster_vectors(
                 centres = np.vstack([centres, point])
         improved = _nearest(centres)
         following = _tally(vectors, k, improved, assign)
-        if len(centres) == len(used) and following["moved"] <= tolerance * current["sizes"].sum():
+        may_move = tolerance * current["sizes"].sum() if step else 0
+        if len(centres) == len(used) and following["moved"] <= may_move:
             return _label(rows, vector, assign, means)
         assign, current = improved, following
 

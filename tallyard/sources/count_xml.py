@@ -26,7 +26,7 @@ _TOTALS = f"TotalVotes: struct<Selection: array<struct<{_CANDIDATE} {_HEADER}>>>
 _FILE_SCHEMA = """
     EML array<struct<
         ManagingAuthority: struct<AuthorityIdentifier: struct<_Id: string, _VALUE: string>>,
-        Count: struct<Election: struct<Contests: struct<Contest: struct<
+        Count: struct<Election: struct<Contests: struct<Contest: array<struct<
             ContestIdentifier: struct<_Id: string, ContestName: string>,
             {totals}
             ReportingUnitVotes: array<struct<
@@ -34,7 +34,7 @@ _FILE_SCHEMA = """
                 Selection: array<struct<{candidate} {header}>>,
                 Cast: string,
                 TotalCounted: string,
-                RejectedVotes: array<struct<_ReasonCode: string, _VALUE: string>>>>>>>>>>,
+                RejectedVotes: array<struct<_ReasonCode: string, _VALUE: string>>>>>>>>>>>,
     xs_any string, _VALUE string, _corrupt_record string"""
 
 _DOCUMENTS_PER_GROUP = 256
@@ -67,7 +67,7 @@ def certain_municipality(content: Column | str) -> Column:
 
 
 def parse_documents(files: DataFrame, votes: bool = True, totals: bool = False) -> DataFrame:
-    """Replace `content` by the document's municipality, region and `stations`.
+    """Replace `content` by the document's municipality and `stations`.
 
     `n_rows` counts its vote rows. `reason` says why it is unsound, and is null if it is sound.
     Spark does not prune what from_xml reads, so say whether the `votes` of the selections and the
@@ -87,9 +87,12 @@ def parse_documents(files: DataFrame, votes: bool = True, totals: bool = False)
     )
     document = F.get("EML", 0)
     authority = document["ManagingAuthority"]["AuthorityIdentifier"]
-    contest = document["Count"]["Election"]["Contests"]["Contest"]
-    region, stations = contest["ContestIdentifier"], contest["ReportingUnitVotes"]
+    contests = document["Count"]["Election"]["Contests"]["Contest"]
+    sections = {"stations": _concatenated(F.transform(contests, _stations_with_region))}
+    if totals:
+        sections["totals"] = _concatenated(contests["TotalVotes"]["Selection"])
 
+    stations = F.col("stations")
     has_one_root = F.col("is_eml") & (F.size("EML") == 1) & F.isnull("xs_any") & F.isnull("_VALUE")
     opens_with_header = F.forall(stations, lambda one: is_header(F.get(one["Selection"], 0)))
     requirements = {
@@ -101,14 +104,11 @@ def parse_documents(files: DataFrame, votes: bool = True, totals: bool = False)
         "a station does not start with a party header": opens_with_header,
     }
     failures = [F.when(~met.eqNullSafe(True), reason) for reason, met in requirements.items()]
-    return parsed.select(
+    return parsed.withColumns(sections).select(
         *carried,
         empty_to_null(authority["_Id"]).alias("gemeente_id"),
         empty_to_null(authority["_VALUE"]).alias("gemeente"),
-        empty_to_null(region["_Id"]).alias("kieskring_id"),
-        empty_to_null(region["ContestName"]).alias("kieskring"),
-        *([contest["TotalVotes"]["Selection"].alias("totals")] if totals else []),
-        stations.alias("stations"),
+        *sections,
         F.size(candidate_selections(stations)).cast("bigint").alias("n_rows"),
         F.coalesce(*failures).alias("reason"),
     )
@@ -125,14 +125,16 @@ def sound_documents(files: DataFrame, votes: bool = True, totals: bool = False)
 
 
 def stations_of(documents: DataFrame) -> DataFrame:
-    """One row per `station`, with its place in the document, its id and its label."""
-    identifier = F.col("station.ReportingUnitIdentifier")
+    """One row per `station`, with its place in the document, its region, id and label."""
+    identifier, region = F.col("station.ReportingUnitIdentifier"), F.col("station.region")
     return (
         documents.select("*", F.posexplode("stations").alias("station_nr", "station"))
         .drop("stations", "totals")
         .withColumns(
             {
                 "station_nr": F.col("station_nr") + 1,
+                "kieskring_id": empty_to_null(region["_Id"]),
+                "kieskring": empty_to_null(region["ContestName"]),
                 "bureau_id": empty_to_null(identifier["_Id"]),
                 "bureau": empty_to_null(identifier["_VALUE"]),
             }
@@ -209,6 +211,15 @@ def total_votes(selections: Column) -> Column:
     )
 
 
+def _stations_with_region(contest: Column) -> Column:
+    region = contest["ContestIdentifier"]
+    return F.transform(contest["ReportingUnitVotes"], lambda unit: unit.withField("region", region))
+
+
+def _concatenated(arrays: Column) -> Column:
+    return F.flatten(F.array_compact(arrays))
+
+
 def _plain_xml(files: DataFrame) -> DataFrame:
     """Add `xml`: the content inside one element, less what from_xml would misread.
 

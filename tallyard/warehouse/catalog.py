@@ -43,11 +43,11 @@ def open_warehouse(spark: SparkSession, location: str) -> Tables:
     return tables
 
 
-def describe(spark: SparkSession, name: str) -> DataFrame:
-    """The columns of a published table or view."""
+def describe(spark: SparkSession, table: DataFrame) -> DataFrame:
+    """The columns of a table or view, which may belong to another session."""
     columns = [
         (ordinal, field.name, field.dataType.simpleString(), field.nullable)
-        for ordinal, field in enumerate(spark.table(name).schema, start=1)
+        for ordinal, field in enumerate(table.schema, start=1)
     ]
     schema = "ordinal int, column_name string, data_type string, is_nullable boolean"
     return small_table(spark, columns, schema)

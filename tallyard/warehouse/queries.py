@@ -83,7 +83,7 @@ def describe_main_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of `main`, as seen by a new session that knows only the warehouse's location."""
     other_session = spark.newSession()
     catalog.open_warehouse(other_session, scratch_warehouse(spark, data_dir))
-    return catalog.describe(other_session, catalog.MAIN_VIEW)
+    return catalog.describe(spark, other_session.table(catalog.MAIN_VIEW))
 
 
 def peek_main_view(spark: SparkSession, data_dir: str) -> DataFrame:

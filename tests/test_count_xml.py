@@ -92,6 +92,13 @@ def test_candidates_take_id_and_name_from_the_same_header(spark):
     ]
 
 
+def test_each_contest_gives_its_stations_their_own_region(spark):
+    second = '</Contest><Contest/><Contest><ContestIdentifier Id="2"/>'
+    content = document("07", station("a", "", LIST), second, station("b", "", LIST))
+    rows = count_xml.votes_of(documents(spark, content))
+    assert rows_of(rows.select("bureau_id", "kieskring_id")) == [("a", "1"), ("b", "2")]
+
+
 def test_turnout_needs_all_four_counts(spark):
     def ballots(called, *rejected: tuple[str, str]) -> str:
         parts = [f'<RejectedVotes ReasonCode="{why}">{n}</RejectedVotes>' for why, n in rejected]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.audit import queries as audit
 from tallyard.model.frame import Frame
+from tallyard.operators.joins import with_group_aggregates
 from tallyard.reports import queries as reports
 from tallyard.scratch import materialize
 from tallyard.sources import count_xml, dataset
@@ -63,14 +64,32 @@ def test_a_filter_on_main_reaches_the_vote_files(spark, warehouse, plan_of):
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
-def test_a_hot_station_is_spread_over_tasks_when_nothing_can_be_broadcast(spark, warehouse):
-    session = spark.newSession()
-    # Spark's size limits, scaled down to the test data.
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+@pytest.fixture
+def session(spark):
+    """A session with Spark's size limits scaled down, so that the test data counts as large."""
+    small = spark.newSession()
+    small.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    small.conf.set("spark.sql.shuffle.partitions", "32")
+    small.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    small.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    small.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    small.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    return small
+
+
+def assert_null_key_is_spread(rows, key: str) -> None:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    hot_rows = tasks.task[tasks[key].isna()]
+    assert len(hot_rows) > len(tasks) / 4
+    assert hot_rows.value_counts().max() < len(hot_rows) / 2
+
+
+def test_a_hot_group_is_spread_over_tasks_when_it_gets_its_aggregates(session):
+    keyed = session.range(0, 60_000, 1, 16).selectExpr("id", "if(id % 3 > 0, id, NULL) AS k")
+    assert_null_key_is_spread(with_group_aggregates(keyed, ["k"], size=F.count("*")), "k")
+
+
+def test_a_hot_station_is_spread_over_tasks_when_it_gets_its_totals(session, warehouse):
     tables = catalog.read_tables(session, warehouse)
     is_hot = F.pmod(F.hash(*tables["vote"].columns), F.lit(3)) == 0
     vote = tables["vote"].withColumns(
@@ -79,10 +98,7 @@ def test_a_hot_station_is_spread_over_tasks_when_nothing_can_be_broadcast(spark,
     tables["vote"] = materialize(vote.repartition(16), "vote")
 
     joined = Lookups.of(tables, ["party_votes", "bureau_votes"]).by_place(tables["vote"])
-    tasks = joined.select(F.spark_partition_id().alias("task"), "bureau_id").toPandas()
-    hot_rows = tasks.task[tasks.bureau_id.isna()]
-    assert len(hot_rows) > len(tasks) / 4
-    assert hot_rows.value_counts().max() < len(hot_rows) / 2
+    assert_null_key_is_spread(joined, "bureau_id")
 
 
 def test_the_model_shuffles_no_vote_rows_while_its_lookups_are_small(

@@ -69,6 +69,15 @@ def test_running_everything_again_changes_nothing(spark, election, session):
     assert_same_rows(spark.table("main"), session.table("main"))
 
 
+def test_the_jobs_work_on_a_file_system_that_only_hadoop_can_reach(spark, session, tmp_path):
+    mount = "fs.viewfs.mounttable.election.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    local = astuple(write_election(tmp_path))
+    remote = [path.replace(str(tmp_path), "viewfs://election/data") for path in local]
+    build_from_raw_files(spark, *remote)
+    assert_same_rows(spark.table("main"), session.table("main"))
+
+
 def test_profile_describes_every_column(spark, election):
     profile = rows_of(catalog.profile(catalog.read_tables(spark, election.warehouse)))
     assert len(profile) == 29
