@@ -4,11 +4,13 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.model.fitting import NotEstimableError
 from tallyard.plans import ingest, reports, warehouse
 from tallyard.session import build_session
+from tallyard.sources.candidate_csv import MissingColumnsError
 from tallyard.sources.store import TableStore
 from tallyard.streaming import count_ingest
 from tallyard.streaming.sources import stream_folder
@@ -24,15 +26,19 @@ _ARGUMENTS = {
     "--names": "text file with one endorsed full name per line",
     "--party": "the party of the what-if candidate",
     "--output": "where the results are stored",
+    "--location": "a staging area, a warehouse or an output",
 }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a new session unless one is given."""
     options = _parser().parse_args(arguments)
+    if spark is None:
+        spark = build_session(options.master)
+        spark.sparkContext.setLogLevel("WARN")
     try:
-        options.run(spark or build_session(options.master), options)
-    except (FileNotFoundError, NotEstimableError) as error:
+        options.run(spark, options)
+    except (AnalysisException, FileNotFoundError, MissingColumnsError, NotEstimableError) as error:
         sys.exit(f"tallyard: {error}")
 
 
@@ -62,7 +68,11 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add newly staged municipalities to the warehouse."""
-    warehouse.extend_warehouse(spark, options.staging, options.warehouse, options.candidates)
+    recounts = warehouse.extend_warehouse(
+        spark, options.staging, options.warehouse, options.candidates
+    )
+    if n_recounts := recounts.count():
+        print(f"recounts that need a new build: {n_recounts}", file=sys.stderr)
     _print_folders(TableStore(spark, options.warehouse))
 
 
@@ -107,6 +117,12 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_folders(results)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that the latest commit at a location no longer needs."""
+    for folder in TableStore(spark, options.location).unused_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyard", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not give one")
@@ -137,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse = command("analyse", _analyse, "--warehouse", "--names", "--party", "--output")
     analyse.add_argument("--position", type=int, required=True, help="their list position")
     command("archive", _archive, "--overviews", "--output")
+    command("unused", _unused, "--location")
     return parser
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.names import NAME_PARTS
 from tallyard.functions.numeric import share_within, sum_or_zero
 from tallyard.functions.text import read_integer
-from tallyard.operators.apportionment import highest_averages
-from tallyard.reports.parties import SEATS
+from tallyard.reports.parties import SEATS, seats_by_area
 
 SLOT = ["kieskring_id", "party_id", "candidate_nr"]
 TOP_PREFERENCES = 3
@@ -57,16 +56,9 @@ def elected(
     the rest follow by list position. `by_preference` marks whoever the list order alone would have
     left out. A party with fewer people than seats leaves the others empty.
     """
-    parties = (
-        vote.where(F.isnotnull("party_id"))
-        .groupBy("party_id")
-        .agg(F.sum("votes").alias("votes"))
-        .where(F.col("votes") > 0)
-    )
-    # Windows without a key are safe here: there is one row per party.
-    won = highest_averages(parties, [], "party_id", seats).select(
-        "party_id", "seats", F.sum("votes").over(Window.partitionBy()).alias("all_votes")
-    )
+    all_votes = F.sum("votes").over(Window.partitionBy("level")).alias("all_votes")
+    national = seats_by_area(vote, seats).where("level = 'nation'")
+    won = national.select("party_id", "seats", all_votes)
     votes, party = F.col("votes"), Window.partitionBy("party_id")
     passes = votes * seats * threshold.denominator > F.col("all_votes") * threshold.numerator
     list_order = ["best_position", votes.desc(), *map(F.asc_nulls_last, NAME_PARTS)]

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyard import schemas
 from tallyard.sources.folders import is_top_level_file, read_folder
 
+OVERVIEW_SUFFIX = ".csv"
+
 # The headers that an overview must have, with the columns that they become.
 HEADERS = {
     "Kieskring": "kieskring_id",
@@ -34,20 +36,25 @@ _CELL = rf"(?:{_QUOTED})?+[^;\r\n]*+"
 _LINE = rf"(?:\A\uFEFF)?+(?=[^\r\n])({_CELL}(?:;{_CELL})*+)"
 
 
+class MissingColumnsError(ValueError):
+    """An overview that a job cannot do without lacks a needed header."""
+
+
 def read_overview_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` and `content` of the CSV files directly in a folder."""
-    return read_folder(spark, folder).where(is_top_level_file(".csv")).select("path", "content")
+    files = read_folder(spark, folder, OVERVIEW_SUFFIX)
+    return files.where(is_top_level_file(OVERVIEW_SUFFIX)).select("path", "content")
 
 
 def read_overview(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a single overview. Stops with a ValueError if it lacks a needed column."""
+    """The lines of a single overview, which must have all needed headers."""
     files = spark.read.text(path, wholetext=True).select(
         F.lit(path).alias("path"), F.col("value").alias("content")
     )
     checked = _with_header(files).select("missing").first()
     missing = checked.missing if checked else list(HEADERS)
     if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
     return overview_lines(files).drop("path")
 
 
@@ -64,7 +71,7 @@ def overview_lines(files: DataFrame, optional: Mapping[str, str] | None = None)
         .toDF("path", "lines", "places")
         .select("path", "places", F.posexplode("lines").alias("number", "line"))
         .where(F.col("number") > 0)
-        .select("path", "places", _split_cells(F.col("line")).alias("cells"))
+        .select("path", "places", _once(_split_cells(F.col("line"))).alias("cells"))
     )
     return lines.select(
         "path",
@@ -92,13 +99,18 @@ def lines_from_cells(cells: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     return (
-        files.withColumn("lines", F.regexp_extract_all("content", F.lit(_LINE)))
+        files.withColumn("lines", _once(F.regexp_extract_all("content", F.lit(_LINE))))
         .withColumn("header", F.coalesce(F.get("lines", 0), F.lit("")))
         .withColumn("header", F.transform(_split_cells(F.col("header")), _unquote))
         .withColumn("missing", F.array_except(F.lit(list(HEADERS)), "header"))
     )
 
 
+def _once(value: Column) -> Column:
+    """The value itself, behind a generator. Spark would repeat its work for every later filter."""
+    return F.explode(F.array(value))
+
+
 def _split_cells(line: Column) -> Column:
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_CELL});"))
     return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ";"))

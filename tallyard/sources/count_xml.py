@@ -39,7 +39,7 @@ _FILE_SCHEMA = """
 
 _DOCUMENTS_PER_GROUP = 256
 
-_COMMENT_OUTSIDE_CDATA = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+_COMMENT_OUTSIDE_CDATA = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--(?:[^-]++|-(?!-))*+-->"
 _PROLOG = (
     r"(?s)\A\uFEFF?(?:<\?xml\s[^>]*\?>)?"
     r"(?:(?:\s|<\?.*?\?>)*+<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)?"
@@ -79,6 +79,7 @@ def parse_documents(files: DataFrame, votes: bool = True, totals: bool = False)
     carried = [column for column in files.columns if column != "content"]
     parsed = _plain_xml(files).select(
         *carried,
+        (F.col("content") != "").alias("has_text"),
         F.is_valid_utf8("content").alias("is_utf8"),
         # from_xml matches names in any case, and <eml> is the root of an unrelated format.
         (F.col("text").contains("<EML") | F.isnotnull("prefix")).alias("is_eml"),
@@ -96,6 +97,7 @@ def parse_documents(files: DataFrame, votes: bool = True, totals: bool = False)
     has_one_root = F.col("is_eml") & (F.size("EML") == 1) & F.isnull("xs_any") & F.isnull("_VALUE")
     opens_with_header = F.forall(stations, lambda one: is_header(F.get(one["Selection"], 0)))
     requirements = {
+        "the file is empty": F.col("has_text"),
         "the text is not UTF-8": F.col("is_utf8"),
         "the XML is not well-formed": F.isnull("_corrupt_record"),
         "the file is not one EML document": has_one_root,
@@ -228,9 +230,9 @@ def _plain_xml(files: DataFrame) -> DataFrame:
     content, text, prefix = F.col("content"), F.col("text"), F.col("prefix")
     uncommented = F.regexp_replace(content, _COMMENT_OUTSIDE_CDATA, "$1")
     unprefixed = F.regexp_replace(text, F.concat(F.lit(r"<(/?)\Q"), prefix, F.lit(r"\E")), "<$1")
-    body = F.regexp_replace(F.coalesce(unprefixed, text), _PROLOG, "<file>")
+    body = F.regexp_replace(F.coalesce(unprefixed, text), _PROLOG, "<delivered-file>")
     return (
         files.withColumn("text", F.when(content.contains("<!--"), uncommented).otherwise(content))
         .withColumn("prefix", F.when(text.contains(":EML"), first_match(text, _ROOT_PREFIX)))
-        .withColumn("xml", F.concat(body, F.lit("</file>")))
+        .withColumn("xml", F.concat(body, F.lit("</delivered-file>")))
     )

@@ -11,22 +11,22 @@ from tallyard.sources.filesystem import Folder
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """The `path` below the folder, `received_at` (time of last change) and `content` of each file.
 
-    Filters on `path` apply to the listing, so files that they exclude are never opened. As in all
-    Spark sources, names that start with a dot or an underscore are hidden.
+    Only files that end in `suffix` and lie directly in the folder are opened. The others, and
+    those of zero bytes, which Spark's scan passes over, come from the listing with empty content.
+    As in all Spark sources, names that start with a dot or an underscore are hidden.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = as_text_files(scan, folder)
-    # The scan passes over files of zero bytes, but a delivery has to account for those too.
+    opened = as_text_files(scan, folder).where(is_top_level_file(suffix))
     listed = small_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    empty = (
+    others = (
         listed.select(_relative_path(spark, folder, "uri").alias("path"))
-        .join(files.select("path"), "path", "left_anti")
+        .join(opened.select("path"), "path", "left_anti")
         .withColumn("content", F.lit(""))
     )
-    return spread(files).unionByName(empty, allowMissingColumns=True)
+    return spread(opened).unionByName(others, allowMissingColumns=True)
 
 
 def as_text_files(scan: DataFrame, folder: str) -> DataFrame:

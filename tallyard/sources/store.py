@@ -58,6 +58,16 @@ class TableStore:
         """The plain Parquet folders that make up a table, for reading it with other tools."""
         return [self._folder(name, load) for load in self.loads(name)]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and failed writes, but not of one that may be under way."""
+        under_way = f"load={self._state['version'] + 1:08d}"
+        return [
+            f"{self.location}/{name}/{folder}"
+            for name in self.names
+            for folder in Folder(self.spark, f"{self.location}/{name}").names()
+            if "load=" < folder < under_way and folder.removeprefix("load=") not in self.loads(name)
+        ]
+
     def read(self, name: str) -> DataFrame:
         """A table, with the schema that it was written with."""
         return self.read_loads(name, self.loads(name)).drop("load")

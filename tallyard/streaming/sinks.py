@@ -31,7 +31,8 @@ def start_stream(
     """
 
     def once(batch: DataFrame, number: int) -> None:
-        store = TableStore(batch.sparkSession, location)
+        # The batch's own session has adaptive execution turned off, so the caller's is used.
+        store = TableStore(changes.sparkSession, location)
         if number > store.notes.get("batch", -1):
             store_batch(batch, store, {"batch": number})
         else:

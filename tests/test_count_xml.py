@@ -29,11 +29,12 @@ SAME_AS_ISLAND = {
 }
 
 UNSOUND = {
-    "empty": ("", "not one EML document"),
+    "empty": ("", "is empty"),
     "prose": ("The count follows later.", "not one EML document"),
     "cut off": (ISLAND[:-40], "not well-formed"),
     "root left open": (ISLAND.removesuffix("</EML>"), "not well-formed"),
     "bare ampersand": (ISLAND.replace("Alfa", "A & B"), "not well-formed"),
+    "bad comment": (ISLAND.replace("<Count>", "<!-- a -- b --><Count>"), "not well-formed"),
     "other root": (ISLAND.replace("EML", "Other"), "not one EML document"),
     "lower-case root": (ISLAND.replace("EML", "eml"), "not one EML document"),
     "trailing text": (ISLAND + "junk", "not one EML document"),

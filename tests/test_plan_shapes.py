@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.audit import queries as audit
+from tallyard.candidates.queries import resolve_archived_lists
 from tallyard.model.frame import Frame
 from tallyard.operators.joins import with_group_aggregates
 from tallyard.reports import queries as reports
@@ -48,6 +49,12 @@ def test_document_checks_parse_once(spark, data_dir, plan_of, query):
     assert plan_of(query(spark, data_dir)).count("from_xml(") == 1
 
 
+def test_overviews_are_cut_into_lines_and_cells_once(spark, data_dir, plan_of):
+    plan = plan_of(resolve_archived_lists(spark, data_dir))
+    assert plan.count("regexp_extract_all(content") == 1
+    assert plan.count("split(line") == 1
+
+
 def test_chart_totals_read_only_the_columns_and_rows_they_need(spark, data_dir, plan_of):
     plan = plan_of(reports.position_profile(spark, data_dir), "formatted")
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {

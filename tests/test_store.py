@@ -28,6 +28,8 @@ def test_tables_are_replaced_appended_and_upserted(spark, tmp_path):
     assert_same_rows(reopened.read_latest("b", "key"), [("01", 1), (None, 2)])
     assert_same_rows(spark.read.parquet(*reopened.folders("b")), reopened.read("b"))
     assert_same_rows(opened_earlier.read("a"), [("01", 1)])
+    assert reopened.unused_folders() == [f"file://{path}" for path in opened_earlier.folders("a")]
+    assert opened_earlier.unused_folders() == []
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
