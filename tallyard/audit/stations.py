@@ -20,24 +20,20 @@ _BUCKET_DIGITS = 3
 
 
 def ballot_completeness(vote: DataFrame, candidate: DataFrame) -> DataFrame:
-    """Per station, the positions that it reports against those that its region lists.
-
-    Distinct positions are counted as bits, 64 to a word, so about one row per station and party
-    is shuffled instead of every vote row.
-    """
+    """Per station, the positions that it reports against those that its region lists."""
     slot = ["region", "party_id", "candidate_nr"]
     slots = candidate.withColumnRenamed("kieskring_id", "region").select(*slot)
     listed = materialize(slots.dropna().distinct(), "listed")
 
     is_position = F.isnotnull("party_id") & F.isnotnull("candidate_nr")
     is_unlisted = is_position & F.isnull("is_listed")
-    bit = F.expr("shiftleft(1L, candidate_nr & 63)")
+    word, bit = _position_bit()
     station = ["kieskring_id", "bureau_id"]
     reported = (
         vote.where(F.isnotnull("bureau_id"))
         .withColumn("region", read_integer("kieskring_id"))
         .join(listed.withColumn("is_listed", F.lit(True)), slot, "left")
-        .groupBy(*station, "party_id", F.shiftright("candidate_nr", 6))
+        .groupBy(*station, "party_id", word)
         .agg(
             F.bit_or(F.when(is_position, bit)).alias("reported"),
             F.bit_or(F.when(is_unlisted, bit)).alias("unlisted"),
@@ -69,14 +65,16 @@ def copied_results(vote: DataFrame) -> DataFrame:
     Stations are grouped by the XOR of 192-bit hashes of their distinct counts. No pairs are
     compared and no station is gathered into one row, so large groups of copies cost nothing extra.
     """
-    count = ["party_id", "candidate_nr", "votes"]
+    word, bit = _position_bit()
+    count = ["party_id", "votes", "word"]
     # The hash skips nulls, so they get a value outside the range of 32-bit integers.
     values = [F.coalesce(F.col(column).cast("bigint"), F.lit(1 << 32)) for column in count]
-    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *values) for seed in range(3)}
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *values, "bits") for seed in range(3)}
     stations = materialize(
         vote.where(F.isnotnull("bureau_id"))
+        .withColumn("word", word)
         .groupBy("bureau_id", *count)
-        .agg(F.sum("votes").alias("total"))
+        .agg(F.sum("votes").alias("total"), F.bit_or(bit).alias("bits"))
         .groupBy("bureau_id")
         .agg(
             F.sum("total").alias("total"),
@@ -150,6 +148,14 @@ def audit_sample(
     )
 
 
+def _position_bit() -> tuple[Column, Column]:
+    """A list position as a word number and a bit in that word.
+
+    A set of positions can then be collected before the shuffle, 64 to a row.
+    """
+    return F.shiftright("candidate_nr", 6), F.expr("shiftleft(1L, candidate_nr & 63)")
+
+
 def _party_and_total(rows: DataFrame, area: list[str], party_votes: str, total: str) -> DataFrame:
     totals = rows.groupBy(*area, "party_id").agg(sum_or_zero("votes").alias(party_votes))
     return totals.withColumn(total, F.sum(party_votes).over(Window.partitionBy(*area)))

@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage the municipalities of a delivery that are not staged yet."""
-    _print_log(ingest.ingest_delivery(spark, options.delivery, options.staging))
+    _print_log(ingest.ingest_delivery(spark, options.delivery, options.staging, options.packed))
 
 
 def _recount(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,8 +136,13 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     build_inputs = ("--staging", "--candidates", "--postcodes", "--warehouse")
-    command("run", _run, "--delivery", *build_inputs)
-    command("ingest", _ingest, "--delivery", "--staging")
+    for ingesting in (
+        command("run", _run, "--delivery", *build_inputs),
+        command("ingest", _ingest, "--delivery", "--staging"),
+    ):
+        ingesting.add_argument(
+            "--packed", action="store_true", help="keep a new staging area in a few large files"
+        )
     command("recount", _recount, "--delivery", "--staging")
     watch = command("watch", _watch, "--delivery", "--staging")
     watch.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")

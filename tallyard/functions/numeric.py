@@ -3,7 +3,7 @@
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.text import as_column
+from tallyard.functions.columns import as_column
 
 
 def or_zero(value: Column | str) -> Column:

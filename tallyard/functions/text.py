@@ -3,16 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import as_column
+
 # The two parts of a station label such as "Stembureau Kade 4 (postcode: 9733 AA)".
 LOCATION_PATTERN = r"Stembureau (.+) \(postcode:"
 POSTCODE_PATTERN = r"\(postcode: (\d{4} \w{2})\)"
 
 
-def as_column(column: Column | str) -> Column:
-    """A column, given itself or its name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def read_integer(text: Column | str) -> Column:
     """The 32-bit integer that the trimmed text spells; null for anything else, such as '1.5'."""
     return as_column(text).try_cast("int")

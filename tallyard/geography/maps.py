@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import share_within, sum_or_zero
-from tallyard.functions.text import station_postcode
-from tallyard.geography.places import placed_votes, places, postcode_votes
+from tallyard.geography.places import placed_votes, places, postcode_votes, station_postcodes
 from tallyard.operators.joins import with_group_aggregates
 from tallyard.operators.nearest import nearest_distance
 from tallyard.operators.regions import connected_regions
@@ -100,9 +99,7 @@ def station_distances(staged: DataFrame, shapes: DataFrame) -> DataFrame:
         measured_shapes(shapes).selectExpr("fid", "postcode", "x_centroid AS x", "y_centroid AS y"),
         "centroids",
     )
-    labels = staged.select("bureau").distinct()
-    with_station = labels.select(station_postcode("bureau").alias("postcode")).distinct()
-    sites = features.join(with_station, "postcode", "left_semi")
+    sites = features.join(station_postcodes(staged), "postcode", "left_semi")
     return nearest_distance(features, sites).withColumnRenamed("distance", "distance_m")
 
 

@@ -1,8 +1,9 @@
 """Putting votes on the map, at the postcode in their station's label."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import computed_once
 from tallyard.functions.geometry import polygons
 from tallyard.functions.numeric import or_zero, sum_or_zero
 from tallyard.functions.text import station_postcode
@@ -21,11 +22,18 @@ def postcode_votes(staged: DataFrame, key: str) -> DataFrame:
     return (
         staged.groupBy("bureau", key)
         .agg(F.sum("votes").alias("votes"))
-        .groupBy(station_postcode("bureau").alias("postcode"), key)
+        .withColumn("postcode", computed_once(station_postcode("bureau")))
+        .groupBy("postcode", key)
         .agg(sum_or_zero("votes").alias("votes"))
     )
 
 
+def station_postcodes(staged: DataFrame) -> DataFrame:
+    """The postcodes that have a polling station."""
+    labels = staged.select("bureau").distinct()
+    return labels.select(computed_once(station_postcode("bureau")).alias("postcode")).distinct()
+
+
 def placed_votes(staged: DataFrame, shapes: DataFrame) -> DataFrame:
     """Votes per postcode and party, with the postcode's measures where the layer has it."""
     return postcode_votes(staged, "party_id").join(places(shapes), "postcode", "left")
@@ -34,7 +42,7 @@ def placed_votes(staged: DataFrame, shapes: DataFrame) -> DataFrame:
 def shape_points(shapes: DataFrame) -> DataFrame:
     """One row per stored point, numbered from 1. A feature without points keeps a row of zeros."""
 
-    def number_polygon(rings, polygon):
+    def number_polygon(rings: Column, polygon: Column) -> Column:
         return F.transform(
             rings,
             lambda points, ring: F.struct(

@@ -9,9 +9,9 @@ from tallyard.sources import count_xml, dataset
 from tallyard.sources.staging import StagingArea
 
 
-def scratch_staging(spark: SparkSession, data_dir: str) -> StagingArea:
+def scratch_staging(spark: SparkSession, data_dir: str, packed: bool = True) -> StagingArea:
     """A new staging area that starts from the table `staged_votes`, without copying it."""
-    staging = StagingArea(spark, scratch_folder(spark, "staging"))
+    staging = StagingArea(spark, scratch_folder(spark, "staging"), packed)
     staging.adopt(dataset.table_path(data_dir, "staged_votes"))
     return staging
 

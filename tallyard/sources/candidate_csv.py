@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard import schemas
+from tallyard.functions.columns import computed_once
 from tallyard.sources.folders import is_top_level_file, read_folder
 
 OVERVIEW_SUFFIX = ".csv"
@@ -71,7 +72,7 @@ def overview_lines(files: DataFrame, optional: Mapping[str, str] | None = None)
         .toDF("path", "lines", "places")
         .select("path", "places", F.posexplode("lines").alias("number", "line"))
         .where(F.col("number") > 0)
-        .select("path", "places", _once(_split_cells(F.col("line"))).alias("cells"))
+        .select("path", "places", computed_once(_split_cells(F.col("line"))).alias("cells"))
     )
     return lines.select(
         "path",
@@ -99,18 +100,13 @@ def lines_from_cells(cells: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     return (
-        files.withColumn("lines", _once(F.regexp_extract_all("content", F.lit(_LINE))))
+        files.withColumn("lines", computed_once(F.regexp_extract_all("content", F.lit(_LINE))))
         .withColumn("header", F.coalesce(F.get("lines", 0), F.lit("")))
         .withColumn("header", F.transform(_split_cells(F.col("header")), _unquote))
         .withColumn("missing", F.array_except(F.lit(list(HEADERS)), "header"))
     )
 
 
-def _once(value: Column) -> Column:
-    """The value itself, behind a generator. Spark would repeat its work for every later filter."""
-    return F.explode(F.array(value))
-
-
 def _split_cells(line: Column) -> Column:
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_CELL});"))
     return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ";"))

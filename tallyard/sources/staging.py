@@ -6,6 +6,10 @@
     log/                                 what became of each delivered file
 
 The four are committed together, so a half-written shard is never read and never counts as staged.
+
+A folder per municipality is easy to inspect, but most shards are a few kilobytes, and millions of
+those are slow to write, list and open. A *packed* staging area keeps each shard as a run of rows
+in the large files of its load instead. Everything else works the same.
 """
 
 from collections.abc import Mapping
@@ -24,12 +28,16 @@ LOG = "path string, gemeente_id string, status string, n_rows bigint, reason str
 
 
 class StagingArea:
-    """The staging area at a location, which is empty until something is committed to it."""
+    """The staging area at a location, which is empty until something is committed to it.
+
+    Whether it is `packed` is settled by its first commit.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, packed: bool = False):
         self.spark = spark
         self.location = location
         self._store = TableStore(spark, location)
+        self.packed = self.notes.get("packed", packed)
 
     @property
     def notes(self) -> Mapping[str, Any]:
@@ -51,15 +59,15 @@ class StagingArea:
             .distinct()
             .unionByName(self.ledger(), allowMissingColumns=True)
         )
-        self._store.commit(append={"ledger": ledger}, notes={"adopted": table})
+        notes = {"adopted": table, "packed": self.packed}
+        self._store.commit(append={"ledger": ledger}, notes=notes)
 
-    def votes(self, after: str = "", packed: bool = False) -> DataFrame:
+    def votes(self, after: str = "", reused: bool = False) -> DataFrame:
         """The current vote rows as one table, or only those staged since the bookmark `after`.
 
-        Opening a shard takes longer than reading it. A job that scans the rows several times
-        should have them `packed` into a few scratch files first.
+        If they will be `reused` in several scans, small shards are packed into scratch files first.
         """
-        return self._rows(after, self.position, packed)
+        return self._rows(after, self.position, pack=reused and not self.packed)
 
     def withdrawn(self, after: str) -> DataFrame:
         """The vote rows that were current at the bookmark `after` and have been replaced since."""
@@ -97,16 +105,20 @@ class StagingArea:
         }
         if replaced is not None:
             tables["replaced"] = replaced.select("gemeente_id")
-        self._store.commit(append=tables, notes=notes, partition_by={"shards": "gemeente_id"})
+        self._store.commit(
+            append=tables,
+            notes={**(notes or {}), "packed": self.packed},
+            partition_by={} if self.packed else {"shards": "gemeente_id"},
+        )
 
-    def _rows(self, after: str, until: str, packed: bool = False) -> DataFrame:
+    def _rows(self, after: str, until: str, pack: bool = False) -> DataFrame:
         """The rows that were staged between two bookmarks and were still current at the second."""
         parts = []
         if "adopted" in self.notes and until and not after:
             parts.append(self._read_table(self.notes["adopted"]).withColumn("load", F.lit("")))
         if loads := self._loads("shards", after, until):
             shards = self._store.read_loads("shards", loads)
-            parts.append(materialize(shards, "shards") if packed else shards)
+            parts.append(materialize(shards, "shards") if pack else shards)
         if not parts:
             return small_table(self.spark, [], schemas.STAGED_VOTES)
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.tables import small_table, union_all
@@ -59,7 +59,7 @@ def profile(tables: Tables) -> DataFrame:
 
 
 def _profile_table(name: str, rows: DataFrame) -> DataFrame:
-    def describe_column(ordinal: int, column: str, data_type: str):
+    def describe_column(ordinal: int, column: str, data_type: str) -> Column:
         n_distinct = F.lit(None) if data_type == "double" else F.count_distinct(column)
         return F.struct(
             F.lit(name).alias("table_name"),

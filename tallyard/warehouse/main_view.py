@@ -1,7 +1,7 @@
 """The analysis view `main`: every vote row with its station's totals and all dimensions."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.text import read_integer
 from tallyard.jobs import side_by_side
-from tallyard.operators.joins import join_null_safe
+from tallyard.operators.joins import hashed_if_small, join_null_safe
 from tallyard.scratch import materialize
 from tallyard.warehouse.tables import Tables
 
@@ -49,8 +49,9 @@ _KEYS = ("bureau_id", "gemeente_id", *SLOT)
 
 def main_view(tables: Tables) -> DataFrame:
     """Join the seven tables. A lookup without a match leaves nulls; several repeat the row."""
-    lookups = Lookups.of(tables)
-    return lookups.by_slot(lookups.by_place(tables["vote"])).select(*MAIN_COLUMNS)
+    vote, lookups = tables["vote"], Lookups.of(tables)
+    lookups = replace(lookups, station=hashed_if_small(lookups.station, source=vote))
+    return lookups.by_slot(lookups.by_place(vote)).select(*MAIN_COLUMNS)
 
 
 def peek(tables: Tables, n_rows: int) -> DataFrame:

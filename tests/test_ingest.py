@@ -128,8 +128,9 @@ def test_an_adopted_table_counts_as_staged_and_is_never_changed(spark, tmp_path)
     assert files_below(tmp_path / "old") == before
 
 
-def test_the_latest_sound_count_replaces_a_municipality_whole(spark, tmp_path):
-    staging = StagingArea(spark, str(tmp_path))
+@pytest.mark.parametrize("packed", [False, True])
+def test_the_latest_sound_count_replaces_a_municipality_whole(spark, tmp_path, packed):
+    staging = StagingArea(spark, str(tmp_path), packed)
     first = {
         "city.eml.xml": CITY,
         "k.eml.xml": simple_count("2", 1),
@@ -150,9 +151,11 @@ def test_the_latest_sound_count_replaces_a_municipality_whole(spark, tmp_path):
         ("3", "no candidates.eml.xml", 0, 0, None),
     ]
     for offered in (recounts, recounts, delivery(spark, first)):
+        staging = StagingArea(spark, str(tmp_path))
         upsert_counts(offered, staging)
         assert_same_rows(shard_summary(staging).drop("received_at"), expected)
     assert staging.log().where("status = 'rejected'").first().path == "unsound.eml.xml"
+    assert any(tmp_path.glob("shards/*/gemeente_id=*")) != packed
 
 
 def test_files_in_a_folder_arrive_when_they_were_last_changed(spark, tmp_path):
