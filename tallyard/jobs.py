@@ -17,7 +17,10 @@ def side_by_side(
 
     The jobs keep the caller's job group and scheduler pool. A failure is raised after all end.
     """
-    in_session = inheritable_thread_target(spark)
+    started = {}
     with ThreadPoolExecutor() as pool:
-        started = {name: pool.submit(in_session(job), name) for name in names}
+        for name in names:
+            # Each call copies the caller's properties. Threads must not share one copy.
+            in_session = inheritable_thread_target(spark)
+            started[name] = pool.submit(in_session(job), name)
     return {name: future.result() for name, future in started.items()}

@@ -1,10 +1,12 @@
 """Committing tables, and where intermediate results go."""
 
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard.jobs import side_by_side
 from tallyard.operators.tables import small_table
 from tallyard.scratch import materialize, scratch_folder
 from tallyard.sources.store import TableStore
@@ -53,6 +55,18 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
     assert_same_rows(TableStore(spark, str(tmp_path)).read("a"), [("first", 1)])
 
 
+def test_jobs_side_by_side_inherit_properties_but_do_not_share_them(spark):
+    context, all_have_set = spark.sparkContext, Barrier(2)
+
+    def job(name: str) -> tuple[str, str]:
+        context.setLocalProperty("own", name)
+        all_have_set.wait(timeout=30)
+        return context.getLocalProperty("inherited"), context.getLocalProperty("own")
+
+    context.setLocalProperty("inherited", "yes")
+    assert side_by_side(spark, job, "ab") == {"a": ("yes", "a"), "b": ("yes", "b")}
+
+
 def test_intermediate_results_go_to_the_checkpoint_directory(spark):
     stored = materialize(pairs(spark, ("01", 1)), "pairs")
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
