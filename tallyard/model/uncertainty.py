@@ -55,7 +55,8 @@ def bootstrap(
     This is the Poisson bootstrap (Hanley and MacGibbon, 2006): how often a replicate draws a
     station is a Poisson count with mean 1, the limit of drawing all stations with replacement. The
     count follows from the station's id, so all replicates are summed in one pass, wherever a
-    station's rows lie, and a task that is run again makes the same draws.
+    station's rows lie, and a task that is run again makes the same draws. A replicate without a
+    finite estimate, which takes very few stations, is left out of the spread.
     """
     keyed = cells.where("n_rows > 0").withColumn("cell", F.xxhash64(*PREDICTORS))
     rows = _model_rows(frame, keyed, "cell")

@@ -18,7 +18,10 @@ COUNT_FILE_SUFFIX = ".eml.xml"
 DECLARED_ID_PATTERN = r'AuthorityIdentifier Id="(\d+)"'
 
 _HEADER = "AffiliationIdentifier: struct<_Id: string, RegisteredName: string>"
-_CANDIDATE = "Candidate: struct<CandidateIdentifier: struct<_Id: string>>, ValidVotes: string,"
+_CANDIDATE = (
+    "Candidate: struct<CandidateIdentifier: struct<_Id: string>>, ValidVotes: string, "
+    "_short_nr: string, _short_votes: string,"
+)
 _TOTALS = f"TotalVotes: struct<Selection: array<struct<{_CANDIDATE} {_HEADER}>>>,"
 
 # from_xml checks neither the name of the root nor what follows it. Parsing the text inside an
@@ -46,6 +49,15 @@ _PROLOG = (
 )
 _ROOT_PREFIX = r"(?s)\A\uFEFF?(?:\s|<\?.*?\?>|<![^>]*>)*+<([\w.-]+:)EML[\s>]"
 
+# Nearly all of a file is this one element, and from_xml's time goes by the number of elements.
+# Writing it as one element instead of four saves a quarter. Other spellings stay as they are.
+_USUAL_SELECTION = (
+    r'<Selection>\s*+<Candidate>\s*+<CandidateIdentifier Id="(\d++)"/>\s*+</Candidate>\s*+'
+    r"<ValidVotes>(\d++)</ValidVotes>\s*+</Selection>\s*+"
+)
+_SHORT_SELECTION = '<Selection short_nr="$1" short_votes="$2"/>'
+_MARKUP_IN_CDATA = r"<!\[CDATA\[(?:[^\]<]++|\](?!\]>))*+<"
+
 
 def is_count_file() -> Column:
     """Whether `path` names a count file."""
@@ -167,8 +179,8 @@ def votes_of(documents: DataFrame) -> DataFrame:
         "bureau",
         "party_id",
         "party",
-        read_integer("candidate.Candidate.CandidateIdentifier._Id").alias("candidate_nr"),
-        read_integer("candidate.ValidVotes").alias("votes"),
+        _position(F.col("candidate")).alias("candidate_nr"),
+        _valid_votes(F.col("candidate")).alias("votes"),
     )
 
 
@@ -192,7 +204,7 @@ def party_lists(selections: Column) -> Column:
             place.alias("selection_nr"),
             read_integer(header["AffiliationIdentifier"]["_Id"]).alias("party_id"),
             empty_to_null(header["AffiliationIdentifier"]["RegisteredName"]).alias("party"),
-            read_integer(header["ValidVotes"]).alias("stated"),
+            _valid_votes(header).alias("stated"),
             F.slice(selections, place + 1, end - place).alias("candidates"),
         )
 
@@ -207,12 +219,21 @@ def candidate_selections(stations: Column) -> Column:
 def total_votes(selections: Column) -> Column:
     """The sum of the selections' votes, where anything but an integer counts as zero."""
     return F.aggregate(
-        selections["ValidVotes"],
+        selections,
         F.lit(0).cast("bigint"),
-        lambda total, votes: total + F.coalesce(read_integer(votes), F.lit(0)),
+        lambda total, selection: total + F.coalesce(_valid_votes(selection), F.lit(0)),
     )
 
 
+def _position(selection: Column) -> Column:
+    in_full = selection["Candidate"]["CandidateIdentifier"]["_Id"]
+    return read_integer(F.coalesce(selection["_short_nr"], in_full))
+
+
+def _valid_votes(selection: Column) -> Column:
+    return read_integer(F.coalesce(selection["_short_votes"], selection["ValidVotes"]))
+
+
 def _stations_with_region(contest: Column) -> Column:
     region = contest["ContestIdentifier"]
     return F.transform(contest["ReportingUnitVotes"], lambda unit: unit.withField("region", region))
@@ -230,9 +251,12 @@ def _plain_xml(files: DataFrame) -> DataFrame:
     content, text, prefix = F.col("content"), F.col("text"), F.col("prefix")
     uncommented = F.regexp_replace(content, _COMMENT_OUTSIDE_CDATA, "$1")
     unprefixed = F.regexp_replace(text, F.concat(F.lit(r"<(/?)\Q"), prefix, F.lit(r"\E")), "<$1")
-    body = F.regexp_replace(F.coalesce(unprefixed, text), _PROLOG, "<delivered-file>")
+    opened = F.regexp_replace(F.coalesce(unprefixed, text), _PROLOG, "<delivered-file>")
+    quotes_markup = text.contains("<![CDATA[") & text.rlike(_MARKUP_IN_CDATA)
+    shortened = F.regexp_replace(text, _USUAL_SELECTION, _SHORT_SELECTION)
     return (
         files.withColumn("text", F.when(content.contains("<!--"), uncommented).otherwise(content))
+        .withColumn("text", F.when(quotes_markup, text).otherwise(shortened))
         .withColumn("prefix", F.when(text.contains(":EML"), first_match(text, _ROOT_PREFIX)))
-        .withColumn("xml", F.concat(body, F.lit("</delivered-file>")))
+        .withColumn("xml", F.concat(opened, F.lit("</delivered-file>")))
     )

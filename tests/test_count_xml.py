@@ -93,6 +93,13 @@ def test_candidates_take_id_and_name_from_the_same_header(spark):
     ]
 
 
+def test_a_selection_quoted_in_a_label_stays_text(spark):
+    quoted = candidate(9, 99)
+    content = document("07", station("a", f"<![CDATA[[1] {quoted}]]>", LIST, f"<!--{quoted}-->"))
+    rows = count_xml.votes_of(documents(spark, content))
+    assert rows_of(rows.select("bureau", "candidate_nr", "votes")) == [(f"[1] {quoted}", 1, 3)]
+
+
 def test_each_contest_gives_its_stations_their_own_region(spark):
     second = '</Contest><Contest/><Contest><ContestIdentifier Id="2"/>'
     content = document("07", station("a", "", LIST), second, station("b", "", LIST))
