@@ -62,7 +62,7 @@ def run_stream(request, spark, tmp_path, monkeypatch):
 
     def commit_and_die(store, *arguments, **options):
         commit(store, *arguments, **options)
-        if options.get("notes") == {"batch": 1}:
+        if options.get("notes", {}).get("batch") == 1:
             raise OSError("the power is out")
 
     def run(start, batches: list[pa.Table], schema: str) -> None:
