@@ -12,14 +12,14 @@ from tallyard.operators.tables import union_all
 from tallyard.scratch import materialize
 from tallyard.warehouse.tables import INTENDED_KEYS, STAGED_PAIRS, Tables
 
-# For each table that `main` looks in: the table and the columns that it is looked up from.
-LOOKUPS = {
-    "kieskring": ("vote", ("kieskring_id",)),
-    "gemeente": ("vote", ("gemeente_id",)),
-    "bureau": ("vote", ("bureau_id",)),
-    "party": ("vote", ("party_id",)),
-    "candidate": ("vote", ("kieskring_id", "party_id", "candidate_nr")),
-    "postcode": ("bureau", ("postcode",)),
+# For each table that `main` looks in, the columns that it is looked up by.
+LOOKUP_KEYS = {
+    "kieskring": ("kieskring_id",),
+    "gemeente": ("gemeente_id",),
+    "bureau": ("bureau_id",),
+    "party": ("party_id",),
+    "candidate": ("kieskring_id", "party_id", "candidate_nr"),
+    "postcode": ("postcode",),
 }
 
 
@@ -29,15 +29,20 @@ def duplicate_keys(tables: Tables) -> DataFrame:
 
 
 def unmatched_keys(tables: Tables) -> DataFrame:
-    """Per lookup behind `main`, the source rows that find no match, one or several."""
+    """Per lookup behind `main`, the source rows that find no match, one or several.
+
+    Postcodes are looked up from stations and the rest from vote rows, of which two counts serve
+    all five lookups.
+    """
+    vote = tables["vote"].withColumn("kieskring_id", read_integer("kieskring_id"))
+    by_place = materialize(_count_by(vote, ["gemeente_id", "bureau_id"], "n"), "places")
+    by_slot = materialize(_count_by(vote, LOOKUP_KEYS["candidate"], "n"), "slots")
     sources = {
-        "vote": tables["vote"].withColumn("kieskring_id", read_integer("kieskring_id")),
-        "bureau": tables["bureau"],
+        **dict.fromkeys(["gemeente", "bureau"], by_place),
+        **dict.fromkeys(["kieskring", "party", "candidate"], by_slot),
+        "postcode": _count_by(tables["bureau"], ["postcode"], "n"),
     }
-    return union_all(
-        _matches(name, sources[source], key, tables[name].select(*INTENDED_KEYS[name]).toDF(*key))
-        for name, (source, key) in LOOKUPS.items()
-    )
+    return union_all(_matches(name, sources[name], tables[name]) for name in LOOKUP_KEYS)
 
 
 def conflicting_names(staged: DataFrame) -> DataFrame:
@@ -71,10 +76,13 @@ def _duplicates(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _matches(name: str, source: DataFrame, key: Sequence[str], target: DataFrame) -> DataFrame:
+def _matches(name: str, counted_source: DataFrame, table: DataFrame) -> DataFrame:
+    key = LOOKUP_KEYS[name]
+    target = table.select(*INTENDED_KEYS[name]).toDF(*key)
     has_null, matches = _has_null(key), F.col("matches")
     return (
-        _count_by(source, key, "n")
+        counted_source.groupBy(*key)
+        .agg(F.sum("n").alias("n"))
         .join(_count_by(target, key, "matches"), list(key), "left")
         .agg(
             F.lit(name).alias("lookup"),

@@ -110,6 +110,7 @@ class StagingArea:
             notes={**(notes or {}), "packed": self.packed},
             partition_by={} if self.packed else {"shards": "gemeente_id"},
         )
+        self._store.compact("ledger", "gemeente_id")
 
     def _rows(self, after: str, until: str, pack: bool = False) -> DataFrame:
         """The rows that were staged between two bookmarks and were still current at the second."""

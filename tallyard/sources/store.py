@@ -21,6 +21,9 @@ from tallyard.sources.filesystem import Folder
 
 COMMITS = "_commits"
 
+# A table that is upserted into is compacted when it consists of more writes than this.
+MAX_LOADS = 16
+
 
 class TableStore:
     """The tables at one location, as of the last commit before it was opened or made through it.
@@ -122,5 +125,10 @@ class TableStore:
         self._commits.publish_text(f"{version:08d}.json", json.dumps(state), f"{load}.draft")
         self._state = state
 
+    def compact(self, name: str, *keys: str) -> None:
+        """Keep `read_latest` cheap, by now and then writing a table anew without outdated rows."""
+        if len(self.loads(name)) > MAX_LOADS:
+            self.commit(replace={name: self.read_latest(name, *keys)})
+
     def _folder(self, name: str, load: str) -> str:
         return f"{self.location}/{name}/load={load}"

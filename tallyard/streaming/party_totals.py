@@ -15,7 +15,7 @@ from tallyard.operators.tables import union_all
 from tallyard.scratch import materialize
 from tallyard.sources import count_xml
 from tallyard.sources.store import TableStore
-from tallyard.streaming.sinks import Notes, compact, start_stream
+from tallyard.streaming.sinks import Notes, start_stream
 
 MUNICIPAL, NATIONAL = "municipal_totals", "national_totals"
 
@@ -50,7 +50,7 @@ def _store_batch(batch: DataFrame, store: TableStore, notes: Notes) -> None:
     old = store.read_latest(MUNICIPAL, "gemeente_id", among=new)
     totals = _add_up([store.read(NATIONAL), _contribution(new, 1), _contribution(old, -1)])
     store.commit(replace={NATIONAL: totals}, append={MUNICIPAL: new}, notes=notes)
-    compact(store, MUNICIPAL, ["gemeente_id"])
+    store.compact(MUNICIPAL, "gemeente_id")
 
 
 def _staged_counts(staged: DataFrame) -> DataFrame:

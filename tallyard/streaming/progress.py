@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.functions.numeric import sum_or_zero
 from tallyard.sources import count_xml
 from tallyard.sources.store import TableStore
-from tallyard.streaming.sinks import Notes, compact, start_stream
+from tallyard.streaming.sinks import Notes, start_stream
 
 TABLE = "arrivals"
 KEY = ("hour_start", "gemeente_id")
@@ -53,4 +53,4 @@ def read(spark: SparkSession, location: str) -> DataFrame:
 
 def _store_batch(batch: DataFrame, store: TableStore, notes: Notes) -> None:
     store.commit(append={TABLE: batch}, notes=notes)
-    compact(store, TABLE, KEY)
+    store.compact(TABLE, *KEY)

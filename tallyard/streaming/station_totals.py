@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.scratch import materialize
 from tallyard.sources.staging import StagingArea
 from tallyard.sources.store import TableStore
-from tallyard.streaming.sinks import Notes, compact, start_stream
+from tallyard.streaming.sinks import Notes, start_stream
 from tallyard.streaming.sources import stream_commits
 
 TABLE = "station_totals"
@@ -68,7 +68,7 @@ def _add_to_totals(changes: DataFrame, store: TableStore, notes: Notes) -> None:
         before = store.read_latest(TABLE, "bureau_id", among=touched)
         sums = _party_sums(sums.unionByName(before.select("bureau_id", F.inline("parties"))))
     store.commit(append={TABLE: _stations(sums)}, notes=notes)
-    compact(store, TABLE, ["bureau_id"])
+    store.compact(TABLE, "bureau_id")
 
 
 def _party_sums(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyard.ingest.summaries import shard_summary
 from tallyard.operators.tables import small_table
 from tallyard.sources.staging import StagingArea
 from tallyard.sources.store import TableStore
-from tallyard.streaming import count_ingest, party_totals, progress, queries, sinks, station_totals
+from tallyard.streaming import count_ingest, party_totals, progress, queries, station_totals
 from tallyard.streaming.sources import stream_folder, stream_parquet
 from tests.support import plain_readers as plain
 from tests.support.documents import at, delivery, simple_count, write_files
@@ -54,10 +54,14 @@ def file_batches(spark) -> list[pa.Table]:
     ]
 
 
+@pytest.fixture(autouse=True)
+def compact_early(monkeypatch):
+    monkeypatch.setattr("tallyard.sources.store.MAX_LOADS", 2)
+
+
 @pytest.fixture(params=["restarts", "one run backwards"])
 def run_stream(request, spark, tmp_path, monkeypatch):
     """Feed batches to a job. With restarts, it also dies once just after storing a batch."""
-    monkeypatch.setattr(sinks, "MAX_LOADS", 2)
     commit = TableStore.commit
 
     def commit_and_die(store, *arguments, **options):
