@@ -79,7 +79,7 @@ def _merge_tile(rows: pd.DataFrame, width: int) -> pd.DataFrame:
     cells = rows[["x", "y", "label"]].assign(piece=piece)
     neighbours = pd.concat([cells.assign(x=cells.x + 1), cells.assign(y=cells.y + 1)])
     links = cells.merge(neighbours, on=["x", "y", "label"])[["piece_x", "piece_y"]].to_numpy()
-    region = _least_linked(len(firsts), links)[piece]
+    region = least_linked(len(firsts), links)[piece]
 
     is_leader = ~pd.Series(region).duplicated()
     on_edge = (rows.x % width).isin([0, width - 1]) | (rows.y % width).isin([0, width - 1])
@@ -93,7 +93,7 @@ def _merge_tile(rows: pd.DataFrame, width: int) -> pd.DataFrame:
     return merged[is_leader | on_edge]
 
 
-def _least_linked(n_nodes: int, links: np.ndarray) -> np.ndarray:
+def least_linked(n_nodes: int, links: np.ndarray) -> np.ndarray:
     """For each node the least node that it is linked to, by hooking and pointer jumping."""
     parent = np.arange(n_nodes)
     while (parent[links[:, 0]] != parent[links[:, 1]]).any():
