@@ -17,11 +17,8 @@ Value = TypeVar("Value")
 CACHED_PIECES = 400_000
 LONGEST_CACHED_PIECE = 32
 
-# The characters with the Unicode property White_Space.
-_WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
+# The last white space in Unicode is the ideographic space.
+_WHITE_SPACE = [chr(point) for point in range(0x3001) if chr(point).isspace()]
 _MAY_START_SPACE = np.isin(np.arange(256), [space.encode()[0] for space in _WHITE_SPACE])
 _MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _WHITE_SPACE])
 

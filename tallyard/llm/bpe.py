@@ -33,7 +33,7 @@ _RUNS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 # Up to Cyrillic every Unicode version has the same letters and digits.
-_VERSION_DEPENDENT = regex.compile(r"[^\x00-ԯ]")
+_VERSION_DEPENDENT = regex.compile(r"[^\x00-\u052f]")
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:

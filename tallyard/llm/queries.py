@@ -4,17 +4,24 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm import bpe, simhash, token_counts
+from tallyard.llm import bpe, chat, mixing, neighbours, pii, simhash, token_counts, toxicity
 from tallyard.llm.batches import readable
+from tallyard.llm.embedding_dedup import near_duplicate_vectors
+from tallyard.llm.main_text import extract_main_text
+from tallyard.llm.pii_patterns import BASE_KINDS
 from tallyard.sources.dataset import table_path
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+SOURCE_WEIGHTS = (5, 2, 1)
+N_NEAREST = 20
+QUERY_ID_STEP = 20
+MIN_COSINE = 0.93
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +34,74 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def planned_mix(docs: DataFrame) -> DataFrame:
+    """The copies of each document that give the sources `SOURCE_WEIGHTS` in turn."""
+    sizes = mixing.measure(docs)
+    return mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and the decision that follows from it."""
+    docs = corpus_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors with the largest inner product, for each vector whose id 20 divides."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return neighbours.search(neighbours.build_graph(embeddings, N_NEAREST), asked, N_NEAREST)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans as `kind:start:end`, with the counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(each, ",")
+
+    docs = corpus_table(spark, data_dir, "documents")
+    return pii.find_pii(docs, pii.fit_span_model(docs)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and its length in code points."""
+    texts = extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes from each document, beside its source's size and target."""
+    plan = planned_mix(corpus_table(spark, data_dir, "documents"))
+    rows = plan.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return rows.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it exceeds the model's context."""
     docs = corpus_table(spark, data_dir, "documents")
@@ -56,6 +131,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to near duplicates with its label, its group, and whether it is kept."""
+    return near_duplicate_vectors(corpus_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation rendered once per participant, with the mask of that one's turns."""
+    return chat.rotate_perspectives(corpus_table(spark, data_dir, "conversations"))
+
+
 def _digests_of_ids(lists: pa.Array) -> pa.Array:
     packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
     return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())

@@ -1,12 +1,16 @@
-"""Joins in which one key may hold a large part of all rows."""
+"""Joins in which one key may hold a large part of all rows.
+
+A key's rows are dealt over 64 salts, which adaptive execution can split further. The other side
+is copied only for the salts that its key really has, so rare keys cost nothing extra.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import join_null_safe
-from tallyard.scratch import materialize
+MAX_BROADCAST_BYTES = 8 * 2**20
+_SALTS = 64
 
 
 def salted_join(
@@ -14,12 +18,46 @@ def salted_join(
 ) -> DataFrame:
     """Left-join `lookup`, null matching null, with each key's rows dealt out by `spread_by`.
 
-    A lookup row is copied only for the salts that its key really has, so rare keys cost nothing
-    extra. The copies are stored, which lets Spark decide on a broadcast by their true size.
     `rows` is read twice.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
-    needed = salted.select(*keys, "_salt").distinct()
-    copies = materialize(join_null_safe(needed, lookup, keys, "inner"), "salted")
-    return join_null_safe(salted, copies, [*keys, "_salt"]).drop("_salt")
+    salted = rows.withColumns({"_key": F.struct(*keys), "_salt": _salt(spread_by)})
+    needed = salted.groupBy("_key").agg(F.bit_or("_salt").alias("_salts"))
+    copies = _per_salt(_keyed(lookup, keys).join(needed, "_key"))
+    return salted.join(copies, ["_key", "_salt"], "left").drop("_key", "_salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str
+) -> DataFrame:
+    """Like `salted_join`, but a stored `lookup` that measures small enough is broadcast."""
+    n_bytes = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    if (n_bytes or 0) > MAX_BROADCAST_BYTES:
+        return salted_join(rows, lookup, keys, spread_by)
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    return keyed.join(F.broadcast(_keyed(lookup, keys)), "_key", "left").drop("_key")
+
+
+def with_group_totals(
+    rows: DataFrame, key: str, spread_by: Column | str, **aggregates: Column
+) -> DataFrame:
+    """Put aggregates of its group on every row with a `key`. `rows` is read twice."""
+    salted = rows.withColumn("_salt", _salt(spread_by))
+    totals = [value.alias(name) for name, value in aggregates.items()]
+    groups = salted.groupBy(key).agg(F.bit_or("_salt").alias("_salts"), *totals)
+    return salted.join(_per_salt(groups), [key, "_salt"]).drop("_salt")
+
+
+def _salt(spread_by: Column | str) -> Column:
+    """A salt is one bit, so that a key's salts add up to a mask in a plain aggregation."""
+    number = F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number)
+
+
+def _per_salt(groups: DataFrame) -> DataFrame:
+    bits = F.expr(f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(_SALTS))})")
+    each = groups.withColumn("_salt", F.explode(bits))
+    return each.where("_salts & _salt != 0").drop("_salts")
+
+
+def _keyed(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup.withColumn("_key", F.struct(*keys)).drop(*keys)

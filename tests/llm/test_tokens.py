@@ -26,7 +26,7 @@ from tests.llm.support import (
 )
 
 FRAGMENTS = [
-    *" \n\t\r\v\x1c\x85\xa0  　᠎\x00'.,!=<|>0９é©aAsß語の。😀́",
+    *" \n\t\r\v\x1c\x85\xa0\u2003\u2028\u3000\u180e\x00'.,!=<|>0９é©aAsß語の。😀\u0301",
     *["  ", "'s", "'ll", "the", " the", "aaaa", "1234", "<|endoftext|>", "<|endof", "привет"],
 ]
 
@@ -116,7 +116,7 @@ def test_empty_tables_blank_batches_and_bytes_that_are_not_text(spark, library):
     assert bpe.decode(bpe.encode(documents(spark, []), path), path).collect() == []
     docs = spark.sql("SELECT string(NULL) AS text UNION ALL SELECT string(x'61ff')")
     rows = bpe.decode(bpe.encode(count_tokens(docs, path), path), path).collect()
-    expected = [(0, ""), (len(ids_of(library, "a�")), "a�")]
+    expected = [(0, ""), (len(ids_of(library, "a\ufffd")), "a\ufffd")]
     assert sorted((row.n_tokens, row.decoded) for row in rows) == expected
 
 
