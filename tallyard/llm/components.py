@@ -9,9 +9,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.llm.skew import with_group_totals
 from tallyard.operators.regions import least_linked
 from tallyard.scratch import materialize
 
@@ -26,10 +27,14 @@ def connected_components(
 
     `links` has two columns of long integers, in any direction and with any repeats.
     """
-    links = _contracted(links, links_per_contraction)
-    while not _are_stars(links):
-        links = _contracted(_small_star(_large_star(links)), links_per_contraction)
-    return links
+    links = materialize(links.toDF("node", "root"), "links")
+    while True:
+        # The more links a task holds, the further it contracts them.
+        n_tasks = 1 + links.count() // links_per_contraction
+        links = _contracted(links.distinct().coalesce(n_tasks), links_per_contraction)
+        if _inner_nodes(links).coalesce(n_tasks).isEmpty():
+            return links
+        links = _small_star(_large_star(links))
 
 
 def spanning_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,34 +61,29 @@ def _contracted(links: DataFrame, at_once: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    distinct = links.toDF("node", "root").distinct()
-    return materialize(distinct.mapInArrow(contract, LINKS), "links")
+    return materialize(links.mapInArrow(contract, LINKS), "links")
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node has two roots, or has one and is one."""
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have two roots, or have one and are one. Stars have none."""
     leaves = links.select("node", F.lit(True).alias("is_leaf"))
     ends = leaves.union(links.select("root", F.lit(False)))
     uses = ends.groupBy("node").agg((F.max("is_leaf") & (F.count("*") > 1)).alias("is_inner"))
-    return uses.where("is_inner").count() == 0
+    return uses.where("is_inner")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to the least node of its neighbourhood."""
     around = _with_least(links.union(links.select("root", "node")))
-    return around.where("root > node").select("root", F.least("node", "least")).toDF("node", "root")
+    moved = around.where("root > node").select("root", F.least("node", "least"))
+    return materialize(moved.toDF("node", "root"), "links")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return _with_least(materialize(links, "links")).select(moved, "least")
+    return materialize(_with_least(links).select(moved, "least").toDF("node", "root"), "links")
 
 
 def _with_least(links: DataFrame) -> DataFrame:
-    """Add each node's `least` neighbour, without bringing the links of a hub together."""
-    n_salts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = links.withColumn("salt", F.pmod(F.xxhash64("root"), F.lit(n_salts)))
-    partial = salted.groupBy("node", "salt").agg(F.min("root").alias("least"))
-    least = partial.withColumn("least", F.min("least").over(Window.partitionBy("node")))
-    return salted.join(least, ["node", "salt"])
+    return with_group_totals(links, "node", "root", least=F.min("root"))

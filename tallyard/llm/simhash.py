@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.arrays import ranges, run_bounds
 from tallyard.llm.batches import balanced_ranges, map_texts, whole_groups
 from tallyard.llm.components import LINKS, connected_components, spanning_stars
-from tallyard.llm.skew import salted_join
+from tallyard.llm.skew import salted_join, with_group_totals
 from tallyard.scratch import materialize
 
 HASH_SEED = 42
@@ -56,8 +56,8 @@ def near_duplicate_groups(
     result, a null id is nobody's least, and other columns are ignored.
     """
     rows, groups = _grouped(docs, shingle_words, max_distance)
-    firsts = groups.groupBy("root").agg(F.min("first").getField("doc_id").alias("component_id"))
-    labels = salted_join(groups.drop("first"), firsts, ["root"], "fingerprint")
+    least = F.min("first.doc_id")
+    labels = with_group_totals(groups, "root", "fingerprint", component_id=least)
     labelled = salted_join(rows, labels, ["fingerprint"], "doc_id")
     return labelled.select("doc_id", "fingerprint", "component_id")
 
