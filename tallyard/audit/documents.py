@@ -23,7 +23,7 @@ def wrong_station_totals(documents: DataFrame) -> DataFrame:
     candidates = count_xml.candidate_selections(F.array("station"))
     return (
         count_xml.stations_of(documents)
-        .withColumn("stated", read_integer("station.TotalCounted"))
+        .withColumn("stated", read_integer(count_xml.text_of(F.col("station.TotalCounted"))))
         .withColumn("counted", count_xml.total_votes(candidates))
         .where(~F.equal_null("stated", "counted"))
         .select("path", "station_nr", "bureau_id", "stated", "counted")

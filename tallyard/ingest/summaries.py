@@ -20,8 +20,8 @@ def turnout(documents: DataFrame) -> DataFrame:
         "gemeente_id",
         "bureau_id",
         "bureau",
-        read_integer("station.Cast").alias("voters_called"),
-        read_integer("station.TotalCounted").alias("valid_votes"),
+        _count(F.col("station.Cast")).alias("voters_called"),
+        _count(F.col("station.TotalCounted")).alias("valid_votes"),
         _rejected_ballots(INVALID).alias("invalid_votes"),
         _rejected_ballots(BLANK).alias("blank_votes"),
     )
@@ -49,5 +49,11 @@ def shard_summary(staging: StagingArea, after: str = "") -> DataFrame:
 
 
 def _rejected_ballots(reason_code: str) -> Column:
-    matching = F.filter("station.RejectedVotes", lambda votes: votes["_ReasonCode"] == reason_code)
-    return read_integer(F.get(matching, 0)["_VALUE"])
+    def has_reason(votes: Column) -> Column:
+        return count_xml.trimmed(votes["_ReasonCode"]) == reason_code
+
+    return _count(F.get(F.filter("station.RejectedVotes", has_reason), 0))
+
+
+def _count(element: Column) -> Column:
+    return read_integer(count_xml.text_of(element))

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyard import schemas
 from tallyard.functions.columns import computed_once
-from tallyard.sources.folders import is_top_level_file, read_folder
-
-OVERVIEW_SUFFIX = ".csv"
+from tallyard.sources.folders import read_folder
 
 # The headers that an overview must have, with the columns that they become.
 HEADERS = {
@@ -42,9 +40,8 @@ class MissingColumnsError(ValueError):
 
 
 def read_overview_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `content` of the CSV files directly in a folder."""
-    files = read_folder(spark, folder, OVERVIEW_SUFFIX)
-    return files.where(is_top_level_file(OVERVIEW_SUFFIX)).select("path", "content")
+    """The `path` and `content` of all files in a folder. Their headers tell which are overviews."""
+    return read_folder(spark, folder).select("path", "content")
 
 
 def read_overview(spark: SparkSession, path: str) -> DataFrame:

@@ -5,21 +5,26 @@ header, and so on. Only their order ties a candidate to a party, so the lists ar
 array before it is exploded. Nothing here shuffles, and nothing leaves the JVM.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.text import empty_to_null, first_match, read_integer
 from tallyard.scratch import materialize
 from tallyard.sources.folders import is_top_level_file
+from tallyard.sources.xml_text import with_exact_names, with_plain_text
 
 COUNT_FILE_SUFFIX = ".eml.xml"
 
 # How a count file normally spells its municipality id, for finding it without parsing.
 DECLARED_ID_PATTERN = r'AuthorityIdentifier Id="(\d+)"'
 
-_HEADER = "AffiliationIdentifier: struct<_Id: string, RegisteredName: string>"
+# An element's own text, which extra elements within it cut into parts.
+_TEXT = "_VALUE: array<string>"
+_HEADER = f"AffiliationIdentifier: struct<_Id: string, RegisteredName: struct<{_TEXT}>>"
 _CANDIDATE = (
-    "Candidate: struct<CandidateIdentifier: struct<_Id: string>>, ValidVotes: string, "
+    f"Candidate: struct<CandidateIdentifier: struct<_Id: string>>, ValidVotes: struct<{_TEXT}>, "
     "_short_nr: string, _short_votes: string,"
 )
 _TOTALS = f"TotalVotes: struct<Selection: array<struct<{_CANDIDATE} {_HEADER}>>>,"
@@ -28,26 +33,23 @@ _TOTALS = f"TotalVotes: struct<Selection: array<struct<{_CANDIDATE} {_HEADER}>>>
 # element of our own shows both: other roots land in xs_any and stray text in _VALUE.
 _FILE_SCHEMA = """
     EML array<struct<
-        ManagingAuthority: struct<AuthorityIdentifier: struct<_Id: string, _VALUE: string>>,
+        ManagingAuthority: struct<AuthorityIdentifier: struct<_Id: string, {text}>>,
         Count: struct<Election: struct<Contests: struct<Contest: array<struct<
-            ContestIdentifier: struct<_Id: string, ContestName: string>,
+            ContestIdentifier: struct<_Id: string, ContestName: struct<{text}>>,
             {totals}
             ReportingUnitVotes: array<struct<
-                ReportingUnitIdentifier: struct<_Id: string, _VALUE: string>,
+                ReportingUnitIdentifier: struct<_Id: string, {text}>,
                 Selection: array<struct<{candidate} {header}>>,
-                Cast: string,
-                TotalCounted: string,
-                RejectedVotes: array<struct<_ReasonCode: string, _VALUE: string>>>>>>>>>>>,
+                Cast: struct<{text}>,
+                TotalCounted: struct<{text}>,
+                RejectedVotes: array<struct<_ReasonCode: string, {text}>>>>>>>>>>>,
     xs_any string, _VALUE string, _corrupt_record string"""
 
-_DOCUMENTS_PER_GROUP = 256
+_EML_NAMESPACE = "urn:oasis:names:tc:evs:schema:eml"
+# The elements that are read, the frequent ones first.
+_ELEMENTS = list(dict.fromkeys(re.findall(r"\b[A-Z]\w+", _TOTALS + _FILE_SCHEMA)))
 
-_COMMENT_OUTSIDE_CDATA = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--(?:[^-]++|-(?!-))*+-->"
-_PROLOG = (
-    r"(?s)\A\uFEFF?(?:<\?xml\s[^>]*\?>)?"
-    r"(?:(?:\s|<\?.*?\?>)*+<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)?"
-)
-_ROOT_PREFIX = r"(?s)\A\uFEFF?(?:\s|<\?.*?\?>|<![^>]*>)*+<([\w.-]+:)EML[\s>]"
+_DOCUMENTS_PER_GROUP = 256
 
 # Nearly all of a file is this one element, and from_xml's time goes by the number of elements.
 # Writing it as one element instead of four saves a quarter. Other spellings stay as they are.
@@ -56,7 +58,6 @@ _USUAL_SELECTION = (
     r"<ValidVotes>(\d++)</ValidVotes>\s*+</Selection>\s*+"
 )
 _SHORT_SELECTION = '<Selection short_nr="$1" short_votes="$2"/>'
-_MARKUP_IN_CDATA = r"<!\[CDATA\[(?:[^\]<]++|\](?!\]>))*+<"
 
 
 def is_count_file() -> Column:
@@ -86,42 +87,44 @@ def parse_documents(files: DataFrame, votes: bool = True, totals: bool = False)
     municipality's `totals` are needed.
     """
     schema = _FILE_SCHEMA.format(
-        header=_HEADER, candidate=_CANDIDATE if votes else "", totals=_TOTALS if totals else ""
+        text=_TEXT,
+        header=_HEADER,
+        candidate=_CANDIDATE if votes else "",
+        totals=_TOTALS if totals else "",
     )
     carried = [column for column in files.columns if column != "content"]
     parsed = _plain_xml(files).select(
         *carried,
         (F.col("content") != "").alias("has_text"),
         F.is_valid_utf8("content").alias("is_utf8"),
-        # from_xml matches names in any case, and <eml> is the root of an unrelated format.
-        (F.col("text").contains("<EML") | F.isnotnull("prefix")).alias("is_eml"),
         # Filters cannot be pushed below a generator, so each file is parsed only once.
-        F.inline(F.array(F.from_xml("xml", schema))),
+        F.inline(F.array(F.from_xml("xml", schema, {"ignoreSurroundingSpaces": "false"}))),
     )
     document = F.get("EML", 0)
     authority = document["ManagingAuthority"]["AuthorityIdentifier"]
+    gemeente_id = trimmed(authority["_Id"])
     contests = document["Count"]["Election"]["Contests"]["Contest"]
     sections = {"stations": _concatenated(F.transform(contests, _stations_with_region))}
     if totals:
         sections["totals"] = _concatenated(contests["TotalVotes"]["Selection"])
 
     stations = F.col("stations")
-    has_one_root = F.col("is_eml") & (F.size("EML") == 1) & F.isnull("xs_any") & F.isnull("_VALUE")
+    has_one_root = (F.size("EML") == 1) & F.isnull("xs_any") & F.isnull("_VALUE")
     opens_with_header = F.forall(stations, lambda one: is_header(F.get(one["Selection"], 0)))
     requirements = {
         "the file is empty": F.col("has_text"),
         "the text is not UTF-8": F.col("is_utf8"),
         "the XML is not well-formed": F.isnull("_corrupt_record"),
         "the file is not one EML document": has_one_root,
-        "there is no municipality id of digits": authority["_Id"].rlike(r"\A[0-9]+\z"),
+        "there is no municipality id of digits": gemeente_id.rlike(r"\A[0-9]+\z"),
         "there are no stations": F.size(stations) > 0,
         "a station does not start with a party header": opens_with_header,
     }
     failures = [F.when(~met.eqNullSafe(True), reason) for reason, met in requirements.items()]
     return parsed.withColumns(sections).select(
         *carried,
-        empty_to_null(authority["_Id"]).alias("gemeente_id"),
-        empty_to_null(authority["_VALUE"]).alias("gemeente"),
+        gemeente_id.alias("gemeente_id"),
+        text_of(authority).alias("gemeente"),
         *sections,
         F.size(candidate_selections(stations)).cast("bigint").alias("n_rows"),
         F.coalesce(*failures).alias("reason"),
@@ -147,10 +150,10 @@ def stations_of(documents: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "station_nr": F.col("station_nr") + 1,
-                "kieskring_id": empty_to_null(region["_Id"]),
-                "kieskring": empty_to_null(region["ContestName"]),
-                "bureau_id": empty_to_null(identifier["_Id"]),
-                "bureau": empty_to_null(identifier["_VALUE"]),
+                "kieskring_id": trimmed(region["_Id"]),
+                "kieskring": text_of(region["ContestName"]),
+                "bureau_id": trimmed(identifier["_Id"]),
+                "bureau": text_of(identifier),
             }
         )
     )
@@ -184,6 +187,16 @@ def votes_of(documents: DataFrame) -> DataFrame:
     )
 
 
+def trimmed(value: Column) -> Column:
+    """A value without the white space around it; null if nothing is left."""
+    return empty_to_null(F.btrim(value, F.lit(" \t\r\n")))
+
+
+def text_of(element: Column) -> Column:
+    """The trimmed text of a parsed element, without that of any elements within it."""
+    return trimmed(F.array_join(element["_VALUE"], ""))
+
+
 def is_header(selection: Column) -> Column:
     """Whether a selection opens a party's list."""
     return selection["AffiliationIdentifier"].isNotNull()
@@ -203,7 +216,7 @@ def party_lists(selections: Column) -> Column:
         return F.struct(
             place.alias("selection_nr"),
             read_integer(header["AffiliationIdentifier"]["_Id"]).alias("party_id"),
-            empty_to_null(header["AffiliationIdentifier"]["RegisteredName"]).alias("party"),
+            text_of(header["AffiliationIdentifier"]["RegisteredName"]).alias("party"),
             _valid_votes(header).alias("stated"),
             F.slice(selections, place + 1, end - place).alias("candidates"),
         )
@@ -231,7 +244,7 @@ def _position(selection: Column) -> Column:
 
 
 def _valid_votes(selection: Column) -> Column:
-    return read_integer(F.coalesce(selection["_short_votes"], selection["ValidVotes"]))
+    return read_integer(F.coalesce(selection["_short_votes"], text_of(selection["ValidVotes"])))
 
 
 def _stations_with_region(contest: Column) -> Column:
@@ -244,19 +257,9 @@ def _concatenated(arrays: Column) -> Column:
 
 
 def _plain_xml(files: DataFrame) -> DataFrame:
-    """Add `xml`: the content inside one element, less what from_xml would misread.
-
-    It would split text at a comment, and take a namespace prefix for part of the name.
-    """
-    content, text, prefix = F.col("content"), F.col("text"), F.col("prefix")
-    uncommented = F.regexp_replace(content, _COMMENT_OUTSIDE_CDATA, "$1")
-    unprefixed = F.regexp_replace(text, F.concat(F.lit(r"<(/?)\Q"), prefix, F.lit(r"\E")), "<$1")
-    opened = F.regexp_replace(F.coalesce(unprefixed, text), _PROLOG, "<delivered-file>")
-    quotes_markup = text.contains("<![CDATA[") & text.rlike(_MARKUP_IN_CDATA)
-    shortened = F.regexp_replace(text, _USUAL_SELECTION, _SHORT_SELECTION)
-    return (
-        files.withColumn("text", F.when(content.contains("<!--"), uncommented).otherwise(content))
-        .withColumn("text", F.when(quotes_markup, text).otherwise(shortened))
-        .withColumn("prefix", F.when(text.contains(":EML"), first_match(text, _ROOT_PREFIX)))
-        .withColumn("xml", F.concat(opened, F.lit("</delivered-file>")))
-    )
+    """Add `xml`: the content inside one element, less what from_xml would misread."""
+    shortened = F.regexp_replace("text", _USUAL_SELECTION, _SHORT_SELECTION)
+    plain = with_plain_text(files).withColumn("text", shortened)
+    named = with_exact_names(plain, _ELEMENTS, ("EML", "Count"), _EML_NAMESPACE)
+    wrapped = F.concat(F.lit("<delivered-file>"), "text", F.lit("</delivered-file>"))
+    return named.withColumn("xml", wrapped)

@@ -1,5 +1,10 @@
 """Small files and listings on whatever file system Spark is configured for."""
 
+import re
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +17,11 @@ class Folder:
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme and host."""
+        return self._path.toString()
+
     @property
     def absolute_path(self) -> str:
         """The path from the root of the file system, without scheme or host."""
@@ -23,6 +33,36 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def hidden_files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and change time, in milliseconds, of each file that Spark passes over.
+
+        Those are the files whose name, or that of a folder above them, starts with `.` or `_`.
+        """
+        level = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.uri)
+        waiting = []
+        while self._files.globStatus(self._new_path(f"{level}/*")):
+            waiting += self._files.globStatus(self._new_path(f"{level}/[._]*"))
+            level += "/[^._]*"
+        for entry in waiting:
+            path = entry.getPath().toUri().getPath().removeprefix(self.absolute_path).lstrip("/")
+            if entry.isDirectory():
+                waiting += self._files.listStatus(entry.getPath())
+            else:
+                yield path, entry.getModificationTime()
+
+    def opener(self) -> Callable[[str], pa.NativeFile]:
+        """A function with which tasks open a file by its relative path, for reading any range.
+
+        It goes through Arrow's client for the store that Hadoop's mounts and links lead to.
+        """
+        uri = re.sub("^s3[an]:", "s3:", self._files.resolvePath(self._path).toUri().toASCIIString())
+
+        def open_file(path: str) -> pa.NativeFile:
+            store, root = FileSystem.from_uri(uri)
+            return store.open_input_file(f"{root}/{path}" if path else root)
+
+        return open_file
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._new_path(self._path, name))
@@ -33,11 +73,19 @@ class Folder:
 
     def publish_text(self, name: str, text: str, draft_name: str) -> None:
         """Make a new file appear whole, by writing it as `draft_name` and renaming it."""
-        draft, target = self._new_path(self._path, draft_name), self._new_path(self._path, name)
-        stream = self._files.create(draft, False)
+        stream = self._files.create(self._new_path(self._path, draft_name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.rename(draft_name, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder below this one a name that nothing has yet."""
+        source, target = self._new_path(self._path, name), self._new_path(self._path, new_name)
+        if self._files.exists(target) or not self._files.rename(source, target):
             raise FileExistsError(f"another job has written {target.toString()}")
+
+    def remove_on_exit(self) -> None:
+        """Have Hadoop remove a folder that this application made, when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -1,7 +1,9 @@
 """A folder of text files as a table with one row per file."""
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +13,30 @@ from tallyard.sources.filesystem import Folder
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_folder(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, is_wanted: Column | None = None) -> DataFrame:
     """The `path` below the folder, `received_at` (time of last change) and `content` of each file.
 
-    Only files that end in `suffix` and lie directly in the folder are opened. The others, and
-    those of zero bytes, which Spark's scan passes over, come from the listing with empty content.
-    As in all Spark sources, names that start with a dot or an underscore are hidden.
+    Every file has a row, also the empty ones and those that Spark's sources hide by their name.
+    With `is_wanted`, a condition on `path`, the other files are not opened and have no content.
     """
+    is_wanted = F.lit(True) if is_wanted is None else is_wanted
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    opened = as_text_files(scan, folder).where(is_top_level_file(suffix))
-    listed = small_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    others = (
-        listed.select(_relative_path(spark, folder, "uri").alias("path"))
-        .join(opened.select("path"), "path", "left_anti")
-        .withColumn("content", F.lit(""))
-    )
-    return spread(opened).unionByName(others, allowMissingColumns=True)
+    is_visible = ~F.col("path").rlike("(^|/)[._]")
+    opened = as_text_files(scan, folder).where(is_wanted & is_visible)
+    others = listed_paths(scan, folder).where(is_visible).join(opened, "path", "left_anti")
+    files = spread(opened).unionByName(others, allowMissingColumns=True)
+    if hidden := list(Folder(spark, folder).hidden_files()):
+        files = files.unionByName(_read_hidden(spark, folder, hidden, is_wanted))
+    return files.fillna({"content": ""})
+
+
+def listed_paths(scan: DataFrame, folder: str) -> DataFrame:
+    """The `path` below `folder` of each file of a scan. The listing never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return listed.select(_relative_path(spark, folder, "value").alias("path"))
 
 
 def as_text_files(scan: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +53,26 @@ def is_top_level_file(suffix: str) -> Column:
     return F.col("path").endswith(suffix) & ~F.col("path").contains("/")
 
 
+def _read_hidden(
+    spark: SparkSession, folder: str, hidden: list[tuple[str, int]], is_wanted: Column
+) -> DataFrame:
+    open_file = Folder(spark, folder).opener()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, millis, wanted in zip(*batch.to_pydict().values()):
+                with open_file(path) if wanted else pa.BufferReader(b"") as file:
+                    content = file.read()
+                yield pa.record_batch({"path": [path], "millis": [millis], "content": [content]})
+
+    listed = small_table(spark, hidden, "path string, millis long").withColumn("wanted", is_wanted)
+    return listed.mapInArrow(read, "path string, millis long, content binary").select(
+        "path", F.timestamp_millis("millis").alias("received_at"), F.col("content").cast("string")
+    )
+
+
 def _relative_path(spark: SparkSession, folder: str, uri: str) -> Column:
     # In a URI path a plus sign is itself, whereas url_decode would read it as a space.
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     root = re.escape(Folder(spark, folder).absolute_path.rstrip("/"))
-    return F.regexp_replace(decoded, rf"\A[^/]*(//[^/]*)?{root}/", "")
+    return F.regexp_replace(decoded, rf"\A[^/]*(//[^/]*)?{root}(/|\z)", "")

@@ -31,6 +31,8 @@ MAY_REPEAT = ("staged_votes", "candidate_lists", "endorsed_names")
 
 
 def data_set(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"]) / name
 
 

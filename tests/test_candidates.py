@@ -19,7 +19,7 @@ from tallyard.sources.candidate_csv import HEADERS, overview_lines, read_overvie
 from tests.support import plain_readers as plain
 from tests.support.documents import write_files
 from tests.support.election import OVERVIEW
-from tests.support.rows import assert_same_rows, rows_of
+from tests.support.rows import assert_same_rows
 
 HEAD = ";".join(HEADERS) + "\n"
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -64,12 +64,13 @@ def test_awkward_files_read_as_with_the_csv_module(spark):
 
 def test_files_that_lack_a_column_are_reported(spark, tmp_path):
     contents = {"a.csv": OVERVIEW, "b.csv": OVERVIEW.replace("Nr.", "Nr"), "c.csv": "", "d": "x"}
-    folder = write_files(tmp_path / "in", contents)
+    overviews = ["a.csv", "E.CSV", "_f.csv", "g.txt"]
+    folder = write_files(tmp_path / "in", contents | dict.fromkeys(overviews, OVERVIEW))
     results = ingest_overviews(spark, folder, str(tmp_path / "out"))
-    assert rows_of(results.read("entries").groupBy("path").count()) == [("a.csv", 8)]
-    assert_same_rows(
-        results.read("incomplete_files"), [("b.csv", "Nr."), ("c.csv", ", ".join(HEADERS))]
-    )
+    assert_same_rows(results.read("entries").groupBy("path").count(), zip(overviews, [8] * 4))
+    everything = ", ".join(HEADERS)
+    incomplete = [("b.csv", "Nr."), ("c.csv", everything), ("d", everything)]
+    assert_same_rows(results.read("incomplete_files"), incomplete)
     for name in ("b.csv", "c.csv"):
         with pytest.raises(ValueError, match="lacks the columns .*Nr."):
             read_overview(spark, f"{folder}/{name}")

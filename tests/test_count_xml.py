@@ -5,14 +5,18 @@ import re
 from tallyard.audit import queries as audit
 from tallyard.audit.documents import wrong_contest_totals, wrong_party_subtotals
 from tallyard.ingest import queries as ingest
+from tallyard.ingest.first_counts import delivery_log, stage_new_counts
 from tallyard.ingest.summaries import turnout
 from tallyard.sources import count_xml
+from tallyard.sources.staging import StagingArea
 from tests.support import plain_readers as plain
 from tests.support.documents import candidate, delivery, document, header, party_list, station
 from tests.support.election import ISLAND
 from tests.support.rows import assert_same_rows, rows_of
 
 LIST = party_list(1, "Alfa", 3)
+BOUND = re.sub(' xmlns="[^"]*"', ' xmlns="urn:own" xmlns:e="urn:own"', ISLAND)
+LAUGHS = "".join(f'<!ENTITY e{level} "{"&e%d;" % (level + 1) * 10}">' for level in range(12))
 
 SAME_AS_ISLAND = {
     "many lines": ISLAND.replace("><", ">\r\n\t<") + "\n",
@@ -26,6 +30,18 @@ SAME_AS_ISLAND = {
     "entities": ISLAND.replace("Eiland", "&#69;iland"),
     "padding": ISLAND.replace("<ValidVotes>", "<ValidVotes>\n ").replace('"0088"', "' 0088 '"),
     "extra elements": ISLAND.replace("<Selection>", "<Note><Selection/></Note><Selection><X/>"),
+    "element after a count": ISLAND.replace("</ValidVotes>", "<Note>7</Note></ValidVotes>"),
+    "element in a name": ISLAND.replace("Alfa", "<X/>Al<Note/>fa").replace("West", "West<X/>"),
+    "element in a label": ISLAND.replace(" (postcode", "<br/> (postcode"),
+    "instruction in a label": ISLAND.replace(" (postcode", "<?x y?> (postcode"),
+    "prefixed counts": BOUND.replace("ValidVotes>", "e:ValidVotes>"),
+    "prefixed children": re.sub(r"<(/?)(?!EML)(?=[A-Z])", r"<\1e:", BOUND),
+    "foreign namesake": ISLAND.replace("<Selection>", '<o:Selection xmlns:o="o"/><Selection>'),
+    "other case": ISLAND.replace("<Selection>", "<selection>note</selection><Selection>"),
+    "attribute in other case": ISLAND.replace('Id="1"', 'Id="1" id="9"'),
+    "declared entities": ISLAND.replace("Eiland", "&name;").replace(
+        "<EML", """<!DOCTYPE EML [<!ENTITY end 'land'><!ENTITY name "Ei&end;">]><EML"""
+    ),
 }
 
 UNSOUND = {
@@ -35,6 +51,13 @@ UNSOUND = {
     "root left open": (ISLAND.removesuffix("</EML>"), "not well-formed"),
     "bare ampersand": (ISLAND.replace("Alfa", "A & B"), "not well-formed"),
     "bad comment": (ISLAND.replace("<Count>", "<!-- a -- b --><Count>"), "not well-formed"),
+    "comment in a tag": (ISLAND.replace("<Count>", "<Cou<!-- -->nt>"), "not well-formed"),
+    "comment in a reference": (ISLAND.replace("Alfa", "&a<!-- -->mp;"), "not well-formed"),
+    "unknown entity": (ISLAND.replace("Alfa", "&name;"), "not well-formed"),
+    "entity flood": (
+        ISLAND.replace("Alfa", "&e0;").replace("<EML", f"<!DOCTYPE EML [{LAUGHS}]><EML"),
+        "not well-formed",
+    ),
     "other root": (ISLAND.replace("EML", "Other"), "not one EML document"),
     "lower-case root": (ISLAND.replace("EML", "eml"), "not one EML document"),
     "trailing text": (ISLAND + "junk", "not one EML document"),
@@ -68,6 +91,15 @@ def test_each_unsound_document_gets_its_reason(spark):
     assert {n: reasons[n] for n, (_, why) in UNSOUND.items() if why not in str(reasons[n])} == {}
 
 
+def test_the_log_agrees_with_the_ingest_on_every_layout(spark, tmp_path):
+    contents = [*SAME_AS_ISLAND.values(), *(content for content, _ in UNSOUND.values())]
+    numbered = {f"{n}.eml.xml": text.replace("0088", str(n)) for n, text in enumerate(contents, 10)}
+    files, staging = delivery(spark, numbered), StagingArea(spark, str(tmp_path), packed=True)
+    foreseen = delivery_log(files, staging.votes())
+    assert_same_rows(foreseen, stage_new_counts(files, staging))
+    assert staging.votes().count() == 4 * len(SAME_AS_ISLAND)
+
+
 def test_candidates_take_id_and_name_from_the_same_header(spark):
     first = station(
         "a",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard import schemas
 from tallyard.ingest import queries
-from tallyard.ingest.first_counts import stage_new_counts
+from tallyard.ingest.first_counts import delivery_log, stage_new_counts
 from tallyard.ingest.recounts import recount_changes, upsert_counts
 from tallyard.ingest.summaries import shard_summary
 from tallyard.operators.tables import small_table
@@ -53,6 +53,27 @@ def test_every_file_in_a_folder_is_accounted_for(spark, tmp_path):
     assert sorted(shards) == ["gemeente_id=0014", "gemeente_id=14"]
 
 
+def test_names_that_spark_hides_are_loaded_and_logged(spark, tmp_path):
+    names = ["a", "_b", ".c", "_d=1", "_old/e", "old/.f"]
+    files = {f"{name}.eml.xml": simple_count(str(nth), nth) for nth, name in enumerate(names)}
+    log = ingest_delivery(spark, write_files(tmp_path / "é in", files), f"{tmp_path}/staging")
+    assert_same_rows(log.select("path", "status"), zip(files, ["loaded"] * 4 + ["ignored"] * 2))
+    assert staged(spark, tmp_path / "staging") == [(str(nth), nth) for nth in range(4)]
+
+
+@pytest.mark.parametrize("files_per_commit", [1, 100])
+def test_the_log_does_not_depend_on_the_size_of_the_steps(spark, tmp_path, files_per_commit):
+    count = simple_count("01", 1)
+    files = {"a.eml.xml": count, "b.eml.xml": count, "c.eml.xml": count[:-9]}
+    folder = write_files(tmp_path / "in", files)
+    log = ingest_delivery(spark, folder, f"{tmp_path}/staging", True, files_per_commit)
+    assert sorted(rows_of(log)) == [
+        ("a.eml.xml", "01", "loaded", 1, None),
+        ("b.eml.xml", "01", "duplicate", 0, None),
+        ("c.eml.xml", "01", "rejected", 0, "the XML is not well-formed"),
+    ]
+
+
 def test_a_second_run_leaves_staged_municipalities_alone(spark, tmp_path):
     staging = tmp_path / "staging"
     folder = write_files(tmp_path / "in", {"b.eml.xml": simple_count("01", 1)})
@@ -82,6 +103,8 @@ def test_a_comment_that_names_another_municipality_does_not_mislead(spark, tmp_p
     assert_same_rows(
         recount_changes(files, staging.votes()), [("01", "01::SB1", 1, 1, 1, 5, "changed")]
     )
+    foreseen = delivery_log(files, staging.votes()).select("gemeente_id", "status", "n_rows")
+    assert_same_rows(foreseen, [("02", "loaded", 1), ("01", "staged", 0)])
     stage_new_counts(files, staging)
     assert staged(spark, tmp_path) == [("01", 1), ("02", 5)]
 
@@ -172,16 +195,17 @@ def test_log_of_the_delivery(spark, data_dir):
     expected = []
     for file in plain.count_files(data_dir):
         declared = next(iter(re.findall('AuthorityIdentifier Id="([0-9]+)"', file.content)), None)
+        gemeente_id = file.gemeente_id if file.is_sound else declared
         verdicts = {
             "ignored": not file.has_count_name,
-            "staged": declared in shards or (file.is_sound and file.gemeente_id in shards),
+            "staged": gemeente_id in shards,
             "rejected": not file.is_sound,
             "duplicate": file not in loaded,
             "loaded": True,
         }
         status = next(status for status, applies in verdicts.items() if applies)
         n_rows = len(file.rows) if status == "loaded" else 0
-        expected.append((file.path, declared, status, n_rows, status == "rejected"))
+        expected.append((file.path, gemeente_id, status, n_rows, status == "rejected"))
     log = queries.count_file_log(spark, data_dir).withColumn("reason", F.isnotnull("reason"))
     assert_same_rows(log, expected)
 
