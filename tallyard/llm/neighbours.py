@@ -185,9 +185,9 @@ def _visits(beams: DataFrame, n_blocks: int) -> DataFrame:
     """Each query once per block in which it has fresh nodes to follow."""
     frontier = F.filter("neighbours", lambda _, place: F.col("fresh")[place]).alias("frontier")
     blocks = F.array_distinct(F.transform("frontier", lambda hub: _block_of(hub, n_blocks)))
-    visits = beams.select("node", "vector", _floor(), frontier).withColumn("block", F.explode(blocks))
+    visits = beams.select("node", "vector", _floor(), frontier)
     hubs = F.filter("frontier", lambda hub: _block_of(hub, n_blocks) == F.col("block"))
-    return visits.withColumn("hubs", hubs).drop("frontier")
+    return visits.withColumn("block", F.explode(blocks)).withColumn("hubs", hubs).drop("frontier")
 
 
 def _accepted(lists: DataFrame, offers: DataFrame, width: int, n_blocks: int) -> DataFrame:

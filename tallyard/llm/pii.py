@@ -58,7 +58,8 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
     corpus without candidates gives a model that finds the base kinds alone.
     """
     partial = docs.select(readable("text").alias("text")).mapInArrow(_count_patterns, _PATTERNS)
-    patterns = sorted(partial.groupBy("kind", "votes", "shape").agg(F.sum("n").alias("n")).collect())
+    counted = partial.groupBy("kind", "votes", "shape").agg(F.sum("n").alias("n"))
+    patterns = sorted(counted.collect())
     n_labelers = len(pii_labelers.LABELERS)
     votes = np.array([row.votes for row in patterns]).reshape(len(patterns), n_labelers)
     counts = np.array([row.n for row in patterns], float)

@@ -23,7 +23,8 @@ def plain_views(turns) -> dict:
     """The text and the trained stretches for each conversation and participant."""
     dialogues = defaultdict(list)
     for conv_id, turn, role, text in turns:
-        dialogues[conv_id].append((turn is None, turn, (role or "").strip() or "unknown", text or ""))
+        who = (role or "").strip() or "unknown"
+        dialogues[conv_id].append((turn is None, turn, who, text or ""))
     views = {}
     for conv_id, dialogue in dialogues.items():
         for own in {said[2] for said in dialogue} - {"system"}:

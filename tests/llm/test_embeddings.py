@@ -29,8 +29,8 @@ def unit(vectors):
 
 
 def exact_nearest(vectors: dict, asked, k=20) -> list[tuple]:
-    ids, matrix = np.array(sorted(vectors)), np.array([vectors[key] for key in sorted(vectors)], float)
-    rows = []
+    ids, rows = sorted(vectors), []
+    matrix = np.array([vectors[vec_id] for vec_id in ids], float)
     for query in sorted(asked):
         scores = matrix @ np.array(vectors[query], float)
         order = [at for at in np.argsort(-scores, kind="stable") if ids[at] != query][:k]
@@ -58,7 +58,8 @@ def test_search_with_ties_copies_and_odd_rows(spark):
     vectors[200] = [-3.0, 0.0]
     table = with_unusable(spark, rows)
     graph = neighbours.build_graph(table, max_results=150)
-    assert sorted(neighbours.search(graph, table, 150).collect()) == exact_nearest(vectors, vectors, 150)
+    found = neighbours.search(graph, table, 150).collect()
+    assert sorted(found) == exact_nearest(vectors, vectors, 150)
     with pytest.raises(ValueError, match="max_results"):
         neighbours.search(graph, table, 151)
 

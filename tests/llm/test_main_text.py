@@ -63,7 +63,7 @@ def test_the_template_is_learnt_from_the_other_pages():
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
         ("<article><header><h1>T</h1>by me</header><p>x<form>y</form><aside>z</aside>", "T\nx"),
         ("<article><p>x<ul><li>a<li>b</ul><p>x<div id=comments><p>a long reply", "x\na\nb\nx"),
-        ("<form><div class='with-sidebar'><h1>T</h1><p>the text<div class=sidebar>s", "T\nthe text"),
+        ("<form><div class=with-sidebar><h1>T</h1><p>the text<div class=sidebar>s", "T\nthe text"),
         ("<div><section><p>first part</section><section><p>second</section>", "first part\nsecond"),
         (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER}A"),
     ],

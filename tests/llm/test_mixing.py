@@ -71,7 +71,8 @@ def test_the_mix_holds_the_planned_copies_and_needs_no_python(odd_docs, odd_plan
     planned = Counter()
     for row in odd_plan.collect():
         planned[row.doc_id, row.size] += row.copies * row.repeats
-    assert Counter((row.doc_id, len((row.text or "").split())) for row in mixed.collect()) == planned
+    found = Counter((row.doc_id, len((row.text or "").split())) for row in mixed.collect())
+    assert found == planned
 
 
 def test_reruns_agree_however_rows_are_dealt(odd_docs, odd_plan):
@@ -79,8 +80,8 @@ def test_reruns_agree_however_rows_are_dealt(odd_docs, odd_plan):
 
 
 def test_a_budget_beyond_reach_and_sources_without_weight(spark):
-    sizes = mixing.measure(small_table(spark, [(1, "a", "w"), (2, "b", "w"), (3, "c", "w")], SCHEMA))
-    weights = small_table(spark, [("a", 1.0), ("b", None), ("z", 9.0)], "source string, weight double")
+    sizes = mixing.measure(small_table(spark, zip([1, 2, 3], "abc", "www"), SCHEMA))
+    weights = small_table(spark, zip("abz", [1.0, None, 9.0]), "source string, weight double")
     plan = mixing.plan_mix(sizes, weights, budget=10.0, max_copies=4)
     assert dict(plan.select("doc_id", "copies").collect()) == {1: 4, 2: 0, 3: 0}
 

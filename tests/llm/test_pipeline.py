@@ -17,7 +17,8 @@ INSULTS, COPIES = set(range(0, 200, 5)), {301, 302, 304}
 def write_corpus(spark, folder, texts: list[tuple]) -> str:
     sources = ["a", "b", None]
     rows = [(key, text, None, sources[(key or 0) % 3], None) for key, text in texts]
-    with_clashing_columns(small_table(spark, rows, SCHEMA)).write.parquet(f"{folder}/documents.parquet")
+    docs = with_clashing_columns(small_table(spark, rows, SCHEMA))
+    docs.write.parquet(f"{folder}/documents.parquet")
     marks = [(key, int(key in INSULTS)) for key, _ in texts[:150]]
     small_table(spark, marks, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -63,7 +64,8 @@ def test_sources_get_their_shares(stages):
     for row in stages["mixing"]:
         words[row.source] += len((row.text or "").split())
     total = sum(len((row.text or "").split()) for row in stages["pii"])
-    assert [8 * words[source] / total for source in ("a", "b", None)] == pytest.approx([5, 2, 1], 0.03)
+    eighths = [8 * words[source] / total for source in ("a", "b", None)]
+    assert eighths == pytest.approx([5, 2, 1], 0.03)
 
 
 def test_every_copy_is_encoded(stages):

@@ -66,8 +66,8 @@ def test_learner_follows_the_published_update():
     z, n = [0.0] * 7, [0.0] * 7
 
     def weight(i):
-        l1 = learner.l1 * (i < 6)
-        return 0 if abs(z[i]) <= l1 else (np.sign(z[i]) * l1 - z[i]) / ((1 + sqrt(n[i])) / 0.3 + 0.5)
+        l1, curvature = learner.l1 * (i < 6), (1 + sqrt(n[i])) / 0.3 + 0.5
+        return 0 if abs(z[i]) <= l1 else (np.sign(z[i]) * l1 - z[i]) / curvature
 
     for index in np.random.default_rng(learner.seed).permutation(60):
         weights = {i: weight(i) for i in [*examples[index], 6]}
