@@ -76,8 +76,8 @@ def _gather(rows: DataFrame) -> DataFrame:
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Each part of a long conversation for each of its participants, who may be silent in it."""
-    # Equal rows are interchangeable, so the serial number only lets the sort split them.
-    serial = rows.withColumn("serial", F.monotonically_increasing_id())
+    # The serial number only lets the sort split equal rows. It is stored so that retries agree.
+    serial = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "turns")
     numbered = number_rows(serial, ["conv_id"], ["said", "serial"], "nth")
     parts = _gather(numbered.withColumn("part", F.floor((F.col("nth") - 1) / turns_per_part)))
     participants = rows.select("conv_id", F.col("said.speaker").alias("perspective")).distinct()

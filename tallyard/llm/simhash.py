@@ -69,7 +69,7 @@ def drop_near_duplicates(
     _, groups = _grouped(docs, shingle_words, max_distance)
     firsts = groups.groupBy("root").agg(F.min("first").alias("identity"))
     rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.to_json("row")))
+    repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
     kept = rows.join(firsts, "identity", "left_semi")
     return kept.withColumn("nth", F.row_number().over(repeats)).where("nth = 1").select("row.*")
 
