@@ -28,6 +28,11 @@ def person_id() -> Column:
     return F.arrow_udf(_xxh32, StringType())(F.concat_ws(" ", *parts))
 
 
+def canonical_spelling(text: Column | str) -> Column:
+    """The text without the differences that cannot be seen: trimmed, with accents composed."""
+    return F.nullif(F.arrow_udf(_composed, StringType())(F.trim(text)), F.lit(""))
+
+
 def plain_spelling(text: Column | str) -> Column:
     """The text without case, accents, spaces and punctuation, in which spellings tend to differ."""
     return F.arrow_udf(_letters_only, StringType())(text)
@@ -38,6 +43,11 @@ def _xxh32(texts: pa.Array) -> pa.Array:
     return pa.array(digests, pa.string())
 
 
+def _composed(texts: pa.Array) -> pa.Array:
+    composed = [text and unicodedata.normalize("NFC", text) for text in texts.to_pylist()]
+    return pa.array(composed, pa.string())
+
+
 def _letters_only(texts: pa.Array) -> pa.Array:
     coded = texts.dictionary_encode()
     plain = [

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.names import NAME_PARTS
+from tallyard.functions.names import NAME_PARTS, canonical_spelling
 from tallyard.functions.numeric import share_within, sum_or_zero
 from tallyard.functions.text import read_integer
 from tallyard.reports.parties import SEATS, seats_by_area
@@ -55,7 +55,17 @@ def elected(
     First come those with more than `threshold` of the votes that a seat costs, by their votes;
     the rest follow by list position. `by_preference` marks whoever the list order alone would have
     left out. A party with fewer people than seats leaves the others empty.
+
+    Within a party, names that differ only in outer spaces or Unicode form are one person, whose
+    votes are pooled and who takes at most one seat.
     """
+    names = [canonical_spelling(part).alias(part) for part in NAME_PARTS]
+    people = (
+        slot_totals(vote)
+        .join(candidate.select(*SLOT, *names).distinct(), SLOT)
+        .groupBy("party_id", *NAME_PARTS)
+        .agg(F.sum("votes").alias("votes"), F.min("candidate_nr").alias("best_position"))
+    )
     all_votes = F.sum("votes").over(Window.partitionBy("level")).alias("all_votes")
     national = seats_by_area(vote, seats).where("level = 'nation'")
     won = national.select("party_id", "seats", all_votes)
@@ -64,8 +74,7 @@ def elected(
     list_order = ["best_position", votes.desc(), *map(F.asc_nulls_last, NAME_PARTS)]
     seat_order = [F.when(passes, votes).desc_nulls_last(), *list_order]
     return (
-        person_totals(vote, candidate)
-        .join(won, "party_id")
+        people.join(won, "party_id")
         .withColumn("seat_nr", F.row_number().over(party.orderBy(*seat_order)))
         .withColumn("list_nr", F.row_number().over(party.orderBy(*list_order)))
         .where("seat_nr <= seats")

@@ -1,14 +1,28 @@
--- uses: seat_allocation, votes_per_person
+-- uses: seat_allocation, regional_votes, candidate_table
 WITH won AS (
     SELECT party_id, seats, sum(votes) OVER () / 150 AS quota
     FROM seat_allocation
     WHERE level = 'nation'
 ),
+slots AS (
+    SELECT DISTINCT kieskring_id AS region, party_id, candidate_nr,
+           nullif(nfc_normalize(trim(first_name, ' ')), '') AS first_name,
+           nullif(nfc_normalize(trim(infix, ' ')), '') AS infix,
+           nullif(nfc_normalize(trim(last_name, ' ')), '') AS last_name
+    FROM candidate_table
+),
+people AS (
+    SELECT party_id, first_name, infix, last_name, coalesce(sum(votes), 0)::BIGINT AS votes,
+           min(candidate_nr) AS best_position
+    FROM regional_votes
+    JOIN slots USING (region, party_id, candidate_nr)
+    GROUP BY ALL
+),
 listed AS (
     SELECT *, row_number() OVER (
         PARTITION BY party_id ORDER BY best_position, votes DESC, first_name, infix, last_name
     ) AS list_nr
-    FROM votes_per_person
+    FROM people
 )
 SELECT party_id,
        row_number() OVER (
