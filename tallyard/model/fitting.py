@@ -1,6 +1,7 @@
 """Fitting, reporting, saving and applying the model of vote share."""
 
 import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -38,6 +39,10 @@ class NotEstimableError(ValueError):
     """The data cannot tell the effect of endorsement from the model's other terms."""
 
 
+class UnsettledEstimateWarning(UserWarning):
+    """A flag's estimate and standard error are only where the search stopped."""
+
+
 @dataclass(frozen=True)
 class Model:
     """A fitted model: all that is needed to report on it and to score rows."""
@@ -115,7 +120,8 @@ def fit_model(
 ) -> Model:
     """Fit vote share on party, list position and `flags`, each row weighted by its station total.
 
-    Raises NotEstimableError if `endorsed` is constant or follows from party and position.
+    Raises NotEstimableError if `endorsed` is constant or follows from party and position, and
+    warns if a flag's estimate does not settle. A party without votes is no reason for either.
     """
     knots = distinct_knots(cells) if knots is None else knots
     used = pool_cells(cells, "party", "candidate_nr", *flags)
@@ -131,6 +137,10 @@ def fit_model(
             "endorsed is constant, or follows from party and position; "
             "check which candidates the endorsed names match"
         )
+    for flag in flags:
+        if model.design.terms.index(flag) in model.fit.unsettled:
+            message = f"{flag} has no finite estimate; the candidates on one side may have no votes"
+            warnings.warn(message, UnsettledEstimateWarning, stacklevel=2)
     return model
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _MAX_STEPS = 100
+_SETTLED_STEP = 0.01
 # The search ends when a step promises to lower the deviance by less than this.
 _LEAST_GAIN = 1e-8
 # Columns of length 1 count as dependent if some combination of them is shorter than this.
@@ -38,13 +39,15 @@ class Fit:
     """Estimates and their covariance, NaN for terms that earlier terms make redundant.
 
     `is_proper` says whether the likelihood has a unique, finite maximum. The log-likelihood
-    leaves out the binomial coefficients.
+    leaves out the binomial coefficients. `unsettled` has the indices of the estimates that were
+    still moving when the search ended, as those do that tend to infinity.
     """
 
     estimates: np.ndarray
     covariance: np.ndarray
     log_likelihood: float
     is_proper: bool
+    unsettled: tuple[int, ...] = ()
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -89,13 +92,15 @@ def maximise(linearised_at: Callable[[np.ndarray | None], Linearised]) -> Fit:
         step, gain, inverse = _solve(here.factor, kept)
         if is_last:
             # If the maximum lies at infinity, the gains vanish but the steps do not.
-            has_settled = np.linalg.norm(start[:, :-1] @ step) < 0.01
+            has_settled = np.linalg.norm(start[:, :-1] @ step) < _SETTLED_STEP
             break
 
     covariance = np.full((len(kept), len(kept)), np.nan)
     covariance[np.ix_(kept, kept)] = inverse @ inverse.T
     is_proper = bool(has_settled and kept.all())
-    return Fit(np.where(kept, estimates, np.nan), covariance, here.log_likelihood, is_proper)
+    unsettled = tuple(np.flatnonzero(np.abs(step) > _SETTLED_STEP).tolist())
+    estimates = np.where(kept, estimates, np.nan)
+    return Fit(estimates, covariance, here.log_likelihood, is_proper, unsettled)
 
 
 def _solve(factor: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:

@@ -1,8 +1,9 @@
 """The uncertainty of the endorsement effect when the rows of a station are not independent."""
 
 import math
+import warnings
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -10,14 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.model.fitting import Model
+from tallyard.model.fitting import Model, NotEstimableError, UnsettledEstimateWarning
 from tallyard.model.frame import PREDICTORS, Frame, is_outcome
 from tallyard.model.variants import of_voted_parties, proper_fit
+from tallyard.operators.joins import join_null_safe
+from tallyard.operators.tables import small_table
+from tallyard.scratch import materialize
 
 N_REPLICATES = 200
 
-# The cumulative probabilities of a Poisson count with mean 1.
-_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(19)])
+# Replicates without a finite estimate are drawn again, until this many times the wanted number.
+_MAX_DRAW_FACTOR = 3
+_BUCKET_TOTALS = "bucket bigint, totals array<bigint>"
 
 
 def clustered_errors(frame: Frame, cells: DataFrame, model: Model) -> DataFrame:
@@ -52,64 +57,92 @@ def bootstrap(
 ) -> DataFrame:
     """The spread of the effect over refits to resampled stations.
 
-    This is the Poisson bootstrap (Hanley and MacGibbon, 2006): how often a replicate draws a
-    station is a Poisson count with mean 1, the limit of drawing all stations with replacement. The
-    count follows from the station's id, so all replicates are summed in one pass, wherever a
-    station's rows lie, and a task that is run again makes the same draws. A replicate without a
-    finite estimate, which takes very few stations, is left out of the spread.
+    Each replicate draws exactly as many stations as there are, with replacement. The draws follow
+    from the station ids and `seed`, so they do not depend on partitioning or on retried tasks, and
+    all replicates are summed in one pass. A replicate without a finite estimate, which takes very
+    few stations, is replaced by a new one with a warning. If most are like that, the job raises
+    NotEstimableError.
     """
     keyed = cells.where("n_rows > 0").withColumn("cell", F.xxhash64(*PREDICTORS))
     rows = _model_rows(frame, keyed, "cell")
+    stations = materialize(rows.select("bureau_id").distinct(), "stations")
     knots = model.design.knots
 
     def refit(replicate: pd.DataFrame) -> pd.DataFrame:
         refitted = proper_fit(of_voted_parties(replicate), knots)
         return pd.DataFrame({"effect": [refitted.effect()[0] if refitted else math.nan]})
 
-    # The cells are few but each fit takes a while, so they are spread by hand.
-    n_tasks = min(n_replicates, cells.sparkSession.sparkContext.defaultParallelism)
-    effects = (
-        _replicate_cells(rows, n_replicates, seed)
-        .join(keyed.select("cell", *PREDICTORS).distinct(), "cell")
-        .repartition(n_tasks, "replicate")
-        .groupBy("replicate")
-        .applyInPandas(refit, "effect double")
-    )
-    spread = effects.agg(
-        F.stddev("effect").alias("std_error"),
-        F.percentile("effect", 0.025).alias("effect_low"),
-        F.percentile("effect", 0.975).alias("effect_high"),
-    )
-    return spread.select(
-        F.lit(model.effect()[0]).alias("effect"),
-        rows.select("bureau_id").distinct().agg(F.count("*")).scalar().alias("n_stations"),
-        F.lit(n_replicates).alias("n_replicates"),
-        *spread.columns,
+    def finite_effects(n_wanted: int, first: int) -> list[float]:
+        draws = station_draws(stations, n_wanted, (seed, first))
+        # The cells are few but each fit takes a while, so they are spread by hand.
+        n_tasks = min(n_wanted, cells.sparkSession.sparkContext.defaultParallelism)
+        refitted = (
+            _replicate_cells(join_null_safe(rows, draws, ["bureau_id"]), n_wanted)
+            .join(keyed.select("cell", *PREDICTORS).distinct(), "cell")
+            .repartition(n_tasks, "replicate")
+            .groupBy("replicate")
+            .applyInPandas(refit, "effect double")
+        )
+        return [row.effect for row in refitted.dropna().collect()]
+
+    effects, n_drawn = [], 0
+    while n_missing := n_replicates - len(effects):
+        if n_drawn + n_missing > _MAX_DRAW_FACTOR * n_replicates:
+            raise NotEstimableError(f"only {len(effects)} of {n_drawn} replicates have an estimate")
+        effects += finite_effects(n_missing, first=n_drawn)
+        n_drawn += n_missing
+    if n_drawn > n_replicates:
+        message = f"{n_drawn - n_replicates} replicates had no finite estimate and were drawn again"
+        warnings.warn(message, UnsettledEstimateWarning, stacklevel=2)
+
+    spread = np.std(sorted(effects), ddof=1), *np.percentile(effects, [2.5, 97.5])
+    return small_table(
+        cells.sparkSession,
+        [(model.effect()[0], stations.count(), len(effects), *spread)],
+        "effect double, n_stations bigint, n_replicates int, "
+        "std_error double, effect_low double, effect_high double",
     )
 
 
-def station_draws(stations: np.ndarray, n_replicates: int) -> np.ndarray:
-    """How often each replicate draws each station, from a SplitMix64 stream seeded by its hash."""
-    steps = np.arange(1, n_replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    bits = stations.astype(np.uint64)[:, None] + steps
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return np.searchsorted(_POISSON_STEPS, (bits ^ (bits >> 31)) / 2.0**64)
+def station_draws(stations: DataFrame, n_replicates: int, seed: Sequence[int]) -> DataFrame:
+    """Add to distinct `bureau_id` their `draws`: a byte per replicate, how often it draws them.
+
+    The counts are multinomial. They are drawn first for hash buckets, of which there are about
+    the square root of the stations, and then within each bucket.
+    """
+    n_stations = stations.count()
+    bucket = F.pmod(F.xxhash64("bureau_id"), F.lit(math.isqrt(n_stations) + 1))
+    dealt = stations.withColumn("bucket", bucket)
+    buckets, sizes = np.array(sorted(dealt.groupBy("bucket").count().collect())).T
+    totals = np.random.default_rng(seed).multinomial(n_stations, sizes / n_stations, n_replicates)
+    shares = small_table(stations.sparkSession, zip(buckets, totals.T), _BUCKET_TOTALS)
+
+    def draw_within(members: pd.DataFrame, share: pd.DataFrame) -> pd.DataFrame:
+        random = np.random.default_rng([*seed, 1 + share.bucket[0]])
+        counts = random.multinomial(share.totals[0], np.full(len(members), 1 / len(members)))
+        draws = [column.tobytes() for column in counts.astype(np.uint8).T]
+        return members.sort_values("bureau_id").drop(columns="bucket").assign(draws=draws)
+
+    grouped = dealt.groupBy("bucket").cogroup(shares.groupBy("bucket"))
+    drawn = grouped.applyInPandas(draw_within, "bureau_id string, draws binary")
+    return materialize(drawn, "draws")
 
 
 def _model_rows(frame: Frame, cells: DataFrame, *columns: str) -> DataFrame:
     return frame.rows_with(cells.where("n_rows > 0"), *columns).where(is_outcome())
 
 
-def _replicate_cells(rows: DataFrame, n_replicates: int, seed: int) -> DataFrame:
+def _replicate_cells(rows: DataFrame, n_replicates: int) -> DataFrame:
     """Votes and trials per replicate and `cell`, without repeating any row per replicate."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(lambda: np.zeros((2, n_replicates)))
         for batch in batches:
-            table = batch.to_pandas()
-            station_of_row, stations = pd.factorize(table["station"].to_numpy())
-            draws = station_draws(stations, n_replicates).astype(float)
+            table = batch.drop_columns("draws").to_pandas()
+            coded = batch["draws"].dictionary_encode()
+            draws = np.frombuffer(b"".join(coded.dictionary.to_pylist()), np.uint8)
+            draws = draws.reshape(-1, n_replicates).astype(float)
+            station_of_row = coded.indices.to_numpy()
             counts = table[["votes", "bureau_votes"]].to_numpy(float)
             for cell, members in table.groupby("cell").indices.items():
                 sums[cell] += counts[members].T @ draws[station_of_row[members]]
@@ -117,9 +150,8 @@ def _replicate_cells(rows: DataFrame, n_replicates: int, seed: int) -> DataFrame
             votes, trials = np.array(list(sums.values()), np.int64).swapaxes(0, 1)
             yield pa.record_batch({"cell": list(sums), "votes": [*votes], "trials": [*trials]})
 
-    station = F.xxhash64(F.lit(seed), "bureau_id").alias("station")
     return (
-        rows.select(station, "cell", "votes", "bureau_votes")
+        rows.select("draws", "cell", "votes", "bureau_votes")
         .mapInArrow(of_partition, "cell bigint, votes array<bigint>, trials array<bigint>")
         .select("cell", F.posexplode(F.arrays_zip("votes", "trials")).alias("replicate", "sums"))
         .groupBy("replicate", "cell")

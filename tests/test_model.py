@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.names import NAME_PARTS
 from tallyard.functions.spline import natural_spline
-from tallyard.model.fitting import Model, NotEstimableError, fit_model, score
+from tallyard.model.fitting import (
+    Model,
+    NotEstimableError,
+    UnsettledEstimateWarning,
+    fit_model,
+    score,
+)
 from tallyard.model.frame import PREDICTORS, Frame
 from tallyard.model.knots import basis_table, knot_table
 from tallyard.model.multilevel import multilevel_effect
@@ -200,12 +206,47 @@ def test_knots_are_exact_quantiles(spark):
     assert rows_of(basis_table(positions(4, 4))) == []
 
 
-def test_stations_are_drawn_once_on_average_and_independently():
-    draws = station_draws(np.arange(-2000, 2000), 200)
+def test_each_replicate_draws_all_stations_with_replacement_and_independently(spark):
+    stations = spark.range(4000).selectExpr("nullif(string(id), '0') AS bureau_id")
+    draws = np.array([list(row.draws) for row in station_draws(stations, 200, [1]).collect()])
+    assert set(draws.sum(axis=0)) == {4000}
     assert (draws.mean(), draws.var()) == pytest.approx((1, 1), abs=0.01)
     assert np.abs(np.corrcoef(draws.T) - np.eye(200)).max() < 0.08
 
 
+def sparse_frame(spark, n_voting_stations: int) -> Frame:
+    """Thirty stations, of which only a few give the endorsed candidate a vote."""
+    rows = [
+        ("A", 1, endorsed, int(station < n_voting_stations) if endorsed else 9, 20, str(station))
+        for station in range(30)
+        for endorsed in (False, True)
+    ]
+    return Frame(small_table(spark, rows, f"{ROWS}, bureau_id string"))
+
+
+def test_replicates_without_an_estimate_are_drawn_again(spark):
+    frame = sparse_frame(spark, 2)
+    cells = frame.cells()
+    with pytest.warns(UnsettledEstimateWarning, match="drawn again"):
+        found = bootstrap(frame, cells, fit_model(cells), n_replicates=40).first()
+    assert found.n_replicates == 40 and -7 < found.effect_low < found.effect
+
+
+def test_a_flag_without_a_finite_estimate_is_reported(spark):
+    frame = sparse_frame(spark, 0)
+    cells = frame.cells()
+    with pytest.warns(UnsettledEstimateWarning, match="endorsed has no finite"):
+        model = fit_model(cells)
+    with pytest.raises(NotEstimableError, match="only 0 of 6"):
+        bootstrap(frame, cells, model, n_replicates=2)
+
+
+@pytest.mark.filterwarnings("error::tallyard.model.fitting.UnsettledEstimateWarning")
+def test_a_party_without_votes_gives_no_warning(spark):
+    rows = small_table(spark, [*FLAG_ONLY, ("B", 1, False, 0, 50)], ROWS)
+    assert fit_model(Frame(rows).cells()).effect()[0] == pytest.approx(math.log(4))
+
+
 def test_the_bootstrap_does_not_depend_on_the_partitioning(frame, cells, model):
     frames = [Frame(frame.counts.repartition(n), frame.slot) for n in (1, 7)]
     assert_same_rows(*[bootstrap(rows, cells, model, n_replicates=20) for rows in frames])
