@@ -12,8 +12,7 @@ from tallyard.plans import ingest, reports, warehouse
 from tallyard.session import build_session
 from tallyard.sources.candidate_csv import MissingColumnsError
 from tallyard.sources.store import TableStore
-from tallyard.streaming import count_ingest
-from tallyard.streaming.sources import stream_folder
+from tallyard.streaming.sources import COUNT_FILES_PER_BATCH
 from tallyard.warehouse.catalog import open_warehouse
 
 _ARGUMENTS = {
@@ -26,9 +25,18 @@ _ARGUMENTS = {
     "--names": "text file with one endorsed full name per line",
     "--party": "the party of the what-if candidate",
     "--output": "where the results are stored",
+    "--namespace": "the catalog namespace for the tables and the view main",
     "--location": "a staging area, a warehouse or an output",
 }
 
+_USER_ERRORS = (
+    AnalysisException,
+    FileExistsError,
+    FileNotFoundError,
+    MissingColumnsError,
+    NotEstimableError,
+)
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a new session unless one is given."""
@@ -38,7 +46,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         spark.sparkContext.setLogLevel("WARN")
     try:
         options.run(spark, options)
-    except (AnalysisException, FileNotFoundError, MissingColumnsError, NotEstimableError) as error:
+    except _USER_ERRORS as error:
         sys.exit(f"tallyard: {error}")
 
 
@@ -49,13 +57,17 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _recount(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage each municipality's latest count in place of what it had."""
-    _print_log(ingest.ingest_recounts(spark, options.delivery, options.staging))
+    if options.warehouse:
+        places = options.delivery, options.staging, options.warehouse, options.candidates
+        _print_log(warehouse.recount_warehouse(spark, *places))
+    else:
+        _print_log(ingest.ingest_recounts(spark, options.delivery, options.staging))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage count files as they arrive."""
-    files = stream_folder(spark, options.delivery)
-    count_ingest.start(files, options.staging, options.every, options.prefer).awaitTermination()
+    pace = options.every, options.prefer, options.files_per_batch
+    ingest.watch_delivery(spark, options.delivery, options.staging, *pace).awaitTermination()
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -76,6 +88,20 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_folders(TableStore(spark, options.warehouse))
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a copy of the warehouse whose keys hold, and quarantine the other rows."""
+    quarantine = warehouse.clean_warehouse(spark, options.warehouse, options.output)
+    counts = quarantine.groupBy("table_name", "reason").sum("n_rows")
+    for name, reason, n_rows in sorted(counts.collect()):
+        print(f"quarantined from {name} as {reason}: {n_rows}", file=sys.stderr)
+    _print_folders(TableStore(spark, options.output))
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give other tools the warehouse as plain Parquet folders and catalog names."""
+    warehouse.make_release(spark, options.warehouse, options.output, options.namespace)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest and build in one go."""
     _ingest(spark, options)
@@ -143,13 +169,18 @@ def _parser() -> argparse.ArgumentParser:
         ingesting.add_argument(
             "--packed", action="store_true", help="keep a new staging area in a few large files"
         )
-    command("recount", _recount, "--delivery", "--staging")
+    recount = command("recount", _recount, "--delivery", "--staging")
+    recount.add_argument("--warehouse", help="carry the counts into this warehouse as well")
     watch = command("watch", _watch, "--delivery", "--staging")
     watch.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     watch.add_argument("--prefer", choices=("earliest", "latest"), default="earliest")
+    watch.add_argument("--files-per-batch", type=int, default=COUNT_FILES_PER_BATCH)
     command("build", _build, *build_inputs)
     merge = command("merge", _merge, "--staging", "--warehouse")
-    merge.add_argument("--candidates", help="renew the table candidate from this overview")
+    for merging in (merge, recount):
+        merging.add_argument("--candidates", help="renew the table candidate from this overview")
+    command("clean", _clean, "--warehouse", "--output")
+    command("release", _release, "--warehouse", "--output", "--namespace")
     sql = command("sql", _sql, "--warehouse")
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=100, help="how many rows to show")

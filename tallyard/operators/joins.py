@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# In Parquet bytes of the summed table per shuffle partition.
-MAX_HASHED_BYTES = 16 * 2**20
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
@@ -28,17 +25,6 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     return join_null_safe(rows, groups, keys, "inner")
 
 
-def hashed_if_small(totals: DataFrame, source: DataFrame) -> DataFrame:
-    """Ask for `totals` of `source` to be hashed in a join, which saves sorting the other side.
-
-    A hash table cannot spill, so this only applies while each shuffle partition's part of `source`
-    is small. Beyond that the choice is Spark's, normally a sort-merge join.
-    """
-    size = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return totals.hint("shuffle_hash") if size <= partitions * MAX_HASHED_BYTES else totals
-
-
 def flag_members(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
     """Add `flag`, never null: whether `column` occurs in the one-column table `members`.
 

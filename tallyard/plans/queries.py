@@ -1,14 +1,23 @@
 """End-to-end jobs run over a folder of input tables, into scratch folders."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.ingest.queries import scratch_staging
+from tallyard.ingest.recounts import upsert_counts
 from tallyard.model.queries import WHAT_IF_POSITION
-from tallyard.operators.tables import union_all
+from tallyard.operators.tables import small_table, union_all
 from tallyard.plans.reports import analyse_endorsement, write_reports
+from tallyard.plans.warehouse import clean_warehouse, make_release
 from tallyard.scratch import scratch_folder
 from tallyard.sources import dataset
+from tallyard.sources.candidate_csv import lines_from_cells
+from tallyard.sources.store import TableStore
+from tallyard.warehouse.loading import load_tables
 from tallyard.warehouse.queries import scratch_warehouse
+from tallyard.warehouse.release import read_back
 
 WHAT_IF_PARTY = "Getijdenunie"
 
@@ -29,6 +38,31 @@ def endorsement_analysis(
     return analyse_endorsement(spark, warehouse, names, party, position, output).read("what_if")
 
 
+def build_clean_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a warehouse whose keys hold; return what was quarantined, per table, reason and key."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    return clean_warehouse(spark, warehouse, scratch_folder(spark, "clean"))
+
+
+def release_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the warehouse before and after the recounts; return what an outsider finds."""
+    staging = scratch_staging(spark, data_dir)
+    store = TableStore(spark, scratch_folder(spark, "warehouse"))
+    location, namespace = scratch_folder(spark, "release"), f"election_{uuid.uuid4().hex[:12]}"
+    overview = lines_from_cells(dataset.candidate_lists(spark, data_dir))
+
+    def released(number: int) -> DataFrame:
+        load_tables(staging, store, overview, dataset.postcode_shapes(spark, data_dir))
+        make_release(spark, store.location, location, namespace)
+        found = read_back(spark.newSession(), location, namespace)
+        rows = small_table(spark, found.collect(), found.schema.toNullable().toDDL())
+        return rows.select(F.lit(number).alias("release_nr"), "*")
+
+    first = released(1)
+    upsert_counts(dataset.count_files(spark, data_dir), staging)
+    return first.unionByName(released(2))
+
+
 def _summary(name: str, report: DataFrame) -> DataFrame:
     return report.withColumnRenamed("name", "party").agg(
         F.lit(name).alias("report"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.audit import keys, stations
+from tallyard.functions.names import NAME_PARTS
 from tallyard.model import what_if
 from tallyard.model.fitting import fit_model
 from tallyard.model.frame import Frame, flag_endorsed
@@ -57,7 +58,9 @@ def analyse_endorsement(
     Stores the tables model, coefficients, statistics and what_if at `output`.
     """
     open_warehouse(spark, warehouse)
-    cells = Frame(flag_endorsed(spark.table(MAIN_VIEW), names)).cells(likelihood=True)
+    person = ["party", "candidate_nr", *NAME_PARTS]
+    frame = Frame(spark.table(MAIN_VIEW), person, lambda sums: flag_endorsed(sums, names))
+    cells = frame.cells(likelihood=True)
     model = fit_model(cells)
     effect, error = model.effect()
     outcome = what_if.for_position(cells, party, position, math.exp(effect)).select(

@@ -6,7 +6,7 @@ from tallyard.reports import parties, people, standard
 from tallyard.sources.dataset import staged_votes
 from tallyard.warehouse import catalog, tables
 from tallyard.warehouse.main_view import main_view
-from tallyard.warehouse.queries import derived_candidates, derived_tables
+from tallyard.warehouse.queries import derived_candidates, summarised_tables
 
 
 def vote_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def vote_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen analysis columns of `main`, sorted by station, party and position."""
-    return standard.extract(main_view(derived_tables(spark, data_dir)))
+    return standard.extract(main_view(*summarised_tables(spark, data_dir)))
 
 
 def votes_per_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def votes_per_party(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_leader_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the party and station vote each list leader took at every station."""
-    catalog.publish(derived_tables(spark, data_dir))
+    catalog.publish(*summarised_tables(spark, data_dir))
     return standard.leader_shares(spark)
 
 

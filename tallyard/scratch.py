@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.sources.filesystem import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -19,6 +21,7 @@ def materialize(rows: DataFrame, label: str, rows_per_group: int | None = None)
 
     Besides cutting the lineage, this lets later plans prune columns and choose joins by the true
     size. `rows_per_group` keeps Parquet row groups, and so read batches, small when rows are big.
+    The table is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
@@ -26,6 +29,7 @@ def materialize(rows: DataFrame, label: str, rows_per_group: int | None = None)
     if rows_per_group is not None:
         writer = writer.option("parquet.block.row.count.limit", rows_per_group)
     writer.parquet(folder)
+    Folder(spark, folder).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -25,8 +25,8 @@ def read_folder(spark: SparkSession, folder: str, is_wanted: Column | None = Non
     opened = as_text_files(scan, folder).where(is_wanted & is_visible)
     others = listed_paths(scan, folder).where(is_visible).join(opened, "path", "left_anti")
     files = spread(opened).unionByName(others, allowMissingColumns=True)
-    if hidden := list(Folder(spark, folder).hidden_files()):
-        files = files.unionByName(_read_hidden(spark, folder, hidden, is_wanted))
+    if (hidden := read_hidden_files(spark, folder, is_wanted)) is not None:
+        files = files.unionByName(hidden)
     return files.fillna({"content": ""})
 
 
@@ -53,9 +53,10 @@ def is_top_level_file(suffix: str) -> Column:
     return F.col("path").endswith(suffix) & ~F.col("path").contains("/")
 
 
-def _read_hidden(
-    spark: SparkSession, folder: str, hidden: list[tuple[str, int]], is_wanted: Column
-) -> DataFrame:
+def read_hidden_files(spark: SparkSession, folder: str, is_wanted: Column) -> DataFrame | None:
+    """The rows of `read_folder` for the files that Spark hides; None if there are none."""
+    if not (hidden := list(Folder(spark, folder).hidden_files())):
+        return None
     open_file = Folder(spark, folder).opener()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

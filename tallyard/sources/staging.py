@@ -27,6 +27,12 @@ LEDGER = "gemeente_id string, path string, received_at timestamp"
 LOG = "path string, gemeente_id string, status string, n_rows bigint, reason string"
 
 
+def without_replaced(rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The rows whose `gemeente_id` is not in `replaced` with a later `load`."""
+    outdated = F.expr("gemeente_id = replaced_id AND load < replaced_by")
+    return rows.join(replaced.toDF("replaced_id", "replaced_by"), outdated, "left_anti")
+
+
 class StagingArea:
     """The staging area at a location, which is empty until something is committed to it.
 
@@ -69,12 +75,15 @@ class StagingArea:
         """
         return self._rows(after, self.position, pack=reused and not self.packed)
 
+    def replaced(self, after: str) -> DataFrame:
+        """The `gemeente_id` of each shard that has been replaced since the bookmark `after`."""
+        if not (loads := self._loads("replaced", after, self.position)):
+            return small_table(self.spark, [], "gemeente_id string")
+        return self._store.read_loads("replaced", loads).drop("load")
+
     def withdrawn(self, after: str) -> DataFrame:
         """The vote rows that were current at the bookmark `after` and have been replaced since."""
-        if not (loads := self._loads("replaced", after, self.position)):
-            return small_table(self.spark, [], schemas.STAGED_VOTES)
-        replaced = self._store.read_loads("replaced", loads)
-        return self._rows("", after).join(replaced, "gemeente_id", "left_semi")
+        return self._rows("", after).join(self.replaced(after), "gemeente_id", "left_semi")
 
     def ledger(self) -> DataFrame:
         """One row per staged municipality, with the file of its shard; none for adopted rows."""
@@ -125,9 +134,7 @@ class StagingArea:
 
         rows = union_all(parts)
         if loads := self._loads("replaced", after, until):
-            replaced = self._store.read_loads("replaced", loads).toDF("replaced_id", "replaced_by")
-            outdated = F.expr("gemeente_id = replaced_id AND load < replaced_by")
-            rows = rows.join(replaced, outdated, "left_anti")
+            rows = without_replaced(rows, self._store.read_loads("replaced", loads))
         return rows.drop("load")
 
     def _loads(self, name: str, after: str, until: str) -> list[str]:

@@ -6,12 +6,16 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyard.sources.folders import BINARY_FILES, as_text_files
 from tallyard.sources.store import COMMITS
 
+# A backlog is taken in batches of this many files, so that a failure loses one batch at most.
+PARQUET_FILES_PER_BATCH = 1000
+COUNT_FILES_PER_BATCH = 100_000
+
 # By default Spark ignores a file that is a week older than the newest. Here none is too late.
 _NO_AGE_LIMIT = "36500d"
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = PARQUET_FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of a Parquet table, which may be one file or a folder that keeps growing."""
     parent, _, name = path.rstrip("/").rpartition("/")
@@ -20,7 +24,7 @@ def stream_parquet(
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = COUNT_FILES_PER_BATCH
 ) -> DataFrame:
     """The `path`, `received_at` and `content` of each file that lands in a delivery folder."""
     reader = _reader(spark, files_per_batch).format("binaryFile").schema(BINARY_FILES)

@@ -1,17 +1,24 @@
 """Storing the warehouse, and making its tables and `main` available by name."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.numeric import sum_or_zero
 from tallyard.operators.tables import small_table, union_all
+from tallyard.sources.staging import without_replaced
 from tallyard.sources.store import TableStore
-from tallyard.warehouse.main_view import main_view
-from tallyard.warehouse.tables import TABLE_NAMES, Tables
+from tallyard.warehouse.main_view import main_view, station_totals
+from tallyard.warehouse.tables import TABLE_NAMES, Tables, normalise, summary
 
 MAIN_VIEW = "main"
+
+# Side tables. With the summary of the staged rows, merges need not read the stored votes; with the
+# station totals, neither does a filtered `main`. The last lists the municipalities of each recount.
+SUMMARY, TOTALS, RECOUNTED = "summary", "station_totals", "recounted"
+
 _ORDERED_BY_ID = ("party", "kieskring", "gemeente")
 
 
@@ -24,22 +31,48 @@ def store_tables(store: TableStore, tables: Tables, notes: Mapping[str, Any] | N
     store.commit(replace=ordered, notes=notes)
 
 
+def store_warehouse(
+    store: TableStore,
+    staged: DataFrame,
+    overview_lines: DataFrame | None,
+    shapes: DataFrame | None,
+    notes: Mapping[str, Any] | None = None,
+) -> None:
+    """Write the tables and the two side tables, reading the staged rows twice."""
+    summed = summary(staged).persist()
+    try:
+        tables = normalise(staged, overview_lines, shapes, summed)
+        store_tables(store, {**tables, SUMMARY: summed, TOTALS: station_totals(summed)}, notes)
+    finally:
+        summed.unpersist()
+
+
+def stored_tables(store: TableStore, names: Sequence[str] = TABLE_NAMES) -> Tables:
+    """Stored tables by name, without the vote rows that merged recounts have replaced."""
+    tables = {name: store.read(name) for name in names}
+    loads = store.loads("vote")
+    if recounts := [load for load in store.loads(RECOUNTED) if load > loads[0]]:
+        votes, replaced = store.read_loads("vote", loads), store.read_loads(RECOUNTED, recounts)
+        tables["vote"] = without_replaced(votes, replaced).drop("load")
+    return tables
+
+
 def read_tables(spark: SparkSession, location: str) -> Tables:
     """The seven stored tables."""
-    store = TableStore(spark, location)
-    return {name: store.read(name) for name in TABLE_NAMES}
+    return stored_tables(TableStore(spark, location))
 
 
-def publish(tables: Tables) -> None:
+def publish(tables: Tables, totals: DataFrame | None = None) -> None:
     """Name the tables and the view `main` in their session, replacing earlier ones."""
-    for name, rows in {**tables, MAIN_VIEW: main_view(tables)}.items():
+    for name, rows in {**tables, MAIN_VIEW: main_view(tables, totals)}.items():
         rows.createOrReplaceTempView(name)
 
 
 def open_warehouse(spark: SparkSession, location: str) -> Tables:
     """Publish a stored warehouse in this session, for `spark.table` and SQL. Nothing is written."""
-    tables = read_tables(spark, location)
-    publish(tables)
+    store = TableStore(spark, location)
+    tables = stored_tables(store)
+    publish(tables, store.read(TOTALS) if TOTALS in store else None)
     return tables
 
 
@@ -54,22 +87,48 @@ def describe(spark: SparkSession, table: DataFrame) -> DataFrame:
 
 
 def profile(tables: Tables) -> DataFrame:
-    """Type, nulls and distinct values of every column, from one scan per table."""
-    return union_all(_profile_table(name, rows) for name, rows in tables.items())
+    """Type, nulls and distinct values of every column. Each column is read once, on its own."""
+    return union_all(
+        _profile_column(name, rows, ordinal)
+        for name, rows in tables.items()
+        for ordinal in range(1, len(rows.columns) + 1)
+    )
 
 
-def _profile_table(name: str, rows: DataFrame) -> DataFrame:
-    def describe_column(ordinal: int, column: str, data_type: str) -> Column:
-        n_distinct = F.lit(None) if data_type == "double" else F.count_distinct(column)
-        return F.struct(
+def changes(before: Tables, after: Tables) -> DataFrame:
+    """How many rows each table lost and gained, repeats counted, and the votes it now holds."""
+
+    def of_table(name: str) -> DataFrame:
+        rows = before[name].withColumn("is_new", F.lit(False))
+        rows = rows.unionByName(after[name].withColumn("is_new", F.lit(True)))
+        counts = rows.groupBy(*after[name].columns).agg(
+            F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
+        )
+        old, new = F.col("old"), F.col("new")
+        votes = sum_or_zero(F.col("votes") * new) if name == "vote" else F.lit(None)
+        return counts.agg(
             F.lit(name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(column)).alias("n_null"),
-            n_distinct.cast("bigint").alias("n_distinct"),
+            sum_or_zero(old).alias("rows_before"),
+            sum_or_zero(old - new, where=old > new).alias("rows_removed"),
+            sum_or_zero(new - old, where=new > old).alias("rows_added"),
+            sum_or_zero(new).alias("rows_after"),
+            votes.cast("bigint").alias("votes_after"),
         )
 
-    columns = [describe_column(place, *column) for place, column in enumerate(rows.dtypes, 1)]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return union_all(map(of_table, after))
+
+
+def _profile_column(name: str, rows: DataFrame, ordinal: int) -> DataFrame:
+    column, data_type = rows.dtypes[ordinal - 1]
+    is_countable = data_type != "double"
+    value = F.col(column) if is_countable else F.when(F.isnotnull(column), True)
+    values = rows.groupBy(value.alias("value")).count()
+    return values.agg(
+        F.lit(name).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.lit(ordinal).alias("ordinal"),
+        F.lit(data_type).alias("data_type"),
+        sum_or_zero("count").alias("n_rows"),
+        sum_or_zero("count", where=F.isnull("value")).alias("n_null"),
+        F.when(F.lit(is_countable), F.count("value")).alias("n_distinct"),
+    )

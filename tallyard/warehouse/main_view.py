@@ -1,7 +1,7 @@
 """The analysis view `main`: every vote row with its station's totals and all dimensions."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.text import read_integer
 from tallyard.jobs import side_by_side
-from tallyard.operators.joins import hashed_if_small, join_null_safe
+from tallyard.operators.joins import join_null_safe
+from tallyard.operators.tables import small_table
 from tallyard.scratch import materialize
 from tallyard.warehouse.tables import Tables
 
@@ -44,26 +45,64 @@ MAIN_COLUMNS = (
 # A box on the ballot. `region` is kieskring_id read as an integer.
 SLOT = ["region", "party_id", "candidate_nr"]
 
+# Over how many join keys the stations of one municipality are dealt.
+MUNICIPALITY_SALTS = 32
+
 _KEYS = ("bureau_id", "gemeente_id", *SLOT)
+_STATION_PARTY = ["bureau_id", "party_id"]
+
+
+def station_totals(counts: DataFrame) -> DataFrame:
+    """`party_votes` and `bureau_votes` per station, party and municipality.
+
+    `counts` are vote rows or sums of them. A station id that several municipalities use, such as
+    the missing id, is totalled over all of them.
+    """
+    keys = counts.select(*_STATION_PARTY, "gemeente_id").distinct()
+    return join_null_safe(keys, _totals(counts, _STATION_PARTY), _STATION_PARTY, "inner")
 
 
-def main_view(tables: Tables) -> DataFrame:
-    """Join the seven tables. A lookup without a match leaves nulls; several repeat the row."""
-    vote, lookups = tables["vote"], Lookups.of(tables)
-    lookups = replace(lookups, station=hashed_if_small(lookups.station, source=vote))
-    return lookups.by_slot(lookups.by_place(vote)).select(*MAIN_COLUMNS)
+def station_lookup(tables: Tables, totals: DataFrame) -> DataFrame:
+    """The `station_totals` with the name of their municipality and the place of their station."""
+    salted = totals.withColumn("salt", F.pmod(F.hash("bureau_id"), F.lit(MUNICIPALITY_SALTS)))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(MUNICIPALITY_SALTS - 1)))
+    names = tables["gemeente"].toDF("gemeente_id", "gemeente").withColumn("salt", salts)
+    # Spark's size estimate misses the copies of the names, so it must not broadcast them.
+    named = _with_places(salted, tables).join(names.hint("merge"), ["gemeente_id", "salt"], "left")
+    return named.drop("salt")
 
 
-def peek(tables: Tables, n_rows: int) -> DataFrame:
-    """Any `n_rows` rows of `main`, for which only their own stations are totalled."""
-    stations = {row.bureau_id for row in tables["vote"].select("bureau_id").take(n_rows)}
+def main_view(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
+    """Join the seven tables. A lookup without a match leaves nulls; several repeat the row.
 
-    def of_stations(name: str, column: str) -> DataFrame:
-        matches = [F.col(column).eqNullSafe(station) for station in stations]
-        return tables[name].where(reduce(or_, matches, F.lit(False)))
+    With stored `station_totals`, the vote rows are read once and a filter on station, party or
+    municipality reaches both. They are shuffled at most once, by station, and never by
+    municipality, which every vote row must have.
+    """
+    vote = tables["vote"]
+    stations = station_lookup(tables, station_totals(vote) if totals is None else totals)
+    stations = stations.withColumnsRenamed({key: f"own_{key}" for key in vote.columns})
+    is_own = "bureau_id <=> own_bureau_id AND party_id <=> own_party_id"
+    rows = vote.join(stations, F.expr(f"{is_own} AND gemeente_id = own_gemeente_id"), "left")
+    rows = rows.withColumn("region", read_integer("kieskring_id"))
+    return _by_slot(rows, *_slot_lookups(tables)).select(*MAIN_COLUMNS)
+
+
+def peek(tables: Tables, totals: DataFrame, n_rows: int) -> DataFrame:
+    """Any `n_rows` rows of `main`, for which only their own stations are looked up."""
+    vote = tables["vote"]
+    rows = vote.take(n_rows)
 
-    few = {"vote": of_stations("vote", "bureau_id"), "bureau": of_stations("bureau", "id")}
-    return main_view({**tables, **few}).limit(n_rows)
+    def matching(table: DataFrame, column: str, key: str) -> DataFrame:
+        matches = [F.col(column).eqNullSafe(value) for value in {row[key] for row in rows}]
+        return table.where(reduce(or_, matches, F.lit(False)))
+
+    few = {
+        "vote": small_table(vote.sparkSession, rows, vote.schema.toDDL()),
+        "bureau": matching(tables["bureau"], "id", "bureau_id"),
+        "gemeente": matching(tables["gemeente"], "id", "gemeente_id"),
+    }
+    return main_view({**tables, **few}, matching(totals, "bureau_id", "bureau_id")).limit(n_rows)
 
 
 @dataclass(frozen=True)
@@ -86,20 +125,11 @@ class Lookups:
     @classmethod
     def of(cls, tables: Tables, columns: Sequence[str] = MAIN_COLUMNS) -> "Lookups":
         """The lookups that give the rows of `main`, with the vote's own columns and `columns`."""
-        per_party = ["party_id"] if "party_votes" in columns else []
-        totals = (
-            tables["vote"]
-            .groupBy("bureau_id", *per_party)
-            .agg(F.sum("votes").alias("party_votes"))
-            .withColumn("bureau_votes", F.sum("party_votes").over(Window.partitionBy("bureau_id")))
-        )
-        places = tables["bureau"].join(tables["postcode"], "postcode", "left")
+        keys = _STATION_PARTY if "party_votes" in columns else ["bureau_id"]
         lookups = (
-            totals.join(places.withColumnRenamed("id", "bureau_id"), "bureau_id", "left"),
+            _with_places(_totals(tables["vote"], keys), tables),
             tables["gemeente"].toDF("gemeente_id", "gemeente"),
-            tables["kieskring"].toDF("region", "kieskring"),
-            tables["party"].toDF("party_id", "party"),
-            tables["candidate"].withColumnRenamed("kieskring_id", "region"),
+            *_slot_lookups(tables),
         )
         return cls(*[_narrow(lookup, columns) for lookup in lookups])
 
@@ -123,11 +153,36 @@ class Lookups:
 
     def by_slot(self, rows: DataFrame) -> DataFrame:
         """Add to rows with the SLOT columns the names of their region, party and candidate."""
-        return (
-            rows.join(self.kieskring, "region", "left")
-            .join(self.party, "party_id", "left")
-            .join(self.candidate, SLOT, "left")
-        )
+        return _by_slot(rows, self.kieskring, self.party, self.candidate)
+
+
+def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = counts.groupBy(*keys).agg(F.sum("votes").alias("party_votes"))
+    of_station = F.sum("party_votes").over(Window.partitionBy("bureau_id"))
+    return sums.withColumn("bureau_votes", of_station)
+
+
+def _with_places(stations: DataFrame, tables: Tables) -> DataFrame:
+    places = tables["bureau"].join(tables["postcode"], "postcode", "left")
+    return stations.join(places.withColumnRenamed("id", "bureau_id"), "bureau_id", "left")
+
+
+def _slot_lookups(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        tables["kieskring"].toDF("region", "kieskring"),
+        tables["party"].toDF("party_id", "party"),
+        tables["candidate"].withColumnRenamed("kieskring_id", "region"),
+    )
+
+
+def _by_slot(
+    rows: DataFrame, kieskring: DataFrame, party: DataFrame, candidate: DataFrame
+) -> DataFrame:
+    return (
+        rows.join(kieskring, "region", "left")
+        .join(party, "party_id", "left")
+        .join(candidate, SLOT, "left")
+    )
 
 
 def _narrow(lookup: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,24 +5,28 @@ from pyspark.sql import functions as F
 
 from tallyard.ingest.first_counts import stage_new_counts
 from tallyard.ingest.queries import scratch_staging
+from tallyard.ingest.recounts import upsert_counts
 from tallyard.operators.tables import union_all
-from tallyard.scratch import scratch_folder
+from tallyard.scratch import materialize, scratch_folder
 from tallyard.sources import dataset
 from tallyard.sources.candidate_csv import lines_from_cells
 from tallyard.sources.store import TableStore
 from tallyard.warehouse import catalog, loading, tables
-from tallyard.warehouse.main_view import peek
+from tallyard.warehouse.main_view import peek, station_totals
 
 PEEK_ROWS = 6
 
 
 def derived_tables(spark: SparkSession, data_dir: str) -> tables.Tables:
     """The seven tables as queries on the input tables, for answering without storing them."""
-    return tables.normalise(
-        dataset.staged_votes(spark, data_dir),
-        lines_from_cells(dataset.candidate_lists(spark, data_dir)),
-        dataset.postcode_shapes(spark, data_dir),
-    )
+    return tables.normalise(*_inputs(spark, data_dir))
+
+
+def summarised_tables(spark: SparkSession, data_dir: str) -> tuple[tables.Tables, DataFrame]:
+    """The seven tables and the station totals. One pass, made now, serves all but the votes."""
+    staged, *others = _inputs(spark, data_dir)
+    summed = materialize(tables.summary(staged), "summary")
+    return tables.normalise(staged, *others, summed), station_totals(summed)
 
 
 def derived_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +38,7 @@ def derived_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> str:
     """Store the seven tables at a new location, and return that."""
     store = TableStore(spark, scratch_folder(spark, "warehouse"))
-    catalog.store_tables(store, derived_tables(spark, data_dir))
+    catalog.store_warehouse(store, *_inputs(spark, data_dir))
     return store.location
 
 
@@ -88,7 +92,7 @@ def describe_main_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peek_main_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any few rows of `main`, with totals over their whole stations."""
-    return peek(derived_tables(spark, data_dir), PEEK_ROWS)
+    return peek(*summarised_tables(spark, data_dir), PEEK_ROWS)
 
 
 def merge_new_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +105,25 @@ def merge_new_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(_growth(store, name) for name in ("vote", *tables.STAGED_PAIRS))
 
 
+def merge_recounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged votes, carry in the delivery's latest counts, and say what that changed."""
+    staging = scratch_staging(spark, data_dir)
+    store = TableStore(spark, scratch_folder(spark, "warehouse"))
+    loading.load_tables(staging, store)
+    before = catalog.stored_tables(store, ["vote", *tables.STAGED_PAIRS])
+    upsert_counts(dataset.count_files(spark, data_dir), staging)
+    loading.merge_recounts(staging, store)
+    return catalog.changes(before, catalog.stored_tables(store, list(before)))
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        dataset.staged_votes(spark, data_dir),
+        lines_from_cells(dataset.candidate_lists(spark, data_dir)),
+        dataset.postcode_shapes(spark, data_dir),
+    )
+
+
 def _growth(store: TableStore, name: str) -> DataFrame:
     """The rows of a table before and after its latest load."""
     loads = store.loads(name)

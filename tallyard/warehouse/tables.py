@@ -39,19 +39,33 @@ INTENDED_KEYS = {
 TABLE_NAMES = tuple(INTENDED_KEYS)
 
 
-def normalise(staged: DataFrame, overview_lines: DataFrame, shapes: DataFrame) -> Tables:
-    """All seven tables by name, not yet computed."""
-    tables = count_tables(staged)
-    return {
-        **tables,
-        "postcode": postcode(shapes),
-        "candidate": candidate(overview_lines, tables["party"]),
-    }
-
-
-def count_tables(staged: DataFrame) -> Tables:
-    """The five tables that come from the counts alone."""
-    return {"vote": vote(staged), **{name: dimension(staged, name) for name in STAGED_PAIRS}}
+def normalise(
+    staged: DataFrame,
+    overview_lines: DataFrame | None,
+    shapes: DataFrame | None,
+    summed: DataFrame | None = None,
+) -> Tables:
+    """The tables by name, not yet computed; postcode and candidate only if their input is given.
+
+    With `summed`, the `summary` of the staged rows, only the table vote reads those rows.
+    """
+    tables = {"vote": vote(staged), **dimensions(staged if summed is None else summed)}
+    if shapes is not None:
+        tables["postcode"] = postcode(shapes)
+    if overview_lines is not None:
+        tables["candidate"] = candidate(overview_lines, tables["party"])
+    return tables
+
+
+def summary(staged: DataFrame) -> DataFrame:
+    """The staged rows summed over list positions: all that dimensions and station totals need."""
+    labels = [column for pair in STAGED_PAIRS.values() for column in pair]
+    return staged.groupBy(*labels).agg(F.count("*").alias("n_rows"), F.sum("votes").alias("votes"))
+
+
+def dimensions(staged: DataFrame) -> Tables:
+    """The four dimensions that come from the counts, given the staged rows or their summary."""
+    return {name: dimension(staged, name) for name in STAGED_PAIRS}
 
 
 def vote(staged: DataFrame) -> DataFrame:

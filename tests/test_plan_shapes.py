@@ -12,9 +12,10 @@ from tallyard.operators.joins import with_group_aggregates
 from tallyard.reports import queries as reports
 from tallyard.scratch import materialize
 from tallyard.sources import count_xml, dataset
+from tallyard.sources.store import TableStore
 from tallyard.warehouse import catalog
-from tallyard.warehouse.main_view import Lookups, main_view
-from tallyard.warehouse.queries import scratch_warehouse
+from tallyard.warehouse.main_view import Lookups, station_lookup
+from tallyard.warehouse.queries import peek_main_view, scratch_warehouse
 from tests.support.fixtures import data_set
 
 
@@ -65,10 +66,22 @@ def test_chart_totals_read_only_the_columns_and_rows_they_need(spark, data_dir,
 
 
 def test_a_filter_on_main_reaches_the_vote_files(spark, warehouse, plan_of):
-    main = main_view(catalog.read_tables(spark, warehouse))
-    plan = plan_of(main.where("gemeente_id = '0777'"), "formatted")
-    assert "EqualTo(gemeente_id,0777)" in plan
-    assert not re.search("Cartesian|NestedLoop|Python", plan)
+    catalog.open_warehouse(spark, warehouse)
+    plan = plan_of(spark.table("main").where("gemeente_id = '0777'"), "formatted")
+    scans_of_votes = re.findall(r"(.*)\nReadSchema: .*votes:", plan)
+    assert len(scans_of_votes) == 2
+    assert all("EqualTo(gemeente_id,0777)" in filters for filters in scans_of_votes)
+    assert not re.search("Cartesian|NestedLoop|Python|Aggregate", plan)
+
+
+@pytest.mark.parametrize(
+    "query, n_scans",
+    [(reports.analysis_extract, 1), (reports.list_leader_shares, 1), (peek_main_view, 0)],
+)
+def test_after_the_summary_main_reads_the_staged_rows_at_most_once(
+    spark, data_dir, plan_of, query, n_scans
+):
+    assert plan_of(query(spark, data_dir), "formatted").count("staged_votes.parquet") == n_scans
 
 
 @pytest.fixture
@@ -108,6 +121,20 @@ def test_a_hot_station_is_spread_over_tasks_when_it_gets_its_totals(session, war
     assert_null_key_is_spread(joined, "bureau_id")
 
 
+def test_a_hot_municipality_is_joined_in_several_tasks_without_adaptive_help(
+    session, warehouse, plan_of
+):
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    tables = catalog.open_warehouse(session, warehouse)
+    plan = plan_of(session.table("main").groupBy("gemeente_id").count())
+    shuffles_by_municipality = re.findall(r"hashpartitioning\(gemeente_id#\d+, \d+\).*\n(.*)", plan)
+    assert ["partial_count" in below for below in shuffles_by_municipality] == [True]
+
+    named = station_lookup(tables, TableStore(session, warehouse).read(catalog.TOTALS))
+    tasks = named.select("gemeente_id", F.spark_partition_id().alias("task")).toPandas()
+    assert tasks.task[tasks.gemeente_id == "0777"].value_counts(normalize=True).max() < 0.25
+
+
 def test_the_model_shuffles_no_vote_rows_while_its_lookups_are_small(
     spark, data_dir, warehouse, plan_of
 ):

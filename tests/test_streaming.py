@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyard import schemas
+from tallyard.cli import main
 from tallyard.ingest.recounts import upsert_counts
 from tallyard.ingest.summaries import shard_summary
 from tallyard.operators.tables import small_table
@@ -173,6 +174,15 @@ def test_a_delivery_folder_can_be_followed(spark, tmp_path):
     assert_same_rows(found, [("count 1.eml.xml", 1), ("count 2.eml.xml", 2)])
 
 
+def test_a_backlog_is_taken_whole_in_several_batches(spark, tmp_path):
+    files = {f"{number}.eml.xml": simple_count(str(number), number) for number in range(3)}
+    files["_hidden.eml.xml"] = simple_count("9", 9)
+    folder, staging = write_files(tmp_path / "in", files), str(tmp_path / "staging")
+    main(["watch", "--delivery", folder, "--staging", staging, "--files-per-batch", "2"], spark)
+    assert StagingArea(spark, staging).notes["batch"] == 1
+    assert StagingArea(spark, staging).votes().count() == 4
+
+
 def test_ingest_of_the_delivery(spark, data_dir):
     earliest = plain.chosen_files(data_dir, lambda files: min(files, key=lambda f: f.received_at))
     expected = [
