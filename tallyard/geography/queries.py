@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.geography import maps
+from tallyard.geography import maps, surroundings
 from tallyard.sources import dataset
 
 
@@ -36,5 +36,15 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.station_distances(*_inputs(spark, data_dir))
 
 
+def postcode_party_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Party shares for every postcode, from the polling stations within a kilometre."""
+    return surroundings.party_estimates(*_inputs(spark, data_dir))
+
+
+def party_spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each party's support clusters on the map, and how that fades with distance."""
+    return surroundings.autocorrelation(*_inputs(spark, data_dir))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return dataset.staged_votes(spark, data_dir), dataset.postcode_shapes(spark, data_dir)

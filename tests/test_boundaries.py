@@ -1,10 +1,11 @@
 """Checks, reports and maps on made-up rows that sit exactly on their rules' edges."""
 
 import hashlib
+import unicodedata
 from fractions import Fraction
 
 from tallyard.audit.stations import audit_sample, ballot_completeness, copied_results, outliers
-from tallyard.geography import maps
+from tallyard.geography import maps, surroundings
 from tallyard.operators.tables import small_table
 from tallyard.reports import parties, people, standard
 from tallyard.schemas import POSTCODE_SHAPES
@@ -115,6 +116,32 @@ def test_preference_votes_must_exceed_the_threshold(spark):
     )
 
 
+def test_invisible_differences_in_a_name_make_one_person_with_pooled_votes(spark):
+    names = ["Leider", "Tweede", "Derde", "Zoë", "Zoë ", unicodedata.normalize("NFD", "Zoë")]
+    counts = [105, 0, 0, 5, 5, 5]
+    vote = vote_of(spark, {"a": [(1, nr, votes) for nr, votes in enumerate(counts, 1)]})
+    slots = [(1, 1, nr, None, "A", None, name) for nr, name in [*enumerate(names, 1), (4, "Zoë ")]]
+    elected = people.elected(vote, small_table(spark, slots, CANDIDATE), seats=3)
+    assert_same_rows(
+        elected.select("seat_nr", "last_name", "votes", "by_preference"),
+        [(1, "Leider", 105, False), (2, "Zoë", 15, True), (3, "Tweede", 0, False)],
+    )
+
+
+def test_a_site_at_exactly_the_radius_or_a_band_edge_lies_beyond_it(spark):
+    places = [(0, 0, 1, 1, 4), (500, 0, 1, 2, 8), (-1000, 0, 1, 1, 2), (9000, 0, 1, 1, 0)]
+    inputs = map_inputs(spark, places)
+    assert_same_rows(
+        surroundings.party_estimates(*inputs).drop("postcode"),
+        [(1, 2, 0.5), (2, 2, 0.5), (1, 2, 0.2), (2, 2, 0.8), (1, 1, 1.0), (None, 0, None)],
+    )
+    assert_same_rows(
+        surroundings.autocorrelation(*inputs).where("party_id = 1"),
+        [(1, 1, 3, 0, None), (1, 2, 3, 1, -1.0), (1, 3, 3, 1, 0.5), (1, 4, 3, 1, -1.0)],
+    )
+    assert surroundings.autocorrelation(inputs[0].limit(0), inputs[1]).collect() == []
+
+
 def test_a_density_band_includes_its_lower_bound(spark):
     bands = {0: "under_500", 4: "under_500", 5: "500_to_2500", 25: "2500_to_10000", 100: "10000_up"}
     bands |= {-99997: "unknown", -99995: "unknown"}
