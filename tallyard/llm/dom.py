@@ -56,6 +56,15 @@ class Node:
     depth: int = 0
     is_furniture: bool = False
     children: list["Node"] = field(default_factory=list)
+    n_blocks: int = 0
+
+    def is_like(self, other: "Node") -> bool:
+        """Whether the two have the same tag and names."""
+        return self.tag == other.tag and self.names == other.names
+
+    def is_repeated(self) -> bool:
+        """Whether a sibling is like it."""
+        return self.parent is not None and sum(map(self.is_like, self.parent.children)) > 1
 
     def lineage(self) -> list["Node"]:
         """This node and its ancestors, innermost first."""
@@ -157,6 +166,7 @@ class Page:
         if self._run:
             if text := " ".join("".join(self._run).split()):
                 self.blocks.append(Block(self._stack[-1].node, text, self._linked / len(text)))
+                self._stack[-1].node.n_blocks += 1
             self._run, self._linked = [], 0
 
 

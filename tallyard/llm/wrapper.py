@@ -15,6 +15,8 @@ CONSTANT_IN_SLOT = 0.6
 CONSTANT_OVERALL = 0.25
 # A sentence amid varying text takes more pages to be called template.
 CONSTANT_AMID_CONTENT = 3
+# A box whose texts each come this often, on average, rotates through a stock such as adverts.
+ROTATION_REPEATS = 3
 MENU_LINK_SHARE = 0.7
 
 # How much more a block counts in an article element, and beside the text after the headline.
@@ -64,14 +66,17 @@ class Wrapper:
 
     def article(self, page: Page) -> str:
         """The blocks of one of the pages that belong to its article, a line each."""
-        region = self._region(page)
+        core, headline = self._core(page), self._headline(page)
+        is_section = core.is_repeated() and (core.names or core.tag == "section")
+        region = _article(core) or (core.parent if is_section else core)
         nothing_varies = self._slot[region] not in self._varying_slots
-        headline = self._headline(page)
+
+        blocks = self._blocks[page]
+        blocks = [one for one in blocks if one is headline or region in one.node.lineage()]
+        while blocks and self._is_appendage(blocks[-1].node, core):
+            blocks.pop()
         return "\n".join(
-            block.text
-            for block in self._blocks[page]
-            if block is headline
-            or (region in block.node.lineage() and (nothing_varies or self._varies(block)))
+            one.text for one in blocks if one is headline or nothing_varies or self._varies(one)
         )
 
     def _graft(self, slot: Node, node: Node, alignment: Alignment) -> None:
@@ -99,7 +104,9 @@ class Wrapper:
         constants = set()
         for slot, counts in values.items():
             needed = max(2, CONSTANT_IN_SLOT * n_filled[slot], CONSTANT_OVERALL * len(pages))
-            recurring = [text for text, count in counts.items() if count >= needed]
+            rotates = slot.tag not in PROSE and counts.total() >= ROTATION_REPEATS * len(counts)
+            rotates &= n_filled[slot] >= CONSTANT_IN_SLOT * len(pages)
+            recurring = [text for text, count in counts.items() if rotates or count >= needed]
             if slot.tag in PROSE and len(recurring) < len(counts):
                 # Prose that mostly recurs is an article and its near copies.
                 chars = {text: len(text) * count for text, count in counts.items()}
@@ -130,7 +137,7 @@ class Wrapper:
             if self._varies(block):
                 self._varying_slots.update(self._slot[block.node].lineage())
                 weights[container] += weight * (_ARTICLE_BONUS if in_article else 1)
-                if is_after_headline and opening is None and block.node.tag == "p":
+                if is_after_headline and opening is None and container is not block.node:
                     opening = container
             elif in_article:
                 weights[container] += weight * _CONSTANT_ARTICLE_WEIGHT
@@ -139,19 +146,28 @@ class Wrapper:
             bonus = _HEADLINE_BONUS if container is opening else 1
             self._weights[self._slot[container]] += weight * bonus
 
-    def _region(self, page: Page) -> Node:
-        """The page's node in the heaviest slot, widened to the article that it is a part of."""
+    def _core(self, page: Page) -> Node:
+        """The page's node in the heaviest slot."""
         nodes = [page.root]
         for node in nodes:
             nodes += node.children
-        core = max(nodes, key=lambda node: self._weights[self._slot[node]])
-        siblings = core.parent.children if core.parent else []
-        n_alike = sum(other.tag == core.tag and other.names == core.names for other in siblings)
-        is_section = n_alike > 1 and (core.names or core.tag == "section")
-        return _article(core) or (core.parent if is_section else core)
+        return max(nodes, key=lambda node: self._weights[self._slot[node]])
+
+    def _is_appendage(self, node: Node, core: Node) -> bool:
+        """Whether a node lies in one of a list of boxes unlike the core, as comments do."""
+        return any(
+            outer.tag in ("div", "article")
+            and len(outer.children) > 1
+            and not any(map(outer.is_like, core.lineage()))
+            and self._slot[outer].is_repeated()
+            for outer in node.lineage()
+        )
 
 
 def _container(node: Node) -> Node:
+    """The nearest element that is no paragraph. A run of bare divs counts as paragraphs."""
+    if node.tag == "div" and node.n_blocks == 1 and not node.children and node.is_repeated():
+        node = node.parent
     return next(outer for outer in node.lineage() if outer.tag not in PROSE)
 
 

@@ -54,6 +54,22 @@ def test_the_template_is_learnt_from_the_other_pages():
     assert prose(-1, 400) in articles(pages[0])[0]
 
 
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div>{}</div>", "{}<br><br>"])
+@pytest.mark.parametrize("cell", ["div", "td"])
+def test_nameless_adverts_teasers_and_comments_are_left_out(paragraph, cell):
+    def page(number: int) -> str:
+        headline, first, *others = story(number)
+        comment = f"<div class=q><div>user{number}</div><p>{prose(-number, 12)}</p></div>"
+        return (
+            f"<{cell}><p>{prose(number + 50, 14)}</{cell}><{cell}><h1>{headline}</h1>"
+            f"{paragraph.format(first)}<div class=z>Buy product {number % 3}</div>"
+            f"{''.join(map(paragraph.format, others))}"
+            f"<div class=w>{comment * (number % 3)}</div></{cell}>"
+        )
+
+    assert articles(*map(page, range(12))) == ["\n".join(story(number)) for number in range(12)]
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
