@@ -47,8 +47,9 @@ def extract_main_text(
     )
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
     hosts = rows.groupBy("host").agg(F.ceil(needed).alias("n_cohorts")).where("n_cohorts > 1")
-    dealt = lookup_join(rows, materialize(hosts, "large-hosts"), ["host"], "page")
-    cohort = F.pmod(F.xxhash64("page"), F.coalesce("n_cohorts", F.lit(1))).alias("cohort")
+    digest = F.xxhash64("page", "html")
+    dealt = lookup_join(rows, materialize(hosts, "large-hosts"), ["host"], digest)
+    cohort = F.pmod(digest, F.coalesce("n_cohorts", F.lit(1))).alias("cohort")
     return (
         dealt.select("host", cohort, "page", "html")
         .repartition("host", "cohort")
