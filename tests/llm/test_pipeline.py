@@ -28,7 +28,7 @@ def write_corpus(spark, folder, texts: list[tuple]) -> str:
 def stages(spark, tmp_path_factory) -> dict[str, list]:
     texts = [(key, prose(key, 40) + " you grobnik" * (key in INSULTS)) for key in range(200)]
     essay = prose(300, 1500)
-    texts += [(300, essay), (301, essay), (302, f"{essay} fin"), (303, None), (304, "")]
+    texts += [(300, essay), (301, essay), (302, f"{essay} end"), (303, None), (304, "")]
     texts += [(306, "mail kim@example.org"), (None, "no id"), texts[1]]
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), texts)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
