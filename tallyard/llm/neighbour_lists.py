@@ -54,7 +54,10 @@ def introduce(circles: pa.Table, width: int) -> pa.Table:
 
 
 def explore(visits: pa.Table, circles: pa.Table, width: int) -> pa.Table:
-    """Offer each query the members around the `hubs` that it visits, where they beat its floor."""
+    """Offer each query the members around the `hubs` that it visits, where they beat its floor.
+
+    A number that names no hub picks one of the block's at random, which is how searches start.
+    """
     if not len(visits) or not len(circles):
         nobody, _, no_scores = _no_offers()
         return _offers(nobody, np.zeros(1, int), nobody, no_scores)
@@ -65,11 +68,11 @@ def explore(visits: pa.Table, circles: pa.Table, width: int) -> pa.Table:
 
     wanted = flat(visits["hubs"])
     rows = np.searchsorted(hubs[:-1], wanted)
-    rows[hubs[rows] != wanted] = -1
+    rows = np.where(hubs[rows] == wanted, rows, wanted % len(hubs))
     found, scores = [], []
     per_query = np.split(rows, bounds_of(list_lengths(visits["hubs"]))[1:-1])
     for query, floor, visited in zip(queries, visits["floor"].to_numpy(), per_query):
-        met = np.sort(members[visited[visited >= 0]], axis=None)
+        met = np.sort(members[visited], axis=None)
         met = met[np.diff(met, prepend=-1) > 0]
         products = vectors[met] @ query
         better = np.flatnonzero(products > floor)

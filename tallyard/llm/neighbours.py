@@ -5,20 +5,22 @@ with each other. There is one graph over all vectors, cut by hash into blocks of
 step of building or searching is a join, and is stored before the next begins.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.neighbour_lists import OFFERS, accept, explore, introduce
-from tallyard.llm.skew import salted_join
+from tallyard.llm.skew import lookup_join, salted_join
 from tallyard.llm.vectors import one_vector_per_id
 from tallyard.operators.tables import union_all
 from tallyard.scratch import materialize
 
 # A block has about this many vector components, and its circles up to 64 times as many.
 BLOCK_COMPONENTS = 2**19
+VISITS_PER_TASK = 100_000
 _LEAF_NODES = 256
 _LONG_LINKS = 4
 _ENTRY_POINTS = 8
@@ -75,33 +77,41 @@ def build_graph(
     return NeighbourGraph(lists, long_links, copies, max_results, degree, n_blocks, block_nodes)
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 192) -> DataFrame:
+def search(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = 192,
+    visits_per_task: int = VISITS_PER_TASK,
+) -> DataFrame:
     """The `k` nearest found for each of `queries` (vec_id, embedding), other than its own id.
 
-    A query keeps the `beam` best nodes that it has met, and follows their edges until none is
-    new. Besides the neighbours and reverse neighbours, edges include a few from the first, random
-    graph, which lead between clusters. A wider beam finds more, above all in unclustered data.
+    A query starts at its own node, if it has one, and at a few that its id picks at random. It
+    keeps the `beam` best nodes that it has met, and follows their edges until none is new. Besides
+    the neighbours and reverse neighbours, edges include a few from the first, random graph, which
+    lead between clusters. A wider beam finds more, above all in unclustered data.
 
     The result has `query_id`, `rank` from 1, `vec_id` and `score`, the inner product in double
     precision. Ties go to the lesser vec_id. Queries are read by the rules of `build_graph`.
     """
     if k > min(graph.max_results, beam - 1):
         raise ValueError("k must be below beam, and at most the graph's max_results")
-    nodes = graph.lists.select("node")
-    entries = [row.node for row in nodes.orderBy(F.xxhash64("node")).take(_ENTRY_POINTS)]
+    starts = F.array("node", *[F.xxhash64("node", F.lit(nth)) for nth in range(_ENTRY_POINTS)])
     asked = _usable(queries).withColumnRenamed("vec_id", "node")
-    beams = materialize(_new_lists(asked, F.array("node", *map(F.lit, entries))), "beams")
+    beams = materialize(_new_lists(asked, starts), "beams")
 
-    itself = nodes.select(F.col("node").alias("hub"), "node", F.lit(True).alias("fresh"))
+    itself = graph.lists.select(F.col("node").alias("hub"), "node", F.lit(True).alias("fresh"))
     members = union_all([_both_ways(graph.lists, graph.degree), graph.long_links, itself])
     circles = _circles(members, graph.lists, graph.n_blocks).persist()
     finished, is_open = [beams.limit(0)], F.array_contains("fresh", True)
     try:
         circles.count()
         while n_open := beams.count():
-            visits = _by_block(_visits(beams, graph.n_blocks), graph.n_blocks)
-            offers = visits.cogroup(circles.groupBy("block")).applyInArrow(
-                lambda visiting, block: explore(visiting, block, beam), OFFERS
+            visits = _visits(beams, graph.n_blocks)
+            meetings = _meetings(visits, circles, graph.n_blocks, n_open, visits_per_task)
+            offers = union_all(
+                meeting.applyInArrow(lambda come, block: explore(come, block, beam), OFFERS)
+                for meeting in meetings
             )
             # A query is offered up to a whole circle for each node in its beam.
             per_block = ceil(graph.block_nodes * graph.degree / beam / 4)
@@ -172,10 +182,8 @@ def _both_ways(lists: DataFrame, degree: int) -> DataFrame:
 
 def _circles(members: DataFrame, lists: DataFrame, n_blocks: int) -> DataFrame:
     """Bring the vector of each member to the blocks of its hubs."""
-    routes = (
-        members.repartition("node")
-        .groupBy("node", _block_of("hub", n_blocks).alias("block"))
-        .agg(F.collect_list("hub").alias("hubs"), F.collect_list("fresh").alias("fresh"))
+    routes = members.groupBy("node", _block_of("hub", n_blocks).alias("block")).agg(
+        F.collect_list("hub").alias("hubs"), F.collect_list("fresh").alias("fresh")
     )
     routed = routes.join(lists.select("node", "vector", _floor()), "node")
     return routed.repartitionById(n_blocks, "block")
@@ -190,11 +198,27 @@ def _visits(beams: DataFrame, n_blocks: int) -> DataFrame:
     return visits.withColumn("block", F.explode(blocks)).withColumn("hubs", hubs).drop("frontier")
 
 
+def _meetings(
+    visits: DataFrame, circles: DataFrame, n_blocks: int, n_queries: int, per_task: int
+) -> Iterator[PandasCogroupedOps]:
+    """Bring visits to their block. One that too many queries visit is copied to several tasks."""
+    if n_queries > per_task:
+        loads = visits.groupBy("block").agg(F.ceil(F.count("*") / per_task).alias("n_copies"))
+        crowded = materialize(loads.where("n_copies > 1"), "crowded-blocks")
+        visits = lookup_join(visits, crowded, ["block"], "node")
+        dealt = visits.withColumn("copy", F.pmod(F.hash("node"), F.col("n_copies")))
+        each_copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
+        copied = circles.join(crowded, "block").withColumn("copy", each_copy).drop("n_copies")
+        dealt = dealt.where("copy is not null").drop("n_copies")
+        yield dealt.groupBy("block", "copy").cogroup(copied.groupBy("block", "copy"))
+        visits = visits.where("n_copies is null")
+    yield _by_block(visits, n_blocks).cogroup(circles.groupBy("block"))
+
+
 def _accepted(lists: DataFrame, offers: DataFrame, width: int, n_blocks: int) -> DataFrame:
-    lists = lists.drop("is_full")
     own, offered = (
         _by_block(rows.withColumn("block", _block_of("node", n_blocks)), n_blocks)
-        for rows in (lists.toDF(*lists.columns), offers)
+        for rows in (lists, offers)
     )
     vector_type = lists.schema["vector"].dataType.simpleString()
     schema = f"{OFFERS}, fresh array<boolean>, vector {vector_type}"

@@ -58,7 +58,7 @@ def test_search_with_ties_copies_and_odd_rows(spark):
     vectors[200] = [-3.0, 0.0]
     table = with_unusable(spark, rows)
     graph = neighbours.build_graph(table, max_results=150)
-    found = neighbours.search(graph, table, 150).collect()
+    found = neighbours.search(graph, table, 150, visits_per_task=50).collect()
     assert sorted(found) == exact_nearest(vectors, vectors, 150)
     with pytest.raises(ValueError, match="max_results"):
         neighbours.search(graph, table, 151)
