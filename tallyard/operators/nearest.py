@@ -1,26 +1,23 @@
 """Exact nearest-neighbour distances in the plane, without comparing all pairs.
 
-The sites are packed into tiles of equal size (sort-tile-recursive packing, after Leutenegger,
-Lopez and Edgington), so a crowded city gets many small tiles and no tile is hot. The distance
-from a point to any one site bounds its answer, and the point is joined only to the tiles whose
-bounding box lies within that distance, normally a handful.
+The sites are packed into tiles of a fixed size, the tiles into larger ones, and so on
+(sort-tile-recursive packing, after Leutenegger, Lopez and Edgington). A crowded city thus gets many
+small tiles and no tile is hot. Points go down these levels by one equi-join each. The distance to
+any one site bounds a point's answer, so it enters only the tiles within that distance: two or
+three per level, however many sites there are.
 """
 
 import math
+from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import floor_divide
 from tallyard.scratch import materialize
 
-MIN_TILE_SIZE = 32
-# Tiles grow rather than exceed this number, which keeps their directory at a few megabytes.
-MAX_TILES = 65_536
-# The most point-to-box distances that a task holds at once.
-_BLOCK_ENTRIES = 500_000
+SITES_PER_TILE = 32
+TILES_PER_TILE = 16
 
 
 def nearest_distance(points: DataFrame, sites: DataFrame) -> DataFrame:
@@ -29,61 +26,69 @@ def nearest_distance(points: DataFrame, sites: DataFrame) -> DataFrame:
     Both tables have coordinates `x` and `y`, and the other columns of `points` must identify a
     point. The distance is null for a point without coordinates, or if there are no sites.
     """
-    keys = [column for column in points.columns if column not in ("x", "y")]
-    sites = materialize(sites.select("x", "y").dropna().distinct(), "sites")
-    n_sites = sites.count()
-    if n_sites == 0:
-        return points.select(*keys, F.lit(None).cast("double").alias("distance"))
-
-    tiled = materialize(_pack(sites, n_sites), "tiles")
-    routed = points.withColumn("tile", F.explode_outer(_tiles_in_reach(tiled)))
-    dx, dy = F.col("x") - F.col("site_x"), F.col("y") - F.col("site_y")
+    *_, with_sites = comparisons(points, sites)
+    return with_sites.groupBy(*_keys(points)).agg(F.sqrt(F.min("to_site")).alias("distance"))
+
+
+def comparisons(points: DataFrame, sites: DataFrame) -> Iterator[DataFrame]:
+    """For each level from the top, every point with each tile or site that it is compared to."""
+    x, y = F.col("x"), F.col("y")
+    gaps = {
+        "to_site": _squared(x - F.col("site.x"), y - F.col("site.y")),
+        "to_box": _squared(_outside(x, "west", "east"), _outside(y, "south", "north")),
+    }
+    bound = F.min("to_site").over(Window.partitionBy(*_keys(points)))
+    routed = points.withColumn("parent", F.when(F.isnotnull(x + y), F.lit(0).cast("bigint")))
+    for level in reversed(_levels(sites)):
+        compared = routed.join(level, "parent", "left").withColumns(gaps)
+        yield compared
+        in_reach = compared.withColumn("bound", bound).where("to_box <= bound OR bound IS NULL")
+        routed = in_reach.select(*points.columns, F.col("tile").alias("parent"))
+
+
+def _levels(sites: DataFrame) -> list[DataFrame]:
+    """The sites, then ever larger tiles. Each has a box, one `site` in it and a `parent` tile."""
+    x, y = F.col("x"), F.col("y")
+    sites = materialize(sites.select(x, y).dropna().distinct(), "sites")
+    as_box = {"site": F.struct(x, y), "west": x, "east": x, "south": y, "north": y}
+    boxes = sites.withColumns({"tile": F.lit(None).cast("bigint"), **as_box}).drop("x", "y")
+    levels, tile_size = [], SITES_PER_TILE
+    while (n_boxes := boxes.count()) > tile_size:
+        levels.append(materialize(_pack(boxes, n_boxes, tile_size), "tiles"))
+        tile_size = TILES_PER_TILE
+        boxes = levels[-1].groupBy(F.col("parent").alias("tile")).agg(*_enclosing_box())
+    return [*levels, materialize(boxes.withColumn("parent", F.lit(0).cast("bigint")), "tiles")]
+
+
+def _pack(boxes: DataFrame, n_boxes: int, tile_size: int) -> DataFrame:
+    """Cut the boxes into vertical strips, and each strip from south to north into tiles."""
     return (
-        routed.join(tiled.withColumnsRenamed({"x": "site_x", "y": "site_y"}), "tile", "left")
-        .groupBy(*keys)
-        .agg(F.sqrt(F.min(dx * dx + dy * dy)).alias("distance"))
+        boxes.repartitionByRange(math.ceil(math.sqrt(n_boxes / tile_size)), "site")
+        .sortWithinPartitions("site.y", "site.x")
+        .withColumn("parent", floor_divide(F.monotonically_increasing_id(), tile_size))
     )
 
 
-def _pack(sites: DataFrame, n_sites: int) -> DataFrame:
-    """Cut the sites into vertical strips, and each strip from south to north into tiles."""
-    tile_size = max(MIN_TILE_SIZE, math.isqrt(n_sites) // 4, math.ceil(n_sites / MAX_TILES))
-    n_strips = math.ceil(math.sqrt(n_sites / tile_size))
-    return (
-        sites.repartitionByRange(n_strips, "x", "y")
-        .sortWithinPartitions("y", "x")
-        .withColumn("tile", floor_divide(F.monotonically_increasing_id(), tile_size))
-    )
+def _enclosing_box() -> list[Column]:
+    """The box around a tile's members, and its most central site, which gives the best bounds."""
+    west, east, south, north = F.min("west"), F.max("east"), F.min("south"), F.max("north")
 
+    def by_centrality(site: Column) -> Column:
+        offset = _squared(site["x"] - (west + east) / 2, site["y"] - (south + north) / 2)
+        return F.struct(offset.alias("offset"), site.alias("site"))
 
-def _tiles_in_reach(tiled: DataFrame) -> Column:
-    """The tiles that can hold the nearest site of the point at `x`, `y`."""
-    boxes = tiled.groupBy("tile").agg(
-        F.min("x").alias("west"),
-        F.max("x").alias("east"),
-        F.min("y").alias("south"),
-        F.max("y").alias("north"),
-        F.min_by("y", "x").alias("western_y"),
-    )
-    table = boxes.toArrow()
-    directory = tiled.sparkSession.sparkContext.broadcast(
-        {name: table[name].to_numpy() for name in table.column_names}
-    )
+    central = F.array_min(F.transform(F.collect_list("site"), by_centrality))["site"]
+    box = {"site": central, "west": west, "east": east, "south": south, "north": north}
+    return [value.alias(name) for name, value in box.items()]
+
+
+def _keys(points: DataFrame) -> list[str]:
+    return [column for column in points.columns if column not in ("x", "y")]
 
-    def route(xs: pa.Array, ys: pa.Array) -> pa.Array:
-        tiles = directory.value
-        points = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in (xs, ys)])
-        n_blocks = len(points) * len(tiles["tile"]) // _BLOCK_ENTRIES + 1
-        return pa.concat_arrays([_route(part, tiles) for part in np.array_split(points, n_blocks)])
 
-    return F.arrow_udf(route, "array<bigint>")("x", "y")
+def _outside(value: Column, low: str, high: str) -> Column:
+    return value - F.least(F.greatest(value, low), high)
 
 
-def _route(points: np.ndarray, tiles: dict[str, np.ndarray]) -> pa.Array:
-    x, y = points[:, :1], points[:, 1:]
-    to_a_site = (x - tiles["west"]) ** 2 + (y - tiles["western_y"]) ** 2
-    dx = x - np.clip(x, tiles["west"], tiles["east"])
-    dy = y - np.clip(y, tiles["south"], tiles["north"])
-    in_reach = dx**2 + dy**2 <= to_a_site.min(axis=1, keepdims=True)
-    offsets = np.cumsum([0, *in_reach.sum(axis=1)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, tiles["tile"][np.nonzero(in_reach)[1]])
+def _squared(dx: Column, dy: Column) -> Column:
+    return dx * dx + dy * dy

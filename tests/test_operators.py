@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyard.operators.apportionment import highest_averages
 from tallyard.operators.kmeans import cluster_vectors
 from tallyard.operators.moments import vector_moments
-from tallyard.operators.nearest import nearest_distance
+from tallyard.operators.nearest import comparisons, nearest_distance
 from tallyard.operators.numbering import number_rows
+from tallyard.operators.proximity import pairs_within
 from tallyard.operators.regions import connected_regions
 from tallyard.operators.tables import small_table
 from tests.support.plain_readers import grouped
@@ -63,6 +64,27 @@ def test_nearest_distance_is_exact_however_sites_lie(spark, random, layout):
     assert_same_rows(found, [*expected, (-1, None)])
 
 
+def test_a_hundred_times_the_sites_take_hardly_more_comparisons_per_point(spark):
+    def scattered(n_rows: int, seed: int):
+        return spark.range(0, n_rows, 1, 2).selectExpr("id", f"rand({seed}) x", f"rand(-{seed}) y")
+
+    few, many = (
+        [level.count() / 200 for level in comparisons(scattered(200, 7), scattered(n_sites, 70))]
+        for n_sites in (1000, 100_000)
+    )
+    assert many[-1] < 1.5 * few[-1]
+    assert sum(many) < 2 * sum(few)
+
+
+def test_pairs_within_a_radius_are_found_once_also_in_a_crowded_cell(spark, random):
+    spots = np.vstack([random.normal(0, 1, (150, 2)), random.uniform(-40, 40, (150, 2))])
+    rows = [(index, *spot) for index, spot in enumerate(spots)]
+    table = small_table(spark, [*rows, (-1, None, None)], "id int, x double, y double")
+    found = pairs_within(table, table, 5.0, points_per_slice=8).select("point.id", "site.id")
+    expected = np.argwhere(np.linalg.norm(spots[:, None] - spots, axis=2) < 5)
+    assert sorted(map(list, found.collect())) == expected.tolist()
+
+
 def flood_fill(labels: dict[tuple[int, int], int]) -> list[tuple]:
     regions, seen = [], set()
     for first in sorted(labels):
