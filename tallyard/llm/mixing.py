@@ -230,13 +230,14 @@ def _swaps(queue: DataFrame) -> DataFrame:
     gives_back = F.col("turn") < F.col("cut")
     miss = F.when(gives_back, F.col("excess")).otherwise(F.col("gap"))
     distance = F.abs(F.col("place") - F.col("cut.place"))
-    nearest = Window.partitionBy("source", "gives_back").orderBy(distance, "digest")
-    listed = F.struct((F.col("mass") > F.col("miss")).alias("overshoots"), "nth", "mass", "digest")
+    # A unit of distance in the queue holds at most a quarter of a source's documents.
+    is_near = distance * F.col("source_docs") / 4 <= _SWAP_CANDIDATES
+    overshoots = F.col("mass") > F.col("miss")
+    listed = F.struct(overshoots.alias("overshoots"), distance.alias("distance"), "digest", "mass")
     shortlists = (
-        queue.withColumns({"gives_back": gives_back, "miss": miss})
-        .where("gives_back is not null and mass > 0 and mass < 2 * miss")
-        .withColumn("nth", F.row_number().over(nearest))
-        .where(F.col("nth") <= _SWAP_CANDIDATES)
+        queue.where(is_near)
+        .withColumns({"gives_back": gives_back, "miss": miss})
+        .where("mass > 0 and mass < 2 * miss")
         .groupBy("source", "gives_back", "cut", "gap", "miss")
         .agg(F.sort_array(F.collect_list(listed)).alias("docs"))
     )
