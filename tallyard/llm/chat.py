@@ -71,7 +71,7 @@ def _without_markers(text: str) -> Column:
 
 def _gather(rows: DataFrame) -> DataFrame:
     dialogue = F.sort_array(F.collect_list("said")).alias("dialogue")
-    return rows.repartition("conv_id", "part").groupBy("conv_id", "part").agg(dialogue)
+    return rows.groupBy("conv_id", "part").agg(dialogue)
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
