@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 Summary = TypeVar("Summary")
 
 # The most partial summaries that are ever collected, whatever the size of the input.
-MAX_PARTIALS = 10_000
+MERGING_TASKS = 4
 
 
 def summarise(
@@ -20,19 +20,31 @@ def summarise(
     of_batch: Callable[[pa.RecordBatch], Summary],
     merge: Callable[[Summary, Summary], Summary],
 ) -> Summary | None:
-    """Summarise all rows in one pass without a shuffle; None if there are no rows.
+    """Summarise all rows in one pass that shuffles no row; None if there are no rows.
 
-    Tasks merge the summaries of their batches and return one each, so a summary must have a size
-    that does not depend on the number of rows.
+    Each task merges the summaries of its batches, and a few tasks then merge theirs. So a summary
+    must have a size that does not depend on the number of rows.
     """
 
-    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = (of_batch(batch) for batch in batches if batch.num_rows)
+    def merged(summaries: Iterator[Summary]) -> Iterator[pa.RecordBatch]:
         first = next(summaries, None)
         if first is not None:
             yield pa.record_batch({"partial": [dumps(reduce(merge, summaries, first))]})
 
-    partials = rows.coalesce(MAX_PARTIALS).mapInArrow(of_partition, "partial binary").collect()
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merged(of_batch(batch) for batch in batches if batch.num_rows)
+
+    def of_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merged(loads(part.as_py()) for batch in batches for part in batch["partial"])
+
+    partials = (
+        rows.mapInArrow(of_rows, "partial binary")
+        .repartition(MERGING_TASKS)
+        # A fixed order makes the rounding the same on every run.
+        .sortWithinPartitions("partial")
+        .mapInArrow(of_partials, "partial binary")
+        .collect()
+    )
     return reduce(merge, (loads(row.partial) for row in partials)) if partials else None
 
 
