@@ -67,10 +67,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, with all its columns: that with the least doc_id, nulls last."""
     _, groups = _grouped(docs, shingle_words, max_distance)
-    firsts = groups.groupBy("root").agg(F.min("first").alias("identity"))
-    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
-    kept = rows.join(firsts, "identity", "left_semi")
+    firsts = groups.groupBy("root").agg(F.min("first").alias("first"))
+    keys = ["id_digest", "digest"]
+    rows = docs.select(F.xxhash64("doc_id"), F.xxhash64("text"), F.struct("*")).toDF(*keys, "row")
+    wanted = firsts.select(F.xxhash64("first.doc_id"), "first.digest").toDF(*keys)
+    repeats = Window.partitionBy(*keys).orderBy(F.xxhash64(F.col("row").cast("string")))
+    kept = rows.join(wanted, keys, "left_semi")
     return kept.withColumn("nth", F.row_number().over(repeats)).where("nth = 1").select("row.*")
 
 
