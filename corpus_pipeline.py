@@ -35,14 +35,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put each text's token ids in its place, with their number and whether they decode to it."""
-    tokenizer = queries.tokenizer_file()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return decoded.withColumns(
+    coded = docs.withColumn("token_ids", bpe.round_trip(spark, "text", queries.tokenizer_file()))
+    return coded.withColumns(
         {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")),
+            "token_ids": F.col("token_ids.token_ids"),
+            "n_tokens": F.size("token_ids.token_ids").cast("long"),
+            "round_trips": F.col("token_ids.decoded") == F.coalesce("text", F.lit("")),
         }
-    ).drop("text", "decoded")
+    ).drop("text")
 
 
 STAGES = [

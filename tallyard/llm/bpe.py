@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -63,6 +63,23 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(texts_of, "string")("token_ids"))
 
 
+def round_trip(spark: SparkSession, text: Column | str, tokenizer_file: str) -> Column:
+    """A struct of the `token_ids` and the `decoded` text, as `encode` and then `decode` give them.
+
+    Both are made in one Python worker, where the two steps would each keep their own.
+    """
+    definition = _read_definition(tokenizer_file)
+    codec = per_worker(spark, definition, lambda content: (Encoder(content), Decoder(content)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codec()
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["token_ids", "decoded"])
+
+    result_type = "struct<token_ids: array<int>, decoded: string>"
+    return map_texts(text, there_and_back, result_type, BATCH_BYTES)
+
+
 class Encoder:
     """The tables of the backtracking encoder.
 

@@ -123,12 +123,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again, with digests of its ids and of the decoded text."""
     docs = corpus_table(spark, data_dir, "documents")
-    return bpe.decode(bpe.encode(docs, tokenizer_file()), tokenizer_file()).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digests_of_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = F.arrow_udf(_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    coded = bpe.round_trip(spark, "text", tokenizer_file())
+    return docs.select("doc_id", digests(coded).alias("digests")).select("doc_id", "digests.*")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +138,12 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.rotate_perspectives(corpus_table(spark, data_dir, "conversations"))
 
 
-def _digests_of_ids(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+def _digests(coded: pa.Array) -> pa.Array:
+    return pa.array(
+        {
+            "n_tokens": len(ids),
+            "ids_sha256": hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest(),
+            "decoded_sha256": hashlib.sha256(text.as_buffer()).hexdigest(),
+        }
+        for ids, text in zip(coded.field("token_ids"), coded.field("decoded"))
+    )

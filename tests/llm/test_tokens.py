@@ -136,5 +136,6 @@ def test_queries_on_the_corpus(spark, library):
         digests.add((doc.doc_id, len(ids), *hashes))
     assert set(map(tuple, queries.document_token_counts(spark, corpus_dir()).collect())) == counts
     round_trip = queries.bpe_round_trip(spark, corpus_dir())
-    assert plan_of(round_trip).count("over_batches") == 1 and "Exchange" not in plan_of(round_trip)
+    plan = plan_of(round_trip)
+    assert plan.count("over_batches") == plan.count("EvalPython") == 1 and "Exchange" not in plan
     assert set(map(tuple, round_trip.collect())) == digests
