@@ -53,8 +53,10 @@ def map_texts(
 ) -> Column:
     """One value per text, computed on batches of about equal bytes however uneven the texts are."""
 
-    def over_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch) for batch in byte_batches(texts, batch_bytes)])
+    def over_batches(arriving: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in arriving:
+            yield from map(compute, byte_batches(texts, batch_bytes))
+            pa.default_memory_pool().release_unused()
 
     # Otherwise the optimiser copies the call into every filter and column that uses its result.
     return F.arrow_udf(over_batches, result_type).asNondeterministic()(readable(text))

@@ -6,7 +6,7 @@ that they have in the whole text.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -78,13 +78,15 @@ def cut_between_runs(piece: str, length: int, specials: list[str]) -> Iterator[s
 
 
 class PieceCache(Generic[Value]):
-    """Remembers what `compute` gave for a bounded number of short pieces."""
+    """Remembers the values of a bounded number of short pieces."""
 
-    def __init__(self, compute: Callable[[list[str]], list[Value]]):
-        self._compute = compute
+    def __init__(self) -> None:
         self._known: dict[str, Value] = {}
 
-    def __call__(self, pieces: list[str]) -> list[Value]:
+    def get(
+        self, pieces: list[str], compute: Callable[[list[str]], Iterable[Value]]
+    ) -> list[Value]:
+        """The value of each piece, computing only those that are not known."""
         values = list(map(self._known.get, pieces))
         missing = [index for index, value in enumerate(values) if value is None]
         if len(self._known) + len(missing) > CACHED_PIECES:
@@ -92,7 +94,7 @@ class PieceCache(Generic[Value]):
             self._known = {
                 piece: value for piece, value in zip(pieces, values) if value is not None
             }
-        for index, value in zip(missing, self._compute([pieces[index] for index in missing])):
+        for index, value in zip(missing, compute([pieces[index] for index in missing])):
             values[index] = value
             if len(pieces[index]) <= LONGEST_CACHED_PIECE:
                 self._known[pieces[index]] = value

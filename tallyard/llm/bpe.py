@@ -114,7 +114,7 @@ class Encoder:
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._packed_ids = PieceCache(lambda pieces: list(map(self._encode_piece, pieces)))
+        self._packed_ids: PieceCache[bytes] = PieceCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Words that recur are encoded once."""
@@ -122,8 +122,9 @@ class Encoder:
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for batch in byte_batches(pieces, BATCH_BYTES):
             coded = batch.dictionary_encode()
-            distinct = pa.array(self._packed_ids(coded.dictionary.to_pylist()), pa.large_binary())
-            offsets, packed = _gather(distinct, coded.indices)
+            words = coded.dictionary.to_pylist()
+            distinct = self._packed_ids.get(words, lambda new: map(self._encode_piece, new))
+            offsets, packed = _gather(pa.array(distinct, pa.large_binary()), coded.indices)
             ids.append(np.frombuffer(packed, np.int32))
             counts.append(np.diff(offsets) // 4)
         return as_lists(bounds_of(np.concatenate(counts))[text_bounds], np.concatenate(ids))

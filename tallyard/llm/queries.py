@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,12 +139,13 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.rotate_perspectives(corpus_table(spark, data_dir, "conversations"))
 
 
-def _digests(coded: pa.Array) -> pa.Array:
-    return pa.array(
-        {
-            "n_tokens": len(ids),
-            "ids_sha256": hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest(),
-            "decoded_sha256": hashlib.sha256(text.as_buffer()).hexdigest(),
-        }
-        for ids, text in zip(coded.field("token_ids"), coded.field("decoded"))
-    )
+def _digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for coded in batches:
+        yield pa.array(
+            {
+                "n_tokens": len(ids),
+                "ids_sha256": hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest(),
+                "decoded_sha256": hashlib.sha256(text.as_buffer()).hexdigest(),
+            }
+            for ids, text in zip(coded.field("token_ids"), coded.field("decoded"))
+        )

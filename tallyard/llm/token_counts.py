@@ -72,7 +72,10 @@ def _tokenizers_counter(content: bytes, length: int) -> Counter:
     def split(piece: str) -> list[str]:
         return [piece] if len(piece) <= length else list(cut_between_runs(piece, length, specials))
 
-    known_lengths = PieceCache(lambda pieces: _lengths(pieces, split, encode).tolist())
+    def measure(pieces: list[str]) -> list[int]:
+        return _lengths(pieces, split, encode).tolist()
+
+    known_lengths: PieceCache[int] = PieceCache()
 
     def count(texts: pa.Array) -> np.ndarray:
         # Cutting at every word lets a batch encode each distinct word once.
@@ -80,7 +83,7 @@ def _tokenizers_counter(content: bytes, length: int) -> Counter:
         lengths = [np.zeros(0, np.int64)]
         for batch in byte_batches(pieces, BATCH_BYTES):
             coded = batch.dictionary_encode()
-            distinct = np.array(known_lengths(coded.dictionary.to_pylist()))
+            distinct = np.array(known_lengths.get(coded.dictionary.to_pylist(), measure))
             lengths.append(distinct[coded.indices.to_numpy()])
         return np.diff(bounds_of(np.concatenate(lengths))[text_bounds])
 
