@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.numeric import or_zero
-from tallyard.operators.joins import flag_members
+from tallyard.ingest.screening import screen_files
 from tallyard.scratch import materialize
 from tallyard.sources import count_xml
 from tallyard.sources.staging import StagingArea
@@ -70,9 +70,8 @@ def recount_changes(files: DataFrame, staged: DataFrame) -> DataFrame:
     through one aggregation, which needs a single shuffle where a full outer join needs more.
     """
     staged_ids = materialize(staged.select("gemeente_id").distinct(), "staged-ids")
-    keyed = files.withColumn("key", count_xml.certain_municipality("content"))
     # Most files are plainly for new municipalities, and need not be parsed.
-    possible = flag_members(keyed, "key", staged_ids, "is_staged").where("is_staged OR key IS NULL")
+    possible = screen_files(files, staged_ids).where("is_staged IS NOT FALSE")
     recounts = count_xml.sound_documents(possible).join(staged_ids, "gemeente_id", "left_semi")
     documents = count_xml.store_documents(recounts)
     latest = documents.groupBy("gemeente_id").agg(F.min(arrival_rank("latest")).alias("best"))

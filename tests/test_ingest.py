@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard import schemas
-from tallyard.ingest import queries
+from tallyard.ingest import queries, screening
 from tallyard.ingest.first_counts import delivery_log, stage_new_counts
 from tallyard.ingest.recounts import recount_changes, upsert_counts
 from tallyard.ingest.summaries import shard_summary
@@ -109,6 +109,30 @@ def test_a_comment_that_names_another_municipality_does_not_mislead(spark, tmp_p
     assert staged(spark, tmp_path) == [("01", 1), ("02", 5)]
 
 
+@pytest.mark.parametrize("max_bytes, n_screened", [(10_000, 3), (100, 3), (0, 0)])
+def test_files_are_not_shuffled_however_much_is_staged(
+    spark, monkeypatch, capsys, max_bytes, n_screened
+):
+    monkeypatch.setattr(screening, "MAX_BROADCAST_BYTES", max_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    staged_ids = session.range(100).select(F.col("id").cast("string").alias("gemeente_id"))
+    contents = {
+        "again.eml.xml": simple_count("7", 1),
+        "cut.eml.xml": simple_count("8", 1)[:-9],
+        "quoted otherwise.eml.xml": simple_count("9", 1).replace('"9"', "'9'"),
+        "new.eml.xml": simple_count("07", 1),
+    }
+    files = delivery(session, contents)
+
+    screened = screening.screen_files(files, staged_ids)
+    screened.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert screened.where("is_staged IS NOT NULL").count() == n_screened
+    log = delivery_log(files, staged_ids).select("path", "status")
+    assert_same_rows(log, zip(contents, ["staged"] * 3 + ["loaded"]))
+
+
 @pytest.mark.parametrize("failing_commit", [1, 2])
 def test_a_restart_ends_as_an_uninterrupted_run(spark, tmp_path, monkeypatch, failing_commit):
     counts = {"a": ("01", 1), "b": ("02", 2), "c": ("01", 3), "d": ("03", 4)}
