@@ -24,6 +24,7 @@ VISITS_PER_TASK = 100_000
 _LEAF_NODES = 256
 _LONG_LINKS = 4
 _ENTRY_POINTS = 8
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -223,7 +224,18 @@ def _accepted(lists: DataFrame, offers: DataFrame, width: int, n_blocks: int) ->
     vector_type = lists.schema["vector"].dataType.simpleString()
     schema = f"{OFFERS}, fresh array<boolean>, vector {vector_type}"
     merged = own.cogroup(offered).applyInArrow(lambda old, new: accept(old, new, width), schema)
-    return materialize(merged.withColumn("is_full", F.size("scores") == width), "neighbours")
+    return _store_step(merged.withColumn("is_full", F.size("scores") == width))
+
+
+def _store_step(lists: DataFrame) -> DataFrame:
+    """Store a step and free its shuffles, which Spark otherwise keeps until it collects garbage."""
+    settings = lists.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, True)
+    try:
+        return materialize(lists, "neighbours")
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
 
 
 def _n_fresh(lists: DataFrame) -> int:
