@@ -2,15 +2,10 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-# Beyond these, further elements share a node. That bounds the cost of aligning; no text is lost.
-MAX_DEPTH = 60
-MAX_CHILDREN = 40
-MAX_NODES = 1000
-
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that running text repeats freely. Siblings with the same label are one node.
 PROSE = HEADINGS | set(
@@ -46,29 +41,48 @@ _WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#0*+([0-9]{1,8})?[0-9]*+(?<=[0-9]{9})")
 
 
-@dataclass(eq=False)
 class Node:
-    """A block element. `names` are the words of its class, id and role."""
-
-    tag: str
-    names: frozenset[str] = frozenset()
-    parent: "Node | None" = None
-    depth: int = 0
-    is_furniture: bool = False
-    children: list["Node"] = field(default_factory=list)
-    n_blocks: int = 0
-
-    def is_like(self, other: "Node") -> bool:
-        """Whether the two have the same tag and names."""
-        return self.tag == other.tag and self.names == other.names
+    """A block element, which joins its parent's children.
+
+    `names` are the words of its class, id and role. Of itself and its ancestors, `article` is the
+    nearest article element and `box` the nearest that is no prose.
+    """
+
+    def __init__(
+        self,
+        tag: str,
+        names: frozenset[str] = frozenset(),
+        parent: "Node | None" = None,
+        is_furniture: bool = False,
+    ):
+        self.tag, self.names, self.parent, self.is_furniture = tag, names, parent, is_furniture
+        self.label = (tag, names)
+        self.article: Node | None = self if tag == "article" else parent and parent.article
+        self.box: Node = parent.box if tag in PROSE else self
+        self.children: list[Node] = []
+        self.by_label: dict[tuple[str, frozenset[str]], list[Node]] = {}
+        self.n_blocks = 0
+        if parent:
+            parent.children.append(self)
+            parent.by_label.setdefault(self.label, []).append(self)
 
     def is_repeated(self) -> bool:
-        """Whether a sibling is like it."""
-        return self.parent is not None and sum(map(self.is_like, self.parent.children)) > 1
+        """Whether a sibling has the same tag and names."""
+        return self.parent is not None and len(self.parent.by_label[self.label]) > 1
 
-    def lineage(self) -> list["Node"]:
+    def lineage(self) -> Iterator["Node"]:
         """This node and its ancestors, innermost first."""
-        return [self, *self.parent.lineage()] if self.parent else [self]
+        node = self
+        while node:
+            yield node
+            node = node.parent
+
+    def subtree(self) -> list["Node"]:
+        """This node and all below it, parents first."""
+        nodes = [self]
+        for node in nodes:
+            nodes += node.children
+        return nodes
 
 
 class Block(NamedTuple):
@@ -95,7 +109,6 @@ class Page:
         self.blocks: list[Block] = []
         self._stack = [_Open("body", "body", self.root, False)]
         self._n_open: Counter[str] = Counter()
-        self._n_nodes = 0
         self._run: list[str] = []
         self._linked = 0
 
@@ -136,18 +149,9 @@ class Page:
         self._n_open[tag] += 1
 
     def _child(self, parent: Node, tag: str, names: frozenset[str], is_furniture: bool) -> Node:
-        is_full = len(parent.children) >= MAX_CHILDREN or self._n_nodes >= MAX_NODES
-        if is_full or parent.depth >= MAX_DEPTH:
-            if parent.is_furniture or not is_furniture:
-                return parent
-            tag, names = "aside", frozenset()
-        if tag in PROSE or is_full:
-            for sibling in reversed(parent.children):
-                if sibling.tag == tag and sibling.names == names:
-                    return sibling
-        parent.children.append(Node(tag, names, parent, parent.depth + 1, is_furniture))
-        self._n_nodes += 1
-        return parent.children[-1]
+        if tag in PROSE and (tag, names) in parent.by_label:
+            return parent.by_label[tag, names][0]
+        return Node(tag, names, parent, is_furniture)
 
     def _close(self, tag: str) -> None:
         remaining = self._n_open[tag] - 1

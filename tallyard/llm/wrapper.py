@@ -6,7 +6,8 @@ is constant in its slot is template. Varying slots are content, and since teaser
 too, the article is the region of slots that holds most of the varying prose.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
+from operator import attrgetter
 
 from tallyard.llm.dom import HEADINGS, PROSE, Block, Node, Page
 
@@ -25,6 +26,11 @@ _HEADLINE_BONUS = 3
 # Constant text in an article element may be one article under several addresses.
 _CONSTANT_ARTICLE_WEIGHT = 0.1
 
+# Tree matching is quadratic. The children of a larger subtree are paired by their labels instead.
+_MATCHED_DEPTH = 60
+_MATCHED_CHILDREN = 40
+_MATCHED_NODES = 1000
+
 Alignment = list[tuple[Node, Node, "Alignment"]]
 
 
@@ -55,7 +61,7 @@ class Wrapper:
         self._blocks = {page: _outside_furniture(page) for page in pages}
         template = Node("body")
         for page in pages:
-            self._graft(template, page.root, simple_tree_matching(template, page.root)[1])
+            self._graft(template, page.root)
 
         distinct = {tuple(block.text for block in self._blocks[page]): page for page in pages}
         self._constants = self._find_constants(list(distinct.values()))
@@ -68,29 +74,40 @@ class Wrapper:
         """The blocks of one of the pages that belong to its article, a line each."""
         core, headline = self._core(page), self._headline(page)
         is_section = core.is_repeated() and (core.names or core.tag == "section")
-        region = _article(core) or (core.parent if is_section else core)
+        region = core.article or (core.parent if is_section else core)
         nothing_varies = self._slot[region] not in self._varying_slots
 
-        blocks = self._blocks[page]
-        blocks = [one for one in blocks if one is headline or region in one.node.lineage()]
-        while blocks and self._is_appendage(blocks[-1].node, core):
+        inside, appendages = set(region.subtree()), self._appendages(page, core)
+        blocks = [one for one in self._blocks[page] if one is headline or one.node in inside]
+        while blocks and blocks[-1].node in appendages:
             blocks.pop()
         return "\n".join(
             one.text for one in blocks if one is headline or nothing_varies or self._varies(one)
         )
 
-    def _graft(self, slot: Node, node: Node, alignment: Alignment) -> None:
-        self._slot[node] = slot
-        partners = {child: (partner, below) for partner, child, below in alignment}
-        position = 0
-        for child in node.children:
-            if child not in partners:
-                new_slot = Node(child.tag, child.names, slot, is_furniture=child.is_furniture)
-                slot.children.insert(position, new_slot)
-                partners[child] = (new_slot, [])
-            partner, below = partners[child]
-            position = slot.children.index(partner) + 1
-            self._graft(partner, child, below)
+    def _graft(self, template: Node, root: Node) -> None:
+        """Give every node of a page its slot, adding those that the template lacks."""
+        large = _large_subtrees(root)
+        waiting: list[tuple[Node, Node, Alignment | None]] = [(template, root, None)]
+        while waiting:
+            slot, node, alignment = waiting.pop()
+            self._slot[node] = slot
+            if node in large:
+                alignment = [(*pair, None) for pair in _pair_by_label(slot, node)]
+            elif alignment is None:
+                alignment = simple_tree_matching(slot, node)[1]
+            waiting += alignment
+
+            partners = {child: partner for partner, child, _ in alignment}
+            runs = {None: [], **{known: [known] for known in slot.children}}
+            previous = None
+            for child in node.children:
+                if child in partners:
+                    previous = partners[child]
+                else:
+                    runs[previous].append(Node(child.tag, child.names, slot, child.is_furniture))
+                    waiting.append((runs[previous][-1], child, []))
+            slot.children = [one for run in runs.values() for one in run]
 
     def _find_constants(self, pages: list[Page]) -> set[tuple[Node, str]]:
         values: dict[Node, Counter[str]] = defaultdict(Counter)
@@ -123,7 +140,7 @@ class Wrapper:
         """The heading that the title starts with, or else the first main heading that varies."""
         headings = [block for block in self._blocks[page] if block.node.tag in HEADINGS]
         for block in headings:
-            if page.title.startswith(block.text) and (self._varies(block) or _article(block.node)):
+            if page.title.startswith(block.text) and (self._varies(block) or block.node.article):
                 return block
         return next((one for one in headings if one.node.tag == "h1" and self._varies(one)), None)
 
@@ -133,9 +150,9 @@ class Wrapper:
         headline, is_after_headline, opening = self._headline(page), False, None
         for block in self._blocks[page]:
             weight, container = len(block.text) * (1 - block.link_share), _container(block.node)
-            in_article = _article(block.node) is not None
+            in_article = block.node.article is not None
             if self._varies(block):
-                self._varying_slots.update(self._slot[block.node].lineage())
+                _add_lineage(self._varying_slots, self._slot[block.node])
                 weights[container] += weight * (_ARTICLE_BONUS if in_article else 1)
                 if is_after_headline and opening is None and container is not block.node:
                     opening = container
@@ -148,58 +165,104 @@ class Wrapper:
 
     def _core(self, page: Page) -> Node:
         """The page's node in the heaviest slot."""
-        nodes = [page.root]
-        for node in nodes:
-            nodes += node.children
-        return max(nodes, key=lambda node: self._weights[self._slot[node]])
-
-    def _is_appendage(self, node: Node, core: Node) -> bool:
-        """Whether a node lies in one of a list of boxes unlike the core, as comments do."""
-        return any(
-            outer.tag in ("div", "article")
-            and len(outer.children) > 1
-            and not any(map(outer.is_like, core.lineage()))
-            and self._slot[outer].is_repeated()
-            for outer in node.lineage()
-        )
+        return max(page.root.subtree(), key=lambda node: self._weights[self._slot[node]])
+
+    def _appendages(self, page: Page, core: Node) -> set[Node]:
+        """The nodes that lie in one of a list of boxes unlike the core, as comments do."""
+        around_core, found = {outer.label for outer in core.lineage()}, set()
+        for node in page.root.subtree():
+            if node.parent in found or (
+                node.tag in ("div", "article")
+                and len(node.children) > 1
+                and node.label not in around_core
+                and self._slot[node].is_repeated()
+            ):
+                found.add(node)
+        return found
+
+
+def _large_subtrees(root: Node) -> set[Node]:
+    """The nodes with too much below them for tree matching."""
+    n_below, depth, large = Counter(), Counter(), set()
+    for node in reversed(root.subtree()):
+        for child in node.children:
+            n_below[node] += n_below[child] + 1
+            depth[node] = max(depth[node], depth[child] + 1)
+        is_wide = len(node.children) > _MATCHED_CHILDREN
+        if is_wide or n_below[node] > _MATCHED_NODES or depth[node] > _MATCHED_DEPTH:
+            _add_lineage(large, node)
+    return large
+
+
+def _pair_by_label(slot: Node, node: Node) -> list[tuple[Node, Node]]:
+    """Pair children in linear time: those of one tag and names in turn, then the rest by tag."""
+    partners: dict[Node, Node] = {}
+    for key in (attrgetter("label"), attrgetter("tag", "is_furniture")):
+        free, taken = defaultdict(deque), set(partners.values())
+        for known in slot.children:
+            if known not in taken:
+                free[key(known)].append(known)
+        for child in node.children:
+            if child not in partners and free[key(child)]:
+                partners[child] = free[key(child)].popleft()
+    return [(partner, child) for child, partner in partners.items()]
+
+
+def _add_lineage(nodes: set[Node], node: Node) -> None:
+    """Add a node and its ancestors to a set that holds the ancestors of all its members."""
+    for outer in node.lineage():
+        if outer in nodes:
+            break
+        nodes.add(outer)
 
 
 def _container(node: Node) -> Node:
     """The nearest element that is no paragraph. A run of bare divs counts as paragraphs."""
     if node.tag == "div" and node.n_blocks == 1 and not node.children and node.is_repeated():
         node = node.parent
-    return next(outer for outer in node.lineage() if outer.tag not in PROSE)
-
-
-def _article(node: Node) -> Node | None:
-    return next((outer for outer in node.lineage() if outer.tag == "article"), None)
+    return node.box
 
 
 def _outside_furniture(page: Page) -> list[Block]:
     """The blocks that are neither lists of links nor in a part that calls itself furniture.
 
-    Such a name is not believed of a wrapper around the main heading and most of the text.
+    Such a name is not believed of a wrapper around the main heading and most of the text. Menus
+    and the other furniture, however long, do not count as text there.
     """
+    blocks = [block for block in page.blocks if not _is_menu_entry(block)]
+    nodes, filled, around_main, aside = page.root.subtree(), set(), set(), set()
+    for block in blocks:
+        _add_lineage(filled, block.node)
+    for node in filled:
+        if node.tag in ("h1", "main"):
+            _add_lineage(around_main, node)
+    for node in nodes:
+        if node.parent in aside or (node.is_furniture and node not in around_main):
+            aside.add(node)
+
     chars: Counter[Node] = Counter()
-    around_main: set[Node] = set()
-    for block in page.blocks:
-        chars[block.node] += len(block.text)
-    own_chars, total = dict(chars), chars.total()
-    for node, n_chars in own_chars.items():
-        for depth, outer in enumerate(node.lineage()):
-            chars[outer] += n_chars if depth else 0
-            if outer.tag in ("h1", "main"):
-                around_main.update(outer.lineage())
-
-    def is_furniture(outer: Node, node: Node) -> bool:
-        if not outer.is_furniture:
-            return False
-        if "header" in {outer.tag, *outer.names} and node.tag in HEADINGS and _article(outer):
-            return False
-        return outer.tag == "header" or outer not in around_main or 2 * chars[outer] <= total
-
-    kept = {node for node in own_chars if not any(is_furniture(up, node) for up in node.lineage())}
-    return [block for block in page.blocks if block.node in kept and not _is_menu_entry(block)]
+    for block in blocks:
+        chars[block.node] += 0 if block.node in aside else len(block.text)
+    total = chars.total()
+    for node in reversed(nodes[1:]):
+        chars[node.parent] += chars[node]
+
+    # The header of an article hides all but its headings.
+    hides_text, hides_headings = set(), set()
+    for node in nodes:
+        is_furniture = node.is_furniture and (
+            node.tag == "header" or node not in around_main or 2 * chars[node] <= total
+        )
+        if is_furniture or node.parent in hides_text:
+            hides_text.add(node)
+            is_article_header = node.article and "header" in {node.tag, *node.names}
+            if (is_furniture and not is_article_header) or node.parent in hides_headings:
+                hides_headings.add(node)
+    return [
+        block
+        for block in blocks
+        if block.node not in (hides_headings if block.node.tag in HEADINGS else hides_text)
+    ]
 
 
 def _is_menu_entry(block: Block) -> bool:

@@ -109,6 +109,28 @@ def test_very_deep_wide_and_broken_pages_lose_no_text():
     assert time.process_time() - started < 60
 
 
+@pytest.mark.parametrize(
+    "before",
+    ["<div></div>" * 50, f"<nav>{'<div><a href=a>entry</a></div>' * 2000}</nav>", "<div>" * 2000],
+    ids=["siblings", "menu", "depth"],
+)
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<article><header><h1>T</h1>by me</header><p>the text<p><a href=a>a link</a>",
+        "<form><div class=with-sidebar><h1>T</h1><p>the text<p><a>a link</a><div class=sidebar>s",
+    ],
+    ids=["article", "form"],
+)
+def test_an_article_is_the_same_behind_any_amount_of_markup(before, markup):
+    assert articles(before + markup) == articles(markup) == ["T\nthe text\na link"]
+
+
+def test_the_template_is_learnt_behind_menus_of_different_lengths():
+    pages = ["<div class=e><a>entry</a></div>" * (2000 + n) + unmarked_page(n) for n in range(6)]
+    assert articles(*pages) == ["\n".join(story(number)) for number in range(6)]
+
+
 def test_odd_rows_and_a_host_in_several_cohorts(spark):
     rows = [(n, f"https://Gazette.example:80/{n}", unmarked_page(n)) for n in range(90)]
     expected = [(n, url, "\n".join(story(n))) for n, url, _ in rows]
