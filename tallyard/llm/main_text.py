@@ -1,7 +1,7 @@
 """The main text of web pages, by wrapper induction on pages of the same host.
 
-A host's pages are dealt by hash into cohorts of bounded size, and each cohort induces its own
-wrapper. So every page is parsed once and takes part, and a large host spreads over many tasks.
+Which texts are template is counted over all pages of a host. To align their trees, the pages are
+then dealt by hash into cohorts of bounded size, so that a large host spreads over many tasks.
 """
 
 from collections.abc import Iterator
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.batches import readable
 from tallyard.llm.dom import Page
+from tallyard.llm.host_templates import host_constants
 from tallyard.llm.skew import lookup_join
-from tallyard.llm.wrapper import Wrapper
+from tallyard.llm.wrapper import Constants, Wrapper
 from tallyard.scratch import materialize
 
 COHORT_PAGES = 32
@@ -37,21 +38,31 @@ def extract_main_text(
     The text has one line per block, in page order, with references decoded and single spaces.
     It is empty for a null page or one without an article. A page without a host, or alone on its
     host, has no template to learn, and is judged by its own markup and link density. Repeated
-    rows are repeated in the result, copies of a page do not make its article template, and other
-    columns are ignored.
+    rows are repeated in the result, copies and near copies of a page do not make its article
+    template, and other columns are ignored.
     """
+    host = host_of("url")
     rows = pages.select(
         F.struct("page_id", "url").alias("page"),
-        host_of("url").alias("host"),
+        F.when(host.isNotNull(), F.xxhash64(host)).alias("host"),
         readable("html").alias("html"),
     )
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
     hosts = rows.groupBy("host").agg(F.ceil(needed).alias("n_cohorts")).where("n_cohorts > 1")
+    hosts = materialize(hosts, "large-hosts")
     digest = F.xxhash64("page", "html")
-    dealt = lookup_join(rows, materialize(hosts, "large-hosts"), ["host"], digest)
-    cohort = F.pmod(digest, F.coalesce("n_cohorts", F.lit(1))).alias("cohort")
+    dealt = lookup_join(rows, hosts, ["host"], digest)
+    n_cohorts = F.coalesce("n_cohorts", F.lit(1))
+    constants = host_constants(rows.where("host IS NOT NULL").select("host", "html"))
+    # A cohort gets its host's constants once, in a row without a page, which sorts first.
+    headers = constants.join(hosts, "host", "left").select(
+        "host",
+        F.explode(F.sequence(F.lit(0), n_cohorts - 1)).alias("cohort"),
+        F.array("by_page", "by_article").alias("constants"),
+    )
     return (
-        dealt.select("host", cohort, "page", "html")
+        dealt.select("host", F.pmod(digest, n_cohorts).alias("cohort"), "page", "html")
+        .unionByName(materialize(headers, "constants"), allowMissingColumns=True)
         .repartition("host", "cohort")
         .sortWithinPartitions("host", "cohort", "page", "html")
         .mapInArrow(_extract, rows.select("page", F.col("html").alias("text")).schema)
@@ -61,16 +72,23 @@ def extract_main_text(
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
-        (row["host"], row["cohort"], batch.field("page").type, row["page"], row["html"])
+        ((row["host"], row["cohort"], batch.field("page").type), row)
         for batch in batches
         for start in range(0, len(batch), _ROWS_AT_ONCE)
         for row in batch[start : start + _ROWS_AT_ONCE].to_pylist()
     )
-    for (host, _, key_type), cohort in groupby(rows, itemgetter(0, 1, 2)):
-        runs = groupby(cohort, itemgetter(3, 4))
-        parsed = [(key, Page(html), sum(1 for _ in repeats)) for (key, html), repeats in runs]
+    for (host, _, key_type), cohort in groupby(rows, itemgetter(0)):
+        constants, parsed = Constants(set(), set()), []
+        runs = groupby((row for _, row in cohort), itemgetter("page", "html", "constants"))
+        for (key, html, header), repeats in runs:
+            if header:
+                constants = Constants(*(set(texts or ()) for texts in header))
+            else:
+                parsed.append((key, Page(html), sum(1 for _ in repeats)))
+        if not parsed:
+            continue
         keys, pages, counts = map(list, zip(*parsed))
-        shared = Wrapper(pages) if host else None
+        shared = None if host is None else Wrapper(pages, constants)
         texts = [(shared or Wrapper([page])).article(page) for page in pages]
         extracted = pa.record_batch({"page": pa.array(keys, key_type), "text": pa.array(texts)})
         yield extracted

@@ -4,10 +4,16 @@ Each page's tree is aligned with the wrapper by simple tree matching (Yang, "Ide
 Differences Between Two Programs"), and what finds no partner is grafted on as a new slot. Text that
 is constant in its slot is template. Varying slots are content, and since teasers and adverts vary
 too, the article is the region of slots that holds most of the varying prose.
+
+Texts are counted by the path to their slot, which is the same in every wrapper of a host.
 """
 
 from collections import Counter, defaultdict, deque
+from collections.abc import Sequence
 from operator import attrgetter
+from typing import NamedTuple
+
+from xxhash import xxh3_64_intdigest
 
 from tallyard.llm.dom import HEADINGS, PROSE, Block, Node, Page
 
@@ -18,6 +24,8 @@ CONSTANT_OVERALL = 0.25
 CONSTANT_AMID_CONTENT = 3
 # A box whose texts each come this often, on average, rotates through a stock such as adverts.
 ROTATION_REPEATS = 3
+# A text of that stock is on this share of the pages; on a large host, rarer ones recur by chance.
+RECURRING_SHARE = 1 / 32
 MENU_LINK_SHARE = 0.7
 
 # How much more a block counts in an article element, and beside the text after the headline.
@@ -53,37 +61,67 @@ def simple_tree_matching(first: Node, second: Node) -> tuple[int, Alignment]:
     return best[-1][0] + (3 if first.names == second.names else 1), best[-1][1]
 
 
+class Constants(NamedTuple):
+    """Keys of the texts that are constant in a slot: by page, and with near copies counted once."""
+
+    by_page: set[int]
+    by_article: set[int]
+
+
 class Wrapper:
-    """The template of some pages. Pages with the same text count as one."""
+    """The template of some pages. Pages with the same text count as one.
+
+    `constants` are those of the whole host. Without them, these pages alone are counted, and near
+    copies among them are not recognised.
+    """
 
-    def __init__(self, pages: list[Page]):
+    def __init__(self, pages: list[Page], constants: Constants | None = None):
         self._slot: dict[Node, Node] = {}
         self._blocks = {page: _outside_furniture(page) for page in pages}
         template = Node("body")
         for page in pages:
             self._graft(template, page.root)
 
-        distinct = {tuple(block.text for block in self._blocks[page]): page for page in pages}
-        self._constants = self._find_constants(list(distinct.values()))
-        self._weights: Counter[Node] = Counter()
-        self._varying_slots: set[Node] = set()
-        for page in distinct.values():
-            self._weigh(page)
+        by_text = {tuple(block.text for block in self._blocks[page]): page for page in pages}
+        self._distinct = list(by_text.values())
+        by_page, by_article = constants or _count_constants(self._distinct)
+        keys = [
+            (block, slot ^ _hash(block.text))
+            for page, blocks in self._blocks.items()
+            for block, slot in (_with_paths(page, blocks) if by_page or by_article else ())
+        ]
+        self._constants = {block for block, key in keys if key in by_page}
+        self._weigh_all()
+        if keys:
+            # Within an article, only what other articles repeat too is template.
+            self._constants -= {block for page in pages for block in self.story(page)}
+            self._constants |= {block for block, key in keys if key in by_article}
+            self._weigh_all()
 
     def article(self, page: Page) -> str:
         """The blocks of one of the pages that belong to its article, a line each."""
         core, headline = self._core(page), self._headline(page)
-        is_section = core.is_repeated() and (core.names or core.tag == "section")
-        region = core.article or (core.parent if is_section else core)
-        nothing_varies = self._slot[region] not in self._varying_slots
+        nothing_varies = self._slot[_region(core)] not in self._varying_slots
+        return "\n".join(
+            one.text
+            for one in self._region_blocks(page, core, headline)
+            if one is headline or nothing_varies or self._varies(one)
+        )
+
+    def story(self, page: Page) -> list[Block]:
+        """The blocks, constant or not, of the headline's article element or the heaviest region."""
+        headline = self._headline(page)
+        main_headings = (one for one in self._blocks[page] if one.node.tag == "h1")
+        marked = (one.node.article for one in ([headline] if headline else main_headings))
+        core = next(filter(None, marked), None) or self._core(page)
+        return self._region_blocks(page, core, headline)
 
-        inside, appendages = set(region.subtree()), self._appendages(page, core)
+    def _region_blocks(self, page: Page, core: Node, headline: Block | None) -> list[Block]:
+        inside, appendages = set(_region(core).subtree()), self._appendages(page, core)
         blocks = [one for one in self._blocks[page] if one is headline or one.node in inside]
         while blocks and blocks[-1].node in appendages:
             blocks.pop()
-        return "\n".join(
-            one.text for one in blocks if one is headline or nothing_varies or self._varies(one)
-        )
+        return blocks
 
     def _graft(self, template: Node, root: Node) -> None:
         """Give every node of a page its slot, adding those that the template lacks."""
@@ -109,32 +147,8 @@ class Wrapper:
                     waiting.append((runs[previous][-1], child, []))
             slot.children = [one for run in runs.values() for one in run]
 
-    def _find_constants(self, pages: list[Page]) -> set[tuple[Node, str]]:
-        values: dict[Node, Counter[str]] = defaultdict(Counter)
-        n_filled: Counter[Node] = Counter()
-        for page in pages:
-            filled = {(self._slot[block.node], block.text) for block in self._blocks[page]}
-            n_filled.update({slot for slot, _ in filled})
-            for slot, text in filled:
-                values[slot][text] += 1
-
-        constants = set()
-        for slot, counts in values.items():
-            needed = max(2, CONSTANT_IN_SLOT * n_filled[slot], CONSTANT_OVERALL * len(pages))
-            rotates = slot.tag not in PROSE and counts.total() >= ROTATION_REPEATS * len(counts)
-            rotates &= n_filled[slot] >= CONSTANT_IN_SLOT * len(pages)
-            recurring = [text for text, count in counts.items() if rotates or count >= needed]
-            if slot.tag in PROSE and len(recurring) < len(counts):
-                # Prose that mostly recurs is an article and its near copies.
-                chars = {text: len(text) * count for text, count in counts.items()}
-                if 2 * sum(map(chars.get, recurring)) > sum(chars.values()):
-                    continue
-                recurring = [text for text in recurring if counts[text] >= CONSTANT_AMID_CONTENT]
-            constants.update((slot, text) for text in recurring)
-        return constants
-
     def _varies(self, block: Block) -> bool:
-        return (self._slot[block.node], block.text) not in self._constants
+        return block not in self._constants
 
     def _headline(self, page: Page) -> Block | None:
         """The heading that the title starts with, or else the first main heading that varies."""
@@ -144,6 +158,12 @@ class Wrapper:
                 return block
         return next((one for one in headings if one.node.tag == "h1" and self._varies(one)), None)
 
+    def _weigh_all(self) -> None:
+        self._weights: Counter[Node] = Counter()
+        self._varying_slots: set[Node] = set()
+        for page in self._distinct:
+            self._weigh(page)
+
     def _weigh(self, page: Page) -> None:
         """Credit each container's slot with the prose that lies directly in it."""
         weights: Counter[Node] = Counter()
@@ -181,6 +201,74 @@ class Wrapper:
         return found
 
 
+def slot_texts(page: Page) -> list[tuple[int, bool, list[tuple[int, int]]]]:
+    """Each slot path that a page fills, whether it is prose, and its texts' hashes and sizes."""
+    texts = defaultdict(set)
+    for block, slot in _with_paths(page, _outside_furniture(page)):
+        texts[slot, block.node.tag in PROSE].add((_hash(block.text), len(block.text)))
+    return [(*slot, sorted(found)) for slot, found in texts.items()]
+
+
+def constant_texts(
+    slot: int,
+    is_prose: bool,
+    n_pages: int,
+    n_filled: int,
+    n_distinct: int,
+    n_texts: int,
+    n_chars: int,
+    recurring: Sequence[Sequence[int]],
+) -> list[int]:
+    """The keys of a slot's constants, from its totals and each recurring hash, size and count."""
+    needed = max(2, CONSTANT_IN_SLOT * n_filled, CONSTANT_OVERALL * n_pages)
+    rotates = not is_prose and n_texts >= ROTATION_REPEATS * n_distinct
+    rotates &= n_filled >= CONSTANT_IN_SLOT * n_pages
+    constant = [(text, size, n) for text, size, n in recurring if rotates or n >= needed]
+    if is_prose and len(constant) < n_distinct:
+        # Prose that mostly recurs is an article and its near copies.
+        if 2 * sum(size * n for _, size, n in constant) > n_chars:
+            return []
+        constant = [(text, size, n) for text, size, n in constant if n >= CONSTANT_AMID_CONTENT]
+    return [slot ^ text for text, _, _ in constant]
+
+
+def _count_constants(pages: list[Page]) -> Constants:
+    values, n_filled = defaultdict(Counter), Counter()
+    for page in pages:
+        for slot, is_prose, texts in slot_texts(page):
+            values[slot, is_prose].update(texts)
+            n_filled[slot] += 1
+
+    keys, least = set(), max(2, RECURRING_SHARE * len(pages))
+    for (slot, is_prose), counts in values.items():
+        totals = len(counts), counts.total(), sum(size * n for (_, size), n in counts.items())
+        recurring = [(*text, n) for text, n in counts.items() if n >= least]
+        keys.update(constant_texts(slot, is_prose, len(pages), n_filled[slot], *totals, recurring))
+    return Constants(keys, keys)
+
+
+def _with_paths(page: Page, blocks: list[Block]) -> list[tuple[Block, int]]:
+    """Each block with the hash of its path of tags, and again with that of tags and names.
+
+    The first holds where class names change from page to page; the second tells boxes apart.
+    """
+    paths = {page.root: (0, 0)}
+    for node in page.root.subtree()[1:]:
+        plain, named = paths[node.parent]
+        label = " ".join([node.tag, *sorted(node.names)])
+        paths[node] = _hash(node.tag, plain), _hash(label, named)
+    return [(block, path) for block in blocks for path in dict.fromkeys(paths[block.node])]
+
+
+def _hash(text: str, seed: int = 0) -> int:
+    return xxh3_64_intdigest(text.encode(errors="surrogatepass"), seed) >> 1
+
+
+def _region(core: Node) -> Node:
+    is_section = core.is_repeated() and (core.names or core.tag == "section")
+    return core.article or (core.parent if is_section else core)
+
+
 def _large_subtrees(root: Node) -> set[Node]:
     """The nodes with too much below them for tree matching."""
     n_below, depth, large = Counter(), Counter(), set()

@@ -140,6 +140,34 @@ def test_odd_rows_and_a_host_in_several_cohorts(spark):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_near_copies_count_once_over_the_whole_host(spark):
+    rows, expected = [], []
+
+    def add(host: str, box: str, lines: list[str], extras: str = "") -> None:
+        markup = (
+            f"<div><p>{prose(-1, 400)}</div><{box}><h1>{lines[0]}</h1><p>{'<p>'.join(lines[1:])}"
+            f"{extras}<div class=k>Print this page</div></{box}>"
+        )
+        rows.append((len(rows), f"//{host}.{box}.example/{len(rows)}", markup))
+        expected.append("\n".join([*lines, *re.findall(">([^<]+)", extras)]))
+
+    extras = "<h2>Steps</h2><ul><li>mix<li>bake</ul><blockquote>Good</blockquote><td>12</td>"
+    for box in ("article", "main"):
+        for host, n_copies, n_others in (("small", 2, 5), ("third", 30, 60), ("most", 300, 60)):
+            for nth in range(n_copies):
+                add(host, box, ["Bread", f"{prose(-2, 40)} edit{nth}", prose(-3, 20)], extras)
+            for number in range(n_others):
+                add(host, box, story(number))
+    found = extract_main_text(small_table(spark, rows, SCHEMA)).collect()
+    assert [row.text for row in sorted(found)] == expected
+
+
+def test_the_template_does_not_depend_on_the_cohort(spark):
+    rows = [(n, f"//gazette.example/{n}", unmarked_page(n)) for n in range(12)]
+    found = extract_main_text(small_table(spark, rows, SCHEMA), cohort_pages=1).collect()
+    assert [row.text for row in sorted(found)] == ["\n".join(story(n)) for n in range(12)]
+
+
 def test_empty_table(spark):
     assert extract_main_text(small_table(spark, [], SCHEMA)).collect() == []
 
