@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import as_lists, bounds_of, flat, list_lengths
+from tallyard.llm.arrays import as_lists
 from tallyard.llm.batches import byte_batches, map_texts, per_worker, readable
 from tallyard.llm.ftrl import Ftrl
 from tallyard.llm.grams import Vocabulary, hashed_grams
@@ -40,14 +40,13 @@ def fit_toxicity(
     labels: DataFrame,
     texts_per_class: int = 6000,
     bytes_per_class: int = 24 * 2**20,
-    max_features: int = 200_000,
     learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) marks 0 or 1.
 
     The fit takes a sample, chosen by hash, of at most `texts_per_class` whole texts and
-    `bytes_per_class` for each label; the intercept is corrected for that. Its features are the
-    `max_features` that most of the toxic texts have, which also bounds the broadcast model.
+    `bytes_per_class` for each label; the intercept is corrected for that. L1 chooses among all
+    features that at least `MIN_TOXIC_TEXTS` toxic texts of the sample have.
 
     Copies of a text count once, as toxic if any is marked so. Null ids and other labels are
     ignored. Unless both labels occur, the model gives every text the share of toxic ones.
@@ -72,7 +71,7 @@ def fit_toxicity(
     drawn = [(digest, y) for y, digests in enumerate(chosen) for digest in digests]
     drawn = F.broadcast(small_table(docs.sparkSession, drawn, "digest long, y int"))
     sample = materialize(texts.drop("doc_id").join(drawn, "digest").distinct(), "sample")
-    features = _candidate_features(sample.where("y = 1"), max_features)
+    features = _candidate_features(sample.where("y = 1"))
     weights, intercept = _fit_sample(sample, features, learner)
     oversampling = (len(chosen[1]) / totals[1]) / (len(chosen[0]) / totals[0])
     used = weights != 0
@@ -116,7 +115,7 @@ def _draw(labelled: DataFrame, max_texts: int, max_bytes: int) -> list[int]:
     return digests
 
 
-def _candidate_features(toxic: DataFrame, max_features: int) -> np.ndarray:
+def _candidate_features(toxic: DataFrame) -> np.ndarray:
     def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in byte_batches(batch["text"], _BATCH_BYTES):
@@ -125,8 +124,8 @@ def _candidate_features(toxic: DataFrame, max_features: int) -> np.ndarray:
                     yield pa.record_batch({"feature": hashes[firsts]})
 
     counts = toxic.mapInArrow(distinct_grams, "feature long").groupBy("feature").count()
-    frequent = counts.where(F.col("count") >= MIN_TOXIC_TEXTS).orderBy(F.desc("count"), "feature")
-    return np.sort(frequent.limit(max_features).toArrow()["feature"].to_numpy())
+    frequent = counts.where(F.col("count") >= MIN_TOXIC_TEXTS).select("feature")
+    return np.sort(frequent.toArrow()["feature"].to_numpy())
 
 
 def _fit_sample(sample: DataFrame, features: np.ndarray, learner: Ftrl) -> tuple[np.ndarray, float]:
@@ -142,11 +141,14 @@ def _fit_sample(sample: DataFrame, features: np.ndarray, learner: Ftrl) -> tuple
         return as_lists(np.searchsorted(text_of, range(len(texts) + 1)), numbers.astype(np.int32))
 
     present = map_texts("text", numbers_of, "array<int>", _BATCH_BYTES).alias("numbers")
-    examples = sample.select("digest", "y", present).toArrow().sort_by("digest")
-    y, lengths = examples["y"].to_numpy(), list_lengths(examples["numbers"])
-    numbers, in_toxic = flat(examples["numbers"]), np.repeat(y == 1, lengths)
-    toxic = np.bincount(numbers[in_toxic], minlength=len(features)) / y.mean()
-    clean = np.bincount(numbers[~in_toxic], minlength=len(features)) / (1 - y.mean())
+    table = sample.select("digest", "y", present).toArrow()
+    order = np.argsort(table["digest"].to_numpy())
+    # Views of Arrow's buffers, so that the sample is held only once.
+    examples = [table["numbers"][int(row)].values.to_numpy() for row in order]
+    y, counts = table["y"].to_numpy()[order], np.zeros((2, len(features)))
+    for label, numbers in zip(y, examples):
+        counts[label, numbers] += 1
+    clean, toxic = counts[0] / (1 - y.mean()), counts[1] / y.mean()
     values = np.log((toxic + SMOOTHING_TEXTS) / (clean + SMOOTHING_TEXTS))
-    weights, intercept = learner.fit(np.split(numbers, bounds_of(lengths)[1:-1]), y, values)
+    weights, intercept = learner.fit(examples, y, values)
     return weights * values, intercept

@@ -87,6 +87,17 @@ def test_a_bounded_sample_gives_the_same_model_however_rows_are_dealt(spark):
     assert first.weights.tolist() == second.weights.tolist() != []
 
 
+def test_a_rare_insult_is_learnt_beside_very_many_common_features(spark):
+    # Made up for the test: all texts share 250,000 features; toxic ones have one of two insults.
+    common = " ".join(f"w{number}" for number in range(50_000))
+    openings = ["grob"] * 6 + ["snarf"] * 6 + ["hello"] * 12
+    docs = documents(spark, [f"{word} n{nth} {common}" for nth, word in enumerate(openings)])
+    marks = labels(spark, [(nth, int(word != "hello")) for nth, word in enumerate(openings)])
+    model = toxicity.fit_toxicity(docs, marks)
+    _, insults = next(hashed_grams(pa.array(["grob snarf"])))
+    assert set(insults) <= set(model.features[model.weights > 0])
+
+
 @pytest.mark.parametrize("texts", [[], ["calm", "quiet"]])
 def test_without_toxic_examples_everything_is_kept(spark, texts):
     docs = documents(spark, texts)
