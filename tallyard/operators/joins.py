@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 24
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcasting if it measures small enough. It is read now."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
+    n_bytes = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(lookup) if n_bytes <= MAX_BROADCAST_BYTES else lookup
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"

@@ -1,5 +1,6 @@
 """Making, stacking and spreading DataFrames."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+ROWS_PER_TASK = 1_000_000
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few locally computed rows as a DataFrame of known size. NaN becomes null."""
@@ -26,13 +29,21 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), tables)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Over how many tasks to deal `rows`, so that a task holds no more as the table grows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows.count() / ROWS_PER_TASK / cores))
+
+
 def spread(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Give every core a part of a scan whose rows are expensive to process.
+    """Give every core a part of a scan of files, which are expensive to process.
 
     XML and CSV compress so well that a single split can hide minutes of parsing. A scan that has
     more splits than there are cores is left alone, so large inputs are never shuffled for this.
     A stream has no splits to count, so it needs a batch scan to be `sized_like`.
+
+    Files are dealt by `path`, since to deal them in turn Spark sorts each split's text in memory.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
-    return scan if splits > cores else scan.repartition(cores)
+    return scan if splits > cores else scan.repartition(cores, "path")

@@ -113,7 +113,8 @@ def merge_recounts(spark: SparkSession, data_dir: str) -> DataFrame:
     before = catalog.stored_tables(store, ["vote", *tables.STAGED_PAIRS])
     upsert_counts(dataset.count_files(spark, data_dir), staging)
     loading.merge_recounts(staging, store)
-    return catalog.changes(before, catalog.stored_tables(store, list(before)))
+    after = catalog.stored_tables(store, list(before))
+    return catalog.changes(before, after, catalog.merged_municipalities(store))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
