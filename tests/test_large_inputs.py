@@ -2,10 +2,13 @@
 
 import pytest
 
+from tallyard import schemas
 from tallyard.operators import tables as table_operators
 from tallyard.operators.tables import small_table
+from tallyard.plans.warehouse import clean_warehouse
+from tallyard.sources.candidate_csv import lines_from_cells
 from tallyard.sources.store import TableStore
-from tallyard.warehouse import catalog
+from tallyard.warehouse import catalog, cleaning
 from tests.support.rows import assert_same_rows
 
 VOTE = (
@@ -31,6 +34,23 @@ def plan_of(capsys):
     return explain
 
 
+def stored_warehouse(spark, location, counts) -> TableStore:
+    """A warehouse of one municipality, from rows of station, party, position and votes."""
+    staged = [
+        ("0014", "Stad", "1", "Noord", bureau_id, "Hal", party_id, "Alfa", position, votes)
+        for bureau_id, party_id, position, votes in counts
+    ]
+    people = [("alle", "Alfa", "1", name, None, "Bos", "v", "NL") for name in ("Anna", "Eva")]
+    store = TableStore(spark, str(location))
+    catalog.store_warehouse(
+        store,
+        small_table(spark, staged, schemas.STAGED_VOTES),
+        lines_from_cells(small_table(spark, people, schemas.CANDIDATE_LISTS)),
+        small_table(spark, [], schemas.POSTCODE_SHAPES),
+    )
+    return store
+
+
 def test_a_recount_is_compared_in_tasks_of_bounded_size(session, tmp_path, plan_of, monkeypatch):
     def votes(**counts):
         rows = [("1", town, None, 1, 1, n) for town, numbers in counts.items() for n in numbers]
@@ -52,3 +72,21 @@ def test_a_recount_is_compared_in_tasks_of_bounded_size(session, tmp_path, plan_
 
     monkeypatch.setattr(table_operators, "ROWS_PER_TASK", 1)
     assert table_operators.tasks_for(after["vote"]) >= 135
+
+
+def test_cleaning_shuffles_only_the_vote_rows_of_broken_lists(spark, tmp_path, monkeypatch):
+    sound = [("a", 1, position, 1) for position in (-(2**31), *range(-70, 140), 2**31 - 1)]
+    repeated = [("a", 2, 63, 1), ("a", 2, 63, 1), ("b", 1, -1, 1), ("b", 1, -1, 2), ("b", 1, 70, 3)]
+    keyless = [(None, 1, 1, 1), ("c", None, 1, 1), ("c", 1, None, 1)]
+    store = stored_warehouse(spark, tmp_path / "built", sound + repeated + keyless)
+    judge, judged = cleaning._verdicts, {}
+
+    def recording(name, rows, summary):
+        judged[name] = rows
+        return judge(name, rows, summary)
+
+    monkeypatch.setattr(cleaning, "_verdicts", recording)
+    clean_warehouse(spark, store.location, str(tmp_path / "clean"))
+    place = ("kieskring_id", "gemeente_id")
+    assert_same_rows(judged["vote"].drop(*place), repeated + keyless)
+    assert_same_rows(spark.table("vote").drop(*place), [*sound, repeated[0], repeated[-1]])
