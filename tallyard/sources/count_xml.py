@@ -3,9 +3,12 @@
 Within a station the `Selection` elements are flat: a party header, its candidates, the next
 header, and so on. Only their order ties a candidate to a party, so the lists are cut out of the
 array before it is exploded. Nothing here shuffles, and nothing leaves the JVM.
+
+A candidate travels as the text `position:votes`, in which an unreadable number is left out.
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +25,12 @@ DECLARED_ID_PATTERN = r'AuthorityIdentifier Id="(\d+)"'
 
 # An element's own text, which extra elements within it cut into parts.
 _TEXT = "_VALUE: array<string>"
-_HEADER = f"AffiliationIdentifier: struct<_Id: string, RegisteredName: struct<{_TEXT}>>"
+_HEADER = (
+    f"AffiliationIdentifier: struct<_Id: string, RegisteredName: struct<{_TEXT}>>, "
+    "FoldedHeader: string, FoldedRun: string"
+)
 _CANDIDATE = (
-    f"Candidate: struct<CandidateIdentifier: struct<_Id: string>>, ValidVotes: struct<{_TEXT}>, "
-    "_short_nr: string, _short_votes: string,"
+    f"Candidate: struct<CandidateIdentifier: struct<_Id: string>>, ValidVotes: struct<{_TEXT}>,"
 )
 _TOTALS = f"TotalVotes: struct<Selection: array<struct<{_CANDIDATE} {_HEADER}>>>,"
 
@@ -51,13 +56,21 @@ _ELEMENTS = list(dict.fromkeys(re.findall(r"\b[A-Z]\w+", _TOTALS + _FILE_SCHEMA)
 
 _DOCUMENTS_PER_GROUP = 256
 
-# Nearly all of a file is this one element, and from_xml's time goes by the number of elements.
-# Writing it as one element instead of four saves a quarter. Other spellings stay as they are.
-_USUAL_SELECTION = (
+# Nearly all of a file is these two selections, and from_xml's time goes by the number of elements.
+# So a header and the candidates after it are folded into one. Other spellings stay as they are.
+_USUAL_CANDIDATE = (
     r'<Selection>\s*+<Candidate>\s*+<CandidateIdentifier Id="(\d++)"/>\s*+</Candidate>\s*+'
     r"<ValidVotes>(\d++)</ValidVotes>\s*+</Selection>\s*+"
 )
-_SHORT_SELECTION = '<Selection short_nr="$1" short_votes="$2"/>'
+_USUAL_HEADER = (
+    r'<Selection>\s*+<AffiliationIdentifier Id="(\d++)">\s*+'
+    r"<RegisteredName>([^<]*+)</RegisteredName>\s*+</AffiliationIdentifier>\s*+"
+    r"<ValidVotes>(\d++)</ValidVotes>\s*+</Selection>"
+    r"(?:\s*+<Selection>(<FoldedRun>[^<]*+</FoldedRun>)</Selection>)?"
+)
+_FOLDED_LIST = "<Selection><FoldedHeader>$1:$3:$2</FoldedHeader>$4</Selection>"
+_RUN_START, _RUN_END = "<Selection><FoldedRun>", "</FoldedRun></Selection>"
+_FOLDED_NAMESAKE = r"</?(?:[^\s<>/:=]++:)?Folded"
 
 
 def is_count_file() -> Column:
@@ -126,7 +139,7 @@ def parse_documents(files: DataFrame, votes: bool = True, totals: bool = False)
         gemeente_id.alias("gemeente_id"),
         text_of(authority).alias("gemeente"),
         *sections,
-        F.size(candidate_selections(stations)).cast("bigint").alias("n_rows"),
+        _sum(F.flatten(stations["Selection"]), _n_candidates).alias("n_rows"),
         F.coalesce(*failures).alias("reason"),
     )
 
@@ -183,7 +196,7 @@ def votes_of(documents: DataFrame) -> DataFrame:
         "party_id",
         "party",
         _position(F.col("candidate")).alias("candidate_nr"),
-        _valid_votes(F.col("candidate")).alias("votes"),
+        _votes(F.col("candidate")).alias("votes"),
     )
 
 
@@ -199,7 +212,7 @@ def text_of(element: Column) -> Column:
 
 def is_header(selection: Column) -> Column:
     """Whether a selection opens a party's list."""
-    return selection["AffiliationIdentifier"].isNotNull()
+    return selection["FoldedHeader"].isNotNull() | selection["AffiliationIdentifier"].isNotNull()
 
 
 def party_lists(selections: Column) -> Column:
@@ -208,43 +221,78 @@ def party_lists(selections: Column) -> Column:
     A list has the header's place `selection_nr`, its `party_id`, `party` and `stated` subtotal,
     and the `candidates` up to the next header.
     """
-    places = F.array_compact(F.transform(selections, lambda s, i: F.when(is_header(s), i + 1)))
+    places = _places(F.transform(selections, is_header))
+    bounds = F.arrays_zip(
+        places.alias("start"),
+        F.slice(F.array_append(places, F.size(selections) + 1), 2, F.size(selections)).alias("end"),
+        _places(F.flatten(F.transform(selections, _unfolded_is_header))).alias("selection_nr"),
+    )
 
-    def one_list(place: Column, next_place: Column) -> Column:
-        header = F.element_at(selections, place)
-        end = F.coalesce(next_place - 1, F.size(selections))
+    def one_list(bound: Column) -> Column:
+        header = F.element_at(selections, bound["start"])
+        folded, in_full = F.split(header["FoldedHeader"], ":", 3), header["AffiliationIdentifier"]
+        name = F.coalesce(trimmed(F.get(folded, 2)), text_of(in_full["RegisteredName"]))
+        stated = F.coalesce(F.get(folded, 1), text_of(header["ValidVotes"]))
+        members = F.slice(selections, bound["start"], bound["end"] - bound["start"])
         return F.struct(
-            place.alias("selection_nr"),
-            read_integer(header["AffiliationIdentifier"]["_Id"]).alias("party_id"),
-            text_of(header["AffiliationIdentifier"]["RegisteredName"]).alias("party"),
-            _valid_votes(header).alias("stated"),
-            F.slice(selections, place + 1, end - place).alias("candidates"),
+            bound["selection_nr"].alias("selection_nr"),
+            read_integer(F.coalesce(F.get(folded, 0), in_full["_Id"])).alias("party_id"),
+            name.alias("party"),
+            read_integer(stated).alias("stated"),
+            _candidates(members).alias("candidates"),
         )
 
-    return F.zip_with(places, F.slice(places, 2, F.size(selections)), one_list)
+    return F.transform(bounds, one_list)
 
 
 def candidate_selections(stations: Column) -> Column:
-    """The candidate selections of all of a document's stations."""
-    return F.filter(F.flatten(stations["Selection"]), lambda selection: ~is_header(selection))
+    """The candidates of all of a document's stations."""
+    return _candidates(F.flatten(stations["Selection"]))
 
 
-def total_votes(selections: Column) -> Column:
-    """The sum of the selections' votes, where anything but an integer counts as zero."""
-    return F.aggregate(
-        selections,
-        F.lit(0).cast("bigint"),
-        lambda total, selection: total + F.coalesce(_valid_votes(selection), F.lit(0)),
-    )
+def total_votes(candidates: Column) -> Column:
+    """The sum of the candidates' votes, where anything but an integer counts as zero."""
+    return _sum(candidates, lambda candidate: F.coalesce(_votes(candidate), F.lit(0)))
+
+
+def _candidates(selections: Column) -> Column:
+    """The candidates in an array of selections, folded or not, in their order."""
+
+    def as_run(selection: Column) -> Column:
+        position = selection["Candidate"]["CandidateIdentifier"]["_Id"]
+        position, votes = map(read_integer, (position, text_of(selection["ValidVotes"])))
+        single = F.concat_ws("", position.cast("string"), F.lit(":"), votes.cast("string"))
+        return F.coalesce(selection["FoldedRun"], F.when(~is_header(selection), single))
+
+    runs = F.array_compact(F.transform(selections, as_run))
+    return F.flatten(F.transform(runs, lambda run: F.split(run, " ")))
+
+
+def _n_candidates(selection: Column) -> Column:
+    n_folded = F.array_size(F.split(selection["FoldedRun"], " "))
+    return F.coalesce(n_folded, (~is_header(selection)).cast("int"))
+
 
+def _unfolded_is_header(selection: Column) -> Column:
+    """`is_header` of each selection in the file that this one stands for."""
+    header = F.array_repeat(F.lit(True), is_header(selection).cast("int"))
+    return F.concat(header, F.array_repeat(F.lit(False), _n_candidates(selection)))
 
-def _position(selection: Column) -> Column:
-    in_full = selection["Candidate"]["CandidateIdentifier"]["_Id"]
-    return read_integer(F.coalesce(selection["_short_nr"], in_full))
 
+def _places(flags: Column) -> Column:
+    return F.array_compact(F.transform(flags, lambda flag, index: F.when(flag, index + 1)))
 
-def _valid_votes(selection: Column) -> Column:
-    return read_integer(F.coalesce(selection["_short_votes"], text_of(selection["ValidVotes"])))
+
+def _sum(items: Column, value: Callable[[Column], Column]) -> Column:
+    return F.aggregate(items, F.lit(0).cast("bigint"), lambda total, item: total + value(item))
+
+
+def _position(candidate: Column) -> Column:
+    return read_integer(F.substring_index(candidate, ":", 1))
+
+
+def _votes(candidate: Column) -> Column:
+    return read_integer(F.substring_index(candidate, ":", -1))
 
 
 def _stations_with_region(contest: Column) -> Column:
@@ -256,10 +304,33 @@ def _concatenated(arrays: Column) -> Column:
     return F.flatten(F.array_compact(arrays))
 
 
+def _runs_folded(text: Column) -> Column:
+    singles = F.regexp_replace(text, _USUAL_CANDIDATE, f"{_RUN_START}$1:$2{_RUN_END}")
+    return F.replace(singles, F.lit(_RUN_END + _RUN_START), F.lit(" "))
+
+
+def _with_folded_text(files: DataFrame) -> DataFrame:
+    """Add the plain `text` with its usual selections folded, and namesakes of those renamed.
+
+    Candidates are folded first, which leaves every later pass a fraction of the text. Only in a
+    file with CDATA or entities, where markup may be quoted, do they wait until the text is plain.
+    """
+    content, text = F.col("content"), F.col("text")
+    renamed = F.when(content.contains("Folded"), F.regexp_replace(content, _FOLDED_NAMESAKE, "$0_"))
+    must_wait = F.col("must_wait")
+    early = (
+        files.withColumn("must_wait", content.contains("[CDATA[") | content.contains("!ENTITY"))
+        .withColumn("text", renamed.otherwise(content))
+        .withColumn("text", F.when(must_wait, text).otherwise(_runs_folded(text)))
+    )
+    runs = F.when(must_wait, _runs_folded(text)).otherwise(text)
+    lists = F.regexp_replace(runs, _USUAL_HEADER, _FOLDED_LIST)
+    return with_plain_text(early, "text").withColumn("text", lists).drop("must_wait")
+
+
 def _plain_xml(files: DataFrame) -> DataFrame:
     """Add `xml`: the content inside one element, less what from_xml would misread."""
-    shortened = F.regexp_replace("text", _USUAL_SELECTION, _SHORT_SELECTION)
-    plain = with_plain_text(files).withColumn("text", shortened)
+    plain = _with_folded_text(files)
     named = with_exact_names(plain, _ELEMENTS, ("EML", "Count"), _EML_NAMESPACE)
     wrapped = F.concat(F.lit("<delivered-file>"), "text", F.lit("</delivered-file>"))
     return named.withColumn("xml", wrapped)

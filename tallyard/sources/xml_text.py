@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SECTION = (
-    r"(?s)<!\[CDATA\[(.*?)\]\]>|<!--(?:[^-]++|-(?!-))*+-->"
-    r"|<\?(?!(?i:xml)[\s?])[\w:.-]++(?:\s.*?)??\?>"
+    r"(?s)<(?=[!?])(?:!\[CDATA\[(.*?)\]\]>|!--(?:[^-]++|-(?!-))*+-->"
+    r"|\?(?!(?i:xml)[\s?])[\w:.-]++(?:\s.*?)??\?>)"
 )
 _QUOTED = """(?:"[^"]*+"|'[^']*+')"""
 _DOCTYPE = rf"""<!DOCTYPE(?:[^>\["']++|{_QUOTED})*+(?:\[(?:[^\]"']++|{_QUOTED})*+\]\s*+)?>"""
@@ -25,9 +25,9 @@ _ENTITY_DEPTH = 4
 _ENTITY_GROWTH, _ENTITY_ALLOWANCE = 10, 2**20
 
 
-def with_plain_text(files: DataFrame) -> DataFrame:
-    """Add `text`: the `content` without prolog, comments, instructions, CDATA and own entities."""
-    content, text = F.col("content"), F.col("text")
+def with_plain_text(files: DataFrame, source: str = "content") -> DataFrame:
+    """Add `text`: the `source` without prolog, comments, instructions, CDATA and own entities."""
+    content, text = F.col(source), F.col("text")
     has_sections = content.contains("<!") | (F.locate("<?", content, 3) > 0)
     resolved = F.when(has_sections, _sections_resolved(content))
     expanded = F.when(text.contains("<!ENTITY"), _entities_expanded(text))
@@ -61,7 +61,7 @@ def with_exact_names(
     has_prefixes = text.rlike(f":{known}")
     unprefixed = F.when(F.isnotnull("anchors"), F.regexp_replace(text, prefixed, "<$1"))
     others_renamed = F.regexp_replace(text, rf"(</?)(?!{known})([A-Za-z_])", "$1$2$2")
-    other_id = rf"(?:i[dD]|ID)(?<=\s..)(?=\s*=\s*{_QUOTED}[^<>]*>)"
+    other_id = rf"[iI][dD](?<!Id)(?<=\s..)(?=\s*=\s*{_QUOTED}[^<>]*>)"
     return (
         files.withColumn("anchors", F.when(has_prefixes, of_anchors))
         .withColumn("bindings", F.when(F.isnotnull("anchors"), F.array_distinct(bindings)))

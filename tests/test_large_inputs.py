@@ -6,9 +6,11 @@ from tallyard import schemas
 from tallyard.operators import tables as table_operators
 from tallyard.operators.tables import small_table
 from tallyard.plans.warehouse import clean_warehouse
+from tallyard.sources import count_xml
 from tallyard.sources.candidate_csv import lines_from_cells
 from tallyard.sources.store import TableStore
 from tallyard.warehouse import catalog, cleaning
+from tests.support import documents
 from tests.support.rows import assert_same_rows
 
 VOTE = (
@@ -90,3 +92,46 @@ def test_cleaning_shuffles_only_the_vote_rows_of_broken_lists(spark, tmp_path, m
     place = ("kieskring_id", "gemeente_id")
     assert_same_rows(judged["vote"].drop(*place), repeated + keyless)
     assert_same_rows(spark.table("vote").drop(*place), [*sound, repeated[0], repeated[-1]])
+
+
+def test_a_longer_list_gives_the_xml_parser_no_more_elements(spark):
+    lengths = {"short.eml.xml": 2, "long.eml.xml": 70_000}
+    texts = {path: documents.simple_count("0014", *range(n)) for path, n in lengths.items()}
+    files = documents.delivery(spark, texts)
+    assert len({row.xml.count("<") for row in count_xml._plain_xml(files).collect()}) == 1
+
+    votes = count_xml.votes_of(count_xml.sound_documents(files))
+    expected = [(path, i + 2, i + 1, i) for path, n in lengths.items() for i in range(n)]
+    assert_same_rows(votes.select("path", "selection_nr", "candidate_nr", "votes"), expected)
+
+
+def test_usual_and_other_selections_keep_their_order_and_places(spark):
+    namesake = "<FoldedRun>8:8</FoldedRun><FoldedHeader>8:8:X</FoldedHeader><Candidate>"
+    parts = [
+        documents.party_list(1, " A: &amp; $1 ", 5, 6),
+        documents.candidate("3 4:5", "x"),
+        documents.candidate("04", 2**31),
+        documents.party_list(2, "Leeg"),
+        documents.header(" 3", "Gamma"),
+        documents.candidate(1, 7).replace("<Candidate>", namesake),
+        documents.candidate(2, -1),
+        documents.party_list(4, "", 9),
+        documents.party_list(5, f"<![CDATA[{documents.candidate(1, 1)}]]>", 8),
+    ]
+    text = documents.document("0014", documents.station("a", "Hal", *parts))
+    files = documents.delivery(spark, {"a.eml.xml": text})
+    votes = count_xml.votes_of(count_xml.sound_documents(files))
+    assert_same_rows(
+        votes.select("selection_nr", "party_id", "party", "candidate_nr", "votes"),
+        [
+            (2, 1, "A: & $1", 1, 5),
+            (3, 1, "A: & $1", 2, 6),
+            (4, 1, "A: & $1", None, None),
+            (5, 1, "A: & $1", 4, None),
+            (8, 3, "Gamma", 1, 7),
+            (9, 3, "Gamma", 2, -1),
+            (11, 4, None, 1, 9),
+            (13, 5, documents.candidate(1, 1), 1, 8),
+        ],
+    )
+    assert count_xml.sound_documents(files, votes=False).first().n_rows == 8
