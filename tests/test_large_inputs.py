@@ -3,11 +3,13 @@
 import pytest
 
 from tallyard import schemas
+from tallyard.ingest.first_counts import stage_new_counts
 from tallyard.operators import tables as table_operators
 from tallyard.operators.tables import small_table
 from tallyard.plans.warehouse import clean_warehouse
 from tallyard.sources import count_xml
 from tallyard.sources.candidate_csv import lines_from_cells
+from tallyard.sources.staging import StagingArea
 from tallyard.sources.store import TableStore
 from tallyard.warehouse import catalog, cleaning
 from tests.support import documents
@@ -135,3 +137,27 @@ def test_usual_and_other_selections_keep_their_order_and_places(spark):
         ],
     )
     assert count_xml.sound_documents(files, votes=False).first().n_rows == 8
+
+
+@pytest.fixture
+def small_files(session) -> dict[str, str]:
+    """Ten count files for each core, in a session that makes a split of every file."""
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+    ids = range(max(40, 10 * session.sparkContext.defaultParallelism))
+    return {f"{number}.eml.xml": documents.simple_count(str(number), number) for number in ids}
+
+
+def test_small_shards_are_listed_and_read_in_few_tasks(session, small_files, tmp_path):
+    staging, context = StagingArea(session, str(tmp_path)), session.sparkContext
+    stage_new_counts(documents.delivery(session, small_files), staging)
+    context.setLocalProperty("spark.jobGroup.id", "small-shards")
+    try:
+        rows = staging.votes().select("gemeente_id", "votes").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(rows, [(str(number), number) for number in range(len(small_files))])
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small-shards"))
+    n_tasks = sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+    assert 0 < n_tasks <= len(small_files) / 2
