@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.operators.tables import small_table, spread
+from tallyard.operators.tables import gather, small_table, spread
 from tallyard.sources.filesystem import Folder
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,7 +22,7 @@ def read_folder(spark: SparkSession, folder: str, is_wanted: Column | None = Non
     is_wanted = F.lit(True) if is_wanted is None else is_wanted
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     is_visible = ~F.col("path").rlike("(^|/)[._]")
-    opened = as_text_files(scan, folder).where(is_wanted & is_visible)
+    opened = gather(as_text_files(scan, folder).where(is_wanted & is_visible))
     others = listed_paths(scan, folder).where(is_visible).join(opened, "path", "left_anti")
     files = spread(opened).unionByName(others, allowMissingColumns=True)
     if (hidden := read_hidden_files(spark, folder, is_wanted)) is not None:

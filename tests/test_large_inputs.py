@@ -9,6 +9,7 @@ from tallyard.operators.tables import small_table
 from tallyard.plans.warehouse import clean_warehouse
 from tallyard.sources import count_xml
 from tallyard.sources.candidate_csv import lines_from_cells
+from tallyard.sources.folders import read_folder
 from tallyard.sources.staging import StagingArea
 from tallyard.sources.store import TableStore
 from tallyard.warehouse import catalog, cleaning
@@ -161,3 +162,9 @@ def test_small_shards_are_listed_and_read_in_few_tasks(session, small_files, tmp
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small-shards"))
     n_tasks = sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
     assert 0 < n_tasks <= len(small_files) / 2
+
+
+def test_a_delivery_of_small_files_is_read_in_few_tasks(session, small_files, tmp_path):
+    files = read_folder(session, documents.write_files(tmp_path, small_files))
+    assert_same_rows(files.select("path", "content"), small_files.items())
+    assert files.rdd.getNumPartitions() <= len(small_files) / 2
