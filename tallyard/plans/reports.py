@@ -12,18 +12,20 @@ from tallyard.model.fitting import fit_model
 from tallyard.model.frame import Frame, flag_endorsed
 from tallyard.reports import standard
 from tallyard.sources.store import TableStore
-from tallyard.warehouse.catalog import MAIN_VIEW, open_warehouse, read_tables
+from tallyard.warehouse.catalog import MAIN_VIEW, TOTALS, open_warehouse, read_tables
+from tallyard.warehouse.main_view import main_for_sorting
 
 
 def write_reports(spark: SparkSession, warehouse: str, reports: str) -> TableStore:
     """Write the five standard reports, each in its own order, in place of earlier ones."""
-    tables = open_warehouse(spark, warehouse)
+    source, tables = TableStore(spark, warehouse), open_warehouse(spark, warehouse)
     vote, party = tables["vote"], tables["party"]
+    main = main_for_sorting(tables, source.read(TOTALS) if TOTALS in source else None)
     store = TableStore(spark, reports)
     store.commit(
         replace={
             "vote_preview": standard.preview(vote, party),
-            "analysis_extract": standard.extract(spark.table(MAIN_VIEW)),
+            "analysis_extract": standard.extract(main),
             "votes_per_position": standard.position_totals(vote, party),
             "position_profile": standard.position_chart(vote, party),
             "votes_per_party": standard.party_totals(vote, party),

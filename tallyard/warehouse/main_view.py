@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.text import read_integer
 from tallyard.jobs import side_by_side
-from tallyard.operators.joins import join_null_safe
-from tallyard.operators.tables import small_table
+from tallyard.operators.joins import broadcast_if_small, join_null_safe
+from tallyard.operators.folding import fold_rows, unfold_rows
+from tallyard.operators.tables import ROWS_PER_TASK, small_table, tasks_for
 from tallyard.scratch import materialize
 from tallyard.warehouse.tables import Tables
 
@@ -51,6 +52,9 @@ MUNICIPALITY_SALTS = 32
 _KEYS = ("bureau_id", "gemeente_id", *SLOT)
 _STATION_PARTY = ["bureau_id", "party_id"]
 
+# How many of the rows that fill a task are drawn when looking for a hot station.
+_PROBES_PER_TASK = 100
+
 
 def station_totals(counts: DataFrame) -> DataFrame:
     """`party_votes` and `bureau_votes` per station, party and municipality.
@@ -79,15 +83,27 @@ def main_view(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
     municipality reaches both. They are shuffled at most once, by station, and never by
     municipality, which every vote row must have.
     """
-    vote = tables["vote"]
-    stations = station_lookup(tables, station_totals(vote) if totals is None else totals)
-    stations = stations.withColumnsRenamed({key: f"own_{key}" for key in vote.columns})
-    is_own = "bureau_id <=> own_bureau_id AND party_id <=> own_party_id"
-    rows = vote.join(stations, F.expr(f"{is_own} AND gemeente_id = own_gemeente_id"), "left")
-    rows = rows.withColumn("region", read_integer("kieskring_id"))
+    rows = _by_station(tables["vote"], tables, totals)
     return _by_slot(rows, *_slot_lookups(tables)).select(*MAIN_COLUMNS)
 
 
+def main_for_sorting(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
+    """The rows of `main`, laid out for a sort that starts with station and party, nulls last.
+
+    A party's list at a station is joined and moved to its range as one row. Its positions get
+    their names only there, so the sort has no wide rows to shuffle. A list that is too long for
+    one task must be split by position, which the sort does by itself on the plain view.
+    """
+    vote = tables["vote"]
+    if _has_hot_list(vote):
+        return main_view(tables, totals)
+    lists = _by_station(fold_rows(vote, ["candidate_nr", "votes"]), tables, totals)
+    order = [F.asc_nulls_last(key) for key in _STATION_PARTY]
+    lists = lists.repartitionByRange(tasks_for(vote), *order).sortWithinPartitions(*order)
+    lookups = [broadcast_if_small(materialize(one, "names")) for one in _slot_lookups(tables)]
+    return _by_slot(unfold_rows(lists), *lookups).select(*MAIN_COLUMNS)
+
+
 def peek(tables: Tables, totals: DataFrame, n_rows: int) -> DataFrame:
     """Any `n_rows` rows of `main`, for which only their own stations are looked up."""
     vote = tables["vote"]
@@ -162,6 +178,21 @@ def _totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.withColumn("bureau_votes", of_station)
 
 
+def _has_hot_list(vote: DataFrame) -> bool:
+    """Whether one station and party, such as the missing ids, seems to have a task's rows."""
+    probes = vote.select(*_STATION_PARTY).sample(_PROBES_PER_TASK / ROWS_PER_TASK, seed=0)
+    sizes = probes.groupBy(*_STATION_PARTY).count()
+    return not sizes.where(F.col("count") > _PROBES_PER_TASK).isEmpty()
+
+
+def _by_station(rows: DataFrame, tables: Tables, totals: DataFrame | None) -> DataFrame:
+    stations = station_lookup(tables, station_totals(tables["vote"]) if totals is None else totals)
+    stations = stations.withColumnsRenamed({key: f"own_{key}" for key in rows.columns})
+    is_own = "bureau_id <=> own_bureau_id AND party_id <=> own_party_id"
+    rows = rows.join(stations, F.expr(f"{is_own} AND gemeente_id = own_gemeente_id"), "left")
+    return rows.withColumn("region", read_integer("kieskring_id"))
+
+
 def _with_places(stations: DataFrame, tables: Tables) -> DataFrame:
     places = tables["bureau"].join(tables["postcode"], "postcode", "left")
     return stations.join(places.withColumnRenamed("id", "bureau_id"), "bureau_id", "left")

@@ -1,5 +1,7 @@
 """Steps whose cost must stay low on large inputs. The counts are made up for the tests."""
 
+import re
+
 import pytest
 
 from tallyard import schemas
@@ -7,14 +9,15 @@ from tallyard.ingest.first_counts import stage_new_counts
 from tallyard.operators import tables as table_operators
 from tallyard.operators.tables import small_table
 from tallyard.plans.warehouse import clean_warehouse
+from tallyard.reports import standard
 from tallyard.sources import count_xml
 from tallyard.sources.candidate_csv import lines_from_cells
 from tallyard.sources.folders import read_folder
 from tallyard.sources.staging import StagingArea
 from tallyard.sources.store import TableStore
-from tallyard.warehouse import catalog, cleaning
+from tallyard.warehouse import catalog, cleaning, main_view
 from tests.support import documents
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, nulls_last, rows_of
 
 VOTE = (
     "kieskring_id string, gemeente_id string, bureau_id string, "
@@ -168,3 +171,28 @@ def test_a_delivery_of_small_files_is_read_in_few_tasks(session, small_files, tm
     files = read_folder(session, documents.write_files(tmp_path, small_files))
     assert_same_rows(files.select("path", "content"), small_files.items())
     assert files.rdd.getNumPartitions() <= len(small_files) / 2
+
+
+def columns_sent_to_ranges(plan: str) -> str:
+    (columns,) = re.findall(r"Exchange\nInput .*: (.*)\nArguments: rangepartitioning", plan)
+    return columns
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_the_extract_is_sorted_by_list_unless_one_is_too_long(
+    session, tmp_path, plan_of, monkeypatch, is_hot
+):
+    keys = [(b, p, n) for b in ("b", None, "a", "B") for p in (2, None, 1) for n in (3, None, 1)]
+    keys += [("a", 2, position) for position in range(150, 3, -1)]
+    ranks = {key: rank for rank, key in enumerate(sorted(keys, key=nulls_last))}
+    store = stored_warehouse(session, tmp_path, [(*key, ranks[key]) for key in keys + keys[:4]])
+    tables = catalog.open_warehouse(session, store.location)
+    if is_hot:
+        monkeypatch.setattr(main_view, "ROWS_PER_TASK", 100)
+
+    extract = standard.extract(main_view.main_for_sorting(tables, store.read(catalog.TOTALS)))
+    assert ("candidate_nr" in columns_sent_to_ranges(plan_of(extract, "formatted"))) == is_hot
+    found = extract.toArrow()
+    assert_same_rows(found, session.table("main").select(*standard.EXTRACT_COLUMNS))
+    ranked = rows_of(found.select(["votes"]))
+    assert ranked == sorted(ranked)
