@@ -15,7 +15,7 @@ from tallyard.sources.candidate_csv import lines_from_cells
 from tallyard.sources.folders import read_folder
 from tallyard.sources.staging import StagingArea
 from tallyard.sources.store import TableStore
-from tallyard.warehouse import catalog, cleaning, main_view
+from tallyard.warehouse import catalog, cleaning, loading, main_view
 from tests.support import documents
 from tests.support.rows import assert_same_rows, nulls_last, rows_of
 
@@ -196,3 +196,26 @@ def test_the_extract_is_sorted_by_list_unless_one_is_too_long(
     assert_same_rows(found, session.table("main").select(*standard.EXTRACT_COLUMNS))
     ranked = rows_of(found.select(["votes"]))
     assert ranked == sorted(ranked)
+
+
+def test_a_merge_totals_only_the_stations_that_it_adds_to(spark, tmp_path, monkeypatch):
+    staging = StagingArea(spark, str(tmp_path / "staging"), packed=True)
+    store, totalled = TableStore(spark, str(tmp_path / "warehouse")), []
+
+    def stage(gemeente_id: str, party_id: int, *bureau_ids: str) -> None:
+        counts = documents.party_list(party_id, "Alfa", 3, party_id)
+        stations = [documents.station(bureau_id, "Hal", counts) for bureau_id in bureau_ids]
+        text = documents.document(gemeente_id, *stations)
+        stage_new_counts(documents.delivery(spark, {f"{gemeente_id}.eml.xml": text}), staging)
+
+    def recording(counts):
+        totalled.extend(rows_of(counts.select("bureau_id").distinct()))
+        return main_view.station_totals(counts)
+
+    stage("0001", 1, "old", "shared", "")
+    loading.load_tables(staging, store)
+    stage("0002", 2, "new", "shared", "")
+    monkeypatch.setattr(loading, "station_totals", recording)
+    loading.merge_counts(staging, store)
+    assert_same_rows(totalled, [("new",), ("shared",), (None,)])
+    assert_same_rows(store.read(catalog.TOTALS), main_view.station_totals(store.read("vote")))
