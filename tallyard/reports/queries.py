@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.reports import parties, people, standard
 from tallyard.sources.dataset import staged_votes
 from tallyard.warehouse import catalog, tables
-from tallyard.warehouse.main_view import main_view
+from tallyard.warehouse.main_view import main_for_sorting
 from tallyard.warehouse.queries import derived_candidates, summarised_tables
 
 
@@ -16,7 +16,7 @@ def vote_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen analysis columns of `main`, sorted by station, party and position."""
-    return standard.extract(main_view(*summarised_tables(spark, data_dir)))
+    return standard.extract(main_for_sorting(*summarised_tables(spark, data_dir)))
 
 
 def votes_per_position(spark: SparkSession, data_dir: str) -> DataFrame:

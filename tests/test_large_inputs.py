@@ -10,6 +10,7 @@ from tallyard.operators import tables as table_operators
 from tallyard.operators.tables import small_table
 from tallyard.plans.warehouse import clean_warehouse
 from tallyard.reports import standard
+from tallyard.reports.queries import analysis_extract
 from tallyard.sources import count_xml
 from tallyard.sources.candidate_csv import lines_from_cells
 from tallyard.sources.folders import read_folder
@@ -219,3 +220,18 @@ def test_a_merge_totals_only_the_stations_that_it_adds_to(spark, tmp_path, monke
     loading.merge_counts(staging, store)
     assert_same_rows(totalled, [("new",), ("shared",), (None,)])
     assert_same_rows(store.read(catalog.TOTALS), main_view.station_totals(store.read("vote")))
+
+
+def test_the_extract_of_input_tables_shuffles_no_candidate_names(session, tmp_path, plan_of):
+    staged = [("0014", "Stad", "1", "Noord", "a", "Hal", 1, "Alfa", nr, 5) for nr in (2, 1)]
+    people = [("alle", "Alfa", "1", "Anna", None, "Bos", "v", "NL")]
+    for name, rows, schema in [
+        ("staged_votes", staged, schemas.STAGED_VOTES),
+        ("candidate_lists", people, schemas.CANDIDATE_LISTS),
+        ("postcode_shapes", [], schemas.POSTCODE_SHAPES),
+    ]:
+        small_table(session, rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    extract = analysis_extract(session, str(tmp_path))
+    assert "last_name" not in columns_sent_to_ranges(plan_of(extract, "formatted"))
+    found = extract.toArrow().select(["candidate_nr", "last_name", "party_votes"])
+    assert rows_of(found) == [(1, "Bos", 10), (2, None, 10)]
