@@ -3,6 +3,7 @@
 import html
 import re
 import time
+from pathlib import Path
 
 import pytest
 
@@ -179,3 +180,19 @@ def test_query_on_the_corpus(spark):
         text = "\n".join(filter(None, (" ".join(html.unescape(one).split()) for one in blocks)))
         expected.add((page_id, url, text, len(text)))
     assert set(map(tuple, queries.page_main_texts(spark, corpus_dir()).collect())) == expected
+
+
+def test_the_shuffles_of_the_counts_are_freed_before_the_pages_are_shuffled(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = list(map(Path, disk.localDirsString()))
+
+    def shuffles() -> set[str]:
+        files = (file for folder in folders for file in folder.glob("*/shuffle_*.data"))
+        return {file.name.split("_")[1] for file in files}
+
+    pages = [(n, f"https://gazette.example/{n}", unmarked_page(n)) for n in range(12)]
+    earlier = shuffles()
+    texts = extract_main_text(small_table(spark, pages, SCHEMA))
+    # Only the two small shuffles that size the hosts may be left.
+    assert len(shuffles() - earlier) <= 2
+    assert texts.count() == len(pages)
