@@ -1,9 +1,10 @@
 """A page's tree of block elements and its blocks of text, read in one linear pass."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import zip_longest
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -17,7 +18,6 @@ _BLOCKS = PROSE | set(
 )
 _VOID = set("area base br col embed hr img input link meta source track wbr html head body".split())
 _UNSEEN = set("svg template noscript iframe object canvas audio video select button label".split())
-_RAW_ENDS = {tag: re.compile(rf"(?i)</{tag}\b|\Z") for tag in "script style title textarea".split()}
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 _ENDED_BY |= dict.fromkeys(HEADINGS, PROSE) | {"p": _BLOCKS}
@@ -31,14 +31,22 @@ _FURNITURE_WORDS = set(
     sidebar social sponsor sponsored subscribe widget""".split()
 )
 
+_IN_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
+# The start tag of an element that holds no markup, and all up to its end tag.
+_RAW_START = r"(?ai:{0})(?![^\s/>])" + _IN_TAG + ">?"
+_RAW_TEXT = r"(?:[^<]++|<(?!/(?i:{0})\b))*+"
+_SKIPPED = "|".join((_RAW_START + _RAW_TEXT).format(tag) for tag in ("script", "style", "textarea"))
+# The groups are a title's text, and any other tag's slash, name and attributes.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
-    | <(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>])*+)>?""",
+    rf"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
+    | (?=[sStT]) (?: {_SKIPPED} | {_RAW_START.format("title")} ({_RAW_TEXT.format("title")}) )
+    | (/?)([A-Za-z][^\s/>]*+)({_IN_TAG})>? )""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#0*+([0-9]{1,8})?[0-9]*+(?<=[0-9]{9})")
+_NO_ATTRIBUTES: tuple[frozenset[str], bool] = frozenset(), False
 
 
 class Node:
@@ -48,6 +56,8 @@ class Node:
     nearest article element and `box` the nearest that is no prose.
     """
 
+    __slots__ = "tag names parent is_furniture label article box children by_label n_blocks".split()
+
     def __init__(
         self,
         tag: str,
@@ -93,13 +103,6 @@ class Block(NamedTuple):
     link_share: float
 
 
-class _Open(NamedTuple):
-    tag: str
-    block_tag: str
-    node: Node
-    is_unseen: bool
-
-
 class Page:
     """Any text read as HTML. Unclosed elements end about where a browser would end them."""
 
@@ -107,71 +110,72 @@ class Page:
         self.root = Node("body")
         self.title = ""
         self.blocks: list[Block] = []
-        self._stack = [_Open("body", "body", self.root, False)]
-        self._n_open: Counter[str] = Counter()
+        self._node, self._is_unseen = self.root, False
+        # Each open element's tag, with the node and the visibility that return at its end.
+        self._stack: list[tuple[str, Node, bool]] = []
+        self._n_open: defaultdict[str, int] = defaultdict(int)
         self._run: list[str] = []
         self._linked = 0
 
-        position = 0
-        while markup := _MARKUP.search(html, position):
-            self._add_text(html[position : markup.start()])
-            position, tag = markup.end(), (markup[2] or "").lower()
-            if tag in _VOID or not tag:
+        pieces = [iter(_MARKUP.split(html))] * (1 + _MARKUP.groups)
+        for text, title, slash, tag, attribute_text in zip_longest(*pieces):
+            if text and not self._is_unseen:
+                self._add_text(text)
+            if not tag:
+                if title and not self.title:
+                    self.title = _single_spaced(_decoded(title))
+            elif (tag := tag.lower()) in _VOID:
                 if tag in ("br", "hr"):
                     self._end_block()
-            elif markup[1]:
+            elif slash:
                 self._close(tag)
-            elif tag in _RAW_ENDS:
-                start, position = position, _RAW_ENDS[tag].search(html, position).start()
-                if tag == "title" and not self.title:
-                    self.title = " ".join(_decoded(html[start:position]).split())
             else:
-                self._open(tag, markup[3])
-        self._add_text(html[position:])
+                self._open(tag, attribute_text)
         self._end_block()
 
     def _open(self, tag: str, attribute_text: str) -> None:
-        while tag in _ENDED_BY.get(self._stack[-1].block_tag, ()):
-            self._close(self._stack[-1].block_tag)
+        is_block = tag in _BLOCKS
+        while is_block and tag in _ENDED_BY.get(self._node.tag, ()):
+            self._close(self._node.tag)
         if tag == "a":
             self._close(tag)
-        names, is_hidden = _read_attributes(attribute_text)
+        names, is_hidden = _read_attributes(attribute_text) if attribute_text else _NO_ATTRIBUTES
         is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
-        _, block_tag, node, is_unseen = self._stack[-1]
-        if tag in _BLOCKS:
-            self._end_block()
-            block_tag, node = tag, self._child(node, tag, names, is_furniture)
+        parent = self._node
+        if is_block:
+            if self._run:
+                self._end_block()
+            alike = tag in PROSE and parent.by_label.get((tag, names))
+            self._node = alike[0] if alike else Node(tag, names, parent, is_furniture)
         elif tag != "a" and attribute_text.endswith("/"):
             return
         else:
             is_hidden |= is_furniture or tag in _UNSEEN
-        self._stack.append(_Open(tag, block_tag, node, is_unseen or is_hidden))
+        self._stack.append((tag, parent, self._is_unseen))
+        self._is_unseen = self._is_unseen or is_hidden
         self._n_open[tag] += 1
 
-    def _child(self, parent: Node, tag: str, names: frozenset[str], is_furniture: bool) -> Node:
-        if tag in PROSE and (tag, names) in parent.by_label:
-            return parent.by_label[tag, names][0]
-        return Node(tag, names, parent, is_furniture)
-
     def _close(self, tag: str) -> None:
-        remaining = self._n_open[tag] - 1
-        while 0 <= remaining < self._n_open[tag]:
-            if self._stack[-1].tag in _BLOCKS:
+        while self._n_open[tag]:
+            closed, outer, self._is_unseen = self._stack.pop()
+            self._n_open[closed] -= 1
+            if self._run and outer is not self._node:
                 self._end_block()
-            self._n_open[self._stack.pop().tag] -= 1
+            self._node = outer
+            if closed == tag:
+                break
 
     def _add_text(self, text: str) -> None:
-        if text and not self._stack[-1].is_unseen:
-            self._run.append(_decoded(text))
-            if self._n_open["a"]:
-                self._linked += len(" ".join(self._run[-1].split()))
+        text = _decoded(text)
+        self._run.append(text)
+        if self._n_open["a"]:
+            self._linked += len(_single_spaced(text))
 
     def _end_block(self) -> None:
-        if self._run:
-            if text := " ".join("".join(self._run).split()):
-                self.blocks.append(Block(self._stack[-1].node, text, self._linked / len(text)))
-                self._stack[-1].node.n_blocks += 1
-            self._run, self._linked = [], 0
+        if text := _single_spaced("".join(self._run)):
+            self.blocks.append(Block(self._node, text, self._linked / len(text)))
+            self._node.n_blocks += 1
+        self._run, self._linked = [], 0
 
 
 def _read_attributes(text: str) -> tuple[frozenset[str], bool]:
@@ -186,6 +190,12 @@ def _read_attributes(text: str) -> tuple[frozenset[str], bool]:
     return frozenset(words), is_hidden
 
 
+def _single_spaced(text: str) -> str:
+    # The space is the only printable white space, so most texts need not be split into words.
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _decoded(text: str) -> str:
     if "&" not in text:
         return text

@@ -6,25 +6,19 @@ are near copies then count as one, so that what only they repeat is not taken fo
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyard.llm.arrays import scramble
 from tallyard.llm.components import connected_components
 from tallyard.llm.dom import Page
-from tallyard.llm.grams import hashed_grams
+from tallyard.llm.minhash import minhash_bands
 from tallyard.llm.skew import lookup_join, with_group_totals
 from tallyard.llm.wrapper import RECURRING_SHARE, Constants, Wrapper, constant_texts, slot_texts
 from tallyard.scratch import materialize
 
-# Articles are near copies if they agree in all MinHashes of one band.
-_BANDS = 24
-_HASHES_PER_BAND = 3
-_SHINGLES_AT_ONCE = 4096
 _ROWS_AT_ONCE = 128
 
 _TEXTS = "texts array<struct<text long, size int>>"
@@ -41,7 +35,7 @@ def host_constants(pages: DataFrame) -> DataFrame:
     by_page = materialize(_constants(read, read.groupBy("host").count(), "by_page"), "by-page")
 
     located = lookup_join(pages, by_page, ["host"], "html").where("by_page IS NOT NULL")
-    stories = _map_rows(located, _read_story, f"host long, {_SLOTS}, bands array<long>")
+    stories = _map_rows(located, _read_stories, f"host long, {_SLOTS}, bands array<long>")
     stories = stories.withColumn("node", F.xxhash64("host", "slots", "bands"))
     stories = materialize(stories.dropDuplicates(["node"]), "stories")
     bands = stories.select("node", F.explode("bands").alias("band"))
@@ -78,40 +72,33 @@ def _constants(pages: DataFrame, totals: DataFrame, name: str) -> DataFrame:
     return judged.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias(name))
 
 
-def _read_slots(host: int, html: str) -> tuple:
-    return host, slot_texts(Page(html))
+def _read_slots(pages: pa.RecordBatch) -> list:
+    return [pages["host"], [slot_texts(Page(html.as_py())) for html in pages["html"]]]
 
 
-def _judge(host: int, **tally) -> tuple:
-    return host, constant_texts(**tally)
+def _judge(tallies: pa.RecordBatch) -> list:
+    slots = tallies.drop_columns("host").to_pylist()
+    return [tallies["host"], [constant_texts(**tally) for tally in slots]]
 
 
-def _read_story(host: int, html: str, by_page: list[int]) -> tuple:
-    page = Page(html)
-    story = Wrapper([page], Constants(set(by_page), set())).story(page)
-    return host, slot_texts(page), _bands(" ".join(block.text for block in story), host)
+def _read_stories(pages: pa.RecordBatch) -> list:
+    slots, stories = [], []
+    for html, by_page in zip(pages["html"], pages["by_page"]):
+        page = Page(html.as_py())
+        wrapper = Wrapper([page], Constants(set(by_page.values.to_numpy().tolist()), set()))
+        slots.append(wrapper.slot_texts(page))
+        stories.append(" ".join(block.text for block in wrapper.story(page)))
+    bands = minhash_bands(pa.array(stories, pa.large_string()), pages["host"].to_numpy())
+    return [pages["host"], slots, bands]
 
 
-def _bands(text: str, host: int) -> list[int]:
-    """MinHash bands of a text's word pairs and triples, which match only within a host."""
-    _, pairs, triples, *_ = (hashes for _, hashes in hashed_grams(pa.array([text])))
-    shingles = np.concatenate([pairs, triples]).view(np.uint64)
-    if not len(shingles):
-        return []
-    seeds = scramble(np.arange(_BANDS * _HASHES_PER_BAND, dtype=np.uint64))[:, None]
-    parts = np.split(shingles, range(_SHINGLES_AT_ONCE, len(shingles), _SHINGLES_AT_ONCE))
-    least = np.min([scramble(part ^ seeds).min(axis=1) for part in parts], axis=0)
-    return (scramble(least).reshape(_BANDS, -1).sum(axis=1).view(np.int64) ^ host).tolist()
-
-
-def _map_rows(rows: DataFrame, compute: Callable[..., tuple], schema: str) -> DataFrame:
-    """One row of `schema` for each row, whose columns `compute` takes by name."""
+def _map_rows(rows: DataFrame, compute: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
+    """One row of `schema` for each row. `compute` gives the columns for a few rows at a time."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                found = [compute(**row) for row in batch[start : start + _ROWS_AT_ONCE].to_pylist()]
-                yield pa.record_batch(list(zip(*found)), schema=fields)
+                yield pa.record_batch(compute(batch[start : start + _ROWS_AT_ONCE]), schema=fields)
 
     return rows.mapInArrow(over_batches, schema)

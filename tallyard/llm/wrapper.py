@@ -9,7 +9,8 @@ Texts are counted by the path to their slot, which is the same in every wrapper
 """
 
 from collections import Counter, defaultdict, deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -40,6 +41,9 @@ _MATCHED_CHILDREN = 40
 _MATCHED_NODES = 1000
 
 Alignment = list[tuple[Node, Node, "Alignment"]]
+SlotTexts = list[tuple[int, bool, list[tuple[int, int]]]]
+# Blocks, each with the hashes of a path to it and of its text.
+_Hashed = list[tuple[Block, int, int]]
 
 
 def simple_tree_matching(first: Node, second: Node) -> tuple[int, Alignment]:
@@ -54,7 +58,7 @@ def simple_tree_matching(first: Node, second: Node) -> tuple[int, Alignment]:
         above, best = best, [(0, [])]
         for column, right in enumerate(second.children):
             weight, below = simple_tree_matching(left, right)
-            skipping = max(above[column + 1], best[column], key=lambda option: option[0])
+            skipping = best[column] if best[column][0] > above[column + 1][0] else above[column + 1]
             total, pairs = above[column]
             is_better = total + weight > skipping[0]
             best.append((total + weight, [*pairs, (left, right, below)]) if is_better else skipping)
@@ -72,36 +76,27 @@ class Wrapper:
     """The template of some pages. Pages with the same text count as one.
 
     `constants` are those of the whole host. Without them, these pages alone are counted, and near
-    copies among them are not recognised.
+    copies among them are not recognised. Trees are aligned and slots weighed when first needed.
     """
 
     def __init__(self, pages: list[Page], constants: Constants | None = None):
-        self._slot: dict[Node, Node] = {}
+        self._pages = pages
         self._blocks = {page: _outside_furniture(page) for page in pages}
-        template = Node("body")
-        for page in pages:
-            self._graft(template, page.root)
+        self._weighed: tuple[dict[Node, float], set[Node]] | None = None
 
-        by_text = {tuple(block.text for block in self._blocks[page]): page for page in pages}
-        self._distinct = list(by_text.values())
         by_page, by_article = constants or _count_constants(self._distinct)
-        keys = [
-            (block, slot ^ _hash(block.text))
-            for page, blocks in self._blocks.items()
-            for block, slot in (_with_paths(page, blocks) if by_page or by_article else ())
-        ]
-        self._constants = {block for block, key in keys if key in by_page}
-        self._weigh_all()
-        if keys:
-            # Within an article, only what other articles repeat too is template.
-            self._constants -= {block for page in pages for block in self.story(page)}
-            self._constants |= {block for block, key in keys if key in by_article}
-            self._weigh_all()
+        self._constants = self._blocks_with(by_page)
+        # Within an article, only what other articles repeat too is template.
+        in_stories = (block for page in pages if self._constants for block in self.story(page))
+        settled = self._constants.difference(in_stories) | self._blocks_with(by_article)
+        if settled != self._constants:
+            self._constants, self._weighed = settled, None
 
     def article(self, page: Page) -> str:
         """The blocks of one of the pages that belong to its article, a line each."""
         core, headline = self._core(page), self._headline(page)
-        nothing_varies = self._slot[_region(core)] not in self._varying_slots
+        _, varying_slots = self._weigh_all()
+        nothing_varies = self._slot[_region(core)] not in varying_slots
         return "\n".join(
             one.text
             for one in self._region_blocks(page, core, headline)
@@ -116,6 +111,28 @@ class Wrapper:
         core = next(filter(None, marked), None) or self._core(page)
         return self._region_blocks(page, core, headline)
 
+    def slot_texts(self, page: Page) -> SlotTexts:
+        """The `slot_texts` of one of the pages, without sifting and hashing its blocks again."""
+        return _by_slot(self._hashed[page])
+
+    @cached_property
+    def _hashed(self) -> dict[Page, _Hashed]:
+        return {page: _with_hashes(page, blocks) for page, blocks in self._blocks.items()}
+
+    @cached_property
+    def _distinct(self) -> list[Page]:
+        by_text = {tuple(block.text for block in self._blocks[page]): page for page in self._pages}
+        return list(by_text.values())
+
+    @cached_property
+    def _slot(self) -> dict[Node, Node]:
+        template = Node("body")
+        return dict(pair for page in self._pages for pair in self._graft(template, page.root))
+
+    def _blocks_with(self, keys: set[int]) -> set[Block]:
+        pages = self._hashed.values() if keys else ()
+        return {block for hashed in pages for block, slot, text in hashed if slot ^ text in keys}
+
     def _region_blocks(self, page: Page, core: Node, headline: Block | None) -> list[Block]:
         inside, appendages = set(_region(core).subtree()), self._appendages(page, core)
         blocks = [one for one in self._blocks[page] if one is headline or one.node in inside]
@@ -123,18 +140,23 @@ class Wrapper:
             blocks.pop()
         return blocks
 
-    def _graft(self, template: Node, root: Node) -> None:
-        """Give every node of a page its slot, adding those that the template lacks."""
+    @staticmethod
+    def _graft(template: Node, root: Node) -> Iterator[tuple[Node, Node]]:
+        """Every node of a page with its slot, adding those that the template lacks."""
         large = _large_subtrees(root)
         waiting: list[tuple[Node, Node, Alignment | None]] = [(template, root, None)]
         while waiting:
             slot, node, alignment = waiting.pop()
-            self._slot[node] = slot
+            yield node, slot
+            if not node.children:
+                continue
             if node in large:
                 alignment = [(*pair, None) for pair in _pair_by_label(slot, node)]
             elif alignment is None:
                 alignment = simple_tree_matching(slot, node)[1]
             waiting += alignment
+            if len(alignment) == len(node.children):
+                continue
 
             partners = {child: partner for partner, child, _ in alignment}
             runs = {None: [], **{known: [known] for known in slot.children}}
@@ -158,21 +180,23 @@ class Wrapper:
                 return block
         return next((one for one in headings if one.node.tag == "h1" and self._varies(one)), None)
 
-    def _weigh_all(self) -> None:
-        self._weights: Counter[Node] = Counter()
-        self._varying_slots: set[Node] = set()
-        for page in self._distinct:
-            self._weigh(page)
+    def _weigh_all(self) -> tuple[dict[Node, float], set[Node]]:
+        """The weight of each slot, and the slots that hold varying text."""
+        if self._weighed is None:
+            self._weighed = defaultdict(float), set()
+            for page in self._distinct:
+                self._weigh(page, *self._weighed)
+        return self._weighed
 
-    def _weigh(self, page: Page) -> None:
+    def _weigh(self, page: Page, slot_weights: dict[Node, float], varying_slots: set[Node]) -> None:
         """Credit each container's slot with the prose that lies directly in it."""
-        weights: Counter[Node] = Counter()
+        weights: dict[Node, float] = defaultdict(float)
         headline, is_after_headline, opening = self._headline(page), False, None
         for block in self._blocks[page]:
             weight, container = len(block.text) * (1 - block.link_share), _container(block.node)
             in_article = block.node.article is not None
             if self._varies(block):
-                _add_lineage(self._varying_slots, self._slot[block.node])
+                _add_lineage(varying_slots, self._slot[block.node])
                 weights[container] += weight * (_ARTICLE_BONUS if in_article else 1)
                 if is_after_headline and opening is None and container is not block.node:
                     opening = container
@@ -181,11 +205,12 @@ class Wrapper:
             is_after_headline |= block is headline
         for container, weight in weights.items():
             bonus = _HEADLINE_BONUS if container is opening else 1
-            self._weights[self._slot[container]] += weight * bonus
+            slot_weights[self._slot[container]] += weight * bonus
 
     def _core(self, page: Page) -> Node:
         """The page's node in the heaviest slot."""
-        return max(page.root.subtree(), key=lambda node: self._weights[self._slot[node]])
+        weights, _ = self._weigh_all()
+        return max(page.root.subtree(), key=lambda node: weights[self._slot[node]])
 
     def _appendages(self, page: Page, core: Node) -> set[Node]:
         """The nodes that lie in one of a list of boxes unlike the core, as comments do."""
@@ -201,12 +226,9 @@ class Wrapper:
         return found
 
 
-def slot_texts(page: Page) -> list[tuple[int, bool, list[tuple[int, int]]]]:
+def slot_texts(page: Page) -> SlotTexts:
     """Each slot path that a page fills, whether it is prose, and its texts' hashes and sizes."""
-    texts = defaultdict(set)
-    for block, slot in _with_paths(page, _outside_furniture(page)):
-        texts[slot, block.node.tag in PROSE].add((_hash(block.text), len(block.text)))
-    return [(*slot, sorted(found)) for slot, found in texts.items()]
+    return _by_slot(_with_hashes(page, _outside_furniture(page)))
 
 
 def constant_texts(
@@ -247,17 +269,33 @@ def _count_constants(pages: list[Page]) -> Constants:
     return Constants(keys, keys)
 
 
-def _with_paths(page: Page, blocks: list[Block]) -> list[tuple[Block, int]]:
+def _by_slot(hashed: _Hashed) -> SlotTexts:
+    texts = defaultdict(set)
+    for block, slot, text in hashed:
+        texts[slot, block.node.tag in PROSE].add((text, len(block.text)))
+    return [(*slot, sorted(found)) for slot, found in texts.items()]
+
+
+def _with_hashes(page: Page, blocks: list[Block]) -> _Hashed:
     """Each block with the hash of its path of tags, and again with that of tags and names.
 
     The first holds where class names change from page to page; the second tells boxes apart.
     """
-    paths = {page.root: (0, 0)}
-    for node in page.root.subtree()[1:]:
-        plain, named = paths[node.parent]
-        label = " ".join([node.tag, *sorted(node.names)])
-        paths[node] = _hash(node.tag, plain), _hash(label, named)
-    return [(block, path) for block in blocks for path in dict.fromkeys(paths[block.node])]
+    paths, hashed = {page.root: (0, 0)}, []
+    for block in blocks:
+        node, unknown = block.node, []
+        while node not in paths:
+            unknown.append(node)
+            node = node.parent
+        plain, named = paths[node]
+        for node in reversed(unknown):
+            label = " ".join([node.tag, *sorted(node.names)])
+            paths[node] = plain, named = _hash(node.tag, plain), _hash(label, named)
+        text = _hash(block.text)
+        hashed.append((block, plain, text))
+        if named != plain:
+            hashed.append((block, named, text))
+    return hashed
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -271,7 +309,7 @@ def _region(core: Node) -> Node:
 
 def _large_subtrees(root: Node) -> set[Node]:
     """The nodes with too much below them for tree matching."""
-    n_below, depth, large = Counter(), Counter(), set()
+    n_below, depth, large = defaultdict(int), defaultdict(int), set()
     for node in reversed(root.subtree()):
         for child in node.children:
             n_below[node] += n_below[child] + 1
@@ -296,12 +334,11 @@ def _pair_by_label(slot: Node, node: Node) -> list[tuple[Node, Node]]:
     return [(partner, child) for child, partner in partners.items()]
 
 
-def _add_lineage(nodes: set[Node], node: Node) -> None:
+def _add_lineage(nodes: set[Node], node: Node | None) -> None:
     """Add a node and its ancestors to a set that holds the ancestors of all its members."""
-    for outer in node.lineage():
-        if outer in nodes:
-            break
-        nodes.add(outer)
+    while node and node not in nodes:
+        nodes.add(node)
+        node = node.parent
 
 
 def _container(node: Node) -> Node:
@@ -328,10 +365,10 @@ def _outside_furniture(page: Page) -> list[Block]:
         if node.parent in aside or (node.is_furniture and node not in around_main):
             aside.add(node)
 
-    chars: Counter[Node] = Counter()
+    chars = dict.fromkeys(nodes, 0)
     for block in blocks:
         chars[block.node] += 0 if block.node in aside else len(block.text)
-    total = chars.total()
+    total = sum(chars.values())
     for node in reversed(nodes[1:]):
         chars[node.parent] += chars[node]
 

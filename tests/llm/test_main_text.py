@@ -4,13 +4,14 @@ import html
 import re
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from tallyard.llm import queries
+from tallyard.llm import queries, wrapper
 from tallyard.llm.dom import Page
 from tallyard.llm.main_text import extract_main_text
-from tallyard.llm.wrapper import Wrapper, simple_tree_matching
+from tallyard.llm.wrapper import Constants, Wrapper, simple_tree_matching
 from tallyard.operators.tables import small_table
 from tests.llm.support import corpus_dir, prose, with_clashing_columns
 
@@ -90,6 +91,43 @@ def test_a_page_on_its_own(markup, text):
     assert articles(markup) == [text]
 
 
+# The broken markup is made up for the test.
+@pytest.mark.parametrize(
+    "markup, title, texts",
+    [
+        ("a<SCRIPT x='>'>1 < 2 </scripts><p>b</Script >c", "", ["ac"]),
+        ("<title> </title><TITLE>a  <b>&amp;</title><title>later</title>x", "a <b>&", ["x"]),
+        ("<style-guide>a</style-guide><p>b<textarea>never <p>closed", "", ["a", "b"]),
+        ("<p> a b <p>a  b<p>a\u2003b<p>a\u200bb", "", ["a b", "a b", "a b", "a\u200bb"]),
+    ],
+    ids=["script", "title", "unclosed", "spaces"],
+)
+def test_raw_text_and_white_space(markup, title, texts):
+    page = Page(markup)
+    assert (page.title, [block.text for block in page.blocks]) == (title, texts)
+
+
+def test_a_marked_story_is_found_without_matching_trees(monkeypatch):
+    matching = Mock(wraps=simple_tree_matching)
+    monkeypatch.setattr(wrapper, "simple_tree_matching", matching)
+    page = Page("<div>offer</div><article><h1>T</h1><p>the text</article>")
+    template = Wrapper([page], Constants(set(), set()))
+    assert [block.text for block in template.story(page)] == ["T", "the text"]
+    assert not matching.called
+    assert template.article(page) == "T\nthe text"
+    assert matching.called
+
+
+def test_a_text_is_hashed_once_and_a_menu_not_at_all(monkeypatch):
+    hashing = Mock(wraps=wrapper.xxh3_64_intdigest)
+    monkeypatch.setattr(wrapper, "xxh3_64_intdigest", hashing)
+    page = Page("<nav><ul><li><a>entry</a></ul></nav><div class=k><p>the text")
+    assert len(wrapper.slot_texts(page)) == 2
+    hashed = [call.args[0] for call in hashing.call_args_list]
+    assert hashed.count(b"the text") == 1
+    assert b"nav" not in hashed
+
+
 def test_copies_and_near_copies_keep_their_article():
     lines = story(3)
     pages = [
